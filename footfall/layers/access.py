@@ -13,7 +13,9 @@ from footfall.layers.feeds import BROWSER, Feed
 from footfall.layers.marts import ENRICHED_COLUMNS, VISIT_CONTEXT, Mart
 from footfall.layers.tables import EVENTS
 from footfall.layers.typed import keyed_versions, newest_versions, quarantined, type_messages
+from footfall.operators.frames import union_all
 from footfall.operators.skew import hot_keys, salted_join, sample_for_keys
+from footfall.sources.storage import stage
 
 # First and last day, both included. None leaves that end open.
 Days = tuple[date | None, date | None]
@@ -49,10 +51,17 @@ class Layers(ABC):
     def hot_visits(self) -> list[str]:
         """The few visits with so many events that joins should spread them."""
 
+    def visit_ids(self) -> DataFrame:
+        return self.visits().select("click_id")
+
     def visit_context(self, *columns: str) -> DataFrame:
         """These visit columns by click_id. Visits in which they are all null may be left out."""
         return self.visits().select("click_id", *columns)
 
+    def shared(self, rows: DataFrame) -> DataFrame:
+        """Rows read from these layers, made cheap to read several times."""
+        return rows
+
     def assembled(self, entity: Entity, load_time: datetime) -> DataFrame:
         """An entity's rows as the typed tables give them now."""
         return entity.assemble(*[self.typed(feed) for feed in entity.feeds], load_time)
@@ -107,6 +116,9 @@ class DerivedLayers(Layers):
     def visits(self) -> DataFrame:
         return self.assembled(VISIT, self.load_time)
 
+    def visit_ids(self) -> DataFrame:
+        return union_all(self.versions(feed).select("click_id") for feed in VISIT.feeds).distinct()
+
     def visit_context(self, *columns: str) -> DataFrame:
         for feed in VISIT.feeds:
             if set(columns) <= set(feed.columns):
@@ -124,6 +136,9 @@ class DerivedLayers(Layers):
     def hot_visits(self) -> list[str]:
         return hot_keys(type_messages(sample_for_keys(self.raw(BROWSER)), BROWSER), "click_id")
 
+    def shared(self, rows: DataFrame) -> DataFrame:
+        return stage(rows)
+
 
 def enrich(events: DataFrame, visits: DataFrame, hot_visits: Sequence[str] = ()) -> DataFrame:
     """Events with the columns of their visits. Where both have marks, `parse_errors` lists them together."""

@@ -64,12 +64,12 @@ def quarantined_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return stacked("table_name", {feed.quarantine_name: rows for feed, rows in zip(FEEDS, stored)})
 
 
-def visits(spark: SparkSession, data_dir: str, load_time: datetime = LOAD_TIME) -> DataFrame:
+def shop_visits(spark: SparkSession, data_dir: str, load_time: datetime = LOAD_TIME) -> DataFrame:
     """The visit table: device and geo context, with marks for a missing side."""
     return Warehouse.scratch(spark).replace(VISIT.table, derive_layers(spark, data_dir, load_time).visits())
 
 
-def events(spark: SparkSession, data_dir: str, load_time: datetime = LOAD_TIME) -> DataFrame:
+def shop_events(spark: SparkSession, data_dir: str, load_time: datetime = LOAD_TIME) -> DataFrame:
     """The event table: browser events with their page and origin, marked where these never came."""
     return Warehouse.scratch(spark).replace(EVENT.table, derive_layers(spark, data_dir, load_time).events())
 
