@@ -31,7 +31,7 @@ def most(measure: str, *ties: str) -> list[Column]:
     return [F.desc(measure), *map(F.asc_nulls_last, ties)]
 
 
-def visit_activity(events: DataFrame, context: DataFrame) -> DataFrame:
+def visit_activity(events: DataFrame, context: DataFrame | None = None) -> DataFrame:
     """Event counts per visit, with the visit's context; events without a visit share one row.
 
     Counting first means that a hot visit enters the join as one row.
@@ -40,7 +40,8 @@ def visit_activity(events: DataFrame, context: DataFrame) -> DataFrame:
     if "page_url_path" in events.columns:
         path = F.col("page_url_path")
         counts += [F.count_if(path == HOME).alias("at_home"), F.count_if(path == CONFIRMATION).alias("confirmed")]
-    return events.groupBy("click_id").agg(*counts).join(context, "click_id", "left")
+    activity = events.groupBy("click_id").agg(*counts)
+    return activity if context is None else activity.join(context, "click_id", "left")
 
 
 def headline(activity: DataFrame) -> DataFrame:
@@ -54,6 +55,17 @@ def headline(activity: DataFrame) -> DataFrame:
     )
 
 
+def engagement(activity: DataFrame) -> DataFrame:
+    """The visits that end after one event, and those that reach the confirmation page."""
+    counts = activity.where(F.isnotnull("click_id")).agg(
+        F.count("*").alias("visits"),
+        F.count_if(F.col("events") == 1).alias("bounced_visits"),
+        F.count_if(F.col("confirmed") > 0).alias("converted_visits"),
+    )
+    rates = {"bounce_rate": "bounced_visits", "visit_conversion": "converted_visits"}
+    return counts.withColumns({rate: F.try_divide(part, "visits") for rate, part in rates.items()})
+
+
 def events_by(activity: DataFrame, column: str, limit: int) -> DataFrame:
     """The values of a visit column with the most events."""
     return top_rows(activity.groupBy(column).agg(F.sum("events").alias("events")), most("events", column), limit)

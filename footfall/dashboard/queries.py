@@ -31,6 +31,12 @@ def headline_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     return charts.headline(charts.visit_activity(events, layers.visit_context("user_domain_id")))
 
 
+def visit_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bounce rate and the share of visits that reach the confirmation page."""
+    events = open_layers(spark, data_dir).events("click_id", "page_url_path")
+    return charts.engagement(charts.visit_activity(events))
+
+
 def filtered_dashboard(spark: SparkSession, data_dir: str, filters: Filters | None = MAIN_MARKETS) -> DataFrame:
     """The tiles and four charts under the given filters; None shows everything."""
     return charts.refresh(open_layers(spark, data_dir), filters or Filters())

@@ -139,3 +139,4 @@ GEO = Feed(
 )
 
 FEEDS = (BROWSER, LOCATION, DEVICE, GEO)
+TOPICS = tuple(feed.topic for feed in FEEDS)

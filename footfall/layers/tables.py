@@ -1,5 +1,6 @@
 """The stored tables of the warehouse: columns, keys and layout."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -44,6 +45,9 @@ class Table:
     def stored_schema(self) -> str:
         return ", ".join(f"{name} {kind}" for name, kind in (self.types | self.partitions).items())
 
+    def schema_of(self, columns: Iterable[str]) -> str:
+        return ", ".join(f"{column} {self.types[column]}" for column in columns)
+
     def month(self) -> Column:
         return month_id(self.month_of if self.types[self.month_of] == "date" else utc_date(self.month_of))
 

@@ -126,7 +126,7 @@ class Warehouse(Layers):
             raise ValueError(f"a load id has only letters, digits, dashes and underscores: {load_id!r}")
         self._write(table, self._laid_out(table, rows, load_id), "dynamic")
         written = self.folder(table).glob(f"month_id=*/load_id={load_id}")
-        months = [int(str(folder).split("/")[-2].removeprefix("month_id=")) for folder in written]
+        months = [int(folder.parent.name.removeprefix("month_id=")) for folder in written]
         self.catalog.load_appended(table, load_id, months)
 
     def merge(self, table: Table, rows: DataFrame, load_time: datetime) -> DataFrame:

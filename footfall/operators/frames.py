@@ -12,6 +12,14 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     return spark.range(1).select(F.lit(None).cast(f"struct<{schema}>").alias("row")).select("row.*").limit(0)
 
 
+def from_rows(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
+    """A few rows, such as a report, as a DataFrame of literals, which needs no Python worker to be read."""
+    if not rows:
+        return no_rows(spark, schema)
+    literals = [F.struct(*map(F.lit, row)).cast(f"struct<{schema}>") for row in rows]
+    return spark.range(1, numPartitions=1).select(F.inline(F.array(*literals)))
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 

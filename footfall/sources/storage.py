@@ -26,6 +26,10 @@ class SharedPath:
     def name(self) -> str:
         return self.location.rsplit("/", 1)[-1]
 
+    @property
+    def parent(self) -> "SharedPath":
+        return SharedPath(self.spark, self.location.rsplit("/", 1)[0])
+
     def qualified(self) -> "SharedPath":
         """The same path, absolute and with its scheme."""
         system, path = self._hadoop()
