@@ -40,7 +40,8 @@ def visit_openings(events: DataFrame, context: DataFrame) -> DataFrame:
 
 def train(openings: DataFrame) -> PipelineModel:
     """A logistic regression over the hashed features."""
-    hasher = FeatureHasher(inputCols=[*EVENT_FEATURES, *VISIT_FEATURES], outputCol="features", numFeatures=HASHED_FEATURES)
+    features = [*EVENT_FEATURES, *VISIT_FEATURES]
+    hasher = FeatureHasher(inputCols=features, outputCol="features", numFeatures=HASHED_FEATURES)
     # Add-one smoothing: a featureless example of each outcome keeps the base rate finite on any data.
     smoothing = openings.sparkSession.range(2, numPartitions=1).select(F.col("id").cast("double").alias("label"))
     examples = openings.withColumn("label", F.col("converted").cast("double")).unionByName(smoothing, True)

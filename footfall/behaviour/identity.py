@@ -36,7 +36,7 @@ def identity_groups(visits: DataFrame) -> DataFrame:
         F.sum("users").alias("group_users"),
         F.count("*").alias("group_accounts"),
     )
-    by_anchor = salted_join(accounts.select(F.col("account").alias("anchor"), "component"), groups, "component", "anchor")
+    by_anchor = salted_join(accounts, groups, "component", "account").withColumnRenamed("account", "anchor")
     return salted_join(anchors, by_anchor, "anchor", USER, how="left").select(
         USER,
         F.coalesce("group_id", USER).alias("group_id"),

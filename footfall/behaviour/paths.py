@@ -60,8 +60,8 @@ def transitions(views: DataFrame) -> DataFrame:
     arrivals = stage(followed.groupBy(*pair).agg(F.count("*").alias("moves")))
 
     # Every view is arrived at and left once, so the exits from a page are its arrivals minus its moves on.
-    flows = arrivals.select(F.col("to_path").alias("from_path"), F.col("moves").alias("arrived"), F.lit(0).alias("went_on"))
-    flows = flows.union(arrivals.select("from_path", F.lit(0), "moves"))
+    inward, outward = arrivals.select("to_path", "moves", F.lit(0)), arrivals.select("from_path", F.lit(0), "moves")
+    flows = inward.union(outward).toDF("from_path", "arrived", "went_on")
     pages = flows.groupBy("from_path").agg(F.sum("arrived").alias("arrived"), F.sum("went_on").alias("went_on"))
     exits = pages.select("from_path", F.lit(None), (F.col("arrived") - F.col("went_on")).alias("moves"))
     moves = arrivals.union(exits.where(F.col("moves") > 0))

@@ -30,7 +30,7 @@ def score_visits(events: DataFrame, threshold: float = ROBOT_THRESHOLD) -> DataF
     * order: page changes that did not follow a link on the page before
     * agent: most events come from a client that calls itself a robot
 
-    Pace and order count in full only once a visit is long enough to judge them.
+    Pace and order count in full only once a visit is long enough to show them.
     """
     pace = F.greatest(_ramp("rapid_share", 0.3, 0.8), _ramp("pause_spread", 0.4, 0.1))
     signals = {

@@ -1,34 +1,62 @@
-"""Strict, non-failing access to the top-level fields of JSON messages."""
+"""Strict, non-failing access to the top-level fields of JSON messages.
+
+`from_json` is several times faster than reading fields from a variant, but it has two blind spots: it ignores
+text after the object, and it prints values of other types into string fields. Both are closed here by a
+cheap test on every row and a second, exact look at the few rows that fail it.
+"""
+
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_bad"}
 _END = "end of message"
 
+# How Spark prints arrays, objects, numbers too large for a double, booleans and other numbers.
+_PRINTED_VALUE = r'\A(?:[\[{"]|(?:true|false|-?\d++(?:\.\d++)?(?:[eE][+-]?\d++)?)\z)'
+
 
-def with_json(rows: DataFrame, text: str, name: str) -> DataFrame:
-    """Add column `text` parsed as a variant; it is null unless the text is exactly one JSON value.
+def with_fields(rows: DataFrame, text: str, types: Mapping[str, str], name: str) -> DataFrame:
+    """Add a struct of these fields, each a `string` or a `variant`; null unless `text` is one JSON object.
 
-    Spark's parser ignores whatever follows the first value, so the text is parsed inside an array, where a
-    marker must come right after it. The result leaves through a generator because filters are not pushed
-    below one: each row is parsed once, however many predicates use its fields.
+    A string field holds a value of any type; pass it through `only_string` if that matters.
     """
+    schema = ", ".join(f"`{field}` {kind}" for field, kind in {**types, "_bad": "string"}.items())
+    message = F.col(text)
+    is_object = F.isnull("_fields._bad") & (_ends_at_first_brace(message) | is_one_value(message))
+    parsed = rows.withColumn("_fields", F.from_json(message, schema, _STRICT))
+    return parsed.select(*rows.columns, computed_once(F.when(is_object, F.col("_fields"))).alias(name))
+
+
+def computed_once(value: Column) -> Column:
+    """The value as the output of a generator, below which Spark does not push and so repeat it for filters."""
+    return F.explode(F.array(value))
+
+
+def is_one_value(text: Column) -> Column:
+    """Whether a text is a JSON value and nothing more. It is parsed in an array, where a marker must follow."""
     enclosed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
-    whole = F.try_variant_get("_enclosed", "$[1]", "string") == _END
-    value = F.when(whole, F.try_variant_get("_enclosed", "$[0]", "variant"))
-    return rows.withColumn("_enclosed", enclosed).select(*rows.columns, F.explode(F.array(value)).alias(name))
+    return F.try_variant_get(enclosed, "$[1]", "string") == _END
+
+
+def all_fields(text: Column) -> Column:
+    """Every field of a JSON object, as a map of variants; null if the text is anything else."""
+    return F.when(is_one_value(text), F.try_parse_json(text).try_cast("map<string,variant>"))
 
 
-def field_type(message: Column, field: str) -> Column:
-    """The Spark name of a field's type, such as STRING or BIGINT; null if the field is absent."""
-    return F.schema_of_variant(F.try_variant_get(message, f"$.{field}", "variant"))
+def only_string(printed: Column, text: Column, field: str) -> Column:
+    """A field that was read from `text` as a string; null unless it is a JSON string."""
+    value = F.try_variant_get(F.try_parse_json(text), f"$.{field}", "variant")
+    return F.when(printed.rlike(_PRINTED_VALUE), string_of(value)).otherwise(printed)
 
 
-def field_printed(message: Column, field: str) -> Column:
-    """A field of any type as text; null if it is absent or null."""
-    return F.try_variant_get(message, f"$.{field}", "string")
+def string_of(value: Column) -> Column:
+    """A variant's text; null unless it is a JSON string."""
+    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
 
 
-def field_text(message: Column, field: str) -> Column:
-    """A string field's text; '' if the field is absent, null or of another type."""
-    return F.when(field_type(message, field) == "STRING", field_printed(message, field)).otherwise("")
+def _ends_at_first_brace(text: Column) -> Column:
+    """If so, nothing can follow the object. Bytes are searched, since that is much faster than characters."""
+    all_but_last = F.substring(text.cast("binary"), 1, F.octet_length(text) - 1)
+    return text.endswith("}") & ~F.contains(all_but_last, F.lit(b"}"))

@@ -9,7 +9,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.json_fields import field_printed, field_text, field_type, with_json
+from footfall.functions.json_fields import only_string, string_of, with_fields
 from footfall.functions.marks import marks_where
 from footfall.functions.parsing import matches, parse_decimal, parse_integer, parse_timestamp, parse_uuid
 from footfall.functions.times import utc_date
@@ -23,13 +23,16 @@ RAW_ORDER = ("ingest_ts", "kafka_partition", "kafka_offset", "raw")
 VERSION_ORDER = ("src_ingest_ts", "kafka_partition", "kafka_offset", "src_raw")
 
 _GREATEST_FLAG = 255
+# These look the same with and without quotes, so they are read together with their JSON type.
+_NUMBER_LIKE = (Kind.DECIMAL, Kind.INTEGER, Kind.FLAG)
 
 
 def type_messages(raw: DataFrame, feed: Feed) -> DataFrame:
     """Every raw row with the feed's typed columns and `parse_errors` added. No message can fail this."""
     extracted, parsed, marks = _typing_steps(feed)
     kept = raw.columns
-    fields = with_json(raw, "raw", "_message").select(*kept, *extracted)
+    types = {field.name: "variant" if field.kind in _NUMBER_LIKE else "string" for field in feed.fields}
+    fields = with_fields(raw, "raw", types, "_message").select(*kept, *extracted)
     return fields.select(*kept, *parsed).withColumn("parse_errors", marks)
 
 
@@ -62,22 +65,22 @@ def repaired_versions(versions: DataFrame, feed: Feed) -> DataFrame:
 
 @cache
 def _typing_steps(feed: Feed) -> tuple[list[Column], list[Column], Column]:
-    extracted = [_extract(F.col("_message"), field).alias(field.column) for field in feed.fields]
+    extracted = [_text_of(field).alias(field.column) for field in feed.fields]
     parsed = [_PARSERS[field.kind](F.col(field.column)).alias(field.column) for field in feed.fields]
     marks = marks_where({field.mark: F.col(field.column).isNull() for field in feed.fields if field.mark})
     return extracted, parsed, marks
 
 
-def _extract(message: Column, field: Field) -> Column:
-    printed = field_printed(message, field.name)
+def _text_of(field: Field) -> Column:
+    value = F.col("_message")[field.name]
     if field.kind is Kind.ID:
-        # No other JSON type prints like an id, which saves looking up the type.
-        return printed
+        # No other JSON type prints like an id.
+        return value
     if field.kind is Kind.FLAG:
-        json_type = field_type(message, field.name)
+        json_type, printed = F.schema_of_variant(value), value.cast("string")
         as_digit = F.when(printed == "true", "1").otherwise("0")
         return F.when(json_type == "BOOLEAN", as_digit).when(json_type.isin("BIGINT", "STRING"), printed)
-    return field_text(message, field.name)
+    return string_of(value) if field.kind in _NUMBER_LIKE else only_string(value, F.col("raw"), field.name)
 
 
 def _parse_flag(text: Column) -> Column:
@@ -86,7 +89,7 @@ def _parse_flag(text: Column) -> Column:
 
 
 _PARSERS = {
-    Kind.TEXT: lambda text: text,
+    Kind.TEXT: lambda text: F.coalesce(text, F.lit("")),
     Kind.ID: parse_uuid,
     Kind.TIMESTAMP: parse_timestamp,
     Kind.DECIMAL: parse_decimal,

@@ -20,11 +20,8 @@ def watched_samples(samples: DataFrame, rules: DataFrame) -> DataFrame:
     metrics = F.array("metric", F.when(F.col("rule_kind") == "percent", F.col("divisor_metric")))
     operands = _checking(rules).select("rule_name", "interval_seconds", F.posexplode(metrics).alias("role", "metric"))
     value, divides = F.col("sample_value"), F.col("role") == 1
-    return (
-        finite(samples)
-        .join(operands, "metric")
-        .select(*WATCH, "sample_ts", F.when(~divides, value).alias("sample_value"), F.when(divides, value).alias("divisor"))
-    )
+    roles = (F.when(~divides, value).alias("sample_value"), F.when(divides, value).alias("divisor"))
+    return finite(samples).join(operands, "metric").select(*WATCH, "sample_ts", *roles)
 
 
 def run_checks(hourly_samples: DataFrame, rules: DataFrame) -> DataFrame:
@@ -40,14 +37,13 @@ def run_checks(hourly_samples: DataFrame, rules: DataFrame) -> DataFrame:
         .when(kind == "percent", F.try_divide(100 * F.col("level"), "divisor"))
     )
     beyond = ((comparison == ">") & (value > threshold)) | ((comparison == "<") & (value < threshold))
-    judged = readings.join(rules.drop("interval_seconds"), "rule_name")
-    return judged.select(*WATCH, "hour", "eval_ts", F.when(value.isNotNull(), beyond).alias("breach"))
+    ruled = readings.join(rules.drop("interval_seconds"), "rule_name")
+    return ruled.select(*WATCH, "hour", "eval_ts", F.when(value.isNotNull(), beyond).alias("breach"))
 
 
 def runs_within_hours(checks: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Consecutive checks as spans, hour by hour. Merging these first leaves few spans to order per key."""
-    spans = checks.withColumns({"span_start": F.col("eval_ts"), "span_end": F.col("eval_ts")})
-    return merge_runs(spans, [*keys, "hour"], F.col("interval_seconds"))
+    return merge_runs(_as_spans(checks), [*keys, "hour"], F.col("interval_seconds"))
 
 
 def firing_time(pending_at: str) -> Column:
@@ -94,8 +90,8 @@ def silent_spells(samples: DataFrame, rules: DataFrame) -> DataFrame:
     first_seen = finite(samples).groupBy("metric", "instance_name").agg(F.min("sample_ts").alias("since"))
     just_before = F.timestamp_micros(F.unix_micros("since") - 1)
     ends = F.array(last_check(just_before), _checks_later(last_check(now), 1))
-    fences = first_seen.join(rules, "metric").select(*keys, F.explode(ends).alias("span_start"))
-    spans = runs_within_hours(answered, keys).drop("hour").unionByName(fences.withColumn("span_end", F.col("span_start")))
+    fences = first_seen.join(rules, "metric").select(*keys, F.explode(ends).alias("eval_ts"))
+    spans = runs_within_hours(answered, keys).drop("hour").unionByName(_as_spans(fences))
 
     earlier = Window.partitionBy(*keys).orderBy("span_start").rowsBetween(Window.unboundedPreceding, -1)
     gaps = spans.select(
@@ -116,6 +112,10 @@ def silent_spells(samples: DataFrame, rules: DataFrame) -> DataFrame:
     )
 
 
+def _as_spans(checks: DataFrame) -> DataFrame:
+    return checks.withColumns({"span_start": F.col("eval_ts"), "span_end": F.col("eval_ts")}).drop("eval_ts")
+
+
 def _checking(rules: DataFrame) -> DataFrame:
     return rules.where(F.col("interval_seconds") > 0)
 

@@ -51,8 +51,8 @@ def absorption_chances(steps: DataFrame, target: str, hubs: int = HUBS) -> DataF
     progress = states.select("source", F.lit(0.0).alias("reached"), F.lit(1.0).alias("open"))
     while True:
         gathered = flagged(_gather(states, outer, progress), "source", "is_hub")
-        leaving = 1 - F.col("stay")
-        others = gathered.where(~F.col("is_hub")).withColumns({name: F.col(name) / leaving for name in ("reached", "open")})
+        on_leaving = {name: F.col(name) / (1 - F.col("stay")) for name in ("reached", "open")}
+        others = gathered.where(~F.col("is_hub")).withColumns(on_leaving)
         solved = _solve_hubs(gathered.where("is_hub"), inner)
         progress = stage(solved.unionByName(others.select(*solved.columns)))
         estimate, error = _estimate(progress)
@@ -107,11 +107,10 @@ def _skip_passages(steps: DataFrame, target: str, passes: int) -> DataFrame:
 def _gather(states: DataFrame, steps: DataFrame, progress: DataFrame) -> DataFrame:
     """What each state gets from the target and from the far ends of these steps, beside its old progress."""
     ahead = salted_join(steps, progress.withColumnRenamed("source", "destination"), "destination", "source")
-    parts = (
-        ahead.select("source", *[(F.col("share") * F.col(name)).alias(name) for name in ("reached", "open")])
-        .unionByName(states.select("source", F.col("direct").alias("reached"), F.lit(0.0).alias("open"), "stay"), True)
-        .unionByName(progress.select("source", F.col("reached").alias("was_reached"), F.col("open").alias("was_open")), True)
-    )
+    passed_on = ahead.selectExpr("source", "share * reached AS reached", "share * open AS open")
+    own = states.selectExpr("source", "direct AS reached", "0D AS open", "stay")
+    before = progress.selectExpr("source", "reached AS was_reached", "open AS was_open")
+    parts = passed_on.unionByName(own, True).unionByName(before, True)
     return parts.groupBy("source").agg(*[F.sum(name).alias(name) for name in parts.columns[1:]])
 
 

@@ -33,9 +33,10 @@ class StepResult:
 class RunReport:
     steps: tuple[StepResult, ...]
 
-    @property
-    def succeeded(self) -> bool:
-        return all(step.status == SUCCESS for step in self.steps)
+    def require_success(self) -> None:
+        for step in self.steps:
+            if step.status == FAILED:
+                raise CheckFailed(f"step {step.name} failed with measure {step.measure}")
 
     def passed(self, name: str) -> bool:
         return any(step.name == name and step.status == SUCCESS for step in self.steps)

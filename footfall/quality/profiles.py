@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.counting import total
-from footfall.functions.json_fields import field_text, with_json
+from footfall.functions.json_fields import all_fields, computed_once, only_string, with_fields
 from footfall.functions.parsing import parse_timestamp
 from footfall.layers.access import Layers
 from footfall.layers.feeds import Feed
@@ -32,8 +32,7 @@ def field_profile(raw: DataFrame, table: str) -> DataFrame:
 
     `table` names the column that tells the few raw tables in `raw` apart.
     """
-    fields = F.col("message").try_cast("map<string,variant>").alias("fields")
-    objects = with_json(raw, "raw", "message").select(table, fields)
+    objects = raw.select(table, computed_once(all_fields(F.col("raw"))).alias("fields"))
     entries = objects.select(
         table, F.isnotnull("fields").alias("readable"), F.posexplode_outer("fields").alias("at", "field_name", "value")
     )
@@ -64,8 +63,9 @@ def field_profile(raw: DataFrame, table: str) -> DataFrame:
 
 def timestamp_profile(raw: DataFrame, field: str) -> DataFrame:
     """Every distinct text of a time field, the instant that it is read as, and its number of messages."""
-    texts = with_json(raw, "raw", "message").select(field_text(F.col("message"), field).alias("ts_text"))
-    counted = texts.groupBy("ts_text").agg(F.count("*").alias("messages"))
+    text = F.coalesce(only_string(F.col("message")[field], F.col("raw"), field), F.lit(""))
+    messages = with_fields(raw, "raw", {field: "string"}, "message")
+    counted = messages.groupBy(text.alias("ts_text")).agg(F.count("*").alias("messages"))
     return counted.select("ts_text", parse_timestamp(F.col("ts_text")).alias("event_ts"), "messages")
 
 

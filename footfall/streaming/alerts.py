@@ -12,7 +12,8 @@ from footfall.sources.storage import SharedPath
 from footfall.streaming.live_table import LiveTable
 from footfall.streaming.running import start_updates
 
-_WATCH_HOUR = "rule_name string, interval_seconds int, " + "".join(f"{name} string, " for name in TARGET) + "hour bigint"
+_TARGET = ", ".join(f"{name} string" for name in TARGET)
+_WATCH_HOUR = f"rule_name string, interval_seconds int, {_TARGET}, hour bigint"
 _SAMPLES = f"{_WATCH_HOUR}, sample_ts timestamp, sample_value double, divisor double"
 _RUNS = f"{_WATCH_HOUR}, runs array<struct<span_start: timestamp, span_end: timestamp, breach: boolean>>"
 _STATES = (
@@ -47,8 +48,8 @@ class LiveAlertStates:
         self._runs.upsert(self._runs_by_hour(touched), batch_id)
 
         times = samples.select(F.lit("newest_sample").alias("name"), F.unix_micros("sample_ts").alias("micros"))
-        newest = times.unionByName(self._clock.read(before=batch_id)).groupBy("name").agg(F.max("micros").alias("micros"))
-        clock = self._clock.upsert(newest, batch_id).first()
+        so_far = times.unionByName(self._clock.read(before=batch_id))
+        clock = self._clock.upsert(so_far.groupBy("name").agg(F.max("micros").alias("micros")), batch_id).first()
         if clock:
             self._states.upsert(self._states_at(clock.micros), batch_id)
 
@@ -70,7 +71,9 @@ class LiveAlertStates:
         # An empty run stands for having been sampled, so that a series without any value gets a state too.
         sampled = hourly.where(F.isnotnull("sample_value")).select(*WATCH, "hour").distinct()
         runs = runs_within_hours(checks, [*WATCH, "breach"]).unionByName(sampled, True)
-        return runs.groupBy(*WATCH, "hour").agg(F.collect_list(F.struct("span_start", "span_end", "breach")).alias("runs"))
+        # A list is no longer than an hour has checks.
+        listed = F.collect_list(F.struct("span_start", "span_end", "breach"))
+        return runs.groupBy(*WATCH, "hour").agg(listed.alias("runs"))
 
     def _states_at(self, now_micros: int) -> DataFrame:
         pieces = self._runs.read().select(*WATCH, F.inline("runs"))
