@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from footfall.monitoring.alerts import WATCH, firing_time, last_check, run_checks, runs_within_hours, watched_samples
 from footfall.monitoring.series import SERIES, TARGET, by_hour, finite
+from footfall.operators.frames import matching
 from footfall.operators.spans import merge_runs
 from footfall.sources.inputs import SERIES_SCHEMA
 from footfall.sources.storage import SharedPath
@@ -62,9 +63,7 @@ class LiveAlertStates:
         if not hours:
             return hourly
         filed = archive.spark.read.schema(_SAMPLES).option("basePath", str(archive)).parquet(*hours)
-        # Unlike plain join keys, the fields of a struct match when both are null.
-        watch_hour = F.struct(*WATCH, "hour").alias("watch_hour")
-        return filed.select("*", watch_hour).join(hourly.select(watch_hour).distinct(), "watch_hour", "left_semi")
+        return matching(filed, hourly.select(*WATCH, "hour"))
 
     def _runs_by_hour(self, hourly: DataFrame) -> DataFrame:
         checks = run_checks(hourly, self.rules).where(F.isnotnull("breach"))
