@@ -12,7 +12,7 @@ from footfall.layers.entities import EVENT, VISIT, Entity, event_date
 from footfall.layers.feeds import BROWSER, Feed
 from footfall.layers.marts import ENRICHED_COLUMNS, VISIT_CONTEXT, Mart
 from footfall.layers.tables import EVENTS
-from footfall.layers.typed import keyed_versions, newest_versions, quarantined, type_messages
+from footfall.layers.typed import contending_versions, quarantined, type_messages, typed_rows
 from footfall.operators.frames import union_all
 from footfall.operators.skew import hot_keys, salted_join, sample_for_keys
 from footfall.sources.storage import stage
@@ -105,10 +105,10 @@ class DerivedLayers(Layers):
         return self._read_raw(feed)
 
     def versions(self, feed: Feed) -> DataFrame:
-        return keyed_versions(type_messages(self.raw(feed), feed), feed)
+        return contending_versions(self.raw(feed), feed)
 
     def typed(self, feed: Feed) -> DataFrame:
-        return newest_versions(self.versions(feed), feed)
+        return typed_rows(self.raw(feed), feed)
 
     def quarantine(self, feed: Feed) -> DataFrame:
         return quarantined(type_messages(self.raw(feed), feed))

@@ -43,11 +43,15 @@ class Field:
 
 @dataclass(frozen=True)
 class Feed:
-    """One kind of message. Its first field is its business key."""
+    """One kind of message. Its first field is its business key.
+
+    A `repetitive` feed sends the very same text many times. That only decides how it is best processed.
+    """
 
     name: str
     typed_name: str
     fields: tuple[Field, ...]
+    repetitive: bool = False
 
     @property
     def topic(self) -> str:
@@ -123,6 +127,7 @@ DEVICE = Feed(
         Field("user_custom_id"),
         Field("user_domain_id", Kind.ID),
     ),
+    repetitive=True,
 )
 GEO = Feed(
     "geo",
@@ -136,6 +141,7 @@ GEO = Feed(
         Field("geo_region_name"),
         Field("ip_address"),
     ),
+    repetitive=True,
 )
 
 FEEDS = (BROWSER, LOCATION, DEVICE, GEO)

@@ -1,7 +1,7 @@
 """The typed layer: messages read into columns, with a mark for every field that could not be read.
 
 A message with a valid key becomes a version of that key, and a message with any mark is copied to
-quarantine. One that has both goes both ways. Everything but `newest_versions` also works on streams.
+quarantine. One that has both goes both ways. Typing and routing also work on streams.
 """
 
 from functools import cache
@@ -51,6 +51,23 @@ def quarantined(messages: DataFrame) -> DataFrame:
     return marked.select(*RAW_COLUMNS, F.array_join("parse_errors", ",").alias("error_reason"))
 
 
+def typed_rows(raw: DataFrame, feed: Feed) -> DataFrame:
+    """The rows of a feed's typed table."""
+    return newest_versions(contending_versions(raw, feed), feed)
+
+
+def contending_versions(raw: DataFrame, feed: Feed) -> DataFrame:
+    """The keyed versions, possibly without those that a later copy of the same text supersedes.
+
+    Parsing costs several times as much as a shuffle, so a repetitive feed is first cut down to its texts.
+    """
+    if feed.repetitive:
+        # Messages all begin alike. Sorting by their hash first saves comparing them.
+        hashed = raw.withColumn("_hash", F.xxhash64("raw"))
+        raw = newest_per_key(hashed, ["_hash", "raw"], RAW_ORDER[:-1]).drop("_hash")
+    return keyed_versions(type_messages(raw, feed), feed)
+
+
 def newest_versions(versions: DataFrame, feed: Feed) -> DataFrame:
     """Each key's newest version, whole, even where an older one is more complete."""
     return newest_per_key(versions, [feed.key], VERSION_ORDER).select(*typed_table(feed).columns)

@@ -9,7 +9,10 @@ Passing chances along the steps until they settle would take hundreds of passes.
   that have just ended, and the passes stop as soon as that estimate solves the equations.
 """
 
-from pyspark.sql import DataFrame
+import logging
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.operators.frames import top_rows
@@ -19,8 +22,7 @@ from footfall.sources.storage import stage
 HUBS = 1_000
 TOLERANCE = 1e-13
 
-# Per state: the chance of having `reached` the target and of being still `open`, now and one pass earlier.
-_PROGRESS = "source string, reached double, open double, was_reached double, was_open double"
+log = logging.getLogger(__name__)
 
 
 def absorption_chances(steps: DataFrame, target: str, hubs: int = HUBS) -> DataFrame:
@@ -30,37 +32,46 @@ def absorption_chances(steps: DataFrame, target: str, hubs: int = HUBS) -> DataF
     destination is the target or a source, and every walk can end.
     """
     steps = steps.where(F.col("source") != target)
-    states = stage(_states(steps, target))
-    size = states.count()
-    if size <= hubs:
-        hub_names = states.select("source")
-    else:
+    size = steps.select("source").distinct().count()
+    if size > hubs:
         steps = _skip_passages(steps, target, passes=size.bit_length() + 8)
-        states = stage(_states(steps, target))
-        arrivals = _onward(steps, target).groupBy(F.col("destination").alias("source")).count()
-        hub_names = stage(top_rows(arrivals, [F.desc("count"), F.asc("source")], hubs).select("source"))
+        return _settle(_states(steps, target), _onward(steps, target), hubs)
+    start = _states(steps, target).selectExpr("source", "stay", "direct AS reached", "0D AS open")
+    return _solve_hubs(start, _onward(steps, target)).select("source", F.col("reached").alias("chance"))
+
+
+def _settle(states: DataFrame, steps: DataFrame, hubs: int) -> DataFrame:
+    """Follow each state's chance of having `reached` the target, and of being still `open`, pass by pass."""
+    busiest = top_rows(steps.groupBy("destination").count(), [F.desc("count"), F.asc("destination")], hubs)
+    hub_names = stage(busiest.select("destination", F.lit(True).alias("is_hub")))
 
     def flagged(rows: DataFrame, end: str, flag: str) -> DataFrame:
-        known = F.broadcast(hub_names.select(F.col("source").alias(end), F.lit(True).alias(flag)))
-        return rows.join(known, end, "left").fillna({flag: False})
+        return rows.join(F.broadcast(hub_names.toDF(end, flag)), end, "left").fillna({flag: False})
 
-    onward = flagged(flagged(_onward(steps, target), "source", "from_hub"), "destination", "to_hub")
-    between_hubs = F.col("from_hub") & F.col("to_hub")
-    inner, outer = onward.where(between_hubs), onward.where(~between_hubs)
+    states = stage(flagged(states, "source", "is_hub"))
+    steps = stage(flagged(flagged(steps, "source", "from_hub"), "destination", "to_hub"))
+    inner, outer = steps.where("from_hub AND to_hub"), steps.where("NOT (from_hub AND to_hub)")
 
-    progress = states.select("source", F.lit(0.0).alias("reached"), F.lit(1.0).alias("open"))
+    on_leaving = {name: F.col(name) / (1 - F.col("stay")) for name in ("reached", "open")}
+    gained, ended = F.col("reached") - F.col("was_reached"), F.col("was_open") - F.col("open")
+    progress, success = states.selectExpr("source", "0D AS reached", "1D AS open"), 0.0
     while True:
-        gathered = flagged(_gather(states, outer, progress), "source", "is_hub")
-        on_leaving = {name: F.col(name) / (1 - F.col("stay")) for name in ("reached", "open")}
-        others = gathered.where(~F.col("is_hub")).withColumns(on_leaving)
-        solved = _solve_hubs(gathered.where("is_hub"), inner)
-        progress = stage(solved.unionByName(others.select(*solved.columns)))
-        estimate, error = _estimate(progress)
+        gathered = _gather(states, outer, progress)
+        others = gathered.where("NOT is_hub").withColumns(on_leaving)
+        progress = stage(others.unionByName(_solve_hubs(gathered.where("is_hub"), inner)))
+
+        # Credit goes only to states from which the target has been reached, so that a true 0 stays 0.
+        credit = F.col("open") * success
+        miss = F.greatest(F.abs(gained - ended * success), F.when(F.col("reached") == 0, credit))
+        error, rate = progress.agg(F.max(miss), F.try_divide(F.sum(gained), F.sum(ended))).first()
+        log.debug("the estimate misses its equations by %g", error)
         if error <= TOLERANCE:
-            return estimate
+            chance = F.when(F.col("reached") > 0, F.least(F.col("reached") + credit, F.lit(1.0))).otherwise(0.0)
+            return progress.select("source", chance.alias("chance"))
+        success = rate or 0.0
 
 
-def _is_onward(target: str):
+def _is_onward(target: str) -> Column:
     return (F.col("destination") != target) & (F.col("destination") != F.col("source"))
 
 
@@ -71,7 +82,7 @@ def _onward(steps: DataFrame, target: str) -> DataFrame:
 def _states(steps: DataFrame, target: str) -> DataFrame:
     """Each state's shares that go `direct` to the target, `stay`, or go `onward` by one of its `ways`."""
 
-    def share(condition):
+    def share(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("share")).otherwise(0.0))
 
     destination = F.col("destination")
@@ -93,7 +104,7 @@ def _skip_passages(steps: DataFrame, target: str, passes: int) -> DataFrame:
         if joined.where(skips & (F.col("share") > TOLERANCE)).isEmpty():
             break
 
-        def beyond(destination, part: str):
+        def beyond(destination: Column, part: str) -> Column:
             share = F.col("share") * F.col(part) / (1 - F.col("stay"))
             return F.struct(destination.alias("destination"), share.alias("share"))
 
@@ -108,45 +119,32 @@ def _gather(states: DataFrame, steps: DataFrame, progress: DataFrame) -> DataFra
     """What each state gets from the target and from the far ends of these steps, beside its old progress."""
     ahead = salted_join(steps, progress.withColumnRenamed("source", "destination"), "destination", "source")
     passed_on = ahead.selectExpr("source", "share * reached AS reached", "share * open AS open")
-    own = states.selectExpr("source", "direct AS reached", "0D AS open", "stay")
+    own = states.selectExpr("source", "direct AS reached", "0D AS open", "stay", "is_hub")
     before = progress.selectExpr("source", "reached AS was_reached", "open AS was_open")
     parts = passed_on.unionByName(own, True).unionByName(before, True)
-    return parts.groupBy("source").agg(*[F.sum(name).alias(name) for name in parts.columns[1:]])
+    sums = [F.sum(name).alias(name) for name in ("reached", "open", "stay", "was_reached", "was_open")]
+    return parts.groupBy("source").agg(*sums, F.bool_or("is_hub").alias("is_hub"))
 
 
 def _solve_hubs(hubs: DataFrame, steps: DataFrame) -> DataFrame:
     """Follow the steps between the hubs to their end, by solving one linear system."""
+    columns = hubs.columns
 
     # Defined here so that it travels to the executors by value, and they need not have this package.
     def solve(rows):
-        import numpy as np
-
         states = rows[rows.destination.isna()].set_index("source").sort_index()
         moves = rows[rows.destination.notna()]
         shares = np.diag(states.stay.to_numpy())
         shares[states.index.get_indexer(moves.source), states.index.get_indexer(moves.destination)] = moves.share
-        solution = np.linalg.solve(np.eye(len(states)) - shares, states[["reached", "open"]].to_numpy())
+        solution = np.linalg.solve(np.eye(len(states)) - shares, states[["reached", "open"]].to_numpy()).clip(0, 1)
 
         # Elimination can leave rounding dust on hubs from which nothing leads to the target.
         hopeful = frontier = states.reached.to_numpy() > 0
         while frontier.any():
             frontier = shares[:, frontier].any(axis=1) & ~hopeful
             hopeful = hopeful | frontier
-        solved = states.assign(reached=solution[:, 0] * hopeful, open=solution[:, 1])
-        return solved[["reached", "open", "was_reached", "was_open"]].clip(0, 1).reset_index()
-
-    system = hubs.unionByName(steps.select("source", "destination", "share", F.lit(True).alias("is_hub")), True)
-    return system.groupBy("is_hub").applyInPandas(solve, _PROGRESS)
+        solved = states.assign(reached=np.where(hopeful, solution[:, 0], 0.0), open=solution[:, 1])
+        return solved.reset_index()[columns]
 
-
-def _estimate(progress: DataFrame) -> tuple[DataFrame, float]:
-    """The chances if open walks fare like those that just ended, and by how much that misses the equations."""
-    gained, ended = F.col("reached") - F.col("was_reached"), F.col("was_open") - F.col("open")
-    success, most_open = progress.agg(F.try_divide(F.sum(gained), F.sum(ended)), F.max("open")).first()
-    credit = F.col("open") * (success or 0.0)
-    chance = F.when(F.col("reached") > 0, F.least(F.col("reached") + credit, F.lit(1.0))).otherwise(0.0)
-    estimate = progress.select("source", chance.alias("chance"))
-    if (most_open or 0.0) <= TOLERANCE:
-        return estimate, 0.0
-    unproven = F.when(F.col("reached") == 0, credit)
-    return estimate, progress.agg(F.max(F.greatest(F.abs(gained - ended * (success or 0.0)), unproven))).first()[0]
+    system = hubs.unionByName(steps.select("source", "destination", "share"), True).withColumn("block", F.lit("hubs"))
+    return system.groupBy("block").applyInPandas(solve, hubs.schema)

@@ -7,25 +7,26 @@ from pyspark.sql import functions as F
 
 from footfall.sources.storage import stage
 
+# Rows are cut into about this many ranges, unless that would make ranges shorter than is useful.
+RANGES = 16_384
+SHORTEST_RANGE = 10_000
 
-def look_back(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], value: Column
-) -> DataFrame:
+
+def look_back(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], value: Column) -> DataFrame:
     """Add `previous` and `earliest`: the last and the first non-null `value` among a group's earlier rows.
 
     This serves as a lag, and as an as-of join when only some rows carry a value. Without keys all rows form
     one group. `order` should leave no ties.
 
-    A window per group would give a hot group to a single task. Instead all rows are cut into ranges of about
-    equal size along (keys, order), so that a large group spans many ranges. Each range is handled alone and
-    then told how the ranges before it ended. That hand-over is one row per shuffle partition, whatever the
-    size of the data, so it is safe to order in one task and to broadcast.
+    A window per group would give a hot group to a single task. Instead all rows are sorted by (keys, order)
+    and cut into ranges of equal length, so that a large group spans many. Each range is handled alone and
+    then told how the ranges before it ended. That hand-over has `RANGES` rows and two per shuffle partition
+    at most, whatever the size of the data, so it is safe to order in one task and to broadcast.
     """
-    in_order = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
-    # The cuts come from a sample. Staging fixes them for the two passes below.
-    ranged = stage(
-        in_order.withColumns({"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
-    )
+    # The sort's partitions come from a sample. Staging fixes the places for the two passes below.
+    placed = stage(rows.orderBy(*keys, *order).withColumn("_place", F.monotonically_increasing_id()))
+    length = max(placed.count() // RANGES + 1, SHORTEST_RANGE)
+    ranged = placed.withColumn("_range", F.expr(f"_place div {length}"))
     group = F.struct(*keys) if keys else F.lit(0)
 
     def valued(rank: Column) -> Column:

@@ -13,7 +13,7 @@ from footfall.layers.warehouse import Warehouse
 from footfall.operators.frames import from_rows, union_all
 from footfall.plans import loads
 from footfall.quality.counts import typed_quality
-from footfall.quality.integrity import orphan_count
+from footfall.quality.integrity import link_counts
 
 SUCCESS, FAILED, SKIPPED = "success", "failed", "skipped"
 ORPHAN_GATE = "check_dds_integrity"
@@ -80,7 +80,7 @@ def run_gated(warehouse: Warehouse, load_time: datetime, full_refresh: bool = Tr
         ("load_ods", load_typed, _any_number),
         ("check_ods_quality", report_quality, _any_number),
         ("load_dds", load_entities, _any_number),
-        (ORPHAN_GATE, lambda: orphan_count(warehouse).first().orphan_events, _none),
+        (ORPHAN_GATE, lambda: link_counts(warehouse).first().orphan_events, _none),
         ("load_dm_summary", lambda: loads.write_summary(warehouse, load_time).count(), _any_number),
         ("validate_dm_summary", lambda: rows_in([QUALITY_SUMMARY]), _some),
     )

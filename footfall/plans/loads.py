@@ -12,7 +12,7 @@ from footfall.layers.entities import ENTITIES, Entity
 from footfall.layers.feeds import FEEDS, Feed
 from footfall.layers.marts import TRAFFIC
 from footfall.layers.tables import DAILY_TRAFFIC, QUALITY_SUMMARY, quarantine_table, raw_table, typed_table
-from footfall.layers.typed import keyed_versions, newest_versions, quarantined, type_messages
+from footfall.layers.typed import quarantined, type_messages, typed_rows
 from footfall.layers.warehouse import Warehouse
 from footfall.quality.counts import summary
 from footfall.session import run_together
@@ -36,10 +36,9 @@ def load_typed(warehouse: Warehouse, feeds: Sequence[Feed] = FEEDS, source: Laye
     """
     writes = []
     for feed in feeds:
-        messages = type_messages((source or warehouse).raw(feed), feed)
-        typed = newest_versions(keyed_versions(messages, feed), feed)
-        writes.append(partial(warehouse.replace, typed_table(feed), typed))
-        writes.append(partial(warehouse.replace, quarantine_table(feed), quarantined(messages)))
+        raw = (source or warehouse).raw(feed)
+        writes.append(partial(warehouse.replace, typed_table(feed), typed_rows(raw, feed)))
+        writes.append(partial(warehouse.replace, quarantine_table(feed), quarantined(type_messages(raw, feed))))
     run_together(warehouse.spark, writes)
 
 

@@ -4,27 +4,34 @@ from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
-from pyspark import SparkConf, inheritable_thread_target
+from pyspark import SparkConf, SparkContext, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
-# No result depends on these. They keep output readable and plans quick.
-SQL_DEFAULTS = {
+# No result depends on these, and spark-submit can override each.
+DEFAULTS = {
+    "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     # Unlike the default INT96, this type has column statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A run has far more stages than the 100 that Spark keeps compiled, and micro-batches repeat theirs.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without `master`, the one that spark-submit names is used."""
-    conf = SparkConf().setAppName("footfall")
-    conf.setIfMissing("spark.ui.enabled", "false")
-    conf.setIfMissing("spark.python.sql.dataFrameDebugging.enabled", "false")
-    conf.setAll(list({**SQL_DEFAULTS, **(settings or {})}.items()))
+    conf = SparkConf().setAll(list((settings or {}).items()))
     if master:
         conf.setMaster(master)
+    # What spark-submit was given can be read only once the JVM is reached.
+    SparkContext._ensure_initialized(conf=conf)
+    submitted = SparkConf()
+    for key, value in DEFAULTS.items():
+        conf.setIfMissing(key, submitted.get(key, value))
     return SparkSession.builder.config(conf=conf).getOrCreate()
 
 

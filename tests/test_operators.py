@@ -19,7 +19,8 @@ from tests.made_up import at, frame
 
 @pytest.mark.parametrize("keys", [["key"], []])
 @pytest.mark.parametrize("share_with_value", [1.0, 0.3, 0.01])
-def test_looking_back_crosses_ranges(spark, many_tasks, keys, share_with_value):
+def test_looking_back_crosses_ranges(spark, many_tasks, monkeypatch, keys, share_with_value):
+    monkeypatch.setattr("footfall.operators.ordered.SHORTEST_RANGE", 9)
     dice = random.Random(1)
     rows = [
         (dice.choice(["hot"] * 6 + ["a", "z", None, f"rare{place}"]), place, place if dice.random() < share_with_value else None)
