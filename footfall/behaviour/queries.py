@@ -17,7 +17,7 @@ from footfall.layers.marts import TRAFFIC
 from footfall.layers.opening import open_layers
 from footfall.sources.storage import SharedPath, scratch_path, stage
 
-# Models learn from the three weeks between these two Mondays and are judged on what follows.
+# Models learn from the three weeks between these two Mondays and are tested on what follows.
 TRAINING_START = datetime(2025, 2, 10, tzinfo=UTC)
 TRAINING_END = datetime(2025, 3, 3, tzinfo=UTC)
 

@@ -11,9 +11,9 @@ from footfall.dashboard import charts
 from footfall.dashboard.filters import Filters
 from footfall.errors import CheckFailed
 from footfall.layers.entities import ENTITIES
-from footfall.layers.feeds import TOPICS
+from footfall.layers.feeds import BROWSER, DEVICE, FEEDS, GEO, TOPICS
 from footfall.layers.queries import event_lookup
-from footfall.layers.tables import ALL_TABLES
+from footfall.layers.raw import raw_from_records
 from footfall.layers.warehouse import Warehouse
 from footfall.plans import delivery, loads
 from footfall.plans.gated_run import RunReport, run_gated
@@ -21,13 +21,26 @@ from footfall.plans.incremental import load_increment
 from footfall.quality.inventory import catalog_objects
 from footfall.ready_made import QUERIES
 from footfall.session import build_session
+from footfall.sources.inputs import read_input, stream_input
+from footfall.sources.storage import SharedPath
 from footfall.sources.topics import FolderTopics, KafkaTopics, Topics
 from footfall.streaming import landing
+from footfall.streaming.alerts import LiveAlertStates
+from footfall.streaming.counts import LiveEventCounts
+from footfall.streaming.entities import LiveEnrichedEvents, LiveVisits
+from footfall.streaming.sessions import LiveSessions
 
 Options = argparse.Namespace
 
 SHOWN_ROWS = 50
 
+LIVE_JOBS = {
+    "visits": (LiveVisits, (DEVICE, GEO)),
+    "events": (LiveEnrichedEvents, FEEDS),
+    "counts": (LiveEventCounts, (BROWSER,)),
+    "sessions": (LiveSessions, (BROWSER,)),
+}
+
 log = logging.getLogger("footfall")
 
 
@@ -82,20 +95,34 @@ def rebuild(spark: SparkSession, options: Options) -> None:
 
 def increment(spark: SparkSession, options: Options) -> None:
     """Rebuild only the visits and events that have new messages."""
-    warehouse = _warehouse(spark, options)
+    warehouse = _complete_warehouse(spark, options)
     for entity in ENTITIES:
         load_increment(warehouse, entity, options.load_time)
 
 
 def refresh_traffic(spark: SparkSession, options: Options) -> None:
     """Store the daily traffic mart as a table."""
-    loads.refresh_daily_traffic(_warehouse(spark, options))
+    loads.refresh_daily_traffic(_complete_warehouse(spark, options))
+
+
+def stream(spark: SparkSession, options: Options) -> None:
+    """Keep a live table current from the input tables in a folder, or from the topics."""
+    folder = SharedPath(spark, options.folder).qualified()
+    make_job, inputs = LIVE_JOBS[options.job]
+    if options.data:
+        streams = [stream_input(spark, options.data, feed.raw_name) for feed in inputs]
+    else:
+        streams = [raw_from_records(_topics(spark, options).stream([feed.topic])) for feed in inputs]
+    job = make_job(folder)
+    job.start(*streams, interval=options.interval).awaitTermination()
+    _show(job.read())
 
 
-def expire(spark: SparkSession, options: Options) -> None:
-    """Empty some months of one table."""
-    table = next(table for table in ALL_TABLES if str(table) == options.table)
-    _warehouse(spark, options).clear_months(table, options.months)
+def watch(spark: SparkSession, options: Options) -> None:
+    """Keep the state of the alert rules current as metric samples arrive."""
+    job = LiveAlertStates(SharedPath(spark, options.folder).qualified(), read_input(spark, options.data, "alert_rules"))
+    job.start(stream_input(spark, options.data, "metric_samples"), options.interval).awaitTermination()
+    _show(job.read())
 
 
 def deliver(spark: SparkSession, options: Options) -> None:
@@ -108,7 +135,8 @@ def deliver(spark: SparkSession, options: Options) -> None:
 def dashboard(spark: SparkSession, options: Options) -> None:
     """Show the dashboard's tiles and charts, optionally filtered."""
     filters = Filters(options.first_day, options.last_day, options.countries, options.devices, options.browsers)
-    _show(charts.refresh(_warehouse(spark, options), filters), rows=charts.COUNTRIES + charts.DEVICES + SHOWN_ROWS)
+    shown = charts.refresh(_complete_warehouse(spark, options), filters)
+    _show(shown, rows=charts.COUNTRIES + charts.DEVICES + SHOWN_ROWS)
 
 
 def lookup(spark: SparkSession, options: Options) -> None:
@@ -126,17 +154,14 @@ def query(spark: SparkSession, options: Options) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    def shared() -> argparse.ArgumentParser:
-        return argparse.ArgumentParser(add_help=False)
-
-    store, clock, files, topics, sending = shared(), shared(), shared(), shared(), shared()
+    store, clock, files, topics, sending, live, pace = (argparse.ArgumentParser(add_help=False) for _ in range(7))
     store.add_argument("--warehouse", required=True, help="the warehouse's root folder")
     store.add_argument("--prefix", default="", help="goes before the names of its four databases")
     clock.add_argument("--load-time", type=_instant, default=datetime.now(UTC), help="ISO 8601; by default now")
     files.add_argument("--files", required=True, help="the folder that holds the JSON-lines files")
-    broker = topics.add_mutually_exclusive_group(required=True)
-    broker.add_argument("--kafka", help="bootstrap servers")
-    broker.add_argument("--topics", help="a folder that stands in for the broker")
+    _add_brokers(topics)
+    live.add_argument("--folder", required=True, help="where the job keeps its tables and its checkpoint")
+    pace.add_argument("--interval", help="such as '1 minute'; without it, stop when caught up")
     sending.add_argument("--limit", type=_count, default=0, help="lines per file; 0 sends all")
     sending.add_argument("--reset", action="store_true", help="empty the topics first")
 
@@ -153,8 +178,7 @@ def _parser() -> argparse.ArgumentParser:
     add(publish, files, topics, sending)
     add(load_files, store, files, clock).add_argument("--load-id", help="a load of the same id is replaced")
 
-    own = add(land, store, topics)
-    own.add_argument("--interval", help="such as '1 minute'; without it, stop when caught up")
+    own = add(land, store, topics, pace)
     own.add_argument("--resume", action="store_true", help="skip what the raw tables held at the first start")
 
     own = add(run, store, clock)
@@ -165,9 +189,11 @@ def _parser() -> argparse.ArgumentParser:
     add(refresh_traffic, store)
     add(deliver, store, files, topics, sending, clock)
 
-    own = add(expire, store)
-    own.add_argument("table", choices=[str(table) for table in ALL_TABLES], metavar="table", help="like stg.geo_raw")
-    own.add_argument("months", type=int, nargs="+", help="like 202502")
+    own = add(stream, live, pace)
+    own.add_argument("job", choices=LIVE_JOBS)
+    _add_brokers(own).add_argument("--data", help="a folder of input tables")
+
+    add(watch, live, pace).add_argument("--data", required=True, help="a folder with metric_samples and alert_rules")
 
     own = add(dashboard, store)
     for day in ("--first-day", "--last-day"):
@@ -184,6 +210,13 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _add_brokers(parser: argparse.ArgumentParser):
+    source = parser.add_mutually_exclusive_group(required=True)
+    source.add_argument("--kafka", help="bootstrap servers")
+    source.add_argument("--topics", help="a folder that stands in for the broker")
+    return source
+
+
 def _instant(text: str) -> datetime:
     instant = datetime.fromisoformat(text)
     return instant if instant.tzinfo else instant.replace(tzinfo=UTC)
@@ -199,6 +232,12 @@ def _warehouse(spark: SparkSession, options: Options) -> Warehouse:
     return Warehouse(spark, options.warehouse, options.prefix).attach()
 
 
+def _complete_warehouse(spark: SparkSession, options: Options) -> Warehouse:
+    warehouse = _warehouse(spark, options)
+    warehouse.verify()
+    return warehouse
+
+
 def _topics(spark: SparkSession, options: Options) -> Topics:
     return KafkaTopics(spark, options.kafka) if options.kafka else FolderTopics(spark, options.topics)
 

@@ -17,6 +17,7 @@ QUANTILE_ACCURACY = 2_000
 
 # A frequent-items sketch with n counters miscounts by at most this number divided by n, as a share of all.
 _ITEM_ERROR = 3.5
+_MERGE_GROUPS = 256
 
 
 def daily_sketches(layers: Layers) -> DataFrame:
@@ -66,8 +67,13 @@ def frequent_values(rows: DataFrame, column: str, share: float) -> DataFrame:
 
     Each comes with an `estimate` of its rows, right to within a quarter of `share`, and the `total` rows.
     """
-    counters = math.ceil(_ITEM_ERROR / (share / 4))
-    candidates = F.call_function("approx_top_k", F.col(column), F.lit(math.ceil(2 / share)), F.lit(counters))
-    sketched = rows.agg(candidates.alias("candidates"), F.count("*").alias("total"))
+    counters = F.lit(math.ceil(_ITEM_ERROR / (share / 4)))
+    # The tasks' sketches are merged in groups first, so that no task has to merge them all.
+    groups = rows.withColumn("group", F.spark_partition_id() % _MERGE_GROUPS).groupBy("group")
+    sketch = F.call_function("approx_top_k_accumulate", F.col(column), counters)
+    partial = groups.agg(sketch.alias("sketch"), F.count("*").alias("rows"))
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), counters)
+    candidates = F.call_function("approx_top_k_estimate", merged, F.lit(math.ceil(2 / share)))
+    sketched = partial.groupBy(F.lit(True)).agg(candidates.alias("candidates"), F.sum("rows").alias("total"))
     estimates = sketched.select(F.inline("candidates").alias(column, "estimate"), "total")
     return estimates.where(F.col("estimate") >= 0.75 * share * F.col("total"))

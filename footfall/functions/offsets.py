@@ -1,0 +1,14 @@
+"""Sets of broker offsets as bits. Offsets are nearly consecutive, so one 64-bit word stands for many records."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def offset_word(offset: Column | str = "kafka_offset") -> Column:
+    """The number of the word that holds the offset's bit."""
+    return F.shiftright(offset, 6)
+
+
+def offset_bit(offset: Column | str = "kafka_offset") -> Column:
+    """A word in which only the offset's bit is set."""
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(offset, F.lit(64)).cast("int"))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-UUID = r"\p{XDigit}{8}-\p{XDigit}{4}-\p{XDigit}{4}-\p{XDigit}{4}-\p{XDigit}{12}"
+UUID = "[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}"
 INTEGER = r"[+-]?\d++"
 DECIMAL = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
 DATE = r"(?:19|2[0-2])\d\d-\d\d-\d\d"
@@ -18,8 +18,8 @@ def matches(text: Column, pattern: str) -> Column:
 
 
 def parse_uuid(text: Column) -> Column:
-    """An 8-4-4-4-12 hexadecimal id in lower case."""
-    return F.when(matches(text, UUID), F.lower(text))
+    """An 8-4-4-4-12 hexadecimal id in lower case. Most are in lower case already, which saves a copy."""
+    return F.when(matches(text, UUID), text).when(matches(text, f"(?i){UUID}"), F.lower(text))
 
 
 def parse_integer(text: Column) -> Column:

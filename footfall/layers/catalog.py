@@ -92,7 +92,9 @@ class Catalog:
             if dict(self.spark.table(name).dtypes) == table.types | table.partitions:
                 self.spark.sql(f"REPAIR TABLE {name} SYNC PARTITIONS")
                 return
-            # A column was retyped. The table is external, so this drops the entry and no file.
+            # A column was retyped. Dropping an external table takes away its entry and no file.
+            if self.spark.catalog.getTable(name).tableType != "EXTERNAL":
+                raise ValueError(f"{name} has other columns and was not made by this warehouse")
             self.spark.sql(f"DROP TABLE {name}")
         self.add_table(table)
 

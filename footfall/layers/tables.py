@@ -68,7 +68,7 @@ def typed_table(feed: Feed) -> Table:
 
 
 def versions_table(feed: Feed) -> Table:
-    """Every keyed version, as streams and incremental loads keep them."""
+    """Keyed versions, old and new, as streams and incremental loads keep them."""
     typed = typed_table(feed)
     schema = f"{typed.schema}, kafka_partition int, kafka_offset bigint"
     return Table("ods", f"{typed.name}_versions", schema, typed.month_of, appendable=True)

@@ -5,7 +5,7 @@ Every write can be repeated after a failure. A table takes one rewriting job at
 
 import json
 import re
-from collections.abc import Iterable
+from contextlib import AbstractContextManager
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +33,7 @@ from footfall.operators.skew import hot_keys, sample_for_keys
 from footfall.sources.storage import SharedPath, scratch_path, stage
 
 _FULL_LOAD = "full"
+_WORK = "_work"
 
 
 class Warehouse(Layers):
@@ -125,9 +126,7 @@ class Warehouse(Layers):
         if not re.fullmatch(r"[\w-]+", load_id, re.ASCII):
             raise ValueError(f"a load id has only letters, digits, dashes and underscores: {load_id!r}")
         self._write(table, self._laid_out(table, rows, load_id), "dynamic")
-        written = self.folder(table).glob(f"month_id=*/load_id={load_id}")
-        months = [int(folder.parent.name.removeprefix("month_id=")) for folder in written]
-        self.catalog.load_appended(table, load_id, months)
+        self.catalog.load_appended(table, load_id, _months_in(self.folder(table), f"/load_id={load_id}"))
 
     def merge(self, table: Table, rows: DataFrame, load_time: datetime) -> DataFrame:
         """Upsert one load of an entity by key, and return the stored table. The newest load wins.
@@ -136,30 +135,32 @@ class Warehouse(Layers):
         noted in a journal, so a merge that stops while replacing them is completed by the next one.
         """
         self._finish_merge(table)
-        if not self.folder(table).glob("month_id=*"):
+        if not _months_in(self.folder(table)):
             return self.replace(table, rows)
         stored = self.scan(table)
-        with (self.root / "_merges").work_folder(table.name) as work:
+        with self.work_folder() as work:
+
+            def set_aside(part: str, part_rows: DataFrame) -> SharedPath:
+                folder = work / "months" / f"part={part}"
+                part_rows.write.partitionBy("month_id").parquet(str(folder))
+                return folder
+
             newer = stored.where(F.col("dds_update_ts") > load_time)
-            load = stage(self._laid_out(table, rows.join(newer, table.key, "left_anti")), work / "load")
-            superseded = stored.join(load, table.key, "left_semi")
-            touched = load.select("month_id").union(superseded.select("month_id")).distinct()
-            months = [row.month_id for row in touched.collect()]
-            kept = stored.where(F.col("month_id").isin(months)).join(load, table.key, "left_anti")
-            kept.unionByName(load).write.partitionBy("month_id").parquet(str(work / "months"))
+            load = set_aside("load", self._laid_out(table, rows.join(newer, table.key, "left_anti")))
+            # Most of a load is new. Finding the few replaced keys first lets the wide rows skip the shuffle.
+            replaced = stored.join(load.read_parquet(table.stored_schema), table.key, "left_semi")
+            replaced = stage(replaced.select(table.key, "month_id"), work / "replaced")
+            losing = [row.month_id for row in replaced.select("month_id").distinct().collect()]
+            months = sorted({*_months_in(load), *losing})
+            set_aside("kept", stored.where(F.col("month_id").isin(months)).join(replaced, table.key, "left_anti"))
+
             self._journal(table).write_text(json.dumps({"folder": work.name, "months": months}))
             self._finish_merge(table)
         return self.read(table)
 
-    def clear_months(self, table: Table, months: Iterable[int]) -> None:
-        """Empty these months, as for expiry. No other month is read or written."""
-        nothing = no_rows(self.spark, table.stored_schema).drop("month_id")
-        below_month = list(table.partitions)[1:]
-        for month in months:
-            folder = self.folder(table) / f"month_id={month:d}"
-            writer = nothing.write.mode("overwrite").option("partitionOverwriteMode", "static")
-            writer.partitionBy(below_month).parquet(str(folder))
-        self.catalog.table_rewritten(table)
+    def work_folder(self) -> AbstractContextManager[SharedPath]:
+        """A new folder for a job's intermediate tables, which lasts until the job has succeeded."""
+        return (self.root / _WORK).work_folder("job")
 
     def _register(self) -> None:
         layers = [layer for layer in LAYERS if (self.root / layer).exists()]
@@ -173,17 +174,20 @@ class Warehouse(Layers):
                 self.catalog.add_view(mart)
 
     def _journal(self, table: Table) -> SharedPath:
-        return self.root / "_merges" / f"{table}.json"
+        return self.root / _WORK / f"{table}.json"
 
     def _finish_merge(self, table: Table) -> None:
         entry = self._journal(table).read_text()
         if not entry:
             return
         merge = json.loads(entry)
-        merged = self.root / "_merges" / merge["folder"] / "months"
-        self._write(table, self.spark.read.schema(table.stored_schema).parquet(str(merged)), "dynamic")
-        emptied = [month for month in merge["months"] if not (merged / f"month_id={month}").exists()]
-        self.clear_months(table, emptied)
+        merged = self.root / _WORK / merge["folder"] / "months"
+        self._write(table, merged.read_parquet(table.stored_schema).drop("part"), "dynamic")
+        # A dynamic overwrite passes over a month whose rows have all moved away.
+        for month in set(merge["months"]) - _months_in(merged / "part=*"):
+            emptied = self.folder(table) / f"month_id={month:d}"
+            no_rows(self.spark, table.schema).write.mode("overwrite").parquet(str(emptied))
+        self.catalog.table_rewritten(table)
         self._journal(table).write_text("")
 
     @staticmethod
@@ -194,3 +198,8 @@ class Warehouse(Layers):
     def _write(self, table: Table, rows: DataFrame, overwrite_mode: str) -> None:
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
         writer.partitionBy(*table.partitions).parquet(str(self.folder(table)))
+
+
+def _months_in(folder: SharedPath, holding: str = "") -> set[int]:
+    """The months that have a folder here, with this path inside it."""
+    return {int(re.findall(r"month_id=(-?\d+)", str(found))[-1]) for found in folder.glob(f"month_id=*{holding}")}

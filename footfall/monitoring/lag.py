@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-PARTITION = ["kafka_topic", "kafka_partition"]
+from footfall.functions.offsets import offset_bit, offset_word
+from footfall.sources.inputs import PARTITION
 
 
 def partition_lag(records: DataFrame, landed: DataFrame) -> DataFrame:
@@ -16,9 +17,9 @@ def partition_lag(records: DataFrame, landed: DataFrame) -> DataFrame:
     produced = records.where(offset >= 0).groupBy(*PARTITION).agg(F.max(offset).alias("produced_offset"))
     words = (
         landed.where(offset >= 0)
-        .groupBy(*PARTITION, F.shiftright(offset, 6))
+        .groupBy(*PARTITION, offset_word())
         .agg(
-            F.bit_or(F.expr("shiftleft(1L, int(kafka_offset % 64))")).alias("mask"),
+            F.bit_or(offset_bit()).alias("mask"),
             F.min(offset).alias("least"),
             F.max(offset).alias("greatest"),
         )

@@ -15,15 +15,18 @@ RATE_WINDOWS = (MINUTE, 5 * MINUTE)
 
 def counter_rates(samples: DataFrame, windows: tuple[int, ...] = RATE_WINDOWS) -> DataFrame:
     """Every counter's growth per second over each window."""
-    metric = F.col("metric")
-    has_suffix = reduce(or_, map(metric.endswith, names.COUNTER_SUFFIXES))
-    counters = samples.where(has_suffix | metric.startswith(names.COUNTER_PREFIX) | (metric == names.TOPIC_OFFSET))
+    counters = samples.where(_is_counter())
     readings = {str(seconds): rate(seconds) for seconds in windows}
     rates = every_minute(counters, **readings).unpivot([*SERIES, "eval_ts"], list(readings), "window", "per_second")
     window_seconds = F.col("window").cast("int").alias("window_seconds")
     return rates.where(F.isnotnull("per_second")).select(*SERIES, window_seconds, "eval_ts", "per_second")
 
 
+def gauge_levels(samples: DataFrame) -> DataFrame:
+    """Every gauge's latest value, such as memory, queued tasks, parts or a consumer group's lag."""
+    return every_minute(samples.where(~_is_counter()), level=level()).drop("hour")
+
+
 def task_durations(samples: DataFrame) -> DataFrame:
     """How often each scheduled task ran in the last five minutes, and how long a run took on average."""
     rates = every_minute(samples.where(F.col("metric").isin(names.TASK_SECONDS, names.TASK_RUNS)), rate=rate())
@@ -83,5 +86,11 @@ def server_load(samples: DataFrame) -> DataFrame:
     return usage.where(F.coalesce("memory_pct", "cpu_pct").isNotNull())
 
 
+def _is_counter() -> Column:
+    metric = F.col("metric")
+    has_suffix = reduce(or_, map(metric.endswith, names.COUNTER_SUFFIXES))
+    return has_suffix | metric.startswith(names.COUNTER_PREFIX) | (metric == names.TOPIC_OFFSET)
+
+
 def _of(metric: str, column: str) -> Column:
     return F.when(F.col("metric") == metric, F.col(column))

@@ -14,6 +14,11 @@ def counter_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return panels.counter_rates(read_input(spark, data_dir, "metric_samples"))
 
 
+def gauge_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every gauge's level minute by minute, carried over missed scrapes for up to five minutes."""
+    return panels.gauge_levels(read_input(spark, data_dir, "metric_samples"))
+
+
 def task_mean_duration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each scheduled task's mean duration over the last five minutes."""
     return panels.task_durations(read_input(spark, data_dir, "metric_samples"))

@@ -1,6 +1,6 @@
 """Reading irregular samples at regular times.
 
-A series is a metric of one instance with one set of labels. At a check time it is judged by its samples of
+A series is a metric of one instance with one set of labels. At a check time it is read from its samples of
 the last five minutes. Work is therefore divided by series and by the `hour` of the check, with each hour
 getting a copy of the five minutes before it; no task holds more of a series, however long it is watched.
 """

@@ -32,8 +32,9 @@ SCHEMAS = {
     ),
 }
 
-# Together these name one record on the broker.
-POSITION = ("kafka_topic", "kafka_partition", "kafka_offset")
+# The columns that name a partition of the broker, and one record in it.
+PARTITION = ["kafka_topic", "kafka_partition"]
+POSITION = [*PARTITION, "kafka_offset"]
 
 # A backlog larger than this is worked off in several micro-batches.
 BATCH_BYTES = 64 * 1024**3

@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 class SharedPath:
@@ -56,6 +57,9 @@ class SharedPath:
         system, path = self._hadoop()
         system.mkdirs(path)
 
+    def read_parquet(self, schema: StructType | str) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(self.location)
+
     def read_text(self) -> str:
         """The content of a small file; '' if there is no such file."""
         system, path = self._hadoop()
@@ -118,7 +122,6 @@ def stage(rows: DataFrame, path: SharedPath | None = None) -> DataFrame:
     The result is computed once, has no lineage, outlives lost executors, and has a known size by which
     Spark decides whether to broadcast it.
     """
-    spark = rows.sparkSession
-    location = str(path or scratch_path(spark, "stage"))
-    rows.write.parquet(location)
-    return spark.read.schema(rows.schema).parquet(location)
+    path = path or scratch_path(rows.sparkSession, "stage")
+    rows.write.parquet(str(path))
+    return path.read_parquet(rows.schema)

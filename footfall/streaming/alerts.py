@@ -11,7 +11,7 @@ from footfall.operators.spans import merge_runs
 from footfall.sources.inputs import SERIES_SCHEMA
 from footfall.sources.storage import SharedPath
 from footfall.streaming.live_table import LiveTable
-from footfall.streaming.running import start_updates
+from footfall.streaming.running import start_stateless
 
 _TARGET = ", ".join(f"{name} string" for name in TARGET)
 _WATCH_HOUR = f"rule_name string, interval_seconds int, {_TARGET}, hour bigint"
@@ -39,7 +39,7 @@ class LiveAlertStates:
         self._states = LiveTable(folder / "states", _STATES, ["rule_name", *SERIES])
 
     def start(self, samples: DataFrame, interval: str | None = None) -> StreamingQuery:
-        return start_updates(finite(samples), self.folder, self._apply, interval)
+        return start_stateless(finite(samples), self.folder, self._apply, interval)
 
     def read(self) -> DataFrame:
         return self._states.read()

@@ -11,7 +11,8 @@ from footfall.layers.typed import RAW_ORDER, type_messages
 from footfall.operators.frames import union_all
 from footfall.sources.storage import SharedPath
 from footfall.streaming.live_table import LiveTable
-from footfall.streaming.running import start_updates
+from footfall.streaming.repeats import batch_time
+from footfall.streaming.running import start_stateful
 
 
 class LiveEventCounts:
@@ -35,15 +36,14 @@ class LiveEventCounts:
             floor_time("event_ts", self.window_seconds).alias("window_start"),
             (F.col("event_type") == PURCHASE).alias("is_purchase"),
         )
-        # In a stream, the current time is that of the micro-batch, and stays the same when it is replayed.
-        stamps = {"slot": slot, "batch": F.unix_micros(F.current_timestamp())}
+        stamps = {"slot": slot, "batch": batch_time()}
         versions = type_messages(browser, BROWSER).where(F.isnotnull("event_id")).withColumns(stamps)
         events = versions.groupBy("event_id").agg(
             F.max(F.struct(*RAW_ORDER, "slot"))["slot"].alias("slot"),
             F.max(F.struct(-F.col("batch"), *RAW_ORDER, "slot"))["slot"].alias("first_slot"),
             (F.min("batch") == F.max("batch")).alias("is_new"),
         )
-        return start_updates(events, self.folder, self._apply, interval)
+        return start_stateful(events, self.folder, self._apply, interval)
 
     def read(self) -> DataFrame:
         end = F.timestamp_seconds(F.unix_seconds("window_start") + self.window_seconds)

@@ -19,7 +19,7 @@ from footfall.operators.frames import union_all
 from footfall.operators.skew import hot_keys, sample_for_keys
 from footfall.sources.storage import SharedPath, stage
 from footfall.streaming.live_table import LiveTable
-from footfall.streaming.running import start_updates
+from footfall.streaming.running import start_stateful
 
 LIVE_FACTS = (
     "event_id",
@@ -43,7 +43,7 @@ class LiveVisits:
         self._visits = LiveTable(folder / "visits", VISITS.schema, [VISITS.key])
 
     def start(self, device: DataFrame, geo: DataFrame, interval: str | None = None) -> StreamingQuery:
-        return start_updates(newest_messages({DEVICE: device, GEO: geo}), self.folder, self._apply, interval)
+        return start_stateful(newest_messages({DEVICE: device, GEO: geo}), self.folder, self._apply, interval)
 
     def read(self) -> DataFrame:
         return self._visits.read()
@@ -71,7 +71,7 @@ class LiveEnrichedEvents:
         self, browser: DataFrame, location: DataFrame, device: DataFrame, geo: DataFrame, interval: str | None = None
     ) -> StreamingQuery:
         streams = {BROWSER: browser, LOCATION: location, DEVICE: device, GEO: geo}
-        return start_updates(newest_messages(streams), self.folder, self._apply, interval)
+        return start_stateful(newest_messages(streams), self.folder, self._apply, interval)
 
     def read(self) -> DataFrame:
         return self._events.read().drop("ods_parse_errors")

@@ -15,12 +15,13 @@ from footfall.layers.opening import LOAD_TIME, open_layers
 from footfall.layers.warehouse import Warehouse
 from footfall.operators.frames import stacked
 from footfall.plans.loads import copy_raw
-from footfall.sources.inputs import read_input, stream_input
+from footfall.sources.inputs import PARTITION, read_input, stream_input
 from footfall.sources.storage import scratch_path
 from footfall.streaming import landing, routing
 from footfall.streaming.alerts import LiveAlertStates
 from footfall.streaming.counts import LiveEventCounts
 from footfall.streaming.entities import LiveEnrichedEvents, LiveVisits
+from footfall.streaming.repeats import UniqueRecords
 from footfall.streaming.sessions import LiveSessions
 
 
@@ -39,16 +40,16 @@ def resumed_partitions(spark: SparkSession, data_dir: str, clock: datetime = LOA
     landing.resume_landing(stream_input(spark, data_dir, "topic_messages"), warehouse, clock).awaitTermination()
 
     records = read_input(spark, data_dir, "topic_messages").where(F.col("kafka_topic").isin(*TOPICS))
-    before = landing.landed_partitions(stopped).select(*landing.PARTITION, F.col("rows").alias("rows_before"))
+    before = landing.landed_partitions(stopped).select(*PARTITION, F.col("rows").alias("rows_before"))
     partitions = (
-        records.groupBy(*landing.PARTITION)
+        records.groupBy(*PARTITION)
         .agg(F.count("*").alias("records_read"))
-        .join(landing.resume_points(warehouse), landing.PARTITION, "left")
-        .join(before, landing.PARTITION, "left")
-        .join(landing.landed_partitions(warehouse), landing.PARTITION, "left")
+        .join(landing.resume_points(warehouse), PARTITION, "left")
+        .join(before, PARTITION, "left")
+        .join(landing.landed_partitions(warehouse), PARTITION, "left")
     )
     return partitions.select(
-        *landing.PARTITION,
+        *PARTITION,
         "resume_after",
         "records_read",
         (F.col("rows") - F.coalesce("rows_before", F.lit(0))).alias("appended"),
@@ -59,7 +60,7 @@ def resumed_partitions(spark: SparkSession, data_dir: str, clock: datetime = LOA
 
 def unique_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each broker record once, from at-least-once delivery."""
-    return _caught_up(landing.UniqueRecords(scratch_path(spark, "stream")), data_dir, "topic_messages")
+    return _caught_up(UniqueRecords(scratch_path(spark, "stream")), data_dir, "topic_messages")
 
 
 def routed_messages(spark: SparkSession, data_dir: str) -> DataFrame:

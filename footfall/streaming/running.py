@@ -5,7 +5,7 @@ what has arrived so far and ends, which suits a schedule. Either way it carries
 """
 
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from functools import partial
 from threading import Lock
@@ -16,7 +16,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from footfall.layers.tables import Table
 from footfall.layers.warehouse import Warehouse
 from footfall.session import run_together
-from footfall.sources.storage import SharedPath
+from footfall.sources.storage import SharedPath, stage
+
+BatchHandler = Callable[[DataFrame, int], None]
 
 # Nothing is dropped for lateness, so state grows with the keys. It belongs on disk rather than in the heap,
 # and a checkpoint should upload only what changed. A session's own choice of these settings is respected.
@@ -30,54 +32,41 @@ STATE_DEFAULTS = {
 _starting = Lock()
 
 
-def start(spark: SparkSession, writer: DataStreamWriter, folder: SharedPath, interval: str | None) -> StreamingQuery:
-    """Start a stream whose progress and state are kept under `folder`."""
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    with _starting, _state_defaults(spark):
-        return writer.option("checkpointLocation", str(folder / "checkpoint")).trigger(**trigger).start()
+def start_stateless(rows: DataFrame, folder: SharedPath, apply: BatchHandler, interval: str | None) -> StreamingQuery:
+    """Call `apply` with each micro-batch and its number. The batch is cached, so the source is read once."""
 
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        try:
+            apply(batch.persist(), batch_id)
+        finally:
+            batch.unpersist()
+
+    return _start(rows.writeStream.foreachBatch(handle), folder, interval)
 
-def start_updates(
-    changes: DataFrame, folder: SharedPath, apply: Callable[[DataFrame, int], None], interval: str | None
-) -> StreamingQuery:
-    """Call `apply` with the rows that each micro-batch adds or changes, and the batch's number.
 
-    The rows are written aside first. So `apply` can read them often without running the stream's state
-    operators again, its joins know their size, and they run with adaptive execution, which Spark switches
-    off inside stateful streams.
+def start_stateful(changes: DataFrame, folder: SharedPath, apply: BatchHandler, interval: str | None) -> StreamingQuery:
+    """Call `apply` with the rows of an aggregation that each micro-batch touches, and the batch's number.
+
+    The rows are written aside first. So `apply` can read them often without running the state operators
+    again, its joins know their size, and they run with adaptive execution, which Spark switches off inside
+    stateful streams.
     """
-    spark = changes.sparkSession
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         with (folder / "work").work_folder("batch") as work:
-            batch.write.parquet(str(work / "rows"))
-            apply(spark.read.schema(batch.schema).parquet(str(work / "rows")), batch_id)
+            apply(stage(batch, work / "rows"), batch_id)
 
-    return start(spark, changes.writeStream.outputMode("update").foreachBatch(handle), folder, interval)
+    with _starting, _state_defaults(changes.sparkSession):
+        return _start(changes.writeStream.outputMode("update").foreachBatch(handle), folder, interval)
 
 
-def start_appends(
-    rows: DataFrame,
-    warehouse: Warehouse,
-    folder: SharedPath,
-    route: Callable[[DataFrame], dict[Table, DataFrame]],
-    interval: str | None,
-) -> StreamingQuery:
-    """Append each micro-batch, as `route` divides it, to warehouse tables exactly once.
+def append_batch(warehouse: Warehouse, parts: Mapping[Table, DataFrame], folder: SharedPath, batch_id: int) -> None:
+    """Append the parts of a micro-batch to their tables exactly once.
 
-    A batch is one load named by the stream and the batch's number, so a replayed batch replaces itself.
+    A batch is one load, named by its stream and its number, so a replayed batch replaces itself.
     """
-    name = _stream_name(folder)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            parts = route(batch).items()
-            run_together(warehouse.spark, [partial(warehouse.append, *part, f"{name}-{batch_id}") for part in parts])
-        finally:
-            batch.unpersist()
-
-    return start(warehouse.spark, rows.writeStream.foreachBatch(handle), folder, interval)
+    load_id = f"{_stream_name(folder)}-{batch_id}"
+    run_together(warehouse.spark, [partial(warehouse.append, table, rows, load_id) for table, rows in parts.items()])
 
 
 def stream_folder(warehouse: Warehouse, name: str) -> SharedPath:
@@ -85,6 +74,11 @@ def stream_folder(warehouse: Warehouse, name: str) -> SharedPath:
     return warehouse.root / "_streams" / name
 
 
+def _start(writer: DataStreamWriter, folder: SharedPath, interval: str | None) -> StreamingQuery:
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    return writer.option("checkpointLocation", str(folder / "checkpoint")).trigger(**trigger).start()
+
+
 def _stream_name(folder: SharedPath) -> str:
     """A name that lives as long as the checkpoint. A new checkpoint counts its batches from 0 again."""
     file = folder / "checkpoint" / "stream-name"

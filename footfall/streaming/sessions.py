@@ -10,7 +10,8 @@ from footfall.layers.typed import type_messages
 from footfall.operators.spans import merge_runs, to_spans
 from footfall.sources.storage import SharedPath
 from footfall.streaming.live_table import LiveTable
-from footfall.streaming.running import start_updates
+from footfall.streaming.repeats import first_sightings
+from footfall.streaming.running import start_stateful
 
 
 class LiveSessions:
@@ -29,7 +30,7 @@ class LiveSessions:
 
     def start(self, browser: DataFrame, interval: str | None = None) -> StreamingQuery:
         activities = type_messages(browser, BROWSER).select("event_id", "click_id", "event_ts").dropna()
-        return start_updates(activities.dropDuplicates().drop("event_id"), self.folder, self._apply, interval)
+        return start_stateful(first_sightings(activities).drop("event_id"), self.folder, self._apply, interval)
 
     def read(self) -> DataFrame:
         return self._sessions.read().toDF("click_id", "session_start", "session_end", "activities")

@@ -15,7 +15,9 @@ def spark(tmp_path_factory):
     session = build_session(
         "local[*]",
         {
-            "spark.sql.shuffle.partitions": "4",
+            "spark.sql.shuffle.partitions": "2",
+            "spark.default.parallelism": "2",
+            "spark.buffer.pageSize": "1m",
             # Far from UTC and with daylight saving, so that any dependence on the session's zone shows.
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),

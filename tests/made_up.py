@@ -58,7 +58,8 @@ def landed(message: dict | str, time: str = "2025-02-15", offset: int = 0, parti
 
 
 def browser(event: int, visit: int = 1, time: str = "2025-02-15 10:00:00", **fields) -> dict:
-    return {"event_id": uuid(event), "event_timestamp": time, "event_type": "pageview", "click_id": uuid(visit)} | fields
+    message = {"event_id": uuid(event), "event_timestamp": time, "event_type": "pageview", "click_id": uuid(visit)}
+    return message | fields
 
 
 def location(event: int, path: str = "/home", **fields) -> dict:
@@ -86,7 +87,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
         "topic_messages": _records(dice),
         "metric_samples": _samples(dice),
         "alert_rules": _RULES,
-        "statsd_lines": [(at("2025-03-10") + timedelta(seconds=n % 3), "a", line) for n, line in enumerate(_STATSD * 2)],
+        "statsd_lines": [(at(f"2025-03-10 00:00:0{n % 3}"), "a", line) for n, line in enumerate(_STATSD * 2)],
     }
 
 
@@ -113,7 +114,7 @@ def awkward_message(dice: random.Random, feed: str) -> str:
         "location": {
             "event_id": event,
             "page_url": f"https://shop.example/{dice.randrange(9)}",
-            "page_url_path": pick("/home", "/home", "/product/1", "/product", "/cart", "/payment", "/confirmation", "/😀"),
+            "page_url_path": pick(*_PATHS),
             "referer_url": pick("https://shop.example/home", None),
             "utm_medium": pick("cpc", "email", None),
             "utm_source": pick("find", "Find", "ｆind", "😀", None),
@@ -139,13 +140,15 @@ def awkward_message(dice: random.Random, feed: str) -> str:
         fields["user_custom_id"] = fields["user_custom_id"].format(dice.randrange(14))
     for name, value in list(fields.items()):
         if dice.random() < 0.08:
-            fields[name] = pick(ABSENT, None, "", 1739600000, True, [value], {name: value}, f"{value}\n", str(value).upper())
+            other_types = (1739600000, True, [value], {name: value})
+            fields[name] = pick(ABSENT, None, "", *other_types, f"{value}\n", str(value).upper())
     if dice.random() < 0.05:
         fields["extra field"] = {"event_id": uuid(1), "click_id": uuid(1)}
     kept = {name: value for name, value in fields.items() if value is not ABSENT}
     text = json.dumps(kept, ensure_ascii=pick(True, False), separators=pick((", ", ": "), (",", ":")))
     if dice.random() < 0.1:
-        return pick("", "null", text[:-9], f"[{text}]", text + "}", text + " x", text * 2, f" {text}\t", text[:-1] + ",}")
+        overlong = (text + "}", text + " x", text * 2)
+        return pick("", "null", text[:-9], f"[{text}]", *overlong, f" {text}\t", text[:-1] + ",}")
     return text
 
 
@@ -202,7 +205,15 @@ def _samples(dice: random.Random) -> list[tuple]:
     return rows
 
 
-_ODD_TIMES = ("1740787199", "2025-03-01", "1900-01-01T00:00:00+05:00", "2031-02-03 04:05:06", "2025-02-30 10:00:00", "2025")
+_PATHS = ("/home", "/home", "/product/1", "/product", "/cart", "/payment", "/confirmation", "/😀")
+_ODD_TIMES = (
+    "1740787199",
+    "2025-03-01",
+    "1900-01-01T00:00:00+05:00",
+    "2031-02-03 04:05:06",
+    "2025-02-30 10:00:00",
+    "2025",
+)
 
 _RULES = [
     ("few_brokers", names.BROKERS, None, "gauge", "<", 80.0, 60, 60, "Alerting"),

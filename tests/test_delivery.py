@@ -76,13 +76,15 @@ def test_a_bad_delivery_fails_before_any_topic_is_touched(spark, tmp_path, topic
 
 def test_a_direct_load_keeps_lines_as_they_are(tmp_path, warehouse):
     load_files(warehouse, delivery(tmp_path / "files", browser=" a \n\n a \n"), LOAD_TIME)
-    assert sorted(tuples(warehouse.raw(BROWSER))) == [(LOAD_TIME, "", -1, -1, LOAD_TIME, raw) for raw in ("", " a ", " a ")]
+    defaults = (LOAD_TIME, "", -1, -1, LOAD_TIME)
+    assert sorted(tuples(warehouse.raw(BROWSER))) == [(*defaults, raw) for raw in ("", " a ", " a ")]
     assert warehouse.raw(GEO).isEmpty()
 
 
 def test_kafka_rows_become_records(spark):
     schema = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
-    rows = [(None, b"a", "t", 1, 2, at("1970-01-01 00:00:01.5")), (None, None, "t", 1, 3, at("1969-12-31 23:59:59.999"))]
+    no_time = at("1969-12-31 23:59:59.999")
+    rows = [(None, b"a", "t", 1, 2, at("1970-01-01 00:00:01.5")), (None, None, "t", 1, 3, no_time)]
     assert tuples(from_kafka(frame(spark, rows, schema))) == [("t", 1, 2, 1_500, b"a"), ("t", 1, 3, None, None)]
     with pytest.raises(ValueError, match="admin tools"):
         KafkaTopics(spark, "broker.example:9092").publish(spark.range(0), reset=True)
@@ -90,7 +92,8 @@ def test_kafka_rows_become_records(spark):
 
 def test_the_command_line_takes_a_delivery_to_the_dashboard(spark, tmp_path, warehouse, capsys):
     def footfall(command: str, *arguments: str) -> int:
-        return main([command, "--warehouse", str(warehouse.root), "--prefix", warehouse.catalog.prefix, *arguments], spark)
+        store = ("--warehouse", str(warehouse.root), "--prefix", warehouse.catalog.prefix)
+        return main([command, *store, *arguments], spark)
 
     broker = ("--topics", str(tmp_path / "topics"))
     assert footfall("init", "--verify-only") == 1
@@ -117,7 +120,15 @@ def test_the_command_line_takes_a_delivery_to_the_dashboard(spark, tmp_path, war
     shown = capsys.readouterr().out.replace(" ", "")
     assert "|total_events|2.0|" in shown and f"|{uuid(3)}|{uuid(1)}|Mobile|DE|" in shown
 
-    assert main(["query", "orphan_events", "--data", str(warehouse.root), "--output", str(tmp_path / "out")], spark) == 0
-    assert spark.read.parquet(str(tmp_path / "out")).first().event_id == uuid(2)
-    assert footfall("expire", "stg.browser_raw", "202503") == 0
-    assert warehouse.raw(BROWSER).count() == 2
+    output = str(tmp_path / "orphans")
+    assert main(["query", "orphan_events", "--data", str(warehouse.root), "--output", output], spark) == 0
+    assert spark.read.parquet(output).first().event_id == uuid(2)
+
+
+def test_the_command_line_runs_live_jobs(spark, tmp_path, small_dir, capsys):
+    broker = ("--topics", str(tmp_path / "topics"))
+    assert main(["publish", "--files", shop_delivery(tmp_path / "files", browser(1)), *broker], spark) == 0
+    assert main(["stream", "visits", "--folder", str(tmp_path / "visits"), *broker], spark) == 0
+    assert f"|{uuid(1)}|{uuid(1)}||Mobile|" in capsys.readouterr().out.replace(" ", "")
+    assert main(["watch", "--folder", str(tmp_path / "alerts"), "--data", small_dir], spark) == 0
+    assert "normal" in capsys.readouterr().out

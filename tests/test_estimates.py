@@ -61,7 +61,7 @@ def test_delay_quantiles_are_within_half_a_percent_of_their_rank(spark, data_dir
     found = dashboard.delivery_delays(spark, data_dir).collect()
     assert sorted(row.ingest_date for row in found) == sorted(days)
     for row in found:
-        delays = sorted((message["ingest_ts"] - message["event_ts"]).total_seconds() for message in days[row.ingest_date])
+        delays = sorted((times["ingest_ts"] - times["event_ts"]).total_seconds() for times in days[row.ingest_date])
         assert (row.messages, row.max_seconds) == (len(delays), delays[-1])
         for quantile, value in ((0.5, row.p50_seconds), (0.95, row.p95_seconds), (0.99, row.p99_seconds)):
             lowest = max(math.floor((quantile - 0.005) * len(delays)), 1)
@@ -114,7 +114,6 @@ def test_the_conversion_model_matches_a_baseline_on_held_out_visits(spark, large
     assert {row.click_id: row.converted for row in scored} == {key: outcome for key, (outcome, _) in later.items()}
     model = loss((row.converted, row.probability) for row in scored)
     baseline = loss((outcome, (sum(past[medium]) + 1) / (len(past[medium]) + 2)) for outcome, medium in later.values())
-    print("LOSS", model, baseline)
     assert model <= 1.03 * baseline
     assert json.loads((tmp_path / "report.json").read_text()) == {"held_out_log_loss": pytest.approx(model)}
 
@@ -140,7 +139,6 @@ def test_segments_have_converged_and_beat_a_cut_by_events(request, spark, inputs
     means = np.array([points[segment == number].mean(axis=0) for number in range(5)])
     distances = ((points[:, None] - means) ** 2).sum(axis=2)
     baseline = sum(((run - run.mean(axis=0)) ** 2).sum() for run in np.array_split(points, 5))
-    print("SSE", (distances.argmin(axis=1) == segment).mean(), ((points - means[segment]) ** 2).sum(), baseline)
     assert (distances.argmin(axis=1) == segment).mean() >= 0.98
     assert ((points - means[segment]) ** 2).sum() <= baseline
 
@@ -157,7 +155,6 @@ def test_the_forecast_is_no_worse_than_the_mean_of_past_weeks(request, spark, in
     assert [row["actual_events"] for row in week] == list(actual)
     predicted = np.array([row["forecast_events"] for row in week])
     error, baseline = (math.sqrt(((guess - actual) ** 2).mean()) for guess in (predicted, np.mean(past, axis=0)))
-    print("RMSE", error, baseline)
     assert predicted.min() >= 0 and error <= baseline
     assert json.loads((tmp_path / "report.json").read_text()) == {"held_out_rmse": pytest.approx(error)}
 
@@ -165,10 +162,12 @@ def test_the_forecast_is_no_worse_than_the_mean_of_past_weeks(request, spark, in
 def test_the_forecast_does_not_see_the_week_that_it_predicts(spark):
     def predicted(hours: list[int]) -> list[float]:
         events = frame(spark, [(TRAINING_START + timedelta(hours=hour),) for hour in hours], "event_ts timestamp")
-        return [row.forecast_events for row in forecast.next_week(events, TRAINING_START, 3).orderBy("hour_start").collect()]
+        week = forecast.next_week(events, TRAINING_START, 3)
+        return [row.forecast_events for row in week.orderBy("hour_start").collect()]
 
     weekly_peak = [5, 173, 341] * 4
-    assert predicted(weekly_peak) == predicted([*weekly_peak, -1, 504, 509, 700]) == [4 * (hour == 5) for hour in range(168)]
+    same_peak = [4 * (hour == 5) for hour in range(168)]
+    assert predicted(weekly_peak) == predicted([*weekly_peak, -1, 504, 509, 700]) == same_peak
 
 
 def test_each_kind_of_robot_is_caught_and_people_are_not(spark):

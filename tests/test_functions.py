@@ -11,8 +11,9 @@ from tests.made_up import at, frame, uuid
 @pytest.fixture
 def check(spark):
     def check_cases(function, kind: str, cases: dict):
-        rows = frame(spark, [(value,) for value in cases], f"value {kind}").withColumn("result", function(F.col("value")))
-        assert {row["value"]: row["result"] for row in records(rows)} == cases
+        rows = frame(spark, [(value,) for value in cases], f"value {kind}")
+        results = records(rows.withColumn("result", function(F.col("value"))))
+        assert {row["value"]: row["result"] for row in results} == cases
 
     return check_cases
 

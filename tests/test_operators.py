@@ -22,10 +22,8 @@ from tests.made_up import at, frame
 def test_looking_back_crosses_ranges(spark, many_tasks, monkeypatch, keys, share_with_value):
     monkeypatch.setattr("footfall.operators.ordered.SHORTEST_RANGE", 9)
     dice = random.Random(1)
-    rows = [
-        (dice.choice(["hot"] * 6 + ["a", "z", None, f"rare{place}"]), place, place if dice.random() < share_with_value else None)
-        for place in range(400)
-    ]
+    groups = [dice.choice(["hot"] * 6 + ["a", "z", None, f"rare{place}"]) for place in range(400)]
+    rows = [(key, place, place if dice.random() < share_with_value else None) for place, key in enumerate(groups)]
     expected, seen = {}, defaultdict(list)
     for key, place, value in reversed(rows):
         earlier = seen[key if keys else "all"]
@@ -65,7 +63,7 @@ def test_components_of_chains_stars_and_loops(spark):
     edges = [pair for chain in groups[:2] for pair in zip(chain, chain[1:])]
     edges += [(230, leaf) for leaf in groups[2]] + [(0, 69), (1, 0), (999, 999)]
     found = connected_components(frame(spark, edges, "a int, b int"), "a", "b")
-    assert sorted(tuples(found)) == sorted((node, min(group)) for group in groups for node in group if node != min(group))
+    assert sorted(tuples(found)) == sorted((node, min(group)) for group in groups for node in sorted(group)[1:])
 
 
 def solved_directly(steps: list[tuple]) -> dict[str, float]:
@@ -88,7 +86,7 @@ def tangled_chain() -> list[tuple]:
     weights |= {"line150": {"goal": 1}, "goal": {"core1": 1, None: 1}, "exit": {None: 1}}
     weights |= {f"ring{n}": {f"ring{(n + 1) % 3}": 500, "goal" if n else None: 1} for n in range(3)}
     weights |= {f"lost{n}": {f"lost{(n + 1) % 3}": 1, f"lost{(n + 2) % 3}": 1, None: 9} for n in range(3)}
-    return [(source, to, weight / sum(ways.values())) for source, ways in weights.items() for to, weight in ways.items()]
+    return [(state, to, weight / sum(ways.values())) for state, ways in weights.items() for to, weight in ways.items()]
 
 
 @pytest.mark.parametrize("hubs", [1_000, 15])

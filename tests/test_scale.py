@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from footfall.layers.feeds import BROWSER, DEVICE, FEEDS, GEO, LOCATION
 from footfall.layers.opening import open_layers
 from footfall.operators.skew import hot_keys, salted_join, sample_for_keys
 from footfall.ready_made import QUERIES
@@ -55,12 +56,19 @@ def test_the_crawler_is_found_hot(spark, large_dir):
 
 
 @pytest.mark.parametrize(
-    ("name", "feeds"), [("daily_traffic", 4), ("daily_campaigns", 3), ("daily_pages", 2), ("events_by_country", 2)]
+    ("name", "feeds"),
+    [
+        ("daily_traffic", FEEDS),
+        ("daily_campaigns", (BROWSER, LOCATION, DEVICE)),
+        ("daily_pages", (BROWSER, LOCATION)),
+        ("events_by_country", (BROWSER, GEO)),
+    ],
 )
 def test_a_mart_parses_each_feed_once_and_collapses_versions_before_the_shuffle(spark, small_dir, name, feeds):
     plan = plan_of(QUERIES[name](spark, small_dir))
-    assert plan.count("FileScan") == plan.count("from_json") == feeds
-    assert len(re.findall(r"WindowGroupLimit .*Partial", plan)) == feeds
+    assert plan.count("FileScan") == plan.count("from_json") == len(feeds)
+    collapses = len(feeds) + sum(feed.repetitive for feed in feeds)
+    assert len(re.findall(r"WindowGroupLimit .*Partial", plan)) == plan.count("Window [") == collapses
     assert "Expand" not in plan
 
 

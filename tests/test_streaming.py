@@ -21,6 +21,7 @@ from footfall.streaming.alerts import LiveAlertStates
 from footfall.streaming.counts import LiveEventCounts
 from footfall.streaming.entities import LiveEnrichedEvents, LiveVisits
 from footfall.streaming.live_table import LiveTable
+from footfall.streaming.repeats import UniqueRecords
 from footfall.streaming.sessions import LiveSessions
 from tests.comparing import assert_same_rows, run_sql, tuples
 from tests.made_up import at, awkward_tables, browser, device, frame, landed, uuid, write_inputs
@@ -57,11 +58,11 @@ def in_batches(arrive, monkeypatch):
 
         return for_each_batch(writer, handle_and_fail)
 
-    def run(start: Callable[..., StreamingQuery], *names: str, replay: bool = True) -> None:
+    def run(start: Callable[..., StreamingQuery], *names: str) -> None:
         tables = awkward_tables()
         for batch in range(BATCHES):
             parts = {name: tables[name][batch::BATCHES] for name in names}
-            if replay and batch == 1:
+            if batch == 1:
                 with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="before the commit"):
                     patch.setattr(DataStreamWriter, "foreachBatch", failing_at_the_end)
                     arrive(start, **parts)
@@ -92,8 +93,8 @@ def test_resuming_keeps_its_first_resume_point(spark, arrive, warehouse):
 
 
 def test_unique_records(in_batches, expected, folder):
-    in_batches(landing.UniqueRecords(folder).start, "topic_messages", replay=False)
-    assert_same_rows(landing.UniqueRecords(folder).read(), expected("unique_records"))
+    in_batches(UniqueRecords(folder).start, "topic_messages")
+    assert_same_rows(UniqueRecords(folder).read(), expected("unique_records"))
 
 
 def test_typing(in_batches, expected, warehouse):
@@ -107,6 +108,7 @@ def test_visits(in_batches, expected, folder):
     visits = LiveVisits(folder).read()
     assert_same_rows(visits.drop("dds_update_ts"), expected("shop_visits").drop_columns("dds_update_ts"))
     assert visits.where(F.isnull("dds_update_ts")).isEmpty()
+    assert "RocksDB" in (folder / "checkpoint/offsets/0").read_text()
 
 
 def test_enriched_events(in_batches, expected, folder):
@@ -134,7 +136,8 @@ def test_event_counts(in_batches, expected, folder):
 
 def test_corrections_move_an_event_there_and_back(arrive, folder):
     job = LiveEventCounts(folder)
-    for offset, (time, window) in enumerate([("10:04:59", "10:00"), ("broken", None), ("11:05:00", "11:05"), ("10:00:00", "10:00")]):
+    windows = {"10:04:59": "10:00", "broken": None, "11:05:00": "11:05", "10:00:00": "10:00"}
+    for offset, (time, window) in enumerate(windows.items()):
         arrive(job.start, browser_raw=[landed(browser(1, time=f"2025-02-15 {time}"), offset=offset)])
         counts = tuples(job.read().select("window_start", "events"))
         assert counts == ([(at(f"2025-02-15 {window}"), 1)] if window else [])

@@ -1,3 +1,4 @@
+import shutil
 from datetime import date
 from pathlib import Path
 from urllib.parse import urlparse
@@ -23,6 +24,12 @@ def files_in(folder) -> set[Path]:
     return {path for path in Path(urlparse(str(folder)).path).rglob("*") if path.is_file()}
 
 
+def expire(warehouse, table, month: int) -> None:
+    """Drop a month the way a retention policy does."""
+    shutil.rmtree(urlparse(f"{warehouse.folder(table)}/month_id={month}").path)
+    warehouse.catalog.table_rewritten(table)
+
+
 def events_at(spark, load_time, times: dict[int, str]):
     rows = [landed(browser(event, time=time)) for event, time in times.items()]
     return layers_of(spark, browser=rows).assembled(EVENT, load_time)
@@ -39,11 +46,13 @@ def with_one_visit(warehouse, *more_browser_rows):
 
 @pytest.fixture(scope="module")
 def loaded(spark, awkward_dir):
-    return loads.rebuild(loads.copy_raw(derive_layers(spark, awkward_dir), Warehouse.scratch(spark).initialise()), LOAD_TIME)
+    warehouse = loads.copy_raw(derive_layers(spark, awkward_dir), Warehouse.scratch(spark).initialise())
+    return loads.rebuild(warehouse, LOAD_TIME)
 
 
 @pytest.mark.parametrize(
-    "name", ["enriched_events", "daily_traffic", "quality_summary", "filtered_dashboard", "orphan_events", "monthly_rows"]
+    "name",
+    ["enriched_events", "daily_traffic", "quality_summary", "filtered_dashboard", "orphan_events", "monthly_rows"],
 )
 def test_a_stored_warehouse_answers_like_its_raw_messages(spark, loaded, awkward_dir, name):
     assert_same_rows(QUERIES[name](spark, str(loaded.root)), QUERIES[name](spark, awkward_dir))
@@ -62,7 +71,8 @@ def test_the_inventory_measures_what_is_stored(spark, loaded):
     assert [layers[layer].table_count for layer in LAYERS] == [4, 8, 2, 1]
     assert {layer: row.total_rows for layer, row in layers.items()} == counted | {"dm": 20}
     assert [layers[layer].main_rows < layers[layer].total_rows for layer in LAYERS] == [False, True, False, False]
-    assert layers["dds"].stored_bytes == sum(file.stat().st_size for file in files_in(loaded.root / "dds") if file.suffix != ".crc")
+    data_files = [file for file in files_in(loaded.root / "dds") if file.suffix == ".parquet"]
+    assert layers["dds"].stored_bytes == sum(file.stat().st_size for file in data_files)
     assert layers["dm"].readable_rows == "20.00"
 
 
@@ -93,7 +103,7 @@ def test_a_repeated_load_replaces_itself_and_a_month_expires_alone(spark, wareho
     assert warehouse.catalog.read("stg", table.name).count() == 4
 
     march = files_in(warehouse.folder(table) / "month_id=202503")
-    warehouse.clear_months(table, [202502])
+    expire(warehouse, table, 202502)
     assert files_in(warehouse.folder(table) / "month_id=202503") == march
     assert tuples(warehouse.raw(BROWSER).select("raw")) == [("b",), ("b",)]
     assert warehouse.catalog.read("stg", table.name).count() == 2
@@ -121,7 +131,7 @@ def test_a_merge_that_dies_while_replacing_a_month_loses_nothing(spark, warehous
     load = events_at(spark, second, {2: "2025-03-06"})
 
     def die_after_clearing(table, *_):
-        warehouse.clear_months(table, [202502])
+        expire(warehouse, table, 202502)
         raise OSError("storage went away")
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
@@ -163,7 +173,7 @@ def test_runs_need_a_schema_and_raw_rows(warehouse):
 
 def test_without_a_full_refresh_entities_outlive_their_raw_messages(spark, warehouse):
     run_gated(with_one_visit(warehouse), at("2025-03-01"))
-    warehouse.clear_months(raw_table(BROWSER), [202502])
+    expire(warehouse, raw_table(BROWSER), 202502)
     loads.copy_raw(layers_of(spark, browser=[landed(browser(2), "2025-03-05")]), warehouse, "march")
     run_gated(warehouse, LOAD_TIME, full_refresh=False).require_success()
     assert tuples(warehouse.events("event_id", "dds_update_ts")) == [(uuid(1), at("2025-03-01")), (uuid(2), LOAD_TIME)]
