@@ -29,6 +29,7 @@ from footfall.layers.tables import (
     typed_table,
 )
 from footfall.operators.frames import no_rows
+from footfall.operators.lookups import matching
 from footfall.operators.skew import hot_keys, sample_for_keys
 from footfall.sources.storage import SharedPath, scratch_path, stage
 
@@ -86,7 +87,7 @@ class Warehouse(Layers):
         folder = self.folder(table)
         if not folder.exists():
             return no_rows(self.spark, table.stored_schema)
-        return self.spark.read.schema(table.stored_schema).parquet(str(folder))
+        return folder.read_parquet(table.stored_schema)
 
     def read(self, table: Table) -> DataFrame:
         return self.scan(table).drop(*table.partitions)
@@ -148,7 +149,7 @@ class Warehouse(Layers):
             newer = stored.where(F.col("dds_update_ts") > load_time)
             load = set_aside("load", self._laid_out(table, rows.join(newer, table.key, "left_anti")))
             # Most of a load is new. Finding the few replaced keys first lets the wide rows skip the shuffle.
-            replaced = stored.join(load.read_parquet(table.stored_schema), table.key, "left_semi")
+            replaced = matching(stored, load.read_parquet(table.stored_schema).select(table.key))
             replaced = stage(replaced.select(table.key, "month_id"), work / "replaced")
             losing = [row.month_id for row in replaced.select("month_id").distinct().collect()]
             months = sorted({*_months_in(load), *losing})

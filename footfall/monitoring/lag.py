@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.offsets import offset_bit, offset_word
+from footfall.functions.bitsets import bit_of, word_of
 from footfall.sources.inputs import PARTITION
 
 
@@ -17,9 +17,9 @@ def partition_lag(records: DataFrame, landed: DataFrame) -> DataFrame:
     produced = records.where(offset >= 0).groupBy(*PARTITION).agg(F.max(offset).alias("produced_offset"))
     words = (
         landed.where(offset >= 0)
-        .groupBy(*PARTITION, offset_word())
+        .groupBy(*PARTITION, word_of(offset))
         .agg(
-            F.bit_or(offset_bit()).alias("mask"),
+            F.bit_or(bit_of(offset)).alias("mask"),
             F.min(offset).alias("least"),
             F.max(offset).alias("greatest"),
         )

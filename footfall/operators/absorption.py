@@ -63,12 +63,16 @@ def _settle(states: DataFrame, steps: DataFrame, hubs: int) -> DataFrame:
         # Credit goes only to states from which the target has been reached, so that a true 0 stays 0.
         credit = F.col("open") * success
         miss = F.greatest(F.abs(gained - ended * success), F.when(F.col("reached") == 0, credit))
-        error, rate = progress.agg(F.max(miss), F.try_divide(F.sum(gained), F.sum(ended))).first()
+        newly = F.count_if((F.col("reached") > 0) & (F.col("was_reached") == 0))
+        error, rate, spreading = progress.agg(F.max(miss), F.try_divide(F.sum(gained), F.sum(ended)), newly).first()
         log.debug("the estimate misses its equations by %g", error)
         if error <= TOLERANCE:
             chance = F.when(F.col("reached") > 0, F.least(F.col("reached") + credit, F.lit(1.0))).otherwise(0.0)
             return progress.select("source", chance.alias("chance"))
         success = rate or 0.0
+        if not spreading:
+            # No further state will ever find the target, so walks through the others are lost already.
+            progress = progress.withColumn("open", F.when(F.col("reached") > 0, F.col("open")).otherwise(0.0))
 
 
 def _is_onward(target: str) -> Column:

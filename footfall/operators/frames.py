@@ -34,13 +34,6 @@ def stacked(label: str, frames: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(labelled(rows, **{label: name}) for name, rows in frames.items())
 
 
-def matching(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The rows that equal some row of `wanted` in all of its columns, nulls included."""
-    # Unlike plain join keys, the fields of a struct match when both are null.
-    key = F.struct(*wanted.columns).alias("_match")
-    return rows.select("*", key).join(wanted.distinct().select(key), "_match", "left_semi").drop("_match")
-
-
 def top_rows(rows: DataFrame, order: Sequence[Column], count: int, place: str | None = None) -> DataFrame:
     """The first rows in this order, optionally numbered from 1 in a first column named `place`.
 

@@ -1,7 +1,8 @@
 """The batch jobs as ready-made queries.
 
 Each runs its job over a folder's raw messages in a new warehouse under `spark.checkpoint.dir`, and returns
-what the job stored. The folder itself is only read, so these also serve as dry runs on a live warehouse.
+what the job stored. The folder itself is only read. Those that initialise their warehouse leave its four
+databases, named `warehouse_<id>_<layer>`, in the session's catalog.
 """
 
 from collections.abc import Sequence

@@ -105,7 +105,7 @@ def scratch_path(spark: SparkSession, label: str) -> SharedPath:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        if context.master.partition("[")[0] != "local":
+        if not context.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = _local_scratch()
     return SharedPath(spark, root).new_child(label)

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from footfall.monitoring.alerts import WATCH, firing_time, last_check, run_checks, runs_within_hours, watched_samples
 from footfall.monitoring.series import SERIES, TARGET, by_hour, finite
-from footfall.operators.frames import matching
+from footfall.operators.lookups import matching
 from footfall.operators.spans import merge_runs
 from footfall.sources.inputs import SERIES_SCHEMA
 from footfall.sources.storage import SharedPath

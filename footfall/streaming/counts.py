@@ -50,8 +50,10 @@ class LiveEventCounts:
         return self._counts.read().select("window_start", end.alias("window_end"), "events", "purchases")
 
     def _apply(self, touched: DataFrame, batch_id: int) -> None:
-        returning = touched.where(~F.col("is_new")).join(self._moved.read(before=batch_id), "event_id", "left")
-        moves = returning.withColumn("counted", F.coalesce("moved_to", "first_slot")).where("counted != slot")
+        returning = touched.where(~F.col("is_new"))
+        moved_before = self._moved.lookup(returning.select("event_id"), before=batch_id)
+        counted = F.coalesce("moved_to", "first_slot")
+        moves = returning.join(moved_before, "event_id", "left").withColumn("counted", counted).where("counted != slot")
         self._moved.upsert(moves.select("event_id", F.col("slot").alias("moved_to")), batch_id)
 
         differences = union_all(

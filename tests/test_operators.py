@@ -1,7 +1,7 @@
 """The general operators against brute force."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import timedelta
 
 import numpy as np
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from footfall.operators.absorption import absorption_chances
 from footfall.operators.components import connected_components
+from footfall.operators.lookups import matching
 from footfall.operators.ordered import look_back
 from footfall.operators.skew import hot_keys, salted_join
 from footfall.operators.spans import merge_runs, to_spans
@@ -44,6 +45,15 @@ def test_salting_does_not_change_a_join(spark, how, hot):
     assert hot_keys(facts, "key") == ["hot"]
 
 
+@pytest.mark.parametrize("filter_words", [1, 2**20])
+def test_matching_is_exact_however_full_its_filter_is(spark, monkeypatch, filter_words):
+    monkeypatch.setattr("footfall.operators.lookups.FILTER_WORDS", filter_words)
+    rows = [(first, second, "payload") for first in (None, *range(30)) for second in (None, *range(9))] * 2
+    wanted = [row[:2] for row in rows[::7]]
+    found = matching(frame(spark, rows, "a int, b int, c string"), frame(spark, wanted, "a int, b int"))
+    assert Counter(tuples(found)) == Counter(row for row in rows if row[:2] in wanted)
+
+
 def test_a_pause_of_exactly_the_gap_continues_a_run(spark):
     start = at("1969-12-31 23:59:50")
     times = [start + timedelta(seconds=seconds) for seconds in (0, 0, 30, 60, 90.000001, 100, 500)]
@@ -85,7 +95,7 @@ def tangled_chain() -> list[tuple]:
     weights |= {f"line{n}": {f"line{n + 1}": 200, f"line{n}": 50, None: 1} for n in range(150)}
     weights |= {"line150": {"goal": 1}, "goal": {"core1": 1, None: 1}, "exit": {None: 1}}
     weights |= {f"ring{n}": {f"ring{(n + 1) % 3}": 500, "goal" if n else None: 1} for n in range(3)}
-    weights |= {f"lost{n}": {f"lost{(n + 1) % 3}": 1, f"lost{(n + 2) % 3}": 1, None: 9} for n in range(3)}
+    weights |= {f"lost{n}": {f"lost{(n + 1) % 3}": 9_000, f"lost{(n + 2) % 3}": 9_000, None: 1} for n in range(3)}
     return [(state, to, weight / sum(ways.values())) for state, ways in weights.items() for to, weight in ways.items()]
 
 

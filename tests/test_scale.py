@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from footfall.layers.feeds import BROWSER, DEVICE, FEEDS, GEO, LOCATION
 from footfall.layers.opening import open_layers
+from footfall.operators.lookups import matching
 from footfall.operators.skew import hot_keys, salted_join, sample_for_keys
 from footfall.ready_made import QUERIES
 from footfall.sources.storage import scratch_path
@@ -49,6 +50,14 @@ def test_a_heavy_key_that_was_not_foreseen_is_split_at_run_time(configured, many
     assert "skew=true" in plan_of(joined)
 
 
+def test_a_lookup_filters_the_history_before_shuffling_it(spark, configured):
+    with configured(NO_BROADCASTS):
+        history = spark.range(100_000).selectExpr("string(id) AS key")
+        operators = re.findall(r"- (\w+)", plan_of(matching(history, spark.range(9).selectExpr("string(id) AS key"))))
+    from_history_up = operators[operators.index("Range") :: -1]
+    assert from_history_up.index("BroadcastHashJoin") < from_history_up.index("Exchange")
+
+
 def test_the_crawler_is_found_hot(spark, large_dir):
     layers = open_layers(spark, large_dir)
     busiest = layers.events("click_id").groupBy("click_id").count().orderBy(F.desc("count")).first()
