@@ -34,12 +34,12 @@ def ordered_funnel(views: DataFrame, steps: Mapping[str, Column], hot_visits: Se
     minimum per step, so no visit's views are ever gathered or sorted.
     """
     matched = F.array(*[F.when(condition, number) for number, condition in enumerate(steps.values(), start=1)])
-    hits = stage(views.select("click_id", "event_ts", F.explode(matched).alias("step")).dropna())
+    hits = stage(views.select("click_id", "event_ts", "event_id", F.explode(matched).alias("step")).dropna())
     counts, reached = [], None
     for number, name in enumerate(steps, start=1):
         candidates = hits.where(F.col("step") == number)
         if reached is not None:
-            followed = salted_join(candidates, reached, "click_id", "event_ts", hot_visits)
+            followed = salted_join(candidates, reached, "click_id", "event_id", hot_visits)
             candidates = followed.where(F.col("event_ts") > F.col("reached_ts"))
         reached = candidates.groupBy("click_id").agg(F.min("event_ts").alias("reached_ts"))
         counts.append(labelled(reached.agg(F.count("reached_ts").alias("visits")), step_no=number, step_name=name))

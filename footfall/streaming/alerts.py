@@ -45,7 +45,7 @@ class LiveAlertStates:
         return self._states.read()
 
     def _apply(self, samples: DataFrame, batch_id: int) -> None:
-        touched = self._file_samples(by_hour(watched_samples(samples, self.rules)), batch_id)
+        touched = self._file_samples(by_hour(watched_samples(samples, self.rules).distinct()), batch_id)
         self._runs.upsert(self._runs_by_hour(touched), batch_id)
 
         times = samples.select(F.lit("newest_sample").alias("name"), F.unix_micros("sample_ts").alias("micros"))

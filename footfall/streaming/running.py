@@ -33,11 +33,12 @@ _starting = Lock()
 
 
 def start_stateless(rows: DataFrame, folder: SharedPath, apply: BatchHandler, interval: str | None) -> StreamingQuery:
-    """Call `apply` with each micro-batch and its number. The batch is cached, so the source is read once."""
+    """Call `apply` with each micro-batch and its number. The batch is cached first, so the source is read once."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         try:
-            apply(batch.persist(), batch_id)
+            batch.persist().count()
+            apply(batch, batch_id)
         finally:
             batch.unpersist()
 
