@@ -144,6 +144,12 @@ def lookup(spark: SparkSession, options: Options) -> None:
     _show(event_lookup(spark, options.warehouse, options.event_id))
 
 
+def sql(spark: SparkSession, options: Options) -> None:
+    """Run a Spark SQL statement over the warehouse's tables and views."""
+    _complete_warehouse(spark, options)
+    _show(spark.sql(options.statement))
+
+
 def query(spark: SparkSession, options: Options) -> None:
     """Run a ready-made query over a warehouse or a folder of input tables."""
     result = QUERIES[options.name](spark, options.data)
@@ -202,6 +208,7 @@ def _parser() -> argparse.ArgumentParser:
         own.add_argument(values, nargs="+", default=())
 
     add(lookup, store).add_argument("event_id")
+    add(sql, store).add_argument("statement")
 
     own = add(query)
     own.add_argument("name", choices=QUERIES, metavar="name", help="one of: %(choices)s")

@@ -91,7 +91,7 @@ class DerivedLayers(Layers):
         self._read_raw = read_raw
 
     def landed(self, since: datetime | None = None, before: datetime | None = None) -> "DerivedLayers":
-        """The layers that the messages landed in this period would give alone."""
+        """The layers that the messages landed in this period would give alone, if loaded at its end."""
 
         def read_raw(feed: Feed) -> DataFrame:
             rows = self.raw(feed)

@@ -17,7 +17,7 @@ from footfall.layers.raw import first_deliveries
 from footfall.layers.tables import quarantine_table, typed_table
 from footfall.layers.typed import repaired_versions
 from footfall.layers.warehouse import Warehouse
-from footfall.operators.frames import stacked, top_rows
+from footfall.operators.frames import from_rows, stacked, top_rows
 from footfall.session import run_together
 from footfall.sources.inputs import POSITION
 
@@ -121,9 +121,13 @@ def event_lookup(spark: SparkSession, data_dir: str, event_id: str | None = None
         event = top_rows(layers.typed(BROWSER), [F.desc("src_ingest_ts"), F.desc("event_id")], 1)
     else:
         event = layers.events("event_id", "click_id").where(F.col("event_id") == event_id.lower())
-    context = layers.visit_context("device_type", "geo_country")
-    found = event.select("event_id", "click_id").join(context, "click_id", "left")
-    return found.select("event_id", "click_id", "device_type", "geo_country")
+    found = event.select("event_id", "click_id").collect()
+    result = from_rows(spark, found, "event_id string, click_id string")
+    # With the visit's id at hand, each column is a filtered read rather than a join with all visits.
+    its_visit = F.col("click_id").isin([row.click_id for row in found])
+    for column in ("device_type", "geo_country"):
+        result = result.withColumn(column, layers.visit_context(column).where(its_visit).select(column).scalar())
+    return result
 
 
 def _typed(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:

@@ -14,6 +14,9 @@ from footfall.sources.storage import SharedPath
 
 RECORD_COLUMNS = (*POSITION, "timestamp_ms", "payload")
 
+# A longer backlog on Kafka is worked off in several micro-batches.
+BATCH_RECORDS = 200_000_000
+
 
 class Topics(Protocol):
     def publish(self, messages: DataFrame, reset: bool) -> None:
@@ -85,7 +88,7 @@ class KafkaTopics:
         return self._load(self.spark.read, names)
 
     def stream(self, names: Sequence[str]) -> DataFrame:
-        return self._load(self.spark.readStream, names)
+        return self._load(self.spark.readStream.option("maxOffsetsPerTrigger", BATCH_RECORDS), names)
 
     def _load(self, reader, names: Sequence[str]) -> DataFrame:
         subscribed = reader.format("kafka").options(subscribe=",".join(names), startingOffsets="earliest")

@@ -6,10 +6,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from footfall.monitoring.alerts import WATCH, firing_time, last_check, run_checks, runs_within_hours, watched_samples
 from footfall.monitoring.series import SERIES, TARGET, by_hour, finite
+from footfall.operators.frames import no_rows
 from footfall.operators.lookups import matching
 from footfall.operators.spans import merge_runs
 from footfall.sources.inputs import SERIES_SCHEMA
-from footfall.sources.storage import SharedPath
+from footfall.sources.storage import SharedPath, stage
 from footfall.streaming.live_table import LiveTable
 from footfall.streaming.running import start_stateless
 
@@ -34,6 +35,7 @@ class LiveAlertStates:
     def __init__(self, folder: SharedPath, rules: DataFrame):
         self.folder = folder
         self.rules = rules
+        self._samples = folder / "samples"
         self._runs = LiveTable(folder / "runs", _RUNS, [*WATCH, "hour"])
         self._clock = LiveTable(folder / "clock", "name string, micros bigint", ["name"])
         self._states = LiveTable(folder / "states", _STATES, ["rule_name", *SERIES])
@@ -45,8 +47,12 @@ class LiveAlertStates:
         return self._states.read()
 
     def _apply(self, samples: DataFrame, batch_id: int) -> None:
-        touched = self._file_samples(by_hour(watched_samples(samples, self.rules).distinct()), batch_id)
-        self._runs.upsert(self._runs_by_hour(touched), batch_id)
+        hourly = by_hour(watched_samples(samples, self.rules))
+        writer = hourly.distinct().withColumn("batch", F.lit(batch_id)).write.partitionBy("hour", "batch")
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(str(self._samples))
+        with (self.folder / "work").work_folder("hours") as work:
+            touched = stage(hourly.select(*WATCH, "hour").distinct(), work / "touched")
+            self._runs.upsert(self._runs_by_hour(self._samples_of(touched)), batch_id)
 
         times = samples.select(F.lit("newest_sample").alias("name"), F.unix_micros("sample_ts").alias("micros"))
         so_far = times.unionByName(self._clock.read(before=batch_id))
@@ -54,16 +60,13 @@ class LiveAlertStates:
         if clock:
             self._states.upsert(self._states_at(clock.micros), batch_id)
 
-    def _file_samples(self, hourly: DataFrame, batch_id: int) -> DataFrame:
-        """Store a batch's samples, and return all samples so far of the watches and hours that they touch."""
-        archive = self.folder / "samples"
-        writer = hourly.withColumn("batch", F.lit(batch_id)).write.partitionBy("hour", "batch")
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(str(archive))
-        hours = [str(archive / f"hour={row.hour}") for row in hourly.select("hour").distinct().collect()]
+    def _samples_of(self, touched: DataFrame) -> DataFrame:
+        """All samples so far of these watches and hours. The folders of other hours are not even listed."""
+        hours = [str(self._samples / f"hour={row.hour}") for row in touched.select("hour").distinct().collect()]
         if not hours:
-            return hourly
-        filed = archive.spark.read.schema(_SAMPLES).option("basePath", str(archive)).parquet(*hours)
-        return matching(filed, hourly.select(*WATCH, "hour"))
+            return no_rows(self.folder.spark, _SAMPLES)
+        reader = self.folder.spark.read.schema(_SAMPLES).option("basePath", str(self._samples))
+        return matching(reader.parquet(*hours), touched)
 
     def _runs_by_hour(self, hourly: DataFrame) -> DataFrame:
         checks = run_checks(hourly, self.rules).where(F.isnotnull("breach"))

@@ -117,7 +117,9 @@ def test_the_command_line_takes_a_delivery_to_the_dashboard(spark, tmp_path, war
     capsys.readouterr()
     assert footfall("dashboard", "--countries", "DE") == 0
     assert footfall("lookup", uuid(3).upper()) == 0
+    assert footfall("sql", f"SELECT 100 * count(*) FROM {warehouse.catalog.name('dm', 'v_events_enriched')}") == 0
     shown = capsys.readouterr().out.replace(" ", "")
+    assert "|300|" in shown
     assert "|total_events|2.0|" in shown and f"|{uuid(3)}|{uuid(1)}|Mobile|DE|" in shown
 
     output = str(tmp_path / "orphans")

@@ -111,9 +111,11 @@ def test_visits(in_batches, expected, folder):
     assert "RocksDB" in (folder / "checkpoint/offsets/0").read_text()
 
 
-def test_enriched_events(in_batches, expected, folder):
-    in_batches(LiveEnrichedEvents(folder).start, *[feed.raw_name for feed in FEEDS])
+@pytest.mark.parametrize("revision_limit", [10_000, 3])
+def test_enriched_events(spark, in_batches, expected, folder, revision_limit):
+    in_batches(LiveEnrichedEvents(folder, revision_limit).start, *[feed.raw_name for feed in FEEDS])
     assert_same_rows(LiveEnrichedEvents(folder).read(), expected("live_enriched_events"))
+    assert spark.read.parquet(f"{folder}/overlays/changes/1").isEmpty() == (revision_limit == 10_000)
 
 
 def test_only_a_real_change_of_context_revises_stored_events(spark, arrive, folder):
@@ -171,5 +173,6 @@ def test_a_live_table_follows_a_dictionary_through_snapshots(spark, folder):
         states.append({key: value for key, value in (states[-1] | changes).items() if value is not None})
     assert (folder / "snapshots").glob("*")
     assert [dict(table.read(before=batch).collect()) for batch in range(8)] == states
-    with_value_one = dict(table.lookup(frame(spark, [(1,)], "value int")).collect())
+    once_one = table.mentions(frame(spark, [(1,)], "value int")).select("key")
+    with_value_one = dict(table.lookup(once_one).where("value = 1").collect())
     assert with_value_one == {key: value for key, value in states[-1].items() if value == 1}
