@@ -14,6 +14,7 @@ from footfall.layers.shop import CONFIRMATION, HOME
 from footfall.layers.tables import LAYERS
 from footfall.operators.frames import stacked, top_rows
 from footfall.operators.ordered import look_back
+from footfall.sources.storage import stage
 
 # How many rows each chart shows.
 TIME_BUCKETS = 10_000
@@ -119,7 +120,7 @@ def refresh(layers: Layers, filters: Filters = Filters()) -> DataFrame:
     """Five charts as rows of chart, label and amount. A filter applies where a chart's mart has its column."""
     events = layers.shared(layers.events("click_id", "browser_name", *PAGES.event_columns, days=filters.days))
     context = layers.visit_context("user_domain_id", "device_type", "geo_country")
-    activity = layers.shared(filters.apply(visit_activity(filters.apply(events), context)))
+    activity = stage(filters.apply(visit_activity(filters.apply(events), context)))
     tiles = ("total_events", "unique_users", "events_per_visit", "conversion")
     charts = {
         "kpi": headline(activity).unpivot([], tiles, "label", "amount"),

@@ -12,7 +12,7 @@ from footfall.layers.feeds import BROWSER, LOCATION
 from footfall.layers.opening import open_layers
 from footfall.layers.typed import type_messages
 from footfall.operators.frames import top_rows
-from footfall.sources.storage import scratch_path, stage
+from footfall.sources.storage import SharedPath, scratch_path, stage
 
 # The saved view that the dashboard opens with: one week in the main markets, on the main browsers.
 MAIN_MARKETS = Filters(
@@ -89,10 +89,13 @@ def busiest_campaign_days(spark: SparkSession, data_dir: str, count: int = 10) -
     return top_rows(open_layers(spark, data_dir).mart(marts.CAMPAIGNS), order, count, "place")
 
 
-def unique_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated unique users and visits per day, week, month and overall, from stored daily sketches."""
-    daily = sketches.daily_sketches(open_layers(spark, data_dir))
-    return sketches.roll_up(stage(daily, scratch_path(spark, "daily-sketches")))
+def unique_rollup(spark: SparkSession, data_dir: str, sketch_dir: str | None = None) -> DataFrame:
+    """Estimated unique users and visits per day, week, month and overall, from daily sketches alone.
+
+    The sketches are stored in `sketch_dir`: a new folder, by default under `spark.checkpoint.dir`.
+    """
+    folder = SharedPath(spark, sketch_dir) if sketch_dir else scratch_path(spark, "daily-sketches")
+    return sketches.roll_up(stage(sketches.daily_sketches(open_layers(spark, data_dir)), folder))
 
 
 def delivery_delays(spark: SparkSession, data_dir: str) -> DataFrame:

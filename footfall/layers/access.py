@@ -59,7 +59,7 @@ class Layers(ABC):
         return self.visits().select("click_id", *columns)
 
     def shared(self, rows: DataFrame) -> DataFrame:
-        """Rows read from these layers, made cheap to read several times."""
+        """Columns of one of these layers' tables, made cheap to read several times."""
         return rows
 
     def assembled(self, entity: Entity, load_time: datetime) -> DataFrame:
@@ -73,9 +73,8 @@ class Layers(ABC):
         context = [column for column in columns if column in VISIT_CONTEXT] + marks
         if not context:
             return self.events(*columns)
-        facts = [column for column in EVENTS.columns if column in (*columns, "click_id", *marks)]
-        events = self.events(*dict.fromkeys(["event_id", *facts]))
-        return enrich(events, self.visit_context(*context), self.hot_visits()).select(*columns)
+        facts = [column for column in EVENTS.columns if column in ("event_id", "click_id", *columns, *marks)]
+        return enrich(self.events(*facts), self.visit_context(*context), self.hot_visits()).select(*columns)
 
     def mart(self, mart: Mart, days: Days = ALL_DAYS) -> DataFrame:
         events = self.events(*dict.fromkeys(["click_id", *mart.event_columns]), days=days)
