@@ -211,7 +211,9 @@ def _parser() -> argparse.ArgumentParser:
     add(sql, store).add_argument("statement")
 
     own = add(query)
-    own.add_argument("name", choices=QUERIES, metavar="name", help="one of: %(choices)s")
+    own.formatter_class = argparse.RawDescriptionHelpFormatter
+    own.epilog = "\n".join(f"{name:26}{function.__doc__.splitlines()[0]}" for name, function in QUERIES.items())
+    own.add_argument("name", choices=QUERIES, metavar="name", help="one of the queries below")
     own.add_argument("--data", required=True, help="a warehouse, or a folder of input tables")
     own.add_argument("--output", help="a new folder for the whole result; without it, the first rows are shown")
     return parser
