@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.times import MINUTE
 from footfall.operators.spans import number_runs, to_spans
+from footfall.sources.storage import stage
 
 INACTIVITY_SECONDS = 30 * MINUTE
 
@@ -17,7 +18,7 @@ def user_sessions(events: DataFrame, users: DataFrame, gap_seconds: int = INACTI
     """
     timed = events.where(F.isnotnull("click_id") & F.isnotnull("event_ts"))
     known = users.where(F.isnotnull("user_domain_id"))
-    pieces = to_spans(timed, ["click_id"], "event_ts", gap_seconds).join(known, "click_id")
+    pieces = stage(to_spans(timed, ["click_id"], "event_ts", gap_seconds).join(known, "click_id"))
 
     period = ["user_domain_id", "period"]
     bounds = (F.min("span_start").alias("span_start"), F.max("span_end").alias("span_end"))

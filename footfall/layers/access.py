@@ -4,15 +4,16 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.functions.counting import total
 from footfall.functions.marks import all_marks
 from footfall.layers.entities import EVENT, VISIT, Entity, event_date
 from footfall.layers.feeds import BROWSER, Feed
 from footfall.layers.marts import ENRICHED_COLUMNS, VISIT_CONTEXT, Mart
 from footfall.layers.tables import EVENTS
-from footfall.layers.typed import contending_versions, quarantined, type_messages, typed_rows
+from footfall.layers.typed import RAW_ORDER, contending_versions, quarantined, type_messages, typed_rows
 from footfall.operators.frames import union_all
 from footfall.operators.skew import hot_keys, salted_join, sample_for_keys
 from footfall.sources.storage import stage
@@ -51,6 +52,11 @@ class Layers(ABC):
     def hot_visits(self) -> list[str]:
         """The few visits with so many events that joins should spread them."""
 
+    def tallies(self, feed: Feed) -> DataFrame:
+        """One row with a feed's numbers of `typed` rows, of `marked` ones among them, and of `quarantined` rows."""
+        typed = self.typed(feed).select(F.lit(True), _is_marked(), F.lit(0))
+        return _add_up(typed.union(self.quarantine(feed).select(F.lit(False), F.lit(True), F.lit(1))))
+
     def visit_ids(self) -> DataFrame:
         return self.visits().select("click_id")
 
@@ -112,6 +118,12 @@ class DerivedLayers(Layers):
     def quarantine(self, feed: Feed) -> DataFrame:
         return quarantined(type_messages(self.raw(feed), feed))
 
+    def tallies(self, feed: Feed) -> DataFrame:
+        # Both tables are counted from one parse of the feed.
+        newest_is_marked = F.max_by(_is_marked(), F.struct(*RAW_ORDER))
+        keys = type_messages(self.raw(feed), feed).groupBy(feed.key).agg(newest_is_marked, F.count_if(_is_marked()))
+        return _add_up(keys.withColumn(feed.key, F.isnotnull(feed.key)))
+
     def visits(self) -> DataFrame:
         return self.assembled(VISIT, self.load_time)
 
@@ -153,3 +165,15 @@ def within(rows: DataFrame, column: str, least: object, greatest: object) -> Dat
     if least is not None:
         rows = rows.where(F.col(column) >= least)
     return rows if greatest is None else rows.where(F.col(column) <= greatest)
+
+
+def _is_marked() -> Column:
+    return F.size("parse_errors") > 0
+
+
+def _add_up(parts: DataFrame) -> DataFrame:
+    return parts.toDF("is_typed", "is_marked", "refused").agg(
+        F.count_if("is_typed").alias("typed"),
+        F.count_if(F.col("is_typed") & F.col("is_marked")).alias("marked"),
+        total("refused").alias("quarantined"),
+    )

@@ -197,7 +197,9 @@ class Warehouse(Layers):
         return rows.select(*table.columns, *[partitions[name].alias(name) for name in table.partitions])
 
     def _write(self, table: Table, rows: DataFrame, overwrite_mode: str) -> None:
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
+        # Each task sorts by month anyway. Sorting by time as well lets a filter on a day skip most of a file.
+        in_time_order = rows.sortWithinPartitions(*table.partitions, table.month_of)
+        writer = in_time_order.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
         writer.partitionBy(*table.partitions).parquet(str(self.folder(table)))
 
 

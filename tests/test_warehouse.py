@@ -3,6 +3,7 @@ from datetime import date
 from pathlib import Path
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 
 from footfall.errors import CheckFailed
@@ -148,6 +149,13 @@ def test_a_date_filter_opens_only_its_months(loaded):
     assert scan.metrics().apply("numPartitions").value() == 1
 
 
+def test_files_are_in_time_order_so_that_days_can_be_skipped(loaded):
+    files = [file for file in files_in(loaded.folder(EVENTS)) if file.suffix == ".parquet"]
+    days = [pq.read_table(file)["event_date"].to_pylist() for file in files]
+    assert any(len(set(in_file)) > 1 for in_file in days)
+    assert all(in_file == sorted(in_file) for in_file in days)
+
+
 def test_a_clean_run_passes_the_gate_and_can_be_repeated(warehouse):
     with_one_visit(warehouse, landed("not JSON"))
     reports = [run_gated(warehouse, LOAD_TIME) for _ in range(2)]
