@@ -48,7 +48,9 @@ class LiveAlertStates:
 
     def _apply(self, samples: DataFrame, batch_id: int) -> None:
         hourly = by_hour(watched_samples(samples, self.rules))
-        writer = hourly.distinct().withColumn("batch", F.lit(batch_id)).write.partitionBy("hour", "batch")
+        # Without the rebalance, a backlog of many hours would leave a file per task and hour.
+        filed = hourly.distinct().hint("rebalance", "hour").withColumn("batch", F.lit(batch_id))
+        writer = filed.write.partitionBy("hour", "batch")
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(str(self._samples))
         with (self.folder / "work").work_folder("hours") as work:
             touched = stage(hourly.select(*WATCH, "hour").distinct(), work / "touched")
