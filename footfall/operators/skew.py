@@ -25,6 +25,12 @@ def hot_keys(sample: DataFrame, key: str) -> list:
     return [row[key] for row in frequent.limit(HOT_KEYS).collect()]
 
 
+def largest_groups(groups: DataFrame, key: str, size: str = "count") -> list:
+    """The hot keys, `HOT_KEYS` at most, where a table with each key's number of rows is already at hand."""
+    large = groups.where(F.col(size) >= SALTS).orderBy(F.desc(size), key)
+    return [row[key] for row in large.select(key).limit(HOT_KEYS).collect()]
+
+
 def salted_join(
     facts: DataFrame, lookup: DataFrame, key: str, spread_by: str, hot: Sequence = (), how: str = "inner"
 ) -> DataFrame:

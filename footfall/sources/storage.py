@@ -60,25 +60,31 @@ class SharedPath:
     def read_parquet(self, schema: StructType | str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self.location)
 
-    def read_text(self) -> str:
-        """The content of a small file; '' if there is no such file."""
+    def read_bytes(self) -> bytes:
+        """The content of a small file; nothing if there is no such file."""
         system, path = self._hadoop()
         if not system.exists(path):
-            return ""
+            return b""
         stream = system.open(path)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
-    def write_text(self, text: str) -> None:
+    def write_bytes(self, content: bytes) -> None:
         system, path = self._hadoop()
         stream = system.create(path, True)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
+    def read_text(self) -> str:
+        return self.read_bytes().decode()
+
+    def write_text(self, text: str) -> None:
+        self.write_bytes(text.encode())
+
     def new_child(self, label: str) -> "SharedPath":
         """A path below this one that nothing else uses."""
         return self / f"{label}-{uuid.uuid4().hex}"
