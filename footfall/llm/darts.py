@@ -69,7 +69,7 @@ def _hits(sets: WeightedSets, tier: int, level: int) -> Iterator[tuple[np.ndarra
     areas = places_within(area_counts)
     owners = np.repeat(sets.owners, area_counts)
     covered = (np.repeat(reach, area_counts) - (areas >> tier)) * 2**16
-    regions = scramble(sets.elements ^ np.uint64(tier << 8 | level))
+    regions = scramble(sets.elements + scramble(np.array([tier << 8 | level], np.uint64)))
     seeds = scramble(np.repeat(regions, area_counts) + areas.view(np.uint64) * GOLDEN)
 
     live = np.arange(len(seeds))
