@@ -9,7 +9,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
-_ROUNDS = 30
+_ROUNDS = 300
+_TOLERANCE = 1e-4
 
 
 @dataclass(frozen=True)
@@ -49,9 +50,11 @@ def fit_label_model(votes: np.ndarray, counts: np.ndarray, labels: np.ndarray, s
     weights = counts * np.where(known, max(counts[~known].sum() / max(counts[known].sum(), 1), 1), 1)
     belief = 1 / (1 + np.exp(1 - 2 * votes @ np.where(says, 1, -1)))
     for _ in range(_ROUNDS):
-        belief = np.where(known, labels, belief)
-        model = _most_likely(votes.astype(float), weights * np.stack([1 - belief, belief]))
-        belief = model.posterior(votes)
+        assumed = np.where(known, labels, belief)
+        model = _most_likely(votes.astype(float), weights * np.stack([1 - assumed, assumed]))
+        belief, before = model.posterior(votes), belief
+        if np.all(np.abs(belief - before) < _TOLERANCE):
+            break
     return model
 
 

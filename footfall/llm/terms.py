@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,23 +17,41 @@ from footfall.sources.storage import stage
 # A word of at least so many letters also counts as its stem, written like "idiot*", which covers inflections.
 STEM_LETTERS = (5, 7)
 
+_MIN_PRECISION = 0.6
+_EXPLAINING_HITS = 2
 
-def telling_terms(examples: DataFrame, limit: int, min_precision: float = 0.6) -> list[str]:
+
+def covering_terms(examples: DataFrame, limit: int, rounds: int = 3) -> list[str]:
+    """Telling terms, followed round by round by those for the positive examples that are still unexplained.
+
+    Such examples are rare, so a few suffice to show a term, as they must for a small language.
+    """
+    terms: list[str] = []
+    for _ in range(rounds):
+        found = telling_terms(examples, limit - len(terms), terms)
+        if not found:
+            break
+        terms = terms + found
+    return terms
+
+
+def telling_terms(examples: DataFrame, limit: int, known: Sequence[str] = ()) -> list[str]:
     """The `limit` terms that speak most surely for label 1 in examples with a `text` and a soft `label`.
 
     A term must have a likelihood ratio against the label's base rate that beats the number of terms tried, so
-    that chance is expected to let none pass.
+    that chance is expected to let none pass. Examples that `known` terms explain are left out.
     """
-    counted = map_slices(examples, _term_counts, "term string, texts bigint, positive double")
+    counted = map_slices(examples, partial(_term_counts, known), "term string, texts bigint, positive double")
     terms = counted.groupBy("term").agg(F.sum("texts").alias("texts"), F.sum("positive").alias("positive"))
     terms = stage(terms.where("texts > 1"))
-    base_rate = examples.agg(F.avg("label")).first()[0]
+    base_rate, tried = terms.selectExpr("max(if(term IS NULL, positive / texts, NULL))", "count(*)").first()
     if not base_rate or base_rate >= 1:
         return []
     rate = F.least(F.col("positive") / F.col("texts"), F.lit(1 - 1e-12))
     evidence = F.col("texts") * (rate * F.log(rate / base_rate) + (1 - rate) * F.log((1 - rate) / (1 - base_rate)))
-    telling = terms.where((rate >= max(min_precision, base_rate)) & (evidence > math.log1p(terms.count())))
-    return [row.term for row in telling.orderBy(F.round(evidence, 6).desc(), "term").limit(limit).collect()]
+    telling = terms.where((rate >= max(_MIN_PRECISION, base_rate)) & (evidence > math.log1p(tried)))
+    best = telling.orderBy(F.round(evidence, 6).desc(), "term").limit(limit).collect()
+    return [row.term for row in best if row.term not in known]
 
 
 def find_terms(words: Words, terms: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -54,14 +73,19 @@ def _forms(vocabulary: pa.Array) -> list[pa.Array]:
     return [vocabulary, *stems]
 
 
-def _term_counts(part: pa.RecordBatch) -> Columns:
-    """For each term, the texts of a slice that hold it and the sum of their labels."""
+def _term_counts(known: Sequence[str], part: pa.RecordBatch) -> Columns:
+    """For each term, the unexplained texts that hold it and the sum of their labels. Null stands for all texts."""
     words, labels = split_words(part["text"]), part["label"].to_numpy()
+    unexplained = np.bincount(find_terms(words, known)[0], minlength=len(part)) < _EXPLAINING_HITS
     forms = _forms(words.vocabulary)
     terms = pa.concat_arrays(forms).dictionary_encode()
     places = terms.indices.fill_null(-1).to_numpy().astype(np.int64).reshape(len(forms), len(words.vocabulary))
     pairs = places[:, words.codes] * len(part) + words.owners
-    pairs = np.sort(pairs[pairs >= 0])
+    pairs = np.sort(pairs[(pairs >= 0) & unexplained[words.owners]])
     found, owners = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], len(part))
     size = len(terms.dictionary)
-    return [terms.dictionary, np.bincount(found, minlength=size), np.bincount(found, labels[owners], size)]
+    return [
+        pa.concat_arrays([terms.dictionary, pa.nulls(1, terms.dictionary.type)]),
+        np.append(np.bincount(found, minlength=size), unexplained.sum()),
+        np.append(np.bincount(found, labels[owners], size), labels[unexplained].sum()),
+    ]

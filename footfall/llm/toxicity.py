@@ -25,7 +25,7 @@ from footfall.llm.corpus import doc_id, draw, text_of
 from footfall.llm.label_model import LabelModel, fit_label_model
 from footfall.llm.near_duplicates import Likeness
 from footfall.llm.tasks import Columns, describe_texts, map_slices, slices
-from footfall.llm.terms import find_terms, telling_terms
+from footfall.llm.terms import covering_terms, find_terms, telling_terms
 from footfall.llm.voters import ABUSIVE_TERMS, Voters
 from footfall.llm.words import bounds_of, split_words
 from footfall.operators.frames import no_rows
@@ -131,14 +131,14 @@ def train_toxicity(
     """
     labelled = _with_labels(docs, labels, max_labelled)
     examples = _examples(labelled, max_unlabelled / max(docs.count(), 1), max_labelled + max_unlabelled)
-    voters = Voters(telling_terms(examples.where("label IS NOT NULL"), _MAX_TERMS))
+    voters = Voters(covering_terms(examples.where("label IS NOT NULL"), _MAX_TERMS))
     label_model = _fit_votes(labelled, voters)
 
     def soft_labels(part: pa.RecordBatch) -> Columns:
         return [part["text"], label_model.posterior(voters.votes(part["text"]))]
 
     taught = stage(map_slices(examples.select("text"), soft_labels, "text string, label double"))
-    features = Features(telling_terms(taught, _MAX_TERMS))
+    features = Features(list(dict.fromkeys([*voters.learned, *telling_terms(taught, _MAX_TERMS)])))
     return ToxicityModel(features, *_fit_classifier(taught, features), voters, label_model)
 
 
