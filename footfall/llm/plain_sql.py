@@ -1,7 +1,9 @@
 """The corpus queries that SQL can state, a second time in plain DuckDB SQL, to check Spark's results against."""
 
-# Each page's host, path and longest site rule, with that rule's verdict.
-SITE_RULINGS = """
+from footfall.llm.url_filter import UNWANTED
+
+# Each page's host and path, the longest site rule or else the longest unwanted glob that fits, and the verdict.
+URL_VERDICTS = f"""
 WITH addresses AS (
     SELECT page_id,
         translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),
@@ -9,23 +11,35 @@ WITH addresses AS (
         regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
     FROM pages
 ),
-rules (site, prefix, verdict) AS (
+rules (site, prefix, ruling) AS (
     VALUES ('net', '/', 'block'), ('example.net', '/en/', 'allow'), ('example.com', '/de/', 'block'),
         ('org', '/fr/', 'allow')
+),
+globs AS (
+    SELECT pattern, split_part(pattern, '/', 1) AS for_host, regexp_extract(pattern, '/.*') AS for_path
+    FROM unnest({list(UNWANTED)}) AS unwanted (pattern)
 )
-SELECT page_id, host, path, site || prefix AS rule, verdict
-FROM addresses LEFT JOIN rules ON ends_with('.' || host, '.' || site) AND starts_with(path, prefix)
-QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(site || prefix) DESC) = 1
+SELECT page_id, host, path, site || prefix AS rule, coalesce(ruling, if(pattern IS NULL, 'allow', 'block')) AS verdict,
+    if(site IS NULL, pattern, NULL) AS "glob"
+FROM addresses
+LEFT JOIN rules ON ends_with('.' || host, '.' || site) AND starts_with(path, prefix)
+LEFT JOIN globs ON (host GLOB for_host) AND (for_path = '' OR (path GLOB for_path))
+QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC, length(pattern) DESC, pattern) = 1
 """
 
-# Each page's payload size, and whether it is archived as a response or as a revisit of which page.
+# Each page's payload size and base32 digest, and whether it is archived as a response or revisits which page.
 ARCHIVE_RECORDS = """
 WITH payloads AS (
-    SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes,
+    SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes, unhex(sha1(coalesce(html, '')))::BIT::VARCHAR AS bits,
         nullif(min(page_id) OVER (PARTITION BY coalesce(html, '')), page_id) AS refers_to
     FROM pages
 )
-SELECT page_id, payload_bytes, if(refers_to IS NULL, 'response', 'revisit') AS record_type, refers_to FROM payloads
+SELECT page_id, payload_bytes,
+    array_to_string([
+        'ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[('0b' || substr(bits, 5 * place + 1, 5))::INTEGER + 1]
+        FOR place IN range(32)], '') AS payload_digest,
+    if(refers_to IS NULL, 'response', 'revisit') AS record_type, refers_to
+FROM payloads
 """
 
 # Each document's words, and those of its source.

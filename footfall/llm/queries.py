@@ -44,7 +44,7 @@ def archived_pages(spark: SparkSession, data_dir: str, folder: str | None = None
     folder = folder or str(scratch_path(spark, "archive"))
     write_warc(read_table(spark, data_dir, "pages"), folder, datetime.now(UTC))
     records = read_warc(spark, folder).where("record_type != 'warcinfo'")
-    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -164,7 +164,7 @@ def _examples(labelled: DataFrame, unlabelled_share: float, limit: int) -> DataF
 
 
 def _fit_votes(labelled: DataFrame, voters: Voters) -> LabelModel:
-    """Only the counts of voting patterns reach the driver, and the number of voters bounds those."""
+    """Only the counts of voting patterns are collected, and the number of voters bounds those."""
     says = np.array(list(voters.says_toxic.values()))
     bits = 1 << np.arange(len(says))
     rows = labelled.select(F.round("label").alias("label"), "text")

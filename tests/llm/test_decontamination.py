@@ -65,7 +65,8 @@ def test_the_query_flags_the_documents_that_quote_an_item(spark, sample_dir):
     flagged = {row.doc_id: row.leaks[0] for row in benchmark_leaks(spark, sample_dir).collect() if row.contaminated}
     assert quoting and quoting <= flagged.keys()
     texts, patterns = ({row[0]: plain_words(row.text) for row in rows} for rows in (docs, items))
-    assert all(closest_by_table(patterns[leak.item_id], texts[doc])[0] == leak.distance for doc, leak in flagged.items())
+    for doc, leak in flagged.items():
+        assert closest_by_table(patterns[leak.item_id], texts[doc]) == (leak.distance, leak.end_word)
 
 
 def test_odd_rows(spark):

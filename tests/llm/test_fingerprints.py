@@ -54,7 +54,7 @@ def test_nothing_is_shuffled_and_no_python_runs(spark):
 
 def test_odd_rows(spark):
     long = "x" * 2_000_000
-    rows = [(1, None, None), (2, " \n", "a"), (None, "a\nb\na", " b\r\na"), (3, long, long + "y"), (3, long, long + "y")]
+    rows = [(1, None, None), (2, " \n", "a"), (None, "a\nb\na", " b\r\na"), *[(3, long, long + "y")] * 2]
     docs = with_clashes(frame(spark, rows, SCHEMA))
     compared = compare_versions(docs, ["new"])
     assert rows_of(compared.select("doc_id", "new.likeness")) == in_order([(1, 1), (2, 0), (None, 1), (3, 0), (3, 0)])

@@ -6,8 +6,8 @@ import pytest
 from footfall.llm.mixing import plan_mix
 from footfall.llm.plain_sql import SOURCE_SIZES
 from footfall.llm.queries import source_mix
-from tests.comparing import assert_same_rows
-from tests.llm.corpora import corpus_sql, frame, prose, rows_of, with_clashes
+from tests.comparing import assert_same_rows, run_sql
+from tests.llm.corpora import frame, prose, rows_of, with_clashes
 
 SCHEMA = "doc_id bigint, text string, source string, n_chars bigint"
 
@@ -53,7 +53,7 @@ def test_the_choice_depends_on_the_seed_but_not_on_the_layout(spark):
 
 def test_the_query_counts_words_as_plain_sql_does(spark, sample_dir):
     result = source_mix(spark, sample_dir)
-    assert_same_rows(result.select("doc_id", "size", "source_size"), corpus_sql(SOURCE_SIZES, sample_dir))
+    assert_same_rows(result.select("doc_id", "size", "source_size"), run_sql(SOURCE_SIZES, sample_dir))
     rows = result.collect()
     assert words_by(rows, "source", lambda row: row.taken) == pytest.approx({r.source: r.target for r in rows}, abs=0.5)
     assert all(row.taken <= 2 * row.size for row in rows)

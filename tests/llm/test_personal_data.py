@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from footfall.llm.identifiers import BASE_KINDS, base_spans
 from footfall.llm.personal_data import find_personal_data
 from footfall.llm.queries import personal_data_spans
-from tests.llm.corpora import frame, in_order, prose, rows_of, with_clashes
+from tests.llm.corpora import frame, in_order, prose, with_clashes
 
 
 def spans_by_plain_patterns(text: str) -> list[tuple[str, int, int]]:
@@ -27,7 +27,12 @@ def spans_by_plain_patterns(text: str) -> list[tuple[str, int, int]]:
         "card": (r"[0-9]([ -]?[0-9])+", luhn),
         "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda value: 9 <= len(digits(value)) <= 15),
     }
-    return [(kind, *m.span()) for kind, (form, passes) in kinds.items() for m in re.finditer(form, text) if passes(m[0])]
+    return [
+        (kind, *found.span())
+        for kind, (form, passes) in kinds.items()
+        for found in re.finditer(form, text)
+        if passes(found[0])
+    ]
 
 
 PIECES = [*"a@._-+ (0é", "b.c", "x@y.z", "1.2", "256", "0007", "4111 1111 1111 1111", "+1 555 0100", "555"]

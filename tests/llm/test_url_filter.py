@@ -2,13 +2,12 @@ import random
 from fnmatch import fnmatchcase
 
 import pytest
-from pyspark.sql import functions as F
 
-from footfall.llm.plain_sql import SITE_RULINGS
+from footfall.llm.plain_sql import URL_VERDICTS
 from footfall.llm.queries import SITE_RULES, url_verdicts
 from footfall.llm.url_filter import drop_blocked, judge_urls
-from tests.comparing import assert_same_rows
-from tests.llm.corpora import corpus_sql, frame, in_order, physical_plan, rows_of, with_clashes
+from tests.comparing import assert_same_rows, run_sql
+from tests.llm.corpora import frame, in_order, physical_plan, rows_of, with_clashes
 
 SCHEMA = "page_id bigint, url string"
 
@@ -35,10 +34,9 @@ def test_hundreds_of_globs_agree_with_matching_each_alone(spark):
     assert len(set(expected)) > 50 and None in expected
 
 
-def test_the_query_follows_the_site_rules_as_plain_sql_does(spark, sample_dir):
+def test_the_query_follows_the_rules_as_plain_sql_does(spark, sample_dir):
     result = url_verdicts(spark, sample_dir)
-    ruled = result.withColumn("verdict", F.when(F.isnotnull("rule"), F.col("verdict"))).drop("glob")
-    assert_same_rows(ruled, corpus_sql(SITE_RULINGS, sample_dir))
+    assert_same_rows(result, run_sql(URL_VERDICTS, sample_dir))
     assert "Exchange" not in physical_plan(result) and "html" not in physical_plan(result)
 
 

@@ -13,8 +13,8 @@ from footfall.llm.plain_sql import ARCHIVE_RECORDS
 from footfall.llm.queries import archived_pages
 from footfall.llm.warc import read_warc, write_warc
 from footfall.llm.warc_records import encode_record, records_in_range
-from tests.comparing import assert_same_rows
-from tests.llm.corpora import corpus_sql, frame, in_order, prose, rows_of, with_clashes
+from tests.comparing import assert_same_rows, run_sql
+from tests.llm.corpora import frame, in_order, prose, rows_of, with_clashes
 
 SCHEMA = "page_id bigint, url string, html string"
 CAPTURED = datetime(2025, 1, 2, 3, 4, 5, tzinfo=UTC)
@@ -91,5 +91,4 @@ def test_no_rows(spark, tmp_path):
 
 
 def test_the_query_finds_the_revisits_that_plain_sql_does(spark, sample_dir):
-    result = archived_pages(spark, sample_dir).drop("payload_digest", "url")
-    assert_same_rows(result, corpus_sql(ARCHIVE_RECORDS, sample_dir))
+    assert_same_rows(archived_pages(spark, sample_dir), run_sql(ARCHIVE_RECORDS, sample_dir))
