@@ -20,8 +20,9 @@ def from_rows(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> Dat
     return spark.range(1, numPartitions=1).select(F.inline(F.array(*literals)))
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, frames)
+def union_all(frames: Iterable[DataFrame], fill: bool = False) -> DataFrame:
+    """With `fill`, a column that a frame lacks is null."""
+    return reduce(lambda rows, more: rows.unionByName(more, fill), frames)
 
 
 def labelled(rows: DataFrame, **labels: object) -> DataFrame:

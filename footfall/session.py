@@ -21,6 +21,8 @@ DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_JOBS_AT_ONCE = 16
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without `master`, the one that spark-submit names is used."""
@@ -38,6 +40,6 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def run_together(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:
     """Submit independent jobs at once, so that one job's last tasks do not leave the cluster idle."""
     targets = [inheritable_thread_target(spark)(job) for job in jobs]
-    with ThreadPoolExecutor(max(len(targets), 1)) as pool:
+    with ThreadPoolExecutor(_JOBS_AT_ONCE) as pool:
         running = [pool.submit(target) for target in targets]
     return [job.result() for job in running]

@@ -1,11 +1,14 @@
 """Folders and small files on whatever file system the cluster shares."""
 
+import json
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import cache
+from itertools import cycle
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -99,8 +102,38 @@ class SharedPath:
         system.delete(path, True)
 
     def _hadoop(self):
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.location)
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+        make_path, settings = _hadoop_entry(self.spark.sparkContext)
+        path = make_path(self.location)
+        return path.getFileSystem(settings), path
+
+
+@cache
+def _hadoop_entry(context: SparkContext):
+    """Looking these up takes several calls into the JVM, so it is done once."""
+    return context._jvm.org.apache.hadoop.fs.Path, context._jsc.hadoopConfiguration()
+
+
+class Note:
+    """A small dictionary that outlasts a crash. Two files take turns, so a torn write leaves the last value."""
+
+    def __init__(self, folder: SharedPath):
+        self._files = [folder / "even.json", folder / "odd.json"]
+
+    def read(self) -> dict:
+        return self._newest()[1]
+
+    def version(self) -> int:
+        """How often the note has been written."""
+        return self._newest()[0]
+
+    def write(self, value: dict) -> None:
+        version, current = self._newest()
+        if value != current:
+            self._files[(version + 1) % 2].write_text(json.dumps([version + 1, value]) + "\n")
+
+    def _newest(self) -> tuple[int, dict]:
+        texts = (file.read_text() for file in self._files)
+        return max((tuple(json.loads(text)) for text in texts if text.endswith("\n")), default=(0, {}))
 
 
 def scratch_path(spark: SparkSession, label: str) -> SharedPath:
@@ -131,3 +164,15 @@ def stage(rows: DataFrame, path: SharedPath | None = None) -> DataFrame:
     path = path or scratch_path(rows.sparkSession, "stage")
     rows.write.parquet(str(path))
     return path.read_parquet(rows.schema)
+
+
+def stage_by_turns(spark: SparkSession) -> Callable[[DataFrame], DataFrame]:
+    """`stage` for a loop in which each pass needs only the one before. Two new folders serve all passes."""
+    paths = cycle([scratch_path(spark, "pass"), scratch_path(spark, "pass")])
+
+    def keep(rows: DataFrame) -> DataFrame:
+        path = next(paths)
+        rows.write.mode("overwrite").parquet(str(path))
+        return path.read_parquet(rows.schema)
+
+    return keep
