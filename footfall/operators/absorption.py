@@ -1,154 +1,128 @@
 """The chance that a random walk reaches a target before it ends, for chains with any number of states.
 
-Passing chances along the steps until they settle would take hundreds of passes. Three things shorten that:
+Passing chances along the steps until they settle would take hundreds of passes. Two things shorten that, and
+both are joins and aggregations at every size:
 
-* The busiest states, between which most walks circle, are solved exactly in every pass. There are at most
-  `HUBS` of them, which bounds that task.
-* Passages, states with a single way on, are skipped by doubling, so a line of n takes about log n passes.
-* Walks that are still open soon forget where they began. They are credited with the success rate of those
-  that have just ended, and the passes stop as soon as that estimate solves the equations.
+* Passages, states with few ways on, are skipped by doubling, so a line or ladder of n takes about log n passes.
+* Each pass starts from the mixture of the last results that misses the equations least. This is Anderson
+  acceleration, which for linear equations converges like GMRES (Walker and Ni, 2011). Only the inner products
+  of those results are collected.
 """
 
 import logging
+from itertools import count
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.operators.frames import top_rows
-from footfall.operators.skew import salted_join
-from footfall.sources.storage import stage
+from footfall.errors import CheckFailed
+from footfall.operators.skew import largest_groups, salted_join
+from footfall.sources.storage import stage, stage_by_turns
 
-HUBS = 1_000
 TOLERANCE = 1e-13
 
+_PASSAGE_WAYS = 4
+# Skipping stops once it has multiplied the number of steps by this.
+_STEP_GROWTH = 4
+_SWEEPS_PER_PASS = 4
+_REMEMBERED_PASSES = 24
+
 log = logging.getLogger(__name__)
 
 
-def absorption_chances(steps: DataFrame, target: str, hubs: int = HUBS) -> DataFrame:
+def absorption_chances(steps: DataFrame, target: str) -> DataFrame:
     """The `chance` of each `source` but the target; exactly 0 where no way leads there.
 
     `steps` has `source`, `destination` and `share`. A null destination ends the walk. Every other
-    destination is the target or a source, and every walk can end.
+    destination is the target or a source, and every walk can end. Fails if the passes stop making progress.
     """
-    steps = steps.where(F.col("source") != target)
-    size = steps.select("source").distinct().count()
-    if size > hubs:
-        steps = _skip_passages(steps, target, passes=size.bit_length() + 8)
-        return _settle(_states(steps, target), _onward(steps, target), hubs)
-    start = _states(steps, target).selectExpr("source", "stay", "direct AS reached", "0D AS open")
-    return _solve_hubs(start, _onward(steps, target)).select("source", F.col("reached").alias("chance"))
-
-
-def _settle(states: DataFrame, steps: DataFrame, hubs: int) -> DataFrame:
-    """Follow each state's chance of having `reached` the target, and of being still `open`, pass by pass."""
-    busiest = top_rows(steps.groupBy("destination").count(), [F.desc("count"), F.asc("destination")], hubs)
-    hub_names = stage(busiest.select("destination", F.lit(True).alias("is_hub")))
-
-    def flagged(rows: DataFrame, end: str, flag: str) -> DataFrame:
-        return rows.join(F.broadcast(hub_names.toDF(end, flag)), end, "left").fillna({flag: False})
-
-    states = stage(flagged(states, "source", "is_hub"))
-    steps = stage(flagged(flagged(steps, "source", "from_hub"), "destination", "to_hub"))
-    inner, outer = steps.where("from_hub AND to_hub"), steps.where("NOT (from_hub AND to_hub)")
-
-    on_leaving = {name: F.col(name) / (1 - F.col("stay")) for name in ("reached", "open")}
-    gained, ended = F.col("reached") - F.col("was_reached"), F.col("was_open") - F.col("open")
-    progress, success = states.selectExpr("source", "0D AS reached", "1D AS open"), 0.0
-    while True:
-        gathered = _gather(states, outer, progress)
-        others = gathered.where("NOT is_hub").withColumns(on_leaving)
-        progress = stage(others.unionByName(_solve_hubs(gathered.where("is_hub"), inner)))
-
-        # Credit goes only to states from which the target has been reached, so that a true 0 stays 0.
-        credit = F.col("open") * success
-        miss = F.greatest(F.abs(gained - ended * success), F.when(F.col("reached") == 0, credit))
-        newly = F.count_if((F.col("reached") > 0) & (F.col("was_reached") == 0))
-        error, rate, spreading = progress.agg(F.max(miss), F.try_divide(F.sum(gained), F.sum(ended)), newly).first()
-        log.debug("the estimate misses its equations by %g", error)
-        if error <= TOLERANCE:
-            chance = F.when(F.col("reached") > 0, F.least(F.col("reached") + credit, F.lit(1.0))).otherwise(0.0)
-            return progress.select("source", chance.alias("chance"))
-        success = rate or 0.0
-        if not spreading:
-            # No further state will ever find the target, so walks through the others are lost already.
-            progress = progress.withColumn("open", F.when(F.col("reached") > 0, F.col("open")).otherwise(0.0))
+    steps = _skip_passages(steps.where(F.col("source") != target), target)
+    states = stage(_states(steps, target).selectExpr("source", "direct / (1 - stay) AS direct", "stay"))
+    # Staying only postpones the next move, so each move counts by its share of those that leave.
+    moves = salted_join(steps.where(_is_onward(target)), states, "source", "destination")
+    return _settle(states, stage(moves.selectExpr("source", "destination", "share / (1 - stay) AS share")))
 
 
-def _is_onward(target: str) -> Column:
-    return (F.col("destination") != target) & (F.col("destination") != F.col("source"))
+def _settle(states: DataFrame, moves: DataFrame) -> DataFrame:
+    """Each state remembers the `results` of the last passes, and their `misses`: how far each pass moved it.
+
+    All of these stay exactly 0 for a state from which nothing leads to the target.
+    """
+    keep = stage_by_turns(states.sparkSession)
+    hubs = largest_groups(moves.groupBy("destination").count(), "destination")
+    history = states.selectExpr("source", "array()::array<double> AS results", "array()::array<double> AS misses")
+    mixture, products, errors = F.lit(0.0), np.zeros((0, 0)), []
+    for number in count(1):
+        started = history.withColumn("start", mixture)
+        chances = started.selectExpr("source", "start AS chance")
+        for _ in range(_SWEEPS_PER_PASS):
+            chances = _sweep(states, moves, chances, hubs)
+        newest = {"results": F.col("chance"), "misses": F.col("chance") - F.col("start")}
+        kept = [F.slice(F.array_prepend(name, new), 1, _REMEMBERED_PASSES).alias(name) for name, new in newest.items()]
+        history = keep(started.join(chances, "source").select("source", *kept))
+
+        size = min(number, _REMEMBERED_PASSES)
+        measures = ["max(abs(misses[0]))", *(f"sum(misses[0] * misses[{age}])" for age in range(size))]
+        error, *newest_products = history.selectExpr(*measures).first()
+        log.debug("pass %d moved a chance by %s", number, error)
+        if not error or error <= TOLERANCE:
+            return history.selectExpr("source", "least(greatest(results[0], 0D), 1D) AS chance")
+        errors.append(newest_products[0])
+        if np.argmin(errors) < number - 2 * _REMEMBERED_PASSES:
+            raise CheckFailed(f"the chances stalled after {number} passes, {error:g} away from their equations")
+        products = np.pad(products, (1, 0))[:size, :size]
+        products[0] = products[:, 0] = newest_products
+        mixture = F.expr(" + ".join(f"{w!r}D * results[{age}]" for age, w in enumerate(_best_weights(products))))
+
+
+def _best_weights(products: np.ndarray) -> list[float]:
+    """The weights, summing to 1, that make a mixture of vectors with these inner products shortest."""
+    lengths = np.sqrt(np.diag(products))
+    cosines = products / np.outer(lengths, lengths) + 1e-12 * np.eye(len(products))
+    weights = np.linalg.solve(cosines, 1 / lengths) / lengths
+    return (weights / weights.sum()).tolist()
+
+
+def _sweep(states: DataFrame, moves: DataFrame, chances: DataFrame, hubs: list) -> DataFrame:
+    """What each state gets directly and from the far ends of its moves."""
+    ahead = salted_join(moves, chances.withColumnRenamed("source", "destination"), "destination", "source", hubs)
+    parts = ahead.selectExpr("source", "share * chance AS part").union(states.select("source", "direct"))
+    return parts.groupBy("source").agg(F.sum("part").alias("chance"))
 
 
-def _onward(steps: DataFrame, target: str) -> DataFrame:
-    return steps.where(_is_onward(target))
+def _is_onward(target: str) -> Column:
+    return (F.col("destination") != target) & (F.col("destination") != F.col("source"))
 
 
 def _states(steps: DataFrame, target: str) -> DataFrame:
-    """Each state's shares that go `direct` to the target, `stay`, or go `onward` by one of its `ways`."""
+    """Each state's shares that go `direct` to the target or `stay`, and its number of other `ways` on."""
 
     def share(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("share")).otherwise(0.0))
 
-    destination = F.col("destination")
     return steps.groupBy("source").agg(
-        share(destination == target).alias("direct"),
-        share(destination == F.col("source")).alias("stay"),
-        share(_is_onward(target)).alias("onward"),
+        share(F.col("destination") == target).alias("direct"),
+        share(F.col("destination") == F.col("source")).alias("stay"),
         F.count_if(_is_onward(target)).alias("ways"),
-        F.max(F.when(_is_onward(target), destination)).alias("next"),
     )
 
 
-def _skip_passages(steps: DataFrame, target: str, passes: int) -> DataFrame:
-    """Equivalent steps that lead past the passages. Whatever is left after `passes` stays as it is."""
-    for _ in range(passes):
-        passages = _states(steps, target).where("ways <= 1").withColumnRenamed("source", "destination")
-        joined = salted_join(steps, passages, "destination", "source", how="left")
-        skips = F.isnotnull("ways") & _is_onward(target)
-        if joined.where(skips & (F.col("share") > TOLERANCE)).isEmpty():
+def _skip_passages(steps: DataFrame, target: str) -> DataFrame:
+    """Equivalent steps in which no passage leads to another, as far as a few passes and some growth achieve that."""
+    keep, size = stage_by_turns(steps.sparkSession), steps.count()
+    for number in range(1, size.bit_length() + 8):
+        passages = _states(steps, target).where(F.col("ways") <= _PASSAGE_WAYS).select("source", "stay")
+        marked = salted_join(steps, passages, "source", "destination", how="left")
+        leaving = marked.where("stay IS NOT NULL AND destination IS DISTINCT FROM source")
+        beyond = leaving.selectExpr("source AS via", "destination AS beyond", "share / (1 - stay) AS part")
+        via = F.when(F.isnotnull("stay") & _is_onward(target), F.col("destination"))
+        joined = salted_join(marked.withColumn("via", via), beyond, "via", "source", how="left")
+        if joined.where(F.isnotnull("part") & (F.col("share") > TOLERANCE)).isEmpty():
+            break
+        ends = joined.selectExpr("source", "if(part IS NULL, destination, beyond) AS destination", "share", "part")
+        steps = keep(ends.groupBy("source", "destination").agg(F.expr("sum(share * coalesce(part, 1)) AS share")))
+        log.debug("pass %d skipped passages", number)
+        if steps.count() > _STEP_GROWTH * size:
             break
-
-        def beyond(destination: Column, part: str) -> Column:
-            share = F.col("share") * F.col(part) / (1 - F.col("stay"))
-            return F.struct(destination.alias("destination"), share.alias("share"))
-
-        outcomes = F.array(beyond(F.lit(target), "direct"), beyond(F.col("next"), "onward"))
-        replaced = F.when(skips, outcomes).otherwise(F.array(F.struct("destination", "share")))
-        merged = joined.select("source", F.inline(replaced)).groupBy("source", "destination")
-        steps = stage(merged.agg(F.sum("share").alias("share")))
     return steps
-
-
-def _gather(states: DataFrame, steps: DataFrame, progress: DataFrame) -> DataFrame:
-    """What each state gets from the target and from the far ends of these steps, beside its old progress."""
-    ahead = salted_join(steps, progress.withColumnRenamed("source", "destination"), "destination", "source")
-    passed_on = ahead.selectExpr("source", "share * reached AS reached", "share * open AS open")
-    own = states.selectExpr("source", "direct AS reached", "0D AS open", "stay", "is_hub")
-    before = progress.selectExpr("source", "reached AS was_reached", "open AS was_open")
-    parts = passed_on.unionByName(own, True).unionByName(before, True)
-    sums = [F.sum(name).alias(name) for name in ("reached", "open", "stay", "was_reached", "was_open")]
-    return parts.groupBy("source").agg(*sums, F.bool_or("is_hub").alias("is_hub"))
-
-
-def _solve_hubs(hubs: DataFrame, steps: DataFrame) -> DataFrame:
-    """Follow the steps between the hubs to their end, by solving one linear system."""
-    columns = hubs.columns
-
-    # Defined here so that it travels to the executors by value, and they need not have this package.
-    def solve(rows):
-        states = rows[rows.destination.isna()].set_index("source").sort_index()
-        moves = rows[rows.destination.notna()]
-        shares = np.diag(states.stay.to_numpy())
-        shares[states.index.get_indexer(moves.source), states.index.get_indexer(moves.destination)] = moves.share
-        solution = np.linalg.solve(np.eye(len(states)) - shares, states[["reached", "open"]].to_numpy()).clip(0, 1)
-
-        # Elimination can leave rounding dust on hubs from which nothing leads to the target.
-        hopeful = frontier = states.reached.to_numpy() > 0
-        while frontier.any():
-            frontier = shares[:, frontier].any(axis=1) & ~hopeful
-            hopeful = hopeful | frontier
-        solved = states.assign(reached=np.where(hopeful, solution[:, 0], 0.0), open=solution[:, 1])
-        return solved.reset_index()[columns]
-
-    system = hubs.unionByName(steps.select("source", "destination", "share"), True).withColumn("block", F.lit("hubs"))
-    return system.groupBy("block").applyInPandas(solve, hubs.schema)

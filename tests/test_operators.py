@@ -99,10 +99,26 @@ def tangled_chain() -> list[tuple]:
     return [(state, to, weight / sum(ways.values())) for state, ways in weights.items() for to, weight in ways.items()]
 
 
-@pytest.mark.parametrize("hubs", [1_000, 15])
-def test_absorption_chances_solve_their_equations(spark, hubs):
+STEPS = "source string, destination string, share double"
+
+
+def test_absorption_chances_solve_their_equations(spark):
     steps = tangled_chain()
-    chain = frame(spark, steps, "source string, destination string, share double")
-    found = dict(absorption_chances(chain, "goal", hubs).collect())
+    found = dict(absorption_chances(frame(spark, steps, STEPS), "goal").collect())
     assert found == pytest.approx(solved_directly(steps), abs=1e-10)
     assert [found[state] for state in ("exit", "lost0", "lost1", "lost2")] == [0, 0, 0, 0]
+
+
+def test_thousands_of_slowly_draining_states_take_tens_of_passes(spark, caplog):
+    dice, steps = random.Random(5), []
+    for group, size in enumerate([3] * 300 + [7] * 300):
+        drain, success = dice.uniform(0.02, 0.05), dice.random()
+        for state in (names := [f"group{group}-{member}" for member in range(size)]):
+            steps += [(state, other, (1 - drain) / (size - 1)) for other in names if other != state]
+            steps += [(state, "goal", drain * success), (state, None, drain * (1 - success))]
+    pages = [None, *(f"page{number}" for number in range(100)), "goal"]
+    steps += [(pages[number], pages[number + turn], 0.5) for number in range(1, 101) for turn in (-1, 1)]
+    with caplog.at_level("DEBUG", "footfall.operators.absorption"):
+        found = dict(absorption_chances(frame(spark, steps, STEPS), "goal").collect())
+    assert found == pytest.approx(solved_directly(steps), abs=1e-9)
+    assert len(caplog.records) < 50
