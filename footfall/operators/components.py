@@ -7,8 +7,8 @@ and each pass roughly halves the length of a chain.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.operators.skew import salted_join
-from footfall.sources.storage import stage
+from footfall.operators.skew import HOT_KEYS, SALTS, salted_join
+from footfall.sources.storage import stage_by_turns
 
 
 def connected_components(edges: DataFrame, one_end: str, other_end: str) -> DataFrame:
@@ -16,25 +16,36 @@ def connected_components(edges: DataFrame, one_end: str, other_end: str) -> Data
     links = edges.where(F.col(one_end) != F.col(other_end)).select(
         F.greatest(one_end, other_end).alias("high"), F.least(one_end, other_end).alias("low")
     )
-    links = stage(links.distinct().withColumn("moved", F.lit(True)))
-    while not links.where("moved").isEmpty():
-        links = stage(_small_star(_large_star(links)))
+    keep = stage_by_turns(edges.sparkSession)
+    links = keep(links.distinct())
+    while (hubs := _hubs_unless_done(links)) is not None:
+        links = keep(_small_star(_large_star(links, hubs), hubs))
     return links.select(F.col("high").alias("node"), F.col("low").alias("component"))
 
 
+def _hubs_unless_done(links: DataFrame) -> list | None:
+    """The nodes to salt in the next pass, or None once every node with a lesser neighbour has no other link."""
+    ends = links.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
+    nodes = ends.groupBy("node").agg(F.count("*").alias("links"), F.max("is_high").alias("is_high"))
+    # All nodes but the hubs fall into one group.
+    groups = nodes.groupBy(F.when(F.col("links") >= SALTS, F.col("node")).alias("hub")).agg(
+        F.max("links").alias("links"), F.expr("bool_or(is_high = 1 AND links > 1) AS tangled")
+    )
+    top = groups.orderBy(F.desc("tangled"), F.desc("links")).limit(HOT_KEYS).collect()
+    return [row.hub for row in top if row.hub is not None] if any(row.tangled for row in top) else None
+
+
 def _least_neighbours(links: DataFrame, key: str) -> DataFrame:
     return links.groupBy(F.col("high").alias(key)).agg(F.min("low").alias("least"))
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, hubs: list) -> DataFrame:
     """Hand each node's greater neighbours over to its least neighbour."""
-    joined = salted_join(links, _least_neighbours(links, "low"), "low", "high", how="left")
-    return joined.select("high", F.coalesce("least", "low").alias("low"), F.isnotnull("least").alias("moved"))
+    joined = salted_join(links, _least_neighbours(links, "low"), "low", "high", hubs, "left")
+    return joined.select("high", F.coalesce("least", "low").alias("low"))
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, hubs: list) -> DataFrame:
     """Tie each node and its lesser neighbours to the least of them."""
-    joined = salted_join(links, _least_neighbours(links, "high"), "high", "low")
-    stays = F.col("low") == F.col("least")
-    ends = (F.when(stays, F.col("high")).otherwise(F.col("low")).alias("high"), F.col("least").alias("low"))
-    return joined.groupBy(*ends).agg(F.bool_or(F.col("moved") | ~stays).alias("moved"))
+    joined = salted_join(links, _least_neighbours(links, "high"), "high", "low", hubs)
+    return joined.selectExpr("if(low = least, high, low) AS high", "least AS low").distinct()

@@ -1,25 +1,37 @@
 """Finding a batch's keys in a long history without shuffling that history."""
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.bitsets import WORD_BITS, bit_of, has_bit, word_of
+from footfall.functions.bitsets import bit_of
 
-# The filter has at most this many rows of two numbers. With a million keys, 1.5 percent of other rows pass it.
-FILTER_WORDS = 2**20
+# The filter has at most this many rows of two numbers. It has no more rows than there are keys, either.
+# With 10 million keys, 0.04 percent of other rows pass it, and with 100 million keys 9 percent.
+FILTER_WORDS = 2**23
+_BITS_PER_KEY = 4
 
 
 def matching(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """The rows that equal some row of `wanted` in all of its columns, nulls included. Types must agree.
 
-    `wanted` may be too large to broadcast, so a bit set of its hashes is broadcast instead. That sorts out
-    nearly all other rows where they are read, and an exact join removes the rest.
+    Nearly all other rows are sorted out where they are read, and an exact join removes the rest.
     """
     # Unlike plain join keys, the fields of a struct match when both are null.
     key = F.struct(*wanted.columns).alias("_key")
-    slot = F.pmod(F.xxhash64("_key"), F.lit(FILTER_WORDS * WORD_BITS))
-    keys = wanted.distinct().select(key)
-    words = keys.groupBy(word_of(slot).alias("_word")).agg(F.bit_or(bit_of(slot)).alias("_bits"))
-    in_filter = (word_of(slot) == F.col("_word")) & has_bit("_bits", slot)
-    likely = rows.select("*", key).join(F.broadcast(words), in_filter, "left_semi")
-    return likely.join(keys, "_key", "left_semi").drop("_key")
+    keys = wanted.distinct()
+    return possibly_matching(rows, keys).select("*", key).join(keys.select(key), "_key", "left_semi").drop("_key")
+
+
+def possibly_matching(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of `matching` and a few others, without shuffling any.
+
+    `wanted` may be too large to broadcast, so a blocked Bloom filter of it is broadcast instead.
+    """
+    hashed = F.xxhash64(*wanted.columns)
+    word = F.pmod(F.shiftright(hashed, 6 * _BITS_PER_KEY), F.lit(FILTER_WORDS))
+    bits = reduce(Column.bitwiseOR, [bit_of(F.shiftright(hashed, 6 * number)) for number in range(_BITS_PER_KEY)])
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    in_filter = (word == F.col("_word")) & (bits.bitwiseAND(F.bitwise_not("_bits")) == 0)
+    return rows.join(F.broadcast(words), in_filter, "left_semi")
