@@ -45,7 +45,11 @@ def parse_lines(lines: DataFrame, mapping: Mapping[str, str] = STATSD_NAMES) ->
 
 
 def per_minute(parsed: DataFrame) -> DataFrame:
-    """One `value` per series and minute: a counter's sum, a gauge's last level or a timer's mean."""
+    """One `value` per series and minute: a counter's sum, a gauge's last level or a timer's mean.
+
+    A row that equals another, down to its sender and microsecond of arrival, is the same line stored twice and
+    counts once. The same text at another instant is a second event.
+    """
     kind, value = F.col("kind"), F.col("metric_value")
     summary = (
         F.when(kind == "counter", F.sum(value))
@@ -53,5 +57,5 @@ def per_minute(parsed: DataFrame) -> DataFrame:
         .otherwise(F.avg(value))
     )
     minute = floor_time("received_ts", MINUTE).alias("minute_start")
-    series = parsed.where(kind != INVALID).groupBy("instance_name", "kind", "metric", *STAR_LABELS, minute)
+    series = parsed.where(kind != INVALID).distinct().groupBy("instance_name", "kind", "metric", *STAR_LABELS, minute)
     return series.agg(F.count("*").alias("lines"), summary.alias("value"), F.max(value).alias("greatest"))
