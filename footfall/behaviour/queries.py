@@ -6,21 +6,18 @@ Those that learn something store it, with a `report.json` of its held-out error
 
 import json
 import logging
-from datetime import UTC, datetime
+from datetime import datetime
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.behaviour import attribution, conversion, forecast, identity, paths, robots, segments, sessions
+from footfall.behaviour import attribution, conversion, forecast, identity, paths, retention, robots, segments, sessions
+from footfall.example import TRAINING_END, TRAINING_START
 from footfall.layers.marts import TRAFFIC
 from footfall.layers.opening import open_layers
 from footfall.sources.storage import SharedPath, scratch_path, stage
 
-# Models learn from the three weeks between these two Mondays and are tested on what follows.
-TRAINING_START = datetime(2025, 2, 10, tzinfo=UTC)
-TRAINING_END = datetime(2025, 3, 3, tzinfo=UTC)
-
 log = logging.getLogger(__name__)
 
 
@@ -57,6 +54,12 @@ def identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity.identity_groups(open_layers(spark, data_dir).visit_context("user_domain_id", "user_custom_id"))
 
 
+def retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users by the week in which they were first seen, and how many are active and buy in each later week."""
+    layers = open_layers(spark, data_dir)
+    return retention.weekly_cohorts(layers.events(*retention.COLUMNS), layers.visit_context("user_domain_id"))
+
+
 def robot_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every visit with a score for how machine-like it is, and the evidence for it."""
     return robots.score_visits(open_layers(spark, data_dir).events(*robots.COLUMNS))

@@ -1,33 +1,34 @@
 """The command line: one subcommand per job. A failed check ends with exit status 1."""
 
 import argparse
+import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from footfall.dashboard import charts
+from footfall.dashboard import charts, serving
 from footfall.dashboard.filters import Filters
 from footfall.errors import CheckFailed
-from footfall.layers.entities import ENTITIES
 from footfall.layers.feeds import BROWSER, DEVICE, FEEDS, GEO, TOPICS
+from footfall.layers.lineage import trace_events
 from footfall.layers.queries import event_lookup
 from footfall.layers.raw import raw_from_records
 from footfall.layers.warehouse import Warehouse
-from footfall.plans import delivery, loads
+from footfall.plans import delivery, incremental, loads
 from footfall.plans.gated_run import RunReport, run_gated
-from footfall.plans.incremental import load_increment
 from footfall.quality.inventory import catalog_objects
 from footfall.ready_made import QUERIES
 from footfall.session import build_session
 from footfall.sources.inputs import read_input, stream_input
 from footfall.sources.storage import SharedPath
 from footfall.sources.topics import FolderTopics, KafkaTopics, Topics
-from footfall.streaming import landing
+from footfall.streaming import landing, routing
 from footfall.streaming.alerts import LiveAlertStates
 from footfall.streaming.counts import LiveEventCounts
 from footfall.streaming.entities import LiveEnrichedEvents, LiveVisits
+from footfall.streaming.repeats import UniqueRecords
 from footfall.streaming.sessions import LiveSessions
 
 Options = argparse.Namespace
@@ -41,6 +42,15 @@ LIVE_JOBS = {
     "sessions": (LiveSessions, (BROWSER,)),
 }
 
+# Times that some queries take. They depend on the data, so they have no default here.
+QUERY_TIMES = {
+    "first_load": (None, "where a query replays two loads, the time of the first"),
+    "earlier_loads": ("+", "where it replays several, the times of all but the last"),
+    "landed_before": (None, "the landing time up to which a replayed run sees messages"),
+    "training_start": (None, "the start of the weeks that a forecast learns from"),
+    "training_end": (None, "visits that began before this are learned from, and later ones are scored"),
+}
+
 log = logging.getLogger("footfall")
 
 
@@ -58,7 +68,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 
 def init(spark: SparkSession, options: Options) -> None:
     """Create the layers, tables and views that are missing."""
-    warehouse = _warehouse(spark, options)
+    warehouse = Warehouse(spark, options.warehouse, options.prefix)
     if options.verify_only:
         warehouse.verify()
     else:
@@ -89,15 +99,15 @@ def run(spark: SparkSession, options: Options) -> None:
 
 
 def rebuild(spark: SparkSession, options: Options) -> None:
-    """Rebuild all layers from the raw tables, without the orphan gate."""
-    _show(catalog_objects(loads.rebuild(_warehouse(spark, options).initialise(), options.load_time)))
+    """Rebuild all layers from the raw tables, without the orphan gate, and show the quality summary."""
+    warehouse = loads.rebuild(_warehouse(spark, options).initialise(), options.load_time)
+    _show(catalog_objects(warehouse))
+    _show(loads.ordered_summary(warehouse))
 
 
 def increment(spark: SparkSession, options: Options) -> None:
-    """Rebuild only the visits and events that have new messages."""
-    warehouse = _complete_warehouse(spark, options)
-    for entity in ENTITIES:
-        load_increment(warehouse, entity, options.load_time)
+    """Bring all layers up to date from only the raw rows that are new, and show the quality summary."""
+    _show(incremental.catch_up(_complete_warehouse(spark, options), options.load_time))
 
 
 def refresh_traffic(spark: SparkSession, options: Options) -> None:
@@ -118,6 +128,23 @@ def stream(spark: SparkSession, options: Options) -> None:
     _show(job.read())
 
 
+def type_messages(spark: SparkSession, options: Options) -> None:
+    """Type the raw tables' rows as they land, into the typed and quarantine tables."""
+    routing.type_landed(_complete_warehouse(spark, options), options.interval)
+
+
+def compact(spark: SparkSession, options: Options) -> None:
+    """Remove superseded versions from the typed tables. Stop type-messages first, and resume it afterwards."""
+    loads.compact_typed(_complete_warehouse(spark, options))
+
+
+def deduplicate(spark: SparkSession, options: Options) -> None:
+    """Keep a table that holds each record of the topics once."""
+    job = UniqueRecords(SharedPath(spark, options.folder).qualified())
+    job.start(_topics(spark, options).stream(TOPICS), options.interval).awaitTermination()
+    _show(job.read())
+
+
 def watch(spark: SparkSession, options: Options) -> None:
     """Keep the state of the alert rules current as metric samples arrive."""
     job = LiveAlertStates(SharedPath(spark, options.folder).qualified(), read_input(spark, options.data, "alert_rules"))
@@ -134,11 +161,22 @@ def deliver(spark: SparkSession, options: Options) -> None:
 
 def dashboard(spark: SparkSession, options: Options) -> None:
     """Show the dashboard's tiles and charts, optionally filtered."""
-    filters = Filters(options.first_day, options.last_day, options.countries, options.devices, options.browsers)
-    shown = charts.refresh(_complete_warehouse(spark, options), filters)
+    shown = charts.refresh(_complete_warehouse(spark, options), _filters(options))
     _show(shown, rows=charts.COUNTRIES + charts.DEVICES + SHOWN_ROWS)
 
 
+def serve(spark: SparkSession, options: Options) -> None:
+    """Show what readers of the six views and of the layer chart get, optionally for some days."""
+    overview = serving.dataset_overview(_complete_warehouse(spark, options), (options.first_day, options.last_day))
+    _show(overview.orderBy("dataset", "label"))
+
+
+def trace(spark: SparkSession, options: Options) -> None:
+    """Show how events and their visits are stored in the typed and entity tables."""
+    traced = trace_events(Warehouse(spark, options.warehouse), options.event_ids)
+    _show(traced.orderBy("event_id", "table_name"), rows=SHOWN_ROWS * len(options.event_ids))
+
+
 def lookup(spark: SparkSession, options: Options) -> None:
     """Show one event with the context of its visit."""
     _show(event_lookup(spark, options.warehouse, options.event_id))
@@ -152,7 +190,12 @@ def sql(spark: SparkSession, options: Options) -> None:
 
 def query(spark: SparkSession, options: Options) -> None:
     """Run a ready-made query over a warehouse or a folder of input tables."""
-    result = QUERIES[options.name](spark, options.data)
+    function = QUERIES[options.name]
+    given = vars(options) | {"filters": _filters(options), "days": _filters(options).days}
+    arguments = {name: given[name] for name in list(inspect.signature(function).parameters)[2:]}
+    if missing := [name for name in QUERY_TIMES if name in arguments and arguments[name] is None]:
+        raise CheckFailed(f"{options.name} needs --{missing[0].replace('_', '-')}")
+    result = function(spark, options.data, **{name: value for name, value in arguments.items() if value is not None})
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -160,7 +203,8 @@ def query(spark: SparkSession, options: Options) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    store, clock, files, topics, sending, live, pace = (argparse.ArgumentParser(add_help=False) for _ in range(7))
+    shared = [argparse.ArgumentParser(add_help=False) for _ in range(9)]
+    store, clock, files, topics, sending, live, pace, days, choices = shared
     store.add_argument("--warehouse", required=True, help="the warehouse's root folder")
     store.add_argument("--prefix", default="", help="goes before the names of its four databases")
     clock.add_argument("--load-time", type=_instant, default=datetime.now(UTC), help="ISO 8601; by default now")
@@ -170,6 +214,10 @@ def _parser() -> argparse.ArgumentParser:
     pace.add_argument("--interval", help="such as '1 minute'; without it, stop when caught up")
     sending.add_argument("--limit", type=_count, default=0, help="lines per file; 0 sends all")
     sending.add_argument("--reset", action="store_true", help="empty the topics first")
+    for day in ("--first-day", "--last-day"):
+        days.add_argument(day, type=date.fromisoformat)
+    for values in ("--countries", "--devices", "--browsers"):
+        choices.add_argument(values, nargs="+", default=())
 
     parser = argparse.ArgumentParser(prog="footfall", description="A clickstream warehouse on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -192,6 +240,9 @@ def _parser() -> argparse.ArgumentParser:
 
     add(rebuild, store, clock)
     add(increment, store, clock)
+    add(type_messages, store, pace)
+    add(compact, store)
+    add(deduplicate, live, topics, pace)
     add(refresh_traffic, store)
     add(deliver, store, files, topics, sending, clock)
 
@@ -201,21 +252,27 @@ def _parser() -> argparse.ArgumentParser:
 
     add(watch, live, pace).add_argument("--data", required=True, help="a folder with metric_samples and alert_rules")
 
-    own = add(dashboard, store)
-    for day in ("--first-day", "--last-day"):
-        own.add_argument(day, type=date.fromisoformat)
-    for values in ("--countries", "--devices", "--browsers"):
-        own.add_argument(values, nargs="+", default=())
-
+    add(dashboard, store, days, choices)
+    add(serve, store, days)
+    add(trace, store).add_argument("event_ids", nargs="+")
     add(lookup, store).add_argument("event_id")
     add(sql, store).add_argument("statement")
 
-    own = add(query)
+    own = add(query, clock, days, choices)
     own.formatter_class = argparse.RawDescriptionHelpFormatter
     own.epilog = "\n".join(f"{name:26}{function.__doc__.splitlines()[0]}" for name, function in QUERIES.items())
     own.add_argument("name", choices=QUERIES, metavar="name", help="one of the queries below")
     own.add_argument("--data", required=True, help="a warehouse, or a folder of input tables")
     own.add_argument("--output", help="a new folder for the whole result; without it, the first rows are shown")
+    for name, (values, meaning) in QUERY_TIMES.items():
+        own.add_argument("--" + name.replace("_", "-"), type=_instant, nargs=values, help=meaning)
+    own.add_argument("--training-weeks", type=_count, help="how many weeks a forecast learns from")
+    own.add_argument("--count", type=_count, help="the rows of a ranking")
+    own.add_argument("--share", type=float, help="the share of events from which an address is frequent")
+    own.add_argument("--event-id", help="the event to look up")
+    own.add_argument("--event-ids", nargs="+", help="the events to trace")
+    own.add_argument("--model-dir", help="a new folder for what is learned")
+    own.add_argument("--sketch-dir", help="a new folder for the daily sketches")
     return parser
 
 
@@ -247,6 +304,10 @@ def _complete_warehouse(spark: SparkSession, options: Options) -> Warehouse:
     return warehouse
 
 
+def _filters(options: Options) -> Filters:
+    return Filters(options.first_day, options.last_day, options.countries, options.devices, options.browsers)
+
+
 def _topics(spark: SparkSession, options: Options) -> Topics:
     return KafkaTopics(spark, options.kafka) if options.kafka else FolderTopics(spark, options.topics)
 

@@ -9,9 +9,10 @@ from footfall.functions.formatting import rounded_percent
 from footfall.functions.times import HOUR, MINUTE, floor_time
 from footfall.layers.access import Layers
 from footfall.layers.feeds import BROWSER
-from footfall.layers.marts import CAMPAIGN, PAGES
+from footfall.layers.marts import CAMPAIGN, EVENTS_ENRICHED, PAGES
 from footfall.layers.shop import CONFIRMATION, HOME
-from footfall.layers.tables import LAYERS
+from footfall.layers.tables import EVENTS, LAYERS, QUALITY_SUMMARY
+from footfall.layers.warehouse import Warehouse
 from footfall.operators.frames import stacked, top_rows
 from footfall.operators.ordered import look_back
 from footfall.sources.storage import stage
@@ -107,13 +108,19 @@ def step_conversion(daily_pages: DataFrame) -> DataFrame:
 
 
 def rows_by_layer(layers: Layers) -> DataFrame:
-    """The events in each layer, labelled so that a chart sorts them from raw to mart."""
+    """The events in each layer, labelled so that a chart sorts them from raw to mart.
+
+    A warehouse answers from its stored summary, and so as of its last run.
+    """
+    names = (BROWSER.raw_name, BROWSER.typed_name, EVENTS.name, EVENTS_ENRICHED.name)
+    labels = [f"{place} · {layer}" for place, layer in enumerate(LAYERS, start=1)]
+    if isinstance(layers, Warehouse):
+        label = F.coalesce(*[F.when(F.col("table_name") == name, text) for name, text in zip(names, labels)])
+        sizes = layers.read(QUALITY_SUMMARY).where("check_name = 'total_rows'")
+        return sizes.select(label.alias("layer_label"), F.col("check_value").alias("row_count")).dropna()
     tables = (layers.raw(BROWSER), layers.typed(BROWSER), layers.events("event_id"), layers.enriched("event_id"))
-    counts = {
-        f"{place} · {layer}": rows.agg(F.count("*").alias("row_count"))
-        for place, (layer, rows) in enumerate(zip(LAYERS, tables), start=1)
-    }
-    return stacked("layer_label", counts)
+    counts = [rows.agg(F.count("*").alias("row_count")) for rows in tables]
+    return stacked("layer_label", dict(zip(labels, counts)))
 
 
 def refresh(layers: Layers, filters: Filters = Filters()) -> DataFrame:

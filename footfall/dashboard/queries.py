@@ -1,28 +1,23 @@
 """Ready-made queries for the dashboard."""
 
-from datetime import date
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.dashboard import charts, sketches
+from footfall.dashboard import charts, serving, sketches
 from footfall.dashboard.filters import Filters
+from footfall.example import FIRST_WEEK_OF_MARCH, LOAD_TIME, MAIN_MARKETS, SECOND_WEEK_OF_MARCH
 from footfall.layers import marts
+from footfall.layers.access import Days
 from footfall.layers.feeds import BROWSER, LOCATION
-from footfall.layers.opening import open_layers
+from footfall.layers.opening import derive_layers, open_layers
 from footfall.layers.typed import type_messages
+from footfall.layers.warehouse import Warehouse
 from footfall.operators.frames import top_rows
+from footfall.plans import loads
 from footfall.sources.storage import SharedPath, scratch_path, stage
 
-# The saved view that the dashboard opens with: one week in the main markets, on the main browsers.
-MAIN_MARKETS = Filters(
-    first_day=date(2025, 2, 24),
-    last_day=date(2025, 3, 2),
-    countries=("US", "DE", "IN", "BR"),
-    device_types=("Mobile", "Computer"),
-    browsers=("Lumora", "Quillet"),
-)
-
 
 def headline_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events, users, visits, events per visit and page conversion."""
@@ -37,9 +32,26 @@ def visit_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     return charts.engagement(charts.visit_activity(events))
 
 
-def filtered_dashboard(spark: SparkSession, data_dir: str, filters: Filters | None = MAIN_MARKETS) -> DataFrame:
-    """The tiles and four charts under the given filters; None shows everything."""
-    return charts.refresh(open_layers(spark, data_dir), filters or Filters())
+def filtered_dashboard(
+    spark: SparkSession, data_dir: str, filters: Filters = Filters(**MAIN_MARKETS), load_time: datetime = LOAD_TIME
+) -> DataFrame:
+    """The tiles and four charts under the given filters."""
+    return charts.refresh(open_layers(spark, data_dir, load_time), filters)
+
+
+def served_datasets(
+    spark: SparkSession,
+    data_dir: str,
+    days: Days = FIRST_WEEK_OF_MARCH,
+    landed_before: datetime = SECOND_WEEK_OF_MARCH,
+    load_time: datetime = LOAD_TIME,
+) -> DataFrame:
+    """What readers see of some days in a new warehouse where more messages have landed since the last run."""
+    layers, warehouse = derive_layers(spark, data_dir), Warehouse.scratch(spark).initialise()
+    loads.copy_raw(layers.landed(before=landed_before), warehouse, "before-the-run")
+    loads.refresh_all(warehouse, load_time)
+    loads.copy_raw(layers.landed(since=landed_before), warehouse, "after-the-run")
+    return serving.dataset_overview(warehouse, days)
 
 
 def events_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,9 +69,9 @@ def events_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     return _events_by(spark, data_dir, "geo_country", charts.COUNTRIES)
 
 
-def campaign_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def campaign_table(spark: SparkSession, data_dir: str, load_time: datetime = LOAD_TIME) -> DataFrame:
     """Campaigns over all days, ranked by their events."""
-    return charts.campaign_table(open_layers(spark, data_dir).mart(marts.CAMPAIGNS))
+    return charts.campaign_table(open_layers(spark, data_dir, load_time).mart(marts.CAMPAIGNS))
 
 
 def page_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,9 +84,9 @@ def rows_by_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     return charts.rows_by_layer(open_layers(spark, data_dir))
 
 
-def page_step_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+def page_step_conversion(spark: SparkSession, data_dir: str, load_time: datetime = LOAD_TIME) -> DataFrame:
     """The visits of each row of the daily page mart against those of the next more viewed row."""
-    return charts.step_conversion(open_layers(spark, data_dir).mart(marts.PAGES))
+    return charts.step_conversion(open_layers(spark, data_dir, load_time).mart(marts.PAGES))
 
 
 def latest_traffic(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
@@ -83,19 +95,23 @@ def latest_traffic(spark: SparkSession, data_dir: str, count: int = 10) -> DataF
     return top_rows(open_layers(spark, data_dir).mart(marts.TRAFFIC), order, count, "place")
 
 
-def busiest_campaign_days(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
+def busiest_campaign_days(
+    spark: SparkSession, data_dir: str, count: int = 10, load_time: datetime = LOAD_TIME
+) -> DataFrame:
     """The rows of the daily campaign mart with the most events."""
     order = charts.most("clicks", "event_date", *marts.CAMPAIGN)
-    return top_rows(open_layers(spark, data_dir).mart(marts.CAMPAIGNS), order, count, "place")
+    return top_rows(open_layers(spark, data_dir, load_time).mart(marts.CAMPAIGNS), order, count, "place")
 
 
-def unique_rollup(spark: SparkSession, data_dir: str, sketch_dir: str | None = None) -> DataFrame:
+def unique_rollup(
+    spark: SparkSession, data_dir: str, sketch_dir: str | None = None, load_time: datetime = LOAD_TIME
+) -> DataFrame:
     """Estimated unique users and visits per day, week, month and overall, from daily sketches alone.
 
     The sketches are stored in `sketch_dir`: a new folder, by default under `spark.checkpoint.dir`.
     """
     folder = SharedPath(spark, sketch_dir) if sketch_dir else scratch_path(spark, "daily-sketches")
-    return sketches.roll_up(stage(sketches.daily_sketches(open_layers(spark, data_dir)), folder))
+    return sketches.roll_up(stage(sketches.daily_sketches(open_layers(spark, data_dir, load_time)), folder))
 
 
 def delivery_delays(spark: SparkSession, data_dir: str) -> DataFrame:

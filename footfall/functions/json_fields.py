@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_bad"}
-_END = "end of message"
 
 # How Spark prints arrays, objects, numbers too large for a double, booleans and other numbers.
 _PRINTED_VALUE = r'\A(?:[\[{"]|(?:true|false|-?\d++(?:\.\d++)?(?:[eE][+-]?\d++)?)\z)'
@@ -35,9 +34,19 @@ def computed_once(value: Column) -> Column:
 
 
 def is_one_value(text: Column) -> Column:
-    """Whether a text is a JSON value and nothing more. It is parsed in an array, where a marker must follow."""
-    enclosed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
-    return F.try_variant_get(enclosed, "$[1]", "string") == _END
+    """Whether a text is a JSON value and nothing more.
+
+    It is parsed in an array, where its own digest must follow: the one marker that a text cannot supply itself.
+    """
+    marker = F.sha2(text, 256)
+    enclosed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), marker, F.lit('"]')))
+    return F.try_variant_get(enclosed, "$[1]", "string") == marker
+
+
+def is_negative_zero(text: Column, field: str) -> Column:
+    """Whether a field is written `-0`. Parsers drop that sign, so the text is read again with `-1` in its place."""
+    unmasked = F.get_json_object(F.replace(text, F.lit("-0"), F.lit("-1")), f"$.{field}")
+    return text.rlike(r":\s*+-0") & unmasked.eqNullSafe("-1")
 
 
 def all_fields(text: Column) -> Column:

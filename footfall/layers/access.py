@@ -22,6 +22,8 @@ from footfall.sources.storage import stage
 Days = tuple[date | None, date | None]
 ALL_DAYS: Days = (None, None)
 
+_TALLIES = ("typed", "marked", "quarantined")
+
 
 class Layers(ABC):
     """What reports read. They name the columns they need, so that feeds without any are never opened."""
@@ -54,8 +56,8 @@ class Layers(ABC):
 
     def tallies(self, feed: Feed) -> DataFrame:
         """One row with a feed's numbers of `typed` rows, of `marked` ones among them, and of `quarantined` rows."""
-        typed = self.typed(feed).select(F.lit(True), _is_marked(), F.lit(0))
-        return _add_up(typed.union(self.quarantine(feed).select(F.lit(False), F.lit(True), F.lit(1))))
+        typed = self.typed(feed).select(F.lit(1), _is_marked(), F.lit(0)).toDF(*_TALLIES)
+        return _add_up(typed.union(self.quarantine(feed).selectExpr("0", "0", "1")))
 
     def visit_ids(self) -> DataFrame:
         return self.visits().select("click_id")
@@ -119,10 +121,25 @@ class DerivedLayers(Layers):
         return quarantined(type_messages(self.raw(feed), feed))
 
     def tallies(self, feed: Feed) -> DataFrame:
-        # Both tables are counted from one parse of the feed.
-        newest_is_marked = F.max_by(_is_marked(), F.struct(*RAW_ORDER))
-        keys = type_messages(self.raw(feed), feed).groupBy(feed.key).agg(newest_is_marked, F.count_if(_is_marked()))
-        return _add_up(keys.withColumn(feed.key, F.isnotnull(feed.key)))
+        return _add_up(self.key_tallies(feed))
+
+    def key_tallies(self, feed: Feed) -> DataFrame:
+        """From one parse, what each key adds to the `raw` rows and to the tallies, and its newest `click_id`."""
+        raw = self.raw(feed).withColumn("copies", F.lit(1))
+        if feed.repetitive:
+            # Parsing costs several times as much as a shuffle.
+            texts = raw.groupBy(F.xxhash64("raw"), "raw").agg(F.max(F.struct(*RAW_ORDER[:-1])), F.count("*"))
+            raw = texts.toDF("hash", "raw", "last", "copies").select("raw", "last.*", "copies")
+        visit = F.col("click_id") if "click_id" in feed.columns else F.lit(None).cast("string")
+        outcome = F.struct(_is_marked().alias("marked"), visit.alias("visit"))
+        keys = type_messages(raw, feed).groupBy(F.col(feed.key).alias("key")).agg(
+            F.max_by(outcome, F.struct(*RAW_ORDER)).alias("newest"),
+            F.sum("copies").alias("raw"),
+            F.sum(F.col("copies") * _is_marked()).alias("quarantined"),
+        )
+        typed = F.isnotnull("key").cast("int")
+        marked = (typed * F.col("newest.marked")).alias("marked")
+        return keys.select(F.col("newest.visit").alias("click_id"), "raw", typed.alias("typed"), marked, "quarantined")
 
     def visits(self) -> DataFrame:
         return self.assembled(VISIT, self.load_time)
@@ -168,12 +185,9 @@ def within(rows: DataFrame, column: str, least: object, greatest: object) -> Dat
 
 
 def _is_marked() -> Column:
-    return F.size("parse_errors") > 0
+    """1 or 0."""
+    return F.least(F.size("parse_errors"), F.lit(1))
 
 
 def _add_up(parts: DataFrame) -> DataFrame:
-    return parts.toDF("is_typed", "is_marked", "refused").agg(
-        F.count_if("is_typed").alias("typed"),
-        F.count_if(F.col("is_typed") & F.col("is_marked")).alias("marked"),
-        total("refused").alias("quarantined"),
-    )
+    return parts.agg(*[total(name).alias(name) for name in _TALLIES])

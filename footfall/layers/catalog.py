@@ -1,7 +1,6 @@
 """The warehouse as SQL users see it: a database per layer, with external tables and the mart views."""
 
 import re
-from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 
@@ -64,17 +63,17 @@ class Catalog:
             raise ValueError(f"database {self.prefix}{layer} belongs to something else; choose another prefix")
 
     def add_table(self, table: Table) -> None:
+        """An entry has the declared columns only. It is partitioned if one of them divides the table."""
         if self.has(table.layer, table.name):
             return
-        name = self.name(table.layer, table.name)
-        folder = self.root / table.layer / table.name
+        by_column = table.divided_by in table.columns
+        layout = f"PARTITIONED BY ({table.divided_by})" if by_column else "OPTIONS (recursiveFileLookup true)"
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} ({table.stored_schema}) USING parquet "
-            f"PARTITIONED BY ({', '.join(table.partitions)}) LOCATION {{folder}}",
-            folder=str(folder),
+            f"CREATE TABLE IF NOT EXISTS {self.name(table.layer, table.name)} ({table.schema}) USING parquet "
+            f"{layout} LOCATION {{folder}}",
+            folder=str(self.root / table.layer / table.name),
         )
-        if folder.glob("month_id=*"):
-            self.spark.sql(f"REPAIR TABLE {name}")
+        self._sync_partitions(table)
 
     def add_view(self, mart: Mart) -> None:
         if self.has(VIEW_LAYER, mart.name):
@@ -89,8 +88,9 @@ class Catalog:
             return
         name = self.name(table.layer, table.name)
         if self.has(table.layer, table.name):
-            if dict(self.spark.table(name).dtypes) == table.types | table.partitions:
-                self.spark.sql(f"REPAIR TABLE {name} SYNC PARTITIONS")
+            if dict(self.spark.table(name).dtypes) == table.types:
+                self._sync_partitions(table)
+                self.spark.catalog.refreshTable(name)
                 return
             # A column was retyped. Dropping an external table takes away its entry and no file.
             if self.spark.catalog.getTable(name).tableType != "EXTERNAL":
@@ -98,14 +98,25 @@ class Catalog:
             self.spark.sql(f"DROP TABLE {name}")
         self.add_table(table)
 
-    def load_appended(self, table: Table, load_id: str, months: Iterable[int]) -> None:
-        """Announce one load without listing the table's other folders."""
-        if not self.has_layer(table.layer):
+    def load_appended(self, table: Table, load_id: str) -> None:
+        """Altering the entry makes the session forget the files that it knew, without listing them now."""
+        if self.has_layer(table.layer):
+            self.add_table(table)
+            name = self.name(table.layer, table.name)
+            self.spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('last_load' = '{load_id}')")
+
+    def _sync_partitions(self, table: Table) -> None:
+        """Partitions lie inside month folders that the entry does not know, so each is given its location."""
+        if table.divided_by not in table.columns:
             return
-        self.add_table(table)
-        name = self.name(table.layer, table.name)
-        added = " ".join(f"PARTITION (month_id = {month}, load_id = '{load_id}')" for month in months)
-        if added:
+        name, column = self.name(table.layer, table.name), table.divided_by
+        folders = (self.root / table.layer / table.name).glob(f"month_id=*/{column}=*")
+        stored = {folder.name.partition("=")[2]: str(folder) for folder in folders}
+        known = {row.partition.partition("=")[2] for row in self.spark.sql(f"SHOW PARTITIONS {name}").collect()}
+        if gone := known - stored.keys():
+            self.spark.sql(f"ALTER TABLE {name} DROP " + ", ".join(f"PARTITION ({column} = '{day}')" for day in gone))
+        if new := stored.keys() - known:
+            added = " ".join(f"PARTITION ({column} = '{day}') LOCATION {stored[day]!r}" for day in new)
             self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {added}")
 
     def _description(self) -> str:

@@ -62,14 +62,15 @@ ENRICHED_COLUMNS = (*EVENT_FACTS, *VISIT_CONTEXT, "dds_update_ts", "parse_errors
 TRAFFIC_GROUP = ("event_date", "geo_country", "device_type", "browser_name", "utm_source", "utm_medium")
 CAMPAIGN = ("utm_source", "utm_medium", "utm_campaign")
 
-# Over stored tables, adaptive execution splits a hot visit in this join. Jobs use `Layers.enriched`, which
-# salts it in advance and skips it when no column needs it.
+# Events without a visit are spread by a key that matches nothing, and adaptive execution splits a hot visit.
+# Jobs use `Layers.enriched`, which salts it in advance and skips the join when no column needs it.
 EVENTS_ENRICHED = Mart(
     "v_events_enriched",
     f"""
-    SELECT {", ".join(EVENT_FACTS + VISIT_CONTEXT)}, event.dds_update_ts,
+    SELECT {", ".join("event." + fact for fact in EVENT_FACTS)}, {", ".join(VISIT_CONTEXT)}, event.dds_update_ts,
            concat(event.ods_parse_errors, coalesce(visit.ods_parse_errors, array())) AS parse_errors
-    FROM {{events}} AS event LEFT JOIN {{visits}} AS visit USING (click_id)
+    FROM {{events}} AS event LEFT JOIN {{visits}} AS visit
+    ON coalesce(event.click_id, 'none ' || event.event_id) = visit.click_id
     """,
     (*EVENT_FACTS, "dds_update_ts", "ods_parse_errors"),
     (*VISIT_CONTEXT, "ods_parse_errors"),

@@ -1,17 +1,15 @@
-"""Opening a data folder, and the default clock of the ready-made queries."""
+"""Opening a data folder."""
 
-from datetime import UTC, datetime
+from datetime import datetime
 
 from pyspark.sql import SparkSession
 
+from footfall.example import LOAD_TIME
 from footfall.layers.access import DerivedLayers, Layers
 from footfall.layers.tables import RAW_TABLES
 from footfall.layers.warehouse import Warehouse
 from footfall.sources.inputs import read_input
 
-# The ready-made queries stamp their loads with a fixed time, so that their results can be reproduced.
-LOAD_TIME = datetime(2025, 3, 12, tzinfo=UTC)
-
 
 def open_layers(spark: SparkSession, data_dir: str, load_time: datetime = LOAD_TIME) -> Layers:
     """The stored layers if the folder is a warehouse, or else the layers that its input tables give."""

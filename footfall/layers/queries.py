@@ -9,10 +9,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.example import LOAD_TIME
 from footfall.layers import marts
 from footfall.layers.entities import EVENT, VISIT, Entity
 from footfall.layers.feeds import BROWSER, DEVICE, FEEDS, GEO, LOCATION, Feed
-from footfall.layers.opening import LOAD_TIME, derive_layers, open_layers
+from footfall.layers.opening import derive_layers, open_layers
 from footfall.layers.raw import first_deliveries
 from footfall.layers.tables import quarantine_table, typed_table
 from footfall.layers.typed import repaired_versions
@@ -84,9 +85,9 @@ def repaired_events(spark: SparkSession, data_dir: str, load_time: datetime = LO
     return _repaired(spark, data_dir, EVENT, load_time)
 
 
-def enriched_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def enriched_events(spark: SparkSession, data_dir: str, load_time: datetime = LOAD_TIME) -> DataFrame:
     """Every event with the user, device and geo context of its visit."""
-    return open_layers(spark, data_dir).enriched()
+    return open_layers(spark, data_dir, load_time).enriched()
 
 
 def daily_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,24 +95,24 @@ def daily_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     return open_layers(spark, data_dir).mart(marts.TRAFFIC)
 
 
-def daily_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_pages(spark: SparkSession, data_dir: str, load_time: datetime = LOAD_TIME) -> DataFrame:
     """Page views and visits per day and page."""
-    return open_layers(spark, data_dir).mart(marts.PAGES)
+    return open_layers(spark, data_dir, load_time).mart(marts.PAGES)
 
 
-def daily_marks(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_marks(spark: SparkSession, data_dir: str, load_time: datetime = LOAD_TIME) -> DataFrame:
     """Events per day and quality mark, the marks of their visits included."""
-    return open_layers(spark, data_dir).mart(marts.MARKS)
+    return open_layers(spark, data_dir, load_time).mart(marts.MARKS)
 
 
-def visit_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def visit_days(spark: SparkSession, data_dir: str, load_time: datetime = LOAD_TIME) -> DataFrame:
     """Each identified user's visits per day: span, events, pages, country, device and campaign tags."""
-    return open_layers(spark, data_dir).mart(marts.VISIT_DAYS)
+    return open_layers(spark, data_dir, load_time).mart(marts.VISIT_DAYS)
 
 
-def daily_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_campaigns(spark: SparkSession, data_dir: str, load_time: datetime = LOAD_TIME) -> DataFrame:
     """Events, users, visits, page views, purchases and cart additions per day and campaign."""
-    return open_layers(spark, data_dir).mart(marts.CAMPAIGNS)
+    return open_layers(spark, data_dir, load_time).mart(marts.CAMPAIGNS)
 
 
 def event_lookup(spark: SparkSession, data_dir: str, event_id: str | None = None) -> DataFrame:
@@ -123,11 +124,9 @@ def event_lookup(spark: SparkSession, data_dir: str, event_id: str | None = None
         event = layers.events("event_id", "click_id").where(F.col("event_id") == event_id.lower())
     found = event.select("event_id", "click_id").collect()
     result = from_rows(spark, found, "event_id string, click_id string")
-    # With the visit's id at hand, each column is a filtered read rather than a join with all visits.
-    its_visit = F.col("click_id").isin([row.click_id for row in found])
-    for column in ("device_type", "geo_country"):
-        result = result.withColumn(column, layers.visit_context(column).where(its_visit).select(column).scalar())
-    return result
+    # With the visit's id at hand, its context is a filtered read rather than a join with all visits.
+    visit = layers.visit_context("device_type", "geo_country").where(F.col("click_id").isin([row[1] for row in found]))
+    return result.join(visit, "click_id", "left").select("event_id", *visit.columns)
 
 
 def _typed(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:

@@ -4,6 +4,7 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from footfall.functions.times import month_id, utc_date
 from footfall.layers.feeds import FEEDS, SQL_TYPES, Feed
@@ -16,7 +17,9 @@ LAYERS = ("stg", "ods", "dds", "dm")
 class Table:
     """A Parquet table in `<layer>/<name>`, divided into a folder for each UTC month of `month_of`.
 
-    A table that grows by appends has a further folder per load, so that a repeated load replaces itself.
+    Months may be `divided_by` one more level, whose folders are the parts that are written and rewritten alone:
+    `load_id`, so that a repeated load replaces itself, or a date column, so that SQL filters on it skip folders.
+    `hidden` columns are stored for the jobs' own use and not shown to readers.
     """
 
     layer: str
@@ -24,14 +27,15 @@ class Table:
     schema: str
     month_of: str
     key: str | None = None
-    appendable: bool = False
+    divided_by: str | None = None
+    hidden: str = ""
 
     def __str__(self) -> str:
         return f"{self.layer}.{self.name}"
 
     @property
     def types(self) -> dict[str, str]:
-        return dict(column.split() for column in self.schema.split(", "))
+        return _types(self.schema)
 
     @property
     def columns(self) -> tuple[str, ...]:
@@ -39,44 +43,53 @@ class Table:
 
     @property
     def partitions(self) -> dict[str, str]:
-        return {"month_id": "int", "load_id": "string"} if self.appendable else {"month_id": "int"}
+        inner = {self.divided_by: self.types.get(self.divided_by, "string")} if self.divided_by else {}
+        return {"month_id": "int"} | inner
+
+    @property
+    def stored_types(self) -> dict[str, str]:
+        return self.types | _types(self.hidden) | self.partitions
 
     @property
     def stored_schema(self) -> str:
-        return ", ".join(f"{name} {kind}" for name, kind in (self.types | self.partitions).items())
+        return ", ".join(f"{name} {kind}" for name, kind in self.stored_types.items())
 
     def schema_of(self, columns: Iterable[str]) -> str:
         return ", ".join(f"{column} {self.types[column]}" for column in columns)
 
+    def day(self) -> Column:
+        return F.col(self.month_of) if self.types[self.month_of] == "date" else utc_date(self.month_of)
+
     def month(self) -> Column:
-        return month_id(self.month_of if self.types[self.month_of] == "date" else utc_date(self.month_of))
+        return month_id(self.day())
+
+
+def _types(schema: str) -> dict[str, str]:
+    return dict(column.split() for column in schema.split(", ") if column)
 
 
 def raw_table(feed: Feed) -> Table:
-    return Table("stg", feed.raw_name, RAW_SCHEMA, "ingest_ts", appendable=True)
+    return Table("stg", feed.raw_name, RAW_SCHEMA, "ingest_ts", divided_by="load_id")
 
 
 def typed_table(feed: Feed) -> Table:
-    """The newest version of every key. A feed with an event time is laid out by it."""
+    """The newest version of every key, and the versions that a stream has appended since it was compacted.
+
+    A feed with an event time is laid out by it.
+    """
     columns = [f"{field.column} {SQL_TYPES[field.kind]}" for field in feed.fields]
     month_of = "src_ingest_ts"
     if "event_ts" in feed.columns:
         columns.insert(feed.columns.index("event_ts") + 1, "event_date date")
         month_of = "event_date"
     columns += ["src_ingest_ts timestamp", "src_raw string", "parse_errors array<string>"]
-    return Table("ods", feed.typed_name, ", ".join(columns), month_of, feed.key)
-
-
-def versions_table(feed: Feed) -> Table:
-    """Keyed versions, old and new, as streams and incremental loads keep them."""
-    typed = typed_table(feed)
-    schema = f"{typed.schema}, kafka_partition int, kafka_offset bigint"
-    return Table("ods", f"{typed.name}_versions", schema, typed.month_of, appendable=True)
+    position = "kafka_partition int, kafka_offset bigint"
+    return Table("ods", feed.typed_name, ", ".join(columns), month_of, feed.key, "load_id", position)
 
 
 def quarantine_table(feed: Feed) -> Table:
     schema = f"{RAW_SCHEMA}, error_reason string"
-    return Table("ods", feed.quarantine_name, schema, "ingest_ts", appendable=True)
+    return Table("ods", feed.quarantine_name, schema, "ingest_ts", divided_by="load_id")
 
 
 VISITS = Table(
@@ -88,6 +101,7 @@ VISITS = Table(
     "ip_address string, dds_update_ts timestamp, ods_parse_errors array<string>",
     month_of="dds_update_ts",
     key="click_id",
+    divided_by="load_id",
 )
 EVENTS = Table(
     "dds",
@@ -99,6 +113,7 @@ EVENTS = Table(
     "ods_parse_errors array<string>",
     month_of="event_date",
     key="event_id",
+    divided_by="event_date",
 )
 QUALITY_SUMMARY = Table(
     "dm",
@@ -121,4 +136,4 @@ ENTITY_TABLES = (VISITS, EVENTS)
 
 # Initialisation creates these. The others appear when a job first writes them.
 REQUIRED_TABLES = (*RAW_TABLES, *TYPED_TABLES, *QUARANTINE_TABLES, *ENTITY_TABLES)
-ALL_TABLES = (*REQUIRED_TABLES, *(versions_table(feed) for feed in FEEDS), QUALITY_SUMMARY, DAILY_TRAFFIC)
+ALL_TABLES = (*REQUIRED_TABLES, QUALITY_SUMMARY, DAILY_TRAFFIC)

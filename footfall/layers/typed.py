@@ -9,13 +9,13 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.json_fields import only_string, string_of, with_fields
+from footfall.functions.json_fields import is_negative_zero, only_string, string_of, with_fields
 from footfall.functions.marks import marks_where
 from footfall.functions.parsing import matches, parse_decimal, parse_integer, parse_timestamp, parse_uuid
 from footfall.functions.times import utc_date
 from footfall.layers.feeds import Feed, Field, Kind
 from footfall.layers.raw import RAW_COLUMNS
-from footfall.layers.tables import typed_table, versions_table
+from footfall.layers.tables import typed_table
 from footfall.operators.versions import newest_non_null, newest_per_key
 
 # From old to new. The text comes last so that even rows from one file load have a definite winner.
@@ -42,7 +42,7 @@ def keyed_versions(messages: DataFrame, feed: Feed) -> DataFrame:
     if "event_ts" in feed.columns:
         derived["event_date"] = utc_date(F.coalesce("event_ts", "ingest_ts"))
     keyed = messages.where(F.col(feed.key).isNotNull())
-    return keyed.withColumns(derived).select(*versions_table(feed).columns)
+    return keyed.withColumns(derived).select(*typed_table(feed).columns, "kafka_partition", "kafka_offset")
 
 
 def quarantined(messages: DataFrame) -> DataFrame:
@@ -53,7 +53,7 @@ def quarantined(messages: DataFrame) -> DataFrame:
 
 def typed_rows(raw: DataFrame, feed: Feed) -> DataFrame:
     """The rows of a feed's typed table."""
-    return newest_versions(contending_versions(raw, feed), feed)
+    return newest_versions(contending_versions(raw, feed), feed).select(*typed_table(feed).columns)
 
 
 def contending_versions(raw: DataFrame, feed: Feed) -> DataFrame:
@@ -70,7 +70,7 @@ def contending_versions(raw: DataFrame, feed: Feed) -> DataFrame:
 
 def newest_versions(versions: DataFrame, feed: Feed) -> DataFrame:
     """Each key's newest version, whole, even where an older one is more complete."""
-    return newest_per_key(versions, [feed.key], VERSION_ORDER).select(*typed_table(feed).columns)
+    return newest_per_key(versions, [feed.key], VERSION_ORDER)
 
 
 def repaired_versions(versions: DataFrame, feed: Feed) -> DataFrame:
@@ -96,7 +96,8 @@ def _text_of(field: Field) -> Column:
     if field.kind is Kind.FLAG:
         json_type, printed = F.schema_of_variant(value), value.cast("string")
         as_digit = F.when(printed == "true", "1").otherwise("0")
-        return F.when(json_type == "BOOLEAN", as_digit).when(json_type.isin("BIGINT", "STRING"), printed)
+        as_written = json_type.isin("BIGINT", "STRING") & ~is_negative_zero(F.col("raw"), field.name)
+        return F.when(json_type == "BOOLEAN", as_digit).when(as_written, printed)
     return string_of(value) if field.kind in _NUMBER_LIKE else only_string(value, F.col("raw"), field.name)
 
 

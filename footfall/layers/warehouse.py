@@ -1,14 +1,17 @@
-"""The stored warehouse: Parquet tables under one root folder, and the three ways to write them.
+"""The stored warehouse: Parquet tables under one root folder, and the ways to write them.
 
-Every write can be repeated after a failure. A table takes one rewriting job at a time.
+Rows are computed aside before any stored row is touched, so a write that fails leaves the table readable, and
+every write can be repeated. A table takes one rewriting job at a time, and no appends meanwhile.
 """
 
-import json
 import re
+import uuid
+from collections.abc import Collection, Sequence
 from contextlib import AbstractContextManager
 from datetime import datetime
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.errors import CheckFailed
@@ -28,12 +31,17 @@ from footfall.layers.tables import (
     raw_table,
     typed_table,
 )
+from footfall.layers.typed import newest_versions
 from footfall.operators.frames import no_rows
 from footfall.operators.lookups import matching
 from footfall.operators.skew import hot_keys, sample_for_keys
-from footfall.sources.storage import SharedPath, scratch_path, stage
+from footfall.session import run_together
+from footfall.sources.storage import Note, SharedPath, scratch_path, stage
 
-_FULL_LOAD = "full"
+FULL_LOAD = "full"
+
+# The loads of a keyed table that are named like this together hold each key once.
+_UNIQUE = "unique-"
 _WORK = "_work"
 
 
@@ -59,19 +67,23 @@ class Warehouse(Layers):
 
     def attach(self) -> "Warehouse":
         """Without a metastore, make what an earlier session stored visible to SQL again. Stores nothing."""
-        if not self.catalog.outlasts_session:
+        if not self._is_catalogued():
             self._register()
         return self
 
     def verify(self) -> None:
-        """Fail unless every required table is stored and every table and view is in the catalog."""
+        """Fail unless every required table and view is there. Creates nothing, not even a catalog entry.
+
+        Where the catalog can know this warehouse, it is checked as it is. Otherwise only the storage is.
+        """
+        catalogued = self._is_catalogued()
         layers = {layer for layer in LAYERS if self.catalog.has_layer(layer)}
-        required = [(table.layer, table.name, self.folder(table).exists()) for table in REQUIRED_TABLES]
-        required += [(VIEW_LAYER, mart.name, True) for mart in MARTS]
+        required = [(table.layer, table.name, self.folder(table)) for table in REQUIRED_TABLES]
+        required += [(VIEW_LAYER, mart.name, self.root / VIEW_LAYER) for mart in MARTS]
         missing = [
             f"{layer}.{name}"
-            for layer, name, stored in required
-            if not (stored and layer in layers and self.catalog.has(layer, name))
+            for layer, name, folder in required
+            if not folder.exists() or (catalogued and not (layer in layers and self.catalog.has(layer, name)))
         ]
         if missing:
             raise CheckFailed(f"the warehouse in {self.root} lacks {', '.join(missing)}")
@@ -82,21 +94,29 @@ class Warehouse(Layers):
     def stored_tables(self) -> list[Table]:
         return [table for table in ALL_TABLES if self.folder(table).exists()]
 
-    def scan(self, table: Table) -> DataFrame:
-        """A table with its partition columns. A filter on `month_id` opens only that month's folder."""
-        folder = self.folder(table)
-        if not folder.exists():
-            return no_rows(self.spark, table.stored_schema)
-        return folder.read_parquet(table.stored_schema)
+    def parts(self, table: Table) -> dict[str, str]:
+        """The folders that hold a table's rows, such as `month_id=202503/load_id=a`, each with one of its files."""
+        depth = len(table.partitions)
+        return {"/".join(file.split("/")[-depth - 1 : -1]): file for file in self._files(table).inputFiles()}
+
+    def scan(self, table: Table, folders: Collection[str] | None = None) -> DataFrame:
+        """A table, or some of its parts or months, with the columns that only its layout needs."""
+        rows = self._files(table)
+        if rewrite := self._journal(table).read():
+            rows = rows.where(~_lies_in(table, rewrite["folders"])).unionByName(self._set_aside(table, rewrite))
+        return rows if folders is None else rows.where(_lies_in(table, folders))
 
     def read(self, table: Table) -> DataFrame:
-        return self.scan(table).drop(*table.partitions)
+        return self.scan(table).select(*table.columns)
 
     def raw(self, feed: Feed) -> DataFrame:
         return self.read(raw_table(feed))
 
     def typed(self, feed: Feed) -> DataFrame:
-        return self.read(typed_table(feed))
+        table = typed_table(feed)
+        if self._appended_parts(table):
+            return newest_versions(self.scan(table), feed).select(*table.columns)
+        return self.read(table)
 
     def quarantine(self, feed: Feed) -> DataFrame:
         return self.read(quarantine_table(feed))
@@ -105,64 +125,75 @@ class Warehouse(Layers):
         return self.read(VISITS)
 
     def events(self, *columns: str, days: Days = ALL_DAYS) -> DataFrame:
-        months = [day and day.year * 100 + day.month for day in days]
-        events = within(within(self.scan(EVENTS), "month_id", *months), "event_date", *days)
-        return events.select(*columns or EVENTS.columns)
+        return within(self.scan(EVENTS), "event_date", *days).select(*columns or EVENTS.columns)
 
     def hot_visits(self) -> list[str]:
         return hot_keys(sample_for_keys(self.events("click_id")), "click_id")
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make these rows the table's whole content, and return the stored table."""
-        if self._journal(table).read_text():
-            self._journal(table).write_text("")
-        self._write(table, self._laid_out(table, rows, _FULL_LOAD), "static")
+        self._finish_rewrite(table)
+        self._overwrite(table, _laid_out(table, rows, FULL_LOAD), self.parts(table))
         self.catalog.table_rewritten(table)
         return self.read(table)
 
     def append(self, table: Table, rows: DataFrame, load_id: str) -> None:
         """Add one load. Appending the same rows under the same `load_id` again changes nothing."""
-        if not table.appendable:
+        if table.divided_by != "load_id" or table in ENTITY_TABLES:
             raise ValueError(f"{table} takes no appends")
-        if not re.fullmatch(r"[\w-]+", load_id, re.ASCII):
+        if not re.fullmatch(rf"(?!{_UNIQUE})[\w-]+", load_id, re.ASCII):
             raise ValueError(f"a load id has only letters, digits, dashes and underscores: {load_id!r}")
-        self._write(table, self._laid_out(table, rows, load_id), "dynamic")
-        self.catalog.load_appended(table, load_id, _months_in(self.folder(table), f"/load_id={load_id}"))
+        self._finish_rewrite(table)
+        _write(table, _with_partitions(table, rows, F.lit(load_id)), self.folder(table))
+        self.catalog.load_appended(table, load_id)
 
     def merge(self, table: Table, rows: DataFrame, load_time: datetime) -> DataFrame:
-        """Upsert one load of an entity by key, and return the stored table. The newest load wins.
+        """Upsert one load of an entity, and return the stored table. The newest load wins."""
+        newer = self.scan(table).where(F.col("dds_update_ts") > load_time)
+        return self.upsert(table, rows.join(newer, table.key, "left_anti"))
 
-        Only months that gain or lose a row are rewritten. Their new content is first written aside and
-        noted in a journal, so a merge that stops while replacing them is completed by the next one.
+    def upsert(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Store these rows in place of all that have their keys, and return the stored table.
+
+        Only the parts that gain or lose a row are rewritten: single files, or single days of events.
         """
-        self._finish_merge(table)
-        if not _months_in(self.folder(table)):
+        self._finish_rewrite(table)
+        if not self.parts(table):
             return self.replace(table, rows)
-        stored = self.scan(table)
+        stored, part = self.scan(table), F.expr(_folder_name(table.partitions)).alias("part")
         with self.work_folder() as work:
-
-            def set_aside(part: str, part_rows: DataFrame) -> SharedPath:
-                folder = work / "months" / f"part={part}"
-                part_rows.write.partitionBy("month_id").parquet(str(folder))
-                return folder
-
-            newer = stored.where(F.col("dds_update_ts") > load_time)
-            load = set_aside("load", self._laid_out(table, rows.join(newer, table.key, "left_anti")))
+            load = stage(_laid_out(table, rows, uuid.uuid4().hex[:12]), work / "rows" / "load")
             # Most of a load is new. Finding the few replaced keys first lets the wide rows skip the shuffle.
-            replaced = matching(stored, load.read_parquet(table.stored_schema).select(table.key))
-            replaced = stage(replaced.select(table.key, "month_id"), work / "replaced")
-            losing = [row.month_id for row in replaced.select("month_id").distinct().collect()]
-            months = sorted({*_months_in(load), *losing})
-            set_aside("kept", stored.where(F.col("month_id").isin(months)).join(replaced, table.key, "left_anti"))
-
-            self._journal(table).write_text(json.dumps({"folder": work.name, "months": months}))
-            self._finish_merge(table)
+            replaced = stage(matching(stored, load.select(table.key)).select(table.key, part), work / "replaced")
+            touched = [row.part for row in load.select(part).union(replaced.select("part")).distinct().collect()]
+            stage(stored.where(_lies_in(table, touched)).join(replaced, table.key, "left_anti"), work / "rows" / "kept")
+            self._journal(table).write({"job": work.name, "folders": touched, "whole_months": False})
+            self._finish_rewrite(table)
         return self.read(table)
 
+    def compact(self, feed: Feed) -> None:
+        """Leave only each key's newest version in a typed table, in few files.
+
+        Only the months that hold appended versions, or a version of a key that was appended, are rewritten.
+        """
+        table = typed_table(feed)
+        self._finish_rewrite(table)
+        if not (appended := self._appended_parts(table)):
+            return
+        versions = matching(self.scan(table), self.scan(table, appended).select(table.key))
+        months = [row[0] for row in versions.selectExpr(_folder_name(["month_id"])).distinct().collect()]
+        with self.work_folder() as work:
+            stage(_laid_out(table, newest_versions(self.scan(table, months), feed), FULL_LOAD), work / "rows")
+            self._journal(table).write({"job": work.name, "folders": months, "whole_months": True})
+            self._finish_rewrite(table)
+
     def work_folder(self) -> AbstractContextManager[SharedPath]:
         """A new folder for a job's intermediate tables, which lasts until the job has succeeded."""
         return (self.root / _WORK).work_folder("job")
 
+    def _is_catalogued(self) -> bool:
+        return self.catalog.outlasts_session or any(map(self.catalog.has_layer, LAYERS))
+
     def _register(self) -> None:
         layers = [layer for layer in LAYERS if (self.root / layer).exists()]
         tables = self.stored_tables()
@@ -174,35 +205,83 @@ class Warehouse(Layers):
             for mart in MARTS:
                 self.catalog.add_view(mart)
 
-    def _journal(self, table: Table) -> SharedPath:
-        return self.root / _WORK / f"{table}.json"
-
-    def _finish_merge(self, table: Table) -> None:
-        entry = self._journal(table).read_text()
-        if not entry:
-            return
-        merge = json.loads(entry)
-        merged = self.root / _WORK / merge["folder"] / "months"
-        self._write(table, merged.read_parquet(table.stored_schema).drop("part"), "dynamic")
-        # A dynamic overwrite passes over a month whose rows have all moved away.
-        for month in set(merge["months"]) - _months_in(merged / "part=*"):
-            emptied = self.folder(table) / f"month_id={month:d}"
-            no_rows(self.spark, table.schema).write.mode("overwrite").parquet(str(emptied))
-        self.catalog.table_rewritten(table)
-        self._journal(table).write_text("")
+    def _files(self, table: Table) -> DataFrame:
+        folder = self.folder(table)
+        return folder.read_parquet(table.stored_schema) if folder.exists() else no_rows(self.spark, table.stored_schema)
 
-    @staticmethod
-    def _laid_out(table: Table, rows: DataFrame, load_id: str | None = None) -> DataFrame:
-        partitions = {"month_id": table.month(), "load_id": F.lit(load_id)}
-        return rows.select(*table.columns, *[partitions[name].alias(name) for name in table.partitions])
+    def _appended_parts(self, table: Table) -> list[str]:
+        return [part for part in self.parts(table) if f"load_id={_UNIQUE}" not in part]
 
-    def _write(self, table: Table, rows: DataFrame, overwrite_mode: str) -> None:
-        # Each task sorts by month anyway. Sorting by time as well lets a filter on a day skip most of a file.
-        in_time_order = rows.sortWithinPartitions(*table.partitions, table.month_of)
-        writer = in_time_order.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
-        writer.partitionBy(*table.partitions).parquet(str(self.folder(table)))
+    def _journal(self, table: Table) -> Note:
+        """Names the folders whose new rows are set aside but not yet in place. Until they are, those are read."""
+        return Note(self.root / _WORK / str(table))
 
+    def _set_aside(self, table: Table, rewrite: dict) -> DataFrame:
+        reader = self.spark.read.schema(table.stored_schema).option("recursiveFileLookup", True)
+        return reader.parquet(str(self.root / _WORK / rewrite["job"] / "rows"))
 
-def _months_in(folder: SharedPath, holding: str = "") -> set[int]:
-    """The months that have a folder here, with this path inside it."""
-    return {int(re.findall(r"month_id=(-?\d+)", str(found))[-1]) for found in folder.glob(f"month_id=*{holding}")}
+    def _finish_rewrite(self, table: Table) -> None:
+        if not (rewrite := self._journal(table).read()):
+            return
+        rows, folders = self._set_aside(table, rewrite), set(rewrite["folders"])
+        if rewrite["whole_months"]:
+            self._fill(table, {month: rows.where(f"month_id = {month.partition('=')[2]}") for month in folders})
+        else:
+            self._overwrite(table, rows, {part: file for part, file in self.parts(table).items() if part in folders})
+        self.catalog.table_rewritten(table)
+        self._journal(table).write({})
+
+    def _overwrite(self, table: Table, rows: DataFrame, outdated: dict[str, str]) -> None:
+        """Put rows in place of the outdated parts. Spark swaps a part's folder only once all rows are written."""
+        _write(table, rows, self.folder(table))
+        if outdated:
+            # A dynamic overwrite passes over the parts that have no rows any more.
+            files = set(self._files(table).inputFiles())
+            nothing = no_rows(self.spark, table.stored_schema)
+            self._fill(table, {part: nothing for part, file in outdated.items() if file in files})
+
+    def _fill(self, table: Table, contents: dict[str, DataFrame]) -> None:
+        """Make these rows the whole content of these folders of a table."""
+        levels, folder = list(table.partitions)[-1:], self.folder(table)
+        writes = [partial(_write, table, rows, folder / name, "static", levels) for name, rows in contents.items()]
+        run_together(self.spark, writes)
+
+
+def _folder_name(levels: Collection[str]) -> str:
+    """SQL for the path of a row's folder, down to the last of these partition columns."""
+    return " || '/' || ".join(f"'{level}=' || string({level})" for level in levels)
+
+
+def _lies_in(table: Table, folders: Collection[str]) -> Column:
+    """A condition on partition columns alone, so other folders are never opened."""
+    names = ", ".join(f"'{folder}'" for folder in ("", *folders))
+    return F.expr(" OR ".join(f"({_folder_name(levels)}) IN ({names})" for levels in (["month_id"], table.partitions)))
+
+
+def _with_partitions(table: Table, rows: DataFrame, load_id: Column) -> DataFrame:
+    return rows.withColumns({"month_id": table.month(), "load_id": load_id}).select(*table.stored_types)
+
+
+def _laid_out(table: Table, rows: DataFrame, load_id: str) -> DataFrame:
+    """A keyed table gets files of even size that span few days, each in a part of its own.
+
+    Corrections mostly concern recent days, so an upsert then finds their keys in few parts.
+    """
+    if not table.key:
+        return _with_partitions(table, rows, F.lit(load_id))
+    by_day = rows.withColumn("_day", table.day()).hint("rebalance", "_day")
+    return _with_partitions(table, by_day, F.concat_ws("-", F.lit(_UNIQUE + load_id), F.spark_partition_id()))
+
+
+def _write(
+    table: Table, rows: DataFrame, folder: SharedPath, mode: str = "dynamic", levels: Sequence[str] = ()
+) -> None:
+    """Files of a keyed table are sorted by key and carry a Bloom filter, so a lookup reads about one page."""
+    levels = list(levels or table.partitions)
+    columns = [column for column in table.stored_types if column in levels or column not in table.partitions]
+    writer = rows.select(*columns).sortWithinPartitions(*levels, table.key or table.month_of).write.partitionBy(*levels)
+    if table.key:
+        writer.option(f"parquet.bloom.filter.enabled#{table.key}", True)
+        writer.option(f"parquet.bloom.filter.candidates.number#{table.key}", 8)
+        writer.option("parquet.bloom.filter.adaptive.enabled", True)
+    writer.mode("overwrite").option("partitionOverwriteMode", mode).parquet(str(folder))

@@ -4,7 +4,8 @@ from collections.abc import Sequence
 from datetime import UTC, datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from footfall.errors import CheckFailed
 from footfall.layers.access import Layers
@@ -12,15 +13,16 @@ from footfall.layers.entities import ENTITIES, Entity
 from footfall.layers.feeds import FEEDS, Feed
 from footfall.layers.marts import TRAFFIC
 from footfall.layers.tables import DAILY_TRAFFIC, QUALITY_SUMMARY, quarantine_table, raw_table, typed_table
-from footfall.layers.typed import quarantined, type_messages, typed_rows
+from footfall.layers.typed import keyed_versions, newest_versions, quarantined, type_messages
 from footfall.layers.warehouse import Warehouse
+from footfall.plans import progress
 from footfall.quality.counts import summary
 from footfall.session import run_together
 
 
-def copy_raw(source: Layers, warehouse: Warehouse, load_id: str = "import") -> Warehouse:
+def copy_raw(source: Layers, warehouse: Warehouse, load_id: str = "import", feeds: Sequence[Feed] = FEEDS) -> Warehouse:
     """Append another store's raw messages as one load."""
-    copies = [partial(warehouse.append, raw_table(feed), source.raw(feed), load_id) for feed in FEEDS]
+    copies = [partial(warehouse.append, raw_table(feed), source.raw(feed), load_id) for feed in feeds]
     run_together(warehouse.spark, copies)
     return warehouse
 
@@ -29,17 +31,32 @@ def has_raw_rows(warehouse: Warehouse) -> bool:
     return not all(warehouse.raw(feed).isEmpty() for feed in FEEDS)
 
 
-def load_typed(warehouse: Warehouse, feeds: Sequence[Feed] = FEEDS, source: Layers | None = None) -> None:
-    """Replace the typed and quarantine tables from the raw rows, which stay as they are.
+def load_typed(warehouse: Warehouse, feeds: Sequence[Feed] = FEEDS) -> None:
+    """Replace the typed and quarantine tables from one parse of the raw rows, which stay as they are.
 
     To apply a changed typing rule to all history, pass the feed with that rule.
     """
-    writes = []
-    for feed in feeds:
-        raw = (source or warehouse).raw(feed)
-        writes.append(partial(warehouse.replace, typed_table(feed), typed_rows(raw, feed)))
-        writes.append(partial(warehouse.replace, quarantine_table(feed), quarantined(type_messages(raw, feed))))
-    run_together(warehouse.spark, writes)
+
+    def load(feed: Feed) -> None:
+        table, landed = typed_table(feed), warehouse.parts(raw_table(feed))
+        messages = type_messages(warehouse.scan(raw_table(feed), landed), feed).persist()
+        contents = {
+            table: newest_versions(keyed_versions(messages, feed), feed),
+            quarantine_table(feed): quarantined(messages),
+        }
+        progress.set_marks(warehouse, table, {})
+        try:
+            run_together(warehouse.spark, [partial(warehouse.replace, *content) for content in contents.items()])
+        finally:
+            messages.unpersist()
+        progress.set_marks(warehouse, table, {feed: landed})
+
+    run_together(warehouse.spark, [partial(load, feed) for feed in feeds])
+
+
+def compact_typed(warehouse: Warehouse) -> None:
+    """Remove the superseded versions that streams have left in the typed tables. Stop those streams first."""
+    run_together(warehouse.spark, [partial(warehouse.compact, feed) for feed in FEEDS])
 
 
 def load_entities(warehouse: Warehouse, load_time: datetime, full_refresh: bool = True) -> None:
@@ -49,11 +66,14 @@ def load_entities(warehouse: Warehouse, load_time: datetime, full_refresh: bool
     """
 
     def load(entity: Entity) -> None:
+        typed = {feed: progress.mark(warehouse, typed_table(feed), feed) for feed in entity.feeds}
         rows = warehouse.assembled(entity, load_time)
+        progress.set_marks(warehouse, entity.table, {})
         if full_refresh:
             warehouse.replace(entity.table, rows)
         else:
             warehouse.merge(entity.table, rows, load_time)
+        progress.set_marks(warehouse, entity.table, typed)
 
     run_together(warehouse.spark, [partial(load, entity) for entity in ENTITIES])
 
@@ -70,16 +90,27 @@ def load_summary(warehouse: Warehouse, load_time: datetime, source: Layers | Non
     return stored
 
 
+def ordered_summary(warehouse: Warehouse) -> DataFrame:
+    """The stored summary as it is shown: by layer, table and check, and numbered from 1."""
+    place = F.row_number().over(Window.partitionBy("check_date").orderBy("layer", "table_name", "check_name"))
+    return warehouse.read(QUALITY_SUMMARY).select(place.alias("place"), "*").orderBy("place")
+
+
 def refresh_daily_traffic(warehouse: Warehouse, source: Layers | None = None) -> DataFrame:
     """Store the daily traffic mart. All days are recomputed, because a late message can change any."""
     return warehouse.replace(DAILY_TRAFFIC, (source or warehouse).mart(TRAFFIC))
 
 
-def rebuild(warehouse: Warehouse, load_time: datetime) -> Warehouse:
+def refresh_all(warehouse: Warehouse, load_time: datetime) -> Warehouse:
     """Replace every layer above the raw one. Orphan events are counted, but do not stop this."""
-    if not has_raw_rows(warehouse):
-        raise CheckFailed("all raw tables are empty; land some messages first")
     load_typed(warehouse)
     load_entities(warehouse, load_time)
     load_summary(warehouse, load_time)
     return warehouse
+
+
+def rebuild(warehouse: Warehouse, load_time: datetime) -> Warehouse:
+    """Refresh all layers, unless there are no raw rows, when that would only wipe them."""
+    if not has_raw_rows(warehouse):
+        raise CheckFailed("all raw tables are empty; land some messages first")
+    return refresh_all(warehouse, load_time)

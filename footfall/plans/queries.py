@@ -6,15 +6,18 @@ databases, named `warehouse_<id>_<layer>`, in the session's catalog.
 """
 
 from collections.abc import Sequence
-from datetime import UTC, datetime
+from datetime import datetime
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.example import LOAD_TIME, MID_FEBRUARY, START_OF_MARCH
+from footfall.layers.access import DerivedLayers
 from footfall.layers.entities import EVENT, VISIT, Entity
 from footfall.layers.feeds import GEO, Kind
 from footfall.layers.marts import TRAFFIC_GROUP
-from footfall.layers.opening import LOAD_TIME, derive_layers, open_layers
+from footfall.layers.opening import derive_layers, open_layers
 from footfall.layers.typed import type_messages
 from footfall.layers.warehouse import Warehouse
 from footfall.plans import loads
@@ -23,10 +26,6 @@ from footfall.plans.incremental import load_increment
 from footfall.quality.inventory import catalog_objects
 from footfall.sources.storage import stage
 
-# The loads that come before the final one at LOAD_TIME, where a query replays several.
-MID_FEBRUARY = datetime(2025, 2, 20, tzinfo=UTC)
-START_OF_MARCH = datetime(2025, 3, 1, tzinfo=UTC)
-
 
 def initialised_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tables and views of a warehouse that was initialised, given raw rows, and initialised again."""
@@ -45,28 +44,38 @@ def rebuilt_objects(spark: SparkSession, data_dir: str, load_time: datetime = LO
     return objects.select("layer", F.col("object_name").alias("table_name"), "row_count")
 
 
-def upserted_visits(spark: SparkSession, data_dir: str, first_load: datetime = START_OF_MARCH) -> DataFrame:
+def upserted_visits(
+    spark: SparkSession, data_dir: str, first_load: datetime = START_OF_MARCH, load_time: datetime = LOAD_TIME
+) -> DataFrame:
     """The visit table after two loads that each saw only their own messages; the later load wins."""
-    return _upserted(spark, data_dir, VISIT, first_load)
+    return _upserted(derive_layers(spark, data_dir, load_time), VISIT, first_load)
 
 
-def upserted_events(spark: SparkSession, data_dir: str, first_load: datetime = START_OF_MARCH) -> DataFrame:
+def upserted_events(
+    spark: SparkSession, data_dir: str, first_load: datetime = START_OF_MARCH, load_time: datetime = LOAD_TIME
+) -> DataFrame:
     """The event table after two loads that each saw only their own messages; the later load wins."""
-    return _upserted(spark, data_dir, EVENT, first_load)
+    return _upserted(derive_layers(spark, data_dir, load_time), EVENT, first_load)
 
 
 def incremental_visits(
-    spark: SparkSession, data_dir: str, earlier_loads: Sequence[datetime] = (MID_FEBRUARY, START_OF_MARCH)
+    spark: SparkSession,
+    data_dir: str,
+    earlier_loads: Sequence[datetime] = (MID_FEBRUARY, START_OF_MARCH),
+    load_time: datetime = LOAD_TIME,
 ) -> DataFrame:
     """The visit table after a series of loads that each rebuilt only the visits with new messages."""
-    return _incremental(spark, data_dir, VISIT, earlier_loads)
+    return _incremental(derive_layers(spark, data_dir, load_time), VISIT, earlier_loads)
 
 
 def incremental_events(
-    spark: SparkSession, data_dir: str, earlier_loads: Sequence[datetime] = (MID_FEBRUARY, START_OF_MARCH)
+    spark: SparkSession,
+    data_dir: str,
+    earlier_loads: Sequence[datetime] = (MID_FEBRUARY, START_OF_MARCH),
+    load_time: datetime = LOAD_TIME,
 ) -> DataFrame:
     """The event table after a series of loads that picked up late locations and corrected events."""
-    return _incremental(spark, data_dir, EVENT, earlier_loads)
+    return _incremental(derive_layers(spark, data_dir, load_time), EVENT, earlier_loads)
 
 
 def refreshed_daily_traffic(spark: SparkSession, data_dir: str, first_load: datetime = START_OF_MARCH) -> DataFrame:
@@ -81,12 +90,12 @@ def refreshed_daily_traffic(spark: SparkSession, data_dir: str, first_load: date
 
 def retyped_latitudes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a replay of the raw geo messages does to each visit when latitudes must be whole numbers."""
-    layers, warehouse = open_layers(spark, data_dir), Warehouse.scratch(spark)
-    loads.load_typed(warehouse, [GEO], layers)
+    warehouse = loads.copy_raw(open_layers(spark, data_dir), Warehouse.scratch(spark), feeds=[GEO])
+    loads.load_typed(warehouse, [GEO])
     before = stage(warehouse.typed(GEO).select("click_id", F.col("geo_latitude").alias("latitude_before")))
 
     strict = GEO.retyped(geo_latitude=Kind.INTEGER)
-    loads.load_typed(warehouse, [strict], layers)
+    loads.load_typed(warehouse, [strict])
     after = warehouse.typed(strict).select("click_id", "geo_latitude", "parse_errors")
     refused = type_messages(warehouse.quarantine(strict), strict).groupBy("click_id")
     quarantined = refused.agg(F.count("*").alias("quarantined"))
@@ -97,15 +106,17 @@ def _with_raw_rows(spark: SparkSession, data_dir: str) -> Warehouse:
     return loads.copy_raw(open_layers(spark, data_dir), Warehouse.scratch(spark).initialise())
 
 
-def _upserted(spark: SparkSession, data_dir: str, entity: Entity, first_load: datetime) -> DataFrame:
-    layers, warehouse = derive_layers(spark, data_dir), Warehouse.scratch(spark)
+def _upserted(layers: DerivedLayers, entity: Entity, first_load: datetime) -> DataFrame:
+    warehouse = Warehouse.scratch(layers.spark)
     for load in (layers.landed(before=first_load), layers.landed(since=first_load)):
         warehouse.merge(entity.table, load.assembled(entity, load.load_time), load.load_time)
     return warehouse.read(entity.table)
 
 
-def _incremental(spark: SparkSession, data_dir: str, entity: Entity, earlier_loads: Sequence[datetime]) -> DataFrame:
-    layers, warehouse = derive_layers(spark, data_dir), Warehouse.scratch(spark)
-    for landed in (*(layers.landed(before=time) for time in earlier_loads), layers):
-        load_increment(warehouse, entity, landed.load_time, landed)
+def _incremental(layers: DerivedLayers, entity: Entity, earlier_loads: Sequence[datetime]) -> DataFrame:
+    warehouse = Warehouse.scratch(layers.spark)
+    for number, period in enumerate(pairwise([None, *earlier_loads, None])):
+        delivery = layers.landed(*period)
+        loads.copy_raw(delivery, warehouse, f"delivery-{number}", entity.feeds)
+        load_increment(warehouse, entity, delivery.load_time)
     return warehouse.read(entity.table)

@@ -1,16 +1,21 @@
 """Ready-made quality reports."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from footfall.example import LOAD_TIME
 from footfall.layers.feeds import BROWSER, FEEDS
-from footfall.layers.opening import LOAD_TIME, open_layers
+from footfall.layers.lineage import trace_events
+from footfall.layers.opening import open_layers
 from footfall.layers.warehouse import Warehouse
 from footfall.operators.frames import stacked
 from footfall.plans import loads
 from footfall.quality import counts, integrity, inventory, profiles
 
+_UNKNOWN_EVENT = "aaaaaaaa-aaaa-aaaa-aaaa-aaaaaaaaaaaa"
+
 
 def quality_summary(spark: SparkSession, data_dir: str, load_time: datetime = LOAD_TIME) -> DataFrame:
     """The stored summary of twenty counts that follow the data from raw messages to the base mart."""
@@ -42,14 +47,14 @@ def layer_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.freshness(open_layers(spark, data_dir))
 
 
-def orphan_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def orphan_events(spark: SparkSession, data_dir: str, load_time: datetime = LOAD_TIME) -> DataFrame:
     """The events that trip the integrity gate because their visit is unknown."""
-    return integrity.orphans(open_layers(spark, data_dir))
+    return integrity.orphans(open_layers(spark, data_dir, load_time))
 
 
-def pyramid_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def pyramid_check(spark: SparkSession, data_dir: str, load_time: datetime = LOAD_TIME) -> DataFrame:
     """Whether users <= visits <= events, per day and overall."""
-    return integrity.pyramid(open_layers(spark, data_dir))
+    return integrity.pyramid(open_layers(spark, data_dir, load_time))
 
 
 def visit_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,6 +62,19 @@ def visit_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrity.visit_sources(open_layers(spark, data_dir))
 
 
+def event_lineage(
+    spark: SparkSession, data_dir: str, event_ids: Sequence[str] = (), load_time: datetime = LOAD_TIME
+) -> DataFrame:
+    """Where events and their visits are stored. A folder of inputs is loaded into a warehouse first.
+
+    Without ids, one event is traced for each combination of marks, besides an orphan and an unknown id.
+    """
+    layers = open_layers(spark, data_dir)
+    if not isinstance(layers, Warehouse):
+        layers = loads.refresh_all(loads.copy_raw(layers, Warehouse.scratch(spark)), load_time)
+    return trace_events(layers, event_ids or [*integrity.specimen_events(layers), _UNKNOWN_EVENT])
+
+
 def raw_key_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, keyed rows, distinct keys and the most versions of one key in each raw table."""
     layers = open_layers(spark, data_dir)
@@ -88,11 +106,11 @@ def layer_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return inventory.layer_sizes(layers)
 
 
-def monthly_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_rows(spark: SparkSession, data_dir: str, load_time: datetime = LOAD_TIME) -> DataFrame:
     """The rows in each month of each table. A folder of inputs is loaded, up to the entities, first."""
-    layers = open_layers(spark, data_dir)
+    layers = open_layers(spark, data_dir, load_time)
     if not isinstance(layers, Warehouse):
         layers = loads.copy_raw(layers, Warehouse.scratch(spark))
         loads.load_typed(layers)
-        loads.load_entities(layers, LOAD_TIME)
+        loads.load_entities(layers, load_time)
     return inventory.month_sizes(layers)

@@ -1,12 +1,12 @@
 """The live state of every alert rule for every series."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from footfall.monitoring.alerts import WATCH, firing_time, last_check, run_checks, runs_within_hours, watched_samples
 from footfall.monitoring.series import SERIES, TARGET, by_hour, finite
-from footfall.operators.frames import no_rows
+from footfall.operators.frames import no_rows, union_all
 from footfall.operators.lookups import matching
 from footfall.operators.spans import merge_runs
 from footfall.sources.inputs import SERIES_SCHEMA
@@ -18,6 +18,11 @@ _TARGET = ", ".join(f"{name} string" for name in TARGET)
 _WATCH_HOUR = f"rule_name string, interval_seconds int, {_TARGET}, hour bigint"
 _SAMPLES = f"{_WATCH_HOUR}, sample_ts timestamp, sample_value double, divisor double"
 _RUNS = f"{_WATCH_HOUR}, runs array<struct<span_start: timestamp, span_end: timestamp, breach: boolean>>"
+_RUN_FIELDS = ("hour", "span_start", "span_end", "breach")
+_ROLLED = (
+    f"rule_name string, interval_seconds int, {_TARGET}, horizon bigint, fired bigint, "
+    "recent array<struct<hour: bigint, span_start: timestamp, span_end: timestamp, breach: boolean>>"
+)
 _STATES = (
     f"rule_name string, {SERIES_SCHEMA}, checked_at timestamp, alert_state string, pending_at timestamp, "
     "times_fired bigint"
@@ -29,7 +34,9 @@ class LiveAlertStates:
 
     A late sample can start, end or join episodes long past, so the watched samples are kept, filed by hour.
     A batch checks again only the hours of the series that it touched. Each such hour is stored as its few
-    runs of equal verdicts, and the states follow from those runs without reading any other sample.
+    runs of equal verdicts. The states follow from a rolled-up row per watch, which holds the runs of its last
+    two hours and the number of episodes before them. Older runs are read only for a watch that gets a sample
+    for an earlier hour than that.
     """
 
     def __init__(self, folder: SharedPath, rules: DataFrame):
@@ -37,6 +44,7 @@ class LiveAlertStates:
         self.rules = rules
         self._samples = folder / "samples"
         self._runs = LiveTable(folder / "runs", _RUNS, [*WATCH, "hour"])
+        self._rolled = LiveTable(folder / "rolled", _ROLLED, WATCH)
         self._clock = LiveTable(folder / "clock", "name string, micros bigint", ["name"])
         self._states = LiveTable(folder / "states", _STATES, ["rule_name", *SERIES])
 
@@ -54,7 +62,8 @@ class LiveAlertStates:
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(str(self._samples))
         with (self.folder / "work").work_folder("hours") as work:
             touched = stage(hourly.select(*WATCH, "hour").distinct(), work / "touched")
-            self._runs.upsert(self._runs_by_hour(self._samples_of(touched)), batch_id)
+            checked = self._runs.upsert(self._runs_by_hour(self._samples_of(touched)), batch_id)
+            self._rolled.upsert(self._rolled_up(self._open_runs(checked, batch_id, work)), batch_id)
 
         times = samples.select(F.lit("newest_sample").alias("name"), F.unix_micros("sample_ts").alias("micros"))
         so_far = times.unionByName(self._clock.read(before=batch_id))
@@ -79,9 +88,41 @@ class LiveAlertStates:
         listed = F.collect_list(F.struct("span_start", "span_end", "breach"))
         return runs.groupBy(*WATCH, "hour").agg(listed.alias("runs"))
 
+    def _open_runs(self, checked: DataFrame, batch_id: int, work: SharedPath) -> DataFrame:
+        """For each checked watch, the runs that are not rolled up, beside the episodes `fired` before them."""
+        # Labels may be null. Unlike plain join keys, the fields of a struct then match.
+        watch = F.struct(*WATCH).alias("watch")
+        hours = checked.groupBy(watch).agg(F.collect_set("hour").alias("hours"))
+        rolled = self._rolled.read(before=batch_id).select(watch, "horizon", "fired", "recent")
+        is_late = F.coalesce(F.array_min("hours") < F.col("horizon"), F.lit(False))
+        watches = stage(hours.join(rolled, "watch", "left").withColumn("is_late", is_late), work / "watches")
+
+        timely = watches.where("NOT is_late").fillna({"fired": 0})
+        kept = timely.select("watch.*", "fired", "hours", F.inline("recent")).where("NOT array_contains(hours, hour)")
+        fresh = checked.select("*", watch).join(timely, "watch").select(*WATCH, "fired", "hour", F.inline("runs"))
+        replayed = self._runs.lookup(watches.where("is_late").select("watch.*")).withColumn("fired", F.lit(0))
+        return union_all([kept.drop("hours"), fresh, replayed.select(*WATCH, "fired", "hour", F.inline("runs"))])
+
+    def _rolled_up(self, runs: DataFrame) -> DataFrame:
+        """Count the episodes before each watch's `horizon`. The last run there may go on, so it is kept."""
+        of_watch = Window.partitionBy(*WATCH)
+        runs = runs.withColumn("horizon", F.max("hour").over(of_watch) - 1)
+        keys = [*WATCH, "horizon", "fired", "breach"]
+        old = merge_runs(runs.where("hour < horizon"), keys, F.col("interval_seconds"))
+        is_closed = F.col("span_end") < F.max("span_end").over(of_watch)
+        has_fired = F.col("breach") & (firing_time("span_start") <= F.col("span_end"))
+        old = old.join(self.rules.select("rule_name", "hold_seconds"), "rule_name").withColumns(
+            {"hour": F.col("horizon") - 1, "is_closed": is_closed, "has_fired": has_fired}
+        )
+        all_runs = runs.where("hour >= horizon").unionByName(old, True).fillna({"is_closed": False})
+        return all_runs.groupBy(*WATCH, "horizon").agg(
+            (F.max("fired") + F.count_if(F.col("is_closed") & F.col("has_fired"))).alias("fired"),
+            F.collect_list(F.when(~F.col("is_closed"), F.struct(*_RUN_FIELDS))).alias("recent"),
+        )
+
     def _states_at(self, now_micros: int) -> DataFrame:
-        pieces = self._runs.read().select(*WATCH, F.inline("runs"))
-        runs = merge_runs(pieces, [*WATCH, "breach"], F.col("interval_seconds"))
+        pieces = self._rolled.read().select(*WATCH, "fired", F.inline("recent"))
+        runs = merge_runs(pieces, [*WATCH, "fired", "breach"], F.col("interval_seconds"))
         timed = runs.join(self.rules.drop("interval_seconds"), "rule_name").withColumns(
             {"checked_at": last_check(F.timestamp_micros(F.lit(now_micros))), "firing_at": firing_time("span_start")}
         )
@@ -92,5 +133,5 @@ class LiveAlertStates:
         return timed.groupBy("rule_name", *SERIES, "checked_at").agg(
             F.coalesce(F.max(F.when(is_current, state)), F.lit("no_data")).alias("alert_state"),
             F.max(F.when(is_current & breach, F.col("span_start"))).alias("pending_at"),
-            F.count_if(has_fired).alias("times_fired"),
+            (F.max("fired") + F.count_if(has_fired)).alias("times_fired"),
         )

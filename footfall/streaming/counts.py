@@ -29,7 +29,7 @@ class LiveEventCounts:
         moved = "event_id string, moved_to struct<window_start: timestamp, is_purchase: boolean>"
         self._moved = LiveTable(folder / "moved", moved, ["event_id"])
         counts = "window_start timestamp, events bigint, purchases bigint"
-        self._counts = LiveTable(folder / "counts", counts, ["window_start"])
+        self._counts = LiveTable(folder / "counts", counts, ["window_start"], combine=_added_up)
 
     def start(self, browser: DataFrame, interval: str | None = None) -> StreamingQuery:
         slot = F.struct(
@@ -59,10 +59,13 @@ class LiveEventCounts:
         differences = union_all(
             [_counted(touched.where("is_new"), "slot", 1), _counted(moves, "slot", 1), _counted(moves, "counted", -1)]
         )
-        stored = self._counts.lookup(differences.select("window_start"), before=batch_id)
-        windows = stored.unionByName(differences).groupBy("window_start")
-        updated = windows.agg(F.sum("events").alias("events"), F.sum("purchases").alias("purchases"))
-        self._counts.upsert(updated, batch_id, deleted=F.col("events") == 0)
+        self._counts.upsert(_added_up(differences), batch_id)
+
+
+def _added_up(differences: DataFrame) -> DataFrame:
+    windows = differences.groupBy("window_start")
+    sums = windows.agg(F.sum("events").alias("events"), F.sum("purchases").alias("purchases"))
+    return sums.where("events != 0 OR purchases != 0")
 
 
 def _counted(events: DataFrame, slot: str, sign: int) -> DataFrame:

@@ -6,20 +6,20 @@ and these are typed and assembled by the very code of the batch loads.
 
 from collections.abc import Mapping
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from footfall.functions.marks import all_marks
 from footfall.layers.access import DerivedLayers, enrich
 from footfall.layers.feeds import BROWSER, DEVICE, GEO, LOCATION, Feed
 from footfall.layers.tables import EVENTS, VISITS
 from footfall.layers.typed import RAW_ORDER, type_messages
 from footfall.operators.frames import union_all
-from footfall.operators.lookups import matching
-from footfall.operators.skew import hot_keys, salted_join, sample_for_keys
-from footfall.sources.storage import SharedPath, stage
+from footfall.operators.skew import hot_keys, sample_for_keys
+from footfall.session import run_together
+from footfall.sources.storage import SharedPath
 from footfall.streaming.live_table import LiveTable
 from footfall.streaming.running import start_stateful
 
@@ -58,19 +58,15 @@ class LiveVisits:
 class LiveEnrichedEvents:
     """Events with their visit's context, from all four streams.
 
-    Stored events are rewritten when their visit's context really changes. A visit with more than
-    `revision_limit` events is the exception: a crawler that keeps changing would have much of the table
-    rewritten in every batch, so its newest context is stored once and laid over its events on reading.
+    Events and contexts are stored apart and joined on reading, as the batch view does. So a batch writes only
+    the keys that it touched and reads no history, and a late context revises all of its visit's events at once.
     """
 
-    def __init__(self, folder: SharedPath, revision_limit: int = 10_000):
+    def __init__(self, folder: SharedPath):
         self.folder = folder
-        self.revision_limit = revision_limit
         context = VISITS.schema_of(("click_id", *LIVE_CONTEXT, "ods_parse_errors"))
         self._contexts = LiveTable(folder / "contexts", context, ["click_id"])
-        self._overlays = LiveTable(folder / "overlays", context, ["click_id"])
-        enriched = f"{EVENTS.schema_of(_OWN_COLUMNS)}, {VISITS.schema_of(LIVE_CONTEXT)}, parse_errors array<string>"
-        self._events = LiveTable(folder / "events", enriched, ["event_id"])
+        self._events = LiveTable(folder / "events", EVENTS.schema_of(_OWN_COLUMNS), ["event_id"])
 
     def start(
         self, browser: DataFrame, location: DataFrame, device: DataFrame, geo: DataFrame, interval: str | None = None
@@ -79,35 +75,14 @@ class LiveEnrichedEvents:
         return start_stateful(newest_messages(streams), self.folder, self._apply, interval)
 
     def read(self) -> DataFrame:
-        overlays = self._overlays.read().select("click_id", F.struct("*").alias("overlay"))
-        events = salted_join(self._events.read(), overlays, "click_id", "event_id", how="left")
-        newest = {column: F.col("overlay")[column] for column in LIVE_CONTEXT}
-        newest["parse_errors"] = all_marks("ods_parse_errors", "overlay.ods_parse_errors")
-        is_overlaid = F.isnotnull("overlay")
-        context = [F.when(is_overlaid, value).otherwise(F.col(name)).alias(name) for name, value in newest.items()]
-        return events.select(*LIVE_FACTS, *context)
+        hot_visits = hot_keys(sample_for_keys(self._events.versions()), "click_id")
+        enriched = enrich(self._events.read(), self._contexts.read(), hot_visits)
+        return enriched.select(*LIVE_FACTS, *LIVE_CONTEXT, "parse_errors")
 
     def _apply(self, touched: DataFrame, batch_id: int) -> None:
         layers = _layers_of(touched)
-        known = self._contexts.lookup(_keys_of(touched, "click_id"), before=batch_id)
-        changed = self._contexts.upsert(layers.visits().select(*known.columns).subtract(known), batch_id)
-        with (self.folder / "work").work_folder("events") as work:
-            outdated = self._outdated(changed, batch_id, work).subtract(_keys_of(touched, "event_id"))
-            revised = self._events.lookup(outdated, before=batch_id).select(*_OWN_COLUMNS)
-            events = stage(layers.events(*_OWN_COLUMNS).union(revised), work / "events")
-            context = self._contexts.lookup(events.select("click_id"))
-            self._events.upsert(enrich(events, context, hot_keys(sample_for_keys(events), "click_id")), batch_id)
-
-    def _outdated(self, changed: DataFrame, batch_id: int, work: SharedPath) -> DataFrame:
-        """Give the large ones among the changed visits an overlay, and return the event ids of the others."""
-        overlaid = self._overlays.read(before=batch_id).select("click_id")
-        stored = self._events.mentions(changed.select("click_id").subtract(overlaid), before=batch_id)
-        stored = stage(stored.select("click_id", "event_id"), work / "stored")
-        is_large = F.col("count") > self.revision_limit
-        sizes = stored.groupBy("click_id").count()
-        large = overlaid.union(sizes.where(is_large).select("click_id"))
-        self._overlays.upsert(changed.join(large, "click_id", "left_semi"), batch_id)
-        return matching(stored, sizes.where(~is_large).select("click_id")).select("event_id")
+        changes = {self._contexts: layers.visits(), self._events: layers.events(*_OWN_COLUMNS)}
+        run_together(layers.spark, [partial(table.upsert, rows, batch_id) for table, rows in changes.items()])
 
 
 def newest_messages(streams: Mapping[Feed, DataFrame]) -> DataFrame:
@@ -129,10 +104,6 @@ def newest_messages(streams: Mapping[Feed, DataFrame]) -> DataFrame:
     return keyed.where(F.isnotnull("key")).groupBy("key_name", "key").agg(*newest)
 
 
-def _keys_of(touched: DataFrame, key_name: str) -> DataFrame:
-    return touched.where(F.col("key_name") == key_name).select(F.col("key").alias(key_name))
-
-
 def _layers_of(touched: DataFrame) -> DerivedLayers:
     def raw(feed: Feed) -> DataFrame:
         return touched.where(F.isnotnull(feed.name)).select(f"{feed.name}.*")

@@ -9,35 +9,38 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.example import LOAD_TIME, START_OF_MARCH
 from footfall.functions.times import floor_time
 from footfall.layers.feeds import BROWSER, DEVICE, FEEDS, GEO, TOPICS
-from footfall.layers.opening import LOAD_TIME, open_layers
+from footfall.layers.opening import derive_layers, open_layers
+from footfall.layers.tables import TYPED_TABLES
 from footfall.layers.warehouse import Warehouse
 from footfall.operators.frames import stacked
-from footfall.plans.loads import copy_raw
+from footfall.plans.loads import compact_typed, copy_raw
 from footfall.sources.inputs import PARTITION, read_input, stream_input
-from footfall.sources.storage import scratch_path
+from footfall.sources.storage import scratch_path, stage
 from footfall.streaming import landing, routing
 from footfall.streaming.alerts import LiveAlertStates
 from footfall.streaming.counts import LiveEventCounts
 from footfall.streaming.entities import LiveEnrichedEvents, LiveVisits
 from footfall.streaming.repeats import UniqueRecords
+from footfall.streaming.running import await_all
 from footfall.streaming.sessions import LiveSessions
 
 
-def landed_records(spark: SparkSession, data_dir: str, clock: datetime = LOAD_TIME) -> DataFrame:
+def landed_records(spark: SparkSession, data_dir: str, load_time: datetime = LOAD_TIME) -> DataFrame:
     """The raw tables after landing the broker's records, with each delivery time also in whole seconds."""
     warehouse = Warehouse.scratch(spark)
-    landing.start_landing(stream_input(spark, data_dir, "topic_messages"), warehouse, clock).awaitTermination()
+    landing.start_landing(stream_input(spark, data_dir, "topic_messages"), warehouse, load_time).awaitTermination()
     landed = stacked("table_name", {feed.raw_name: warehouse.raw(feed) for feed in FEEDS})
     return landed.withColumn("kafka_msg_ts", floor_time("kafka_ts", 1))
 
 
-def resumed_partitions(spark: SparkSession, data_dir: str, clock: datetime = LOAD_TIME) -> DataFrame:
+def resumed_partitions(spark: SparkSession, data_dir: str, load_time: datetime = LOAD_TIME) -> DataFrame:
     """What resuming a stopped landing adds to copies of the raw tables, for each partition on the broker."""
     stopped = open_layers(spark, data_dir)
     warehouse = copy_raw(stopped, Warehouse.scratch(spark))
-    landing.resume_landing(stream_input(spark, data_dir, "topic_messages"), warehouse, clock).awaitTermination()
+    landing.resume_landing(stream_input(spark, data_dir, "topic_messages"), warehouse, load_time).awaitTermination()
 
     records = read_input(spark, data_dir, "topic_messages").where(F.col("kafka_topic").isin(*TOPICS))
     before = landing.landed_partitions(stopped).select(*PARTITION, F.col("rows").alias("rows_before"))
@@ -66,12 +69,27 @@ def unique_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def routed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw message with where typing it on arrival sent it: to its typed table, quarantine or both."""
     warehouse = Warehouse.scratch(spark)
-    streams = [routing.start_typing(stream_input(spark, data_dir, feed.raw_name), feed, warehouse) for feed in FEEDS]
-    for stream in streams:
-        stream.awaitTermination()
+    await_all([routing.start_typing(stream_input(spark, data_dir, feed.raw_name), feed, warehouse) for feed in FEEDS])
     return routing.routes_taken(warehouse)
 
 
+def compacted_versions(spark: SparkSession, data_dir: str, first_load: datetime = START_OF_MARCH) -> DataFrame:
+    """The typed tables after two turns of streaming and compacting, with each key's rows before the second."""
+    layers, warehouse = derive_layers(spark, data_dir), Warehouse.scratch(spark)
+    keys, shown = ["table_name", "business_key"], ("src_ingest_ts", "src_raw", "parse_errors")
+
+    def stored() -> DataFrame:
+        tables = {table.name: warehouse.read(table).select(table.key, *shown) for table in TYPED_TABLES}
+        return stacked("table_name", {name: rows.toDF("business_key", *shown) for name, rows in tables.items()})
+
+    routing.type_landed(copy_raw(layers.landed(before=first_load), warehouse, "first"))
+    compact_typed(warehouse)
+    routing.type_landed(copy_raw(layers.landed(since=first_load), warehouse, "second"))
+    before = stage(stored().groupBy(*keys).agg(F.count("*").alias("versions_before")))
+    compact_typed(warehouse)
+    return stored().join(before, keys, "left")
+
+
 def live_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visit table as the device and geo streams maintain it."""
     return _caught_up(LiveVisits(scratch_path(spark, "stream")), data_dir, DEVICE.raw_name, GEO.raw_name)

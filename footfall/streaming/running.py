@@ -5,7 +5,7 @@ what has arrived so far and ends, which suits a schedule. Either way it carries
 """
 
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import partial
 from threading import Lock
@@ -61,12 +61,24 @@ def start_stateful(changes: DataFrame, folder: SharedPath, apply: BatchHandler,
         return _start(changes.writeStream.outputMode("update").foreachBatch(handle), folder, interval)
 
 
-def append_batch(warehouse: Warehouse, parts: Mapping[Table, DataFrame], folder: SharedPath, batch_id: int) -> None:
-    """Append the parts of a micro-batch to their tables exactly once.
+def await_all(streams: Sequence[StreamingQuery]) -> None:
+    """Wait until all streams have ended. If one fails, the others are stopped and its error is raised."""
+    try:
+        while not all([stream.awaitTermination(1) for stream in streams]):
+            continue
+    finally:
+        for stream in streams:
+            stream.stop()
 
-    A batch is one load, named by its stream and its number, so a replayed batch replaces itself.
-    """
-    load_id = f"{_stream_name(folder)}-{batch_id}"
+
+def batch_load_id(folder: SharedPath, batch_id: int) -> str:
+    """A batch is one load, named by its stream and its number, so a replayed batch replaces itself."""
+    return f"{_stream_name(folder)}-{batch_id}"
+
+
+def append_batch(warehouse: Warehouse, parts: Mapping[Table, DataFrame], folder: SharedPath, batch_id: int) -> None:
+    """Append the parts of a micro-batch to their tables exactly once."""
+    load_id = batch_load_id(folder, batch_id)
     run_together(warehouse.spark, [partial(warehouse.append, table, rows, load_id) for table, rows in parts.items()])
 
 

@@ -18,15 +18,16 @@ class LiveSessions:
     """Each visit's activities, split at pauses longer than the gap.
 
     Spark's own session windows give out a session only once a watermark has closed it, and then drop late
-    rows. Here the stream's state only recognises redelivered activities. New ones shrink to spans and are
-    merged with their visit's stored sessions, so one that comes weeks late still joins two sessions.
+    rows. Here the stream's state only recognises redelivered activities. A batch stores the sessions of its
+    new ones without reading any history. Sessions of different batches are chained on reading and whenever
+    the table merges its folders, so an activity that comes weeks late still joins two sessions.
     """
 
     def __init__(self, folder: SharedPath, gap_seconds: int = INACTIVITY_SECONDS):
         self.folder = folder
         self.gap_seconds = gap_seconds
         schema = "click_id string, span_start timestamp, span_end timestamp, rows bigint"
-        self._sessions = LiveTable(folder / "sessions", schema, ["click_id", "span_start"])
+        self._sessions = LiveTable(folder / "sessions", schema, ["click_id"], combine=self._chained)
 
     def start(self, browser: DataFrame, interval: str | None = None) -> StreamingQuery:
         activities = type_messages(browser, BROWSER).select("event_id", "click_id", "event_ts").dropna()
@@ -36,9 +37,7 @@ class LiveSessions:
         return self._sessions.read().toDF("click_id", "session_start", "session_end", "activities")
 
     def _apply(self, activities: DataFrame, batch_id: int) -> None:
-        stored = self._sessions.lookup(activities.select("click_id"), before=batch_id)
-        fresh = to_spans(activities, ["click_id"], "event_ts", self.gap_seconds).drop("period")
-        merged = merge_runs(stored.unionByName(fresh), ["click_id"], self.gap_seconds, F.sum("rows").alias("rows"))
-        absorbed = stored.select(*self._sessions.keys).join(merged, self._sessions.keys, "left_anti")
-        changes = merged.join(stored, stored.columns, "left_anti").unionByName(absorbed, True)
-        self._sessions.upsert(changes, batch_id, deleted=F.isnull("span_end"))
+        self._sessions.upsert(self._chained(to_spans(activities, ["click_id"], "event_ts", self.gap_seconds)), batch_id)
+
+    def _chained(self, spans: DataFrame) -> DataFrame:
+        return merge_runs(spans, ["click_id"], self.gap_seconds, F.sum("rows").alias("rows"))

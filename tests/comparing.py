@@ -8,17 +8,13 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from footfall.sources.inputs import SCHEMAS
-
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in SCHEMAS:
-            table = Path(data_dir, f"{name}.parquet")
-            if table.exists():
-                files = table / "*.parquet" if table.is_dir() else table
-                connection.execute(f"CREATE VIEW {name} AS FROM '{files}'")
+        for table in Path(data_dir).glob("*.parquet"):
+            files = table / "*.parquet" if table.is_dir() else table
+            connection.execute(f"CREATE VIEW {table.stem} AS FROM '{files}'")
         return pa.table(connection.sql(sql))
 
 

@@ -1,4 +1,5 @@
 import os
+from collections.abc import Callable
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -58,24 +59,46 @@ def many_tasks(configured):
         yield
 
 
+@pytest.fixture
+def rows_read(spark):
+    """Run an action and return how many rows its tasks read from files."""
+    scheduler, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+
+    def measure(action: Callable[[], object]) -> int:
+        first = scheduler.dagScheduler().numTotalJobs()
+        action()
+        scheduler.listenerBus().waitUntilEmpty()
+        jobs = map(tracker.getJobInfo, range(first, scheduler.dagScheduler().numTotalJobs()))
+        stages = {stage for job in jobs if job for stage in job.stageIds if tracker.getStageInfo(stage)}
+        return sum(scheduler.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+
+    return measure
+
+
 @pytest.fixture
 def warehouse(spark) -> Warehouse:
     return Warehouse.scratch(spark)
 
 
+def tables(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], scale))
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    return tables("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -9,9 +9,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from footfall.example import LOAD_TIME
 from footfall.layers.access import DerivedLayers
 from footfall.layers.feeds import FEEDS
-from footfall.layers.opening import LOAD_TIME
 from footfall.monitoring import metric_names as names
 from footfall.sources.inputs import RAW_SCHEMA, SCHEMAS
 
@@ -22,6 +22,7 @@ ARROW_TYPES = {
     "double": pa.float64(),
     "boolean": pa.bool_(),
     "binary": pa.binary(),
+    "date": pa.date32(),
     "timestamp": pa.timestamp("us", "UTC"),
 }
 ABSENT = object()

@@ -7,8 +7,8 @@ import pytest
 
 from footfall.cli import main
 from footfall.errors import CheckFailed
+from footfall.example import LOAD_TIME
 from footfall.layers.feeds import BROWSER, FEEDS, GEO, TOPICS
-from footfall.layers.opening import LOAD_TIME
 from footfall.layers.tables import DAILY_TRAFFIC
 from footfall.plans.delivery import load_files, publish_files
 from footfall.sources.lines import numbered_lines
@@ -52,6 +52,12 @@ def test_lines_keep_their_order_across_file_splits(spark, configured, tmp_path,
     assert sorted((row.line_no, row.line) for row in numbered.collect()) == list(enumerate(expected))
 
 
+def test_a_slice_reads_only_the_start_of_a_file(spark, configured, tmp_path, rows_read):
+    (tmp_path / "file").write_text("line\n" * 100_000)
+    with configured({"spark.sql.files.maxPartitionBytes": "10k", "spark.sql.files.openCostInBytes": "1"}):
+        assert rows_read(lambda: numbered_lines({"only": SharedPath(spark, tmp_path / "file")}, "name", 50)) < 100
+
+
 def test_publishing_strips_skips_appends_and_resets(spark, tmp_path, topics):
     text = "\N{NO-BREAK SPACE}a\t\r\n\N{IDEOGRAPHIC SPACE}\n{broken\ra\n\n"
     folder = delivery(tmp_path / "files", browser=text, location="l", device="d", geo="g")
@@ -107,30 +113,38 @@ def test_the_command_line_takes_a_delivery_to_the_dashboard(spark, tmp_path, war
     assert footfall("land", *broker) == 0
     assert warehouse.raw(BROWSER).count() == 3
     assert footfall("run", "--no-full-refresh") == 1
+    capsys.readouterr()
     assert footfall("rebuild") == 0
+    assert "|dds|event_without_click|orphan_events|1|" in capsys.readouterr().out.replace(" ", "")
 
     assert footfall("load-files", "--files", shop_delivery(tmp_path / "third", browser(3))) == 0
     assert footfall("increment") == 0
-    assert footfall("refresh-traffic") == 0
+    assert [footfall(command) for command in ("type-messages", "compact", "refresh-traffic")] == [0, 0, 0]
     assert sum(row.events for row in warehouse.read(DAILY_TRAFFIC).collect()) == 3
 
     capsys.readouterr()
     assert footfall("dashboard", "--countries", "DE") == 0
     assert footfall("lookup", uuid(3).upper()) == 0
     assert footfall("sql", f"SELECT 100 * count(*) FROM {warehouse.catalog.name('dm', 'v_events_enriched')}") == 0
+    assert footfall("serve", "--first-day", "2025-02-15") == footfall("trace", uuid(2)) == 0
     shown = capsys.readouterr().out.replace(" ", "")
-    assert "|300|" in shown
+    assert "|300|" in shown and "|v_events_enriched|2025-02-15|3|1|" in shown and f"{uuid(9)}|false|" in shown
     assert "|total_events|2.0|" in shown and f"|{uuid(3)}|{uuid(1)}|Mobile|DE|" in shown
 
     output = str(tmp_path / "orphans")
     assert main(["query", "orphan_events", "--data", str(warehouse.root), "--output", output], spark) == 0
     assert spark.read.parquet(output).first().event_id == uuid(2)
 
+    assert main(["query", "hourly_forecast", "--data", str(warehouse.root)], spark) == 1
+    assert main(["query", "filtered_dashboard", "--data", str(warehouse.root)], spark) == 0
+    assert "|total_events|3.0|" in capsys.readouterr().out.replace(" ", "")
+
 
 def test_the_command_line_runs_live_jobs(spark, tmp_path, small_dir, capsys):
     broker = ("--topics", str(tmp_path / "topics"))
     assert main(["publish", "--files", shop_delivery(tmp_path / "files", browser(1)), *broker], spark) == 0
     assert main(["stream", "visits", "--folder", str(tmp_path / "visits"), *broker], spark) == 0
     assert f"|{uuid(1)}|{uuid(1)}||Mobile|" in capsys.readouterr().out.replace(" ", "")
+    assert main(["deduplicate", "--folder", str(tmp_path / "records"), *broker], spark) == 0
     assert main(["watch", "--folder", str(tmp_path / "alerts"), "--data", small_dir], spark) == 0
     assert "normal" in capsys.readouterr().out

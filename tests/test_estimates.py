@@ -11,11 +11,11 @@ import pytest
 
 from footfall.behaviour import forecast, robots
 from footfall.behaviour import queries as behaviour
-from footfall.behaviour.queries import TRAINING_END, TRAINING_START
 from footfall.behaviour.segments import MEASURES
 from footfall.crosscheck import plain_sql
 from footfall.dashboard import queries as dashboard
 from footfall.dashboard.sketches import frequent_values
+from footfall.example import TRAINING_END, TRAINING_START
 from tests.comparing import records, run_sql
 from tests.made_up import at, frame
 

@@ -2,11 +2,13 @@
 
 import json
 from datetime import date
+from hashlib import sha256
 
+from footfall.example import LOAD_TIME
 from footfall.layers import marts
 from footfall.layers.entities import assemble_visits
 from footfall.layers.feeds import BROWSER, DEVICE, FEEDS, GEO, LOCATION
-from footfall.layers.opening import LOAD_TIME, derive_layers
+from footfall.layers.opening import derive_layers
 from footfall.layers.queries import event_lookup
 from footfall.layers.raw import raw_from_records
 from footfall.layers.typed import repaired_versions, type_messages
@@ -29,10 +31,18 @@ def test_only_a_strictly_valid_object_is_read(spark):
     readable = [good, f" \n{good}\t", opened + ', "nested": {"a": "}"}}', opened + ', "_bad": "x"}']
     broken = [opened, good + "}", good + good, good + " x", f"{good},{good}", f"[{good}]", good.replace('"', "'")]
     broken += [opened + ending for ending in (",}", ', "a": NaN}', ', "a": 01}', ', "a": "\t"}', ", a: 1}", "/**/}")]
+    broken += [good + ',"end of message"] junk', f'{good},"{sha256(good.encode()).hexdigest()}"]']
     layers = layers_of(spark, location=[landed(text) for text in readable + broken + ["", "null", "7"]])
     assert sorted(row.src_raw for row in layers.versions(LOCATION).collect()) == sorted(readable)
 
 
+def test_a_flag_counts_only_if_it_is_written_in_digits_or_as_a_boolean(spark):
+    flags = {"0": 0, "true": 1, '"007"': 7, '0, "b": -0': 0} | dict.fromkeys(["-0", ' -0, "a-1": 1', "1.0", "1e0"])
+    rows = [landed(f'{{"device_is_mobile": {token}}}', offset=place) for place, token in enumerate(flags)]
+    typed = type_messages(layers_of(spark, device=rows).raw(DEVICE), DEVICE).orderBy("kafka_offset")
+    assert [row.device_is_mobile for row in typed.collect()] == list(flags.values())
+
+
 def test_an_unreadable_message_gets_all_marks_of_its_feed(spark):
     layers = layers_of(spark, **{feed.name: [landed("{cut off")] for feed in FEEDS})
     assert [layers.quarantine(feed).first().error_reason for feed in FEEDS] == [

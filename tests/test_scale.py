@@ -81,6 +81,11 @@ def test_a_mart_parses_each_feed_once_and_collapses_versions_before_the_shuffle(
     assert "Expand" not in plan
 
 
+def test_the_summary_parses_each_feed_once(spark, small_dir):
+    plan = plan_of(QUERIES["layer_totals"](spark, small_dir))
+    assert plan.count("FileScan") == plan.count("from_json") == len(FEEDS)
+
+
 def test_metric_filters_reach_the_files_and_rates_take_two_shuffles(spark, small_dir):
     assert re.search(r"PushedFilters: \[.*EqualTo\(metric,", plan_of(QUERIES["topic_throughput"](spark, small_dir)))
     assert plan_of(QUERIES["counter_rates"](spark, small_dir)).count("Exchange") == 2

@@ -10,11 +10,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from footfall.crosscheck import plain_sql
+from footfall.example import LOAD_TIME
+from footfall.layers.entities import VISIT
 from footfall.layers.feeds import BROWSER, DEVICE, FEEDS, GEO
-from footfall.layers.opening import LOAD_TIME
-from footfall.layers.tables import raw_table
+from footfall.layers.opening import derive_layers
+from footfall.layers.tables import raw_table, typed_table
 from footfall.operators.frames import stacked
-from footfall.sources.inputs import RAW_SCHEMA, read_input, stream_input
+from footfall.plans import loads
+from footfall.plans.incremental import load_increment
+from footfall.sources.inputs import RAW_SCHEMA, SCHEMAS, read_input, stream_input
 from footfall.sources.storage import scratch_path
 from footfall.streaming import landing, routing
 from footfall.streaming.alerts import LiveAlertStates
@@ -24,7 +28,7 @@ from footfall.streaming.live_table import LiveTable
 from footfall.streaming.repeats import UniqueRecords
 from footfall.streaming.sessions import LiveSessions
 from tests.comparing import assert_same_rows, run_sql, tuples
-from tests.made_up import at, awkward_tables, browser, device, frame, landed, uuid, write_inputs
+from tests.made_up import at, awkward_tables, browser, device, frame, landed, layers_of, uuid, write_inputs
 
 BATCHES = 3
 
@@ -103,6 +107,54 @@ def test_typing(in_batches, expected, warehouse):
     assert tuples(routing.routes_taken(warehouse)) == of_browser
 
 
+def test_compaction_keeps_what_readers_see_and_survives_a_stop(spark, awkward_dir, warehouse, monkeypatch):
+    layers, table, turn = derive_layers(spark, awkward_dir), typed_table(BROWSER), at("2025-03-01")
+
+    def type_more(landed_rows, load_id: str) -> None:
+        loads.copy_raw(landed_rows, warehouse, load_id, [BROWSER])
+        routing.start_typing(routing.stream_raw(warehouse, BROWSER), BROWSER, warehouse).awaitTermination()
+
+    def clear_and_die(table, contents):
+        fill(table, {month: rows.limit(0) for month, rows in contents.items()})
+        raise OSError("storage went away")
+
+    type_more(layers.landed(since=turn), "newer")
+    warehouse.compact(BROWSER)
+    type_more(layers.landed(before=turn), "older")
+    assert warehouse.read(table).count() > layers.typed(BROWSER).count()
+    fill = warehouse._fill
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(warehouse, "_fill", clear_and_die)
+        assert_same_rows(warehouse.typed(BROWSER), layers.typed(BROWSER))
+        warehouse.compact(BROWSER)
+    assert_same_rows(warehouse.typed(BROWSER), layers.typed(BROWSER))
+
+    warehouse.compact(BROWSER)
+    assert_same_rows(warehouse.read(table), layers.typed(BROWSER))
+    assert_same_rows(warehouse.quarantine(BROWSER), layers.quarantine(BROWSER))
+    parts = warehouse.parts(table)
+    warehouse.compact(BROWSER)
+    assert warehouse.parts(table) == parts and len(parts) == len({part.split("/")[0] for part in parts})
+
+
+def test_batch_runs_and_a_stream_quarantine_each_delivery_once(spark, warehouse):
+    def land(load_id: str, time: str) -> None:
+        loads.copy_raw(layers_of(spark, geo=[landed("broken", time)] * 2), warehouse, load_id, [GEO])
+
+    def stream() -> None:
+        routing.start_typing(routing.stream_raw(warehouse, GEO), GEO, warehouse).awaitTermination()
+
+    land("first", "2025-02-15")
+    loads.load_typed(warehouse, [GEO])
+    land("second", "2025-02-16")
+    stream()
+    assert warehouse.quarantine(GEO).count() == 4
+    land("third", "2025-02-17")
+    load_increment(warehouse, VISIT, LOAD_TIME)
+    stream()
+    assert_same_rows(warehouse.quarantine(GEO).drop("error_reason"), warehouse.raw(GEO))
+
+
 def test_visits(in_batches, expected, folder):
     in_batches(LiveVisits(folder).start, DEVICE.raw_name, GEO.raw_name)
     visits = LiveVisits(folder).read()
@@ -111,14 +163,12 @@ def test_visits(in_batches, expected, folder):
     assert "RocksDB" in (folder / "checkpoint/offsets/0").read_text()
 
 
-@pytest.mark.parametrize("revision_limit", [10_000, 3])
-def test_enriched_events(spark, in_batches, expected, folder, revision_limit):
-    in_batches(LiveEnrichedEvents(folder, revision_limit).start, *[feed.raw_name for feed in FEEDS])
+def test_enriched_events(in_batches, expected, folder):
+    in_batches(LiveEnrichedEvents(folder).start, *[feed.raw_name for feed in FEEDS])
     assert_same_rows(LiveEnrichedEvents(folder).read(), expected("live_enriched_events"))
-    assert spark.read.parquet(f"{folder}/overlays/changes/1").isEmpty() == (revision_limit == 10_000)
 
 
-def test_only_a_real_change_of_context_revises_stored_events(spark, arrive, folder):
+def test_a_late_context_revises_events_without_rewriting_them(spark, arrive, folder):
     job = LiveEnrichedEvents(folder)
     batches = (
         ([landed(browser(1)), landed(browser(2, visit=2))], []),
@@ -128,7 +178,7 @@ def test_only_a_real_change_of_context_revises_stored_events(spark, arrive, fold
     for browser_rows, device_rows in batches:
         arrive(job.start, browser_raw=browser_rows, location_raw=[], device_raw=device_rows, geo_raw=[])
     assert tuples(job.read().select("event_id", "device_type")) == [(uuid(1), "Mobile"), (uuid(2), None)]
-    assert [spark.read.parquet(f"{folder}/events/changes/{batch}").count() for batch in range(3)] == [2, 1, 0]
+    assert [spark.read.parquet(f"{folder}/events/changes/{batch}").count() for batch in range(3)] == [2, 0, 0]
 
 
 def test_event_counts(in_batches, expected, folder):
@@ -164,15 +214,50 @@ def test_alert_states(spark, awkward_dir, in_batches, expected, folder):
     assert_same_rows(LiveAlertStates(folder, rules).read(), expected("live_alert_states"))
 
 
-def test_a_live_table_follows_a_dictionary_through_snapshots(spark, folder):
+def test_alert_states_roll_up_old_hours_and_replay_them_only_for_a_late_sample(spark, arrive, folder, rows_read):
+    start = at("2025-03-01")
+    rules = frame(spark, [("high", "m", None, "gauge", ">", 5, 600, 300, "OK")], SCHEMAS["alert_rules"])
+    job = LiveAlertStates(folder, rules)
+
+    def send(values: dict[int, int]) -> int:
+        rows = [("m", "a", *[None] * 5, start + timedelta(minutes=minute), value) for minute, value in values.items()]
+        return rows_read(lambda: arrive(job.start, metric_samples=rows))
+
+    def state() -> list[tuple]:
+        return tuples(job.read().select("alert_state", "pending_at", "times_fired"))
+
+    # For 100 hours the first quarter is high, but for a missed scrape in hour 7. Then it stays high.
+    end, since = 100 * 60, start + timedelta(hours=100)
+    send({minute: 9 * (minute % 60 < 15 or minute >= end) for minute in range(0, end + 300, 5) if minute != 425})
+    assert state() == [("firing", since, 100)]
+    assert send({end + 300: 9}) < 100
+    assert state() == [("firing", since, 100)]
+    assert send({425: 9, end + 305: 0}) > 100
+    assert state() == [("normal", None, 101)]
+
+
+@pytest.mark.parametrize("make_job", [LiveEnrichedEvents, LiveSessions, LiveEventCounts])
+def test_a_small_batch_reads_no_history(arrive, folder, rows_read, make_job):
+    def send(numbers: range) -> int:
+        times = {n: f"{at('2025-02-15') + timedelta(minutes=5 * n)}" for n in numbers}
+        tables = {"browser_raw": [landed(browser(n, n, time)) for n, time in times.items()]}
+        if make_job is LiveEnrichedEvents:
+            tables |= {"location_raw": [], "device_raw": [landed(device(n)) for n in numbers], "geo_raw": []}
+        return rows_read(lambda: arrive(make_job(folder).start, **tables))
+
+    assert send(range(5000)) >= 5000
+    assert send(range(4998, 5002)) < 100
+
+
+def test_a_live_table_follows_a_dictionary_through_merges(spark, folder):
     schema, dice = "key int, value int", random.Random(4)
-    table, states = LiveTable(folder, schema, ["key"], snapshot_after=2), [{}]
+    table, states = LiveTable(folder, schema, ["key"], max_folders=3), [{}]
     for batch in range(7):
         changes = {dice.choice([None, *range(8)]): dice.choice([None, 1, 2]) for _ in range(5)}
         table.upsert(frame(spark, list(changes.items()), schema), batch, deleted=F.isnull("value"))
         states.append({key: value for key, value in (states[-1] | changes).items() if value is not None})
-    assert (folder / "snapshots").glob("*")
+    assert len({file.rpartition("/")[0] for file in table.read().inputFiles()}) <= 3
     assert [dict(table.read(before=batch).collect()) for batch in range(8)] == states
-    once_one = table.mentions(frame(spark, [(1,)], "value int")).select("key")
+    once_one = table.versions().where("value = 1").select("key")
     with_value_one = dict(table.lookup(once_one).where("value = 1").collect())
     assert with_value_one == {key: value for key, value in states[-1].items() if value == 1}

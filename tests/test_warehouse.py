@@ -3,21 +3,26 @@ from datetime import date
 from pathlib import Path
 from urllib.parse import urlparse
 
-import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from footfall.cli import main
+from footfall.crosscheck import plain_sql
+from footfall.dashboard import serving
 from footfall.errors import CheckFailed
+from footfall.example import LOAD_TIME
 from footfall.layers import marts
 from footfall.layers.entities import EVENT, VISIT
-from footfall.layers.feeds import BROWSER, GEO, Kind
-from footfall.layers.opening import LOAD_TIME, derive_layers
-from footfall.layers.tables import EVENTS, LAYERS, QUALITY_SUMMARY, raw_table
+from footfall.layers.feeds import BROWSER, FEEDS, GEO, Kind
+from footfall.layers.lineage import trace_events
+from footfall.layers.opening import derive_layers
+from footfall.layers.tables import EVENTS, LAYERS, QUALITY_SUMMARY, REQUIRED_TABLES, VISITS, raw_table
 from footfall.layers.warehouse import Warehouse
-from footfall.plans import loads
+from footfall.plans import loads, progress
 from footfall.plans.gated_run import run_gated
-from footfall.plans.incremental import high_water_marks, load_increment
+from footfall.plans.incremental import catch_up, load_increment
 from footfall.ready_made import QUERIES
-from tests.comparing import assert_same_rows, tuples
+from tests.comparing import assert_same_rows, run_sql, tuples
 from tests.made_up import at, browser, device, geo, landed, layers_of, location, uuid
 
 
@@ -89,6 +94,34 @@ def test_verifying_names_what_is_missing_and_creates_nothing(spark, warehouse):
     warehouse.initialise()
 
 
+def test_the_verify_only_command_touches_no_catalog(spark, warehouse):
+    def verify(prefix: str) -> int:
+        return main(["init", "--verify-only", "--warehouse", str(warehouse.root), "--prefix", prefix], spark)
+
+    catalog = warehouse.initialise().catalog
+    spark.sql(f"DROP VIEW {catalog.name('dm', 'v_daily_traffic')}")
+    spark.sql(f"DROP TABLE {catalog.name('ods', 'geo_by_click')}")
+    assert verify(catalog.prefix) == 1
+    assert not catalog.has("dm", "v_daily_traffic") and not catalog.has("ods", "geo_by_click")
+    assert verify("as_in_a_new_session_") == 0
+    assert not spark.catalog.databaseExists("as_in_a_new_session_dm")
+
+
+def test_catalog_tables_have_exactly_the_declared_columns(loaded):
+    for table in (*REQUIRED_TABLES, QUALITY_SUMMARY):
+        assert dict(loaded.catalog.read(table.layer, table.name).dtypes) == table.types
+
+
+def test_a_failed_refresh_leaves_the_old_rows_and_a_finished_one_none_of_them(spark, warehouse):
+    warehouse.initialise().replace(EVENTS, events_at(spark, LOAD_TIME, {1: "2025-02-05"}))
+    fresh = events_at(spark, LOAD_TIME, {2: "2025-03-06"})
+    with pytest.raises(Exception, match="lost the source"):
+        warehouse.replace(EVENTS, fresh.withColumn("event_type", F.raise_error("lost the source").cast("string")))
+    assert tuples(warehouse.catalog.read("dds", "event").select("event_id")) == [(uuid(1),)]
+    warehouse.replace(EVENTS, fresh)
+    assert tuples(warehouse.catalog.read("dds", "event").select("event_id")) == [(uuid(2),)]
+
+
 def test_two_warehouses_cannot_share_databases(spark, warehouse, tmp_path):
     warehouse.initialise()
     with pytest.raises(ValueError, match="another prefix"):
@@ -99,9 +132,9 @@ def test_a_repeated_load_replaces_itself_and_a_month_expires_alone(spark, wareho
     table = raw_table(BROWSER)
     rows = layers_of(spark, browser=[landed("a", "2025-02-28 23:59:59"), landed("b", "2025-03-01")]).raw(BROWSER)
     warehouse.initialise()
-    for load_id in ("first", "first", "second"):
+    for load_id, total in (("first", 2), ("first", 2), ("second", 4)):
         warehouse.append(table, rows, load_id)
-    assert warehouse.catalog.read("stg", table.name).count() == 4
+        assert warehouse.catalog.read("stg", table.name).count() == total
 
     march = files_in(warehouse.folder(table) / "month_id=202503")
     expire(warehouse, table, 202502)
@@ -126,9 +159,9 @@ def test_a_merge_moves_a_key_between_months_and_leaves_other_months_alone(spark,
     assert warehouse.catalog.read("dm", marts.EVENTS_ENRICHED.name).count() == 4
 
 
-def test_a_merge_that_dies_while_replacing_a_month_loses_nothing(spark, warehouse, monkeypatch):
+def test_a_merge_that_dies_while_replacing_a_day_loses_nothing(spark, warehouse, monkeypatch):
     first, second = at("2025-04-01"), at("2025-04-02")
-    warehouse.merge(EVENTS, events_at(spark, first, {1: "2025-02-05", 2: "2025-02-06"}), first)
+    warehouse.merge(EVENTS, events_at(spark, first, {1: "2025-02-05 10:00:00", 2: "2025-02-05 11:00:00"}), first)
     load = events_at(spark, second, {2: "2025-03-06"})
 
     def die_after_clearing(table, *_):
@@ -136,8 +169,9 @@ def test_a_merge_that_dies_while_replacing_a_month_loses_nothing(spark, warehous
         raise OSError("storage went away")
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(warehouse, "_write", die_after_clearing)
+        patch.setattr(warehouse, "_overwrite", die_after_clearing)
         warehouse.merge(EVENTS, load, second)
+    assert months_of(warehouse) == [(uuid(1), 202502), (uuid(2), 202503)]
     warehouse.merge(EVENTS, load, second)
     assert months_of(warehouse) == [(uuid(1), 202502), (uuid(2), 202503)]
 
@@ -149,11 +183,67 @@ def test_a_date_filter_opens_only_its_months(loaded):
     assert scan.metrics().apply("numPartitions").value() == 1
 
 
-def test_files_are_in_time_order_so_that_days_can_be_skipped(loaded):
-    files = [file for file in files_in(loaded.folder(EVENTS)) if file.suffix == ".parquet"]
-    days = [pq.read_table(file)["event_date"].to_pylist() for file in files]
-    assert any(len(set(in_file)) > 1 for in_file in days)
-    assert all(in_file == sorted(in_file) for in_file in days)
+@pytest.mark.parametrize("mart", marts.MARTS, ids=lambda mart: mart.name)
+def test_a_date_filter_on_a_view_opens_only_its_days(loaded, configured, mart):
+    with configured({"spark.sql.adaptive.enabled": "false"}):
+        rows = serving.view_rows(loaded, mart.name, (date(2025, 3, 1), date(2025, 3, 2)))
+        assert rows.collect()
+    leaves = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    (scan,) = [leaf for leaf in map(leaves.apply, range(leaves.size())) if "dds.event" in leaf.nodeName()]
+    assert scan.metrics().apply("numPartitions").value() == 2
+
+
+def test_readers_get_the_views_and_the_summary_of_the_last_run(spark, awkward_dir):
+    early = {feed.raw_name: f"FROM main.{feed.raw_name} WHERE ingest_ts < '2025-03-08'" for feed in FEEDS}
+    statements = ("enriched_events", "daily_traffic", "daily_pages", "daily_marks", "visit_days", "daily_campaigns")
+    parts = [
+        f"SELECT '{view}' AS dataset, event_date::VARCHAR AS label, count(*) AS row_count, {figure}::BIGINT AS amount "
+        f"FROM {name} WHERE event_date BETWEEN '2025-03-01' AND '2025-03-07' GROUP BY ALL"
+        for (view, figure), name in zip(serving.HEADLINES.items(), statements)
+    ]
+    overview = " UNION ALL ".join([*parts, "SELECT 'dq_summary', layer_label, 1, row_count FROM rows_by_layer"])
+    served = QUERIES["served_datasets"](spark, awkward_dir)
+    assert_same_rows(served, run_sql(plain_sql("overview", overview=overview, **early), awkward_dir))
+    assert not any(layer in file for file in served.inputFiles() for layer in ("/stg/", "/ods/"))
+
+
+def many_rows(spark, table, count: int, load_time):
+    """Rows of an entity table with hashed keys, spread over sixty days."""
+    known = {table.key: F.md5(F.col("id").cast("string")), "dds_update_ts": F.lit(load_time)}
+    known["event_date"] = F.date_add(F.lit(date(2025, 1, 1)), (F.col("id") % 60).cast("int"))
+    columns = [known.get(name, F.lit(None)).cast(kind).alias(name) for name, kind in table.types.items()]
+    return spark.range(count, numPartitions=30).select(*columns)
+
+
+@pytest.mark.parametrize("table", [EVENTS, VISITS], ids=str)
+def test_one_row_is_looked_up_and_merged_in_few_of_many_files(spark, warehouse, configured, rows_read, table):
+    with configured({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k"}):
+        warehouse.replace(table, many_rows(spark, table, 30_000, LOAD_TIME))
+    before, later = set(warehouse.read(table).inputFiles()), at("2025-04-01")
+    row = many_rows(spark, table, 1, later).withColumn("event_date", F.lit(date(2025, 2, 2)))
+    key = row.first()[table.key]
+    assert 0 < rows_read(warehouse.read(table).where(F.col(table.key) == key).collect) < 3000
+
+    merged = warehouse.merge(table, row, later)
+    assert len(before) > 20 and len(before - set(merged.inputFiles())) <= len(before) / 10
+    assert tuples(merged.groupBy("dds_update_ts").count()) == [(LOAD_TIME, 29_999), (later, 1)]
+
+
+def test_tracing_ignores_case_and_repeats_and_needs_no_raw_rows(warehouse):
+    loads.rebuild(with_one_visit(warehouse), LOAD_TIME)
+    traced = trace_events(warehouse, [uuid(1).upper(), uuid(1), "unknown"])
+    missing = tuples(traced.where("NOT found").select("event_id", "lookup_key"))
+    assert missing == [(uuid(1), uuid(1)), *[("unknown", "unknown")] * 3, *[("unknown", None)] * 3]
+    assert traced.count() == 12 and not any("/stg/" in file for file in traced.inputFiles())
+
+
+def test_the_typed_load_parses_each_message_once(loaded, monkeypatch):
+    parsed = loaded.spark.sparkContext.accumulator(0)
+    counting = F.udf(lambda text: parsed.add(1) or text).asNondeterministic()
+    typing = loads.type_messages
+    monkeypatch.setattr(loads, "type_messages", lambda raw, feed: typing(raw.withColumn("raw", counting("raw")), feed))
+    loads.load_typed(loaded)
+    assert parsed.value == sum(loaded.raw(feed).count() for feed in FEEDS)
 
 
 def test_a_clean_run_passes_the_gate_and_can_be_repeated(warehouse):
@@ -201,14 +291,13 @@ def test_an_increment_rebuilds_only_touched_keys_and_survives_a_stop(spark, ware
     first, second, third = at("2025-02-20"), at("2025-03-05"), at("2025-03-06")
     loads.copy_raw(layers_of(spark, device=[landed(device(1)), landed(device(2))]), warehouse, "devices")
     load_increment(warehouse, VISIT, first)
-    marks = high_water_marks(warehouse, VISIT)
 
     # The geo feed lags: its first message landed before the device feed's mark.
     loads.copy_raw(layers_of(spark, geo=[landed(geo(1), "2025-02-10")]), warehouse, "late-geo")
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(warehouse, "merge", lambda *_: 1 / 0)
         load_increment(warehouse, VISIT, second)
-    assert high_water_marks(warehouse, VISIT) == marks
+    assert not progress.mark(warehouse, VISITS, GEO)
 
     load_increment(warehouse, VISIT, second)
     visits = load_increment(warehouse, VISIT, third).select("click_id", "device_type", "geo_country", "dds_update_ts")
@@ -216,6 +305,22 @@ def test_an_increment_rebuilds_only_touched_keys_and_survives_a_stop(spark, ware
 
 
 def test_an_early_location_waits_for_its_event(spark, warehouse):
-    layers = layers_of(spark, location=[landed(location(1, "/cart"))], browser=[landed(browser(1), "2025-03-02")])
-    assert load_increment(warehouse, EVENT, at("2025-03-01"), layers.landed(before=at("2025-03-01"))).isEmpty()
-    assert load_increment(warehouse, EVENT, LOAD_TIME, layers).first().page_url_path == "/cart"
+    loads.copy_raw(layers_of(spark, location=[landed(location(1, "/cart"))]), warehouse, "location")
+    assert load_increment(warehouse, EVENT, at("2025-03-01")).isEmpty()
+    loads.copy_raw(layers_of(spark, browser=[landed(browser(1), "2025-03-02")]), warehouse, "browser")
+    assert load_increment(warehouse, EVENT, LOAD_TIME).first().page_url_path == "/cart"
+
+
+def test_catching_up_takes_loads_with_equal_and_earlier_landing_times(spark, warehouse):
+    loads.rebuild(with_one_visit(warehouse, landed("not JSON")), at("2025-03-01"))
+    for number, time in ((2, "2025-02-15"), (3, "2025-01-01")):
+        rows = [landed(browser(number, number), time), landed("not JSON", time), landed(browser(1, 9), "2025-01-02")]
+        loads.copy_raw(layers_of(spark, browser=rows, geo=[landed(geo(number), time)]), warehouse, f"load-{number}")
+        summary = catch_up(warehouse, LOAD_TIME).collect()
+    assert catch_up(warehouse, LOAD_TIME).collect() == summary
+    assert [row.place for row in sorted(summary, key=lambda row: row[2:5])] == list(range(1, 21))
+
+    rebuilt = derive_layers(spark, str(warehouse.root))
+    assert_same_rows(warehouse.catalog.read("ods", BROWSER.typed_name), rebuilt.typed(BROWSER))
+    assert_same_rows(warehouse.quarantine(BROWSER), rebuilt.quarantine(BROWSER))
+    assert_same_rows(warehouse.enriched().drop("dds_update_ts"), rebuilt.enriched().drop("dds_update_ts"))
