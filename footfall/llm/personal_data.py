@@ -14,6 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from footfall.functions.counting import total
 from footfall.llm import identifiers
 from footfall.llm.corpus import KEY_TYPE, keyed_rows, keyed_texts, report, text_of
 from footfall.llm.identifiers import BASE_KINDS, SECRET
@@ -26,6 +27,7 @@ _MENTION_SCHEMA = (
 )
 # A pattern is scored as if it also had this many wrong values, so that a few lucky ones do not make it trusted.
 _DOUBT = 2
+_LEAST_GAIN = 0.1
 
 
 @dataclass(frozen=True)
@@ -58,7 +60,7 @@ def find_personal_data(
 
     `seeds` has `kind` and `value`, such as a few customer numbers. Spans that a format proves are always kept,
     and discovered ones never overlap them. A discovered value is marked wherever it occurs. Bootstrapping stops
-    after `rounds` rounds, which limits drift, or when a round finds nothing new.
+    after `rounds` rounds, which limits drift, or when a round adds no confidence.
 
     Null and empty texts have no spans. Evidence counts distinct values, so copies and repeated rows add none;
     they get the same spans. Between equally likely kinds the last by name wins. Other columns are ignored, and
@@ -76,12 +78,13 @@ def find_personal_data(
     hot_values = largest_groups(mentions.groupBy("value").count(), "value")
     hot_patterns = largest_groups(graph.sizes, "pattern")
 
-    known, known_count = certain, certain.count()
+    known, evidence = certain, certain.count()
     for _ in range(rounds):
         patterns = stage(graph.score_patterns(known, hot_values).where(F.col("confidence") >= min_confidence))
         inferred = graph.score_values(patterns, hot_patterns)
-        known, before = stage(inferred.join(certain, "value", "left_anti").union(certain)), known_count
-        if (known_count := known.count()) == before:
+        known, before = stage(inferred.join(certain, "value", "left_anti").union(certain)), evidence
+        evidence = known.agg(total("confidence")).first()[0]
+        if evidence - before < _LEAST_GAIN:
             break
 
     values = stage(_likeliest_kind(inferred.union(given)))
