@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from footfall.llm.corpus import read_table
 from footfall.llm.decontamination import find_leaks
+from footfall.llm.fingerprints import fingerprint_documents
 from footfall.llm.identifiers import BASE_KINDS
 from footfall.llm.licences import scan_licences
 from footfall.llm.mixing import Mix, plan_mix
@@ -34,6 +35,11 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return standard_mix(read_table(spark, data_dir, "documents")).shares()
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's paragraph fingerprint, to be compared with that of a later version."""
+    return fingerprint_documents(read_table(spark, data_dir, "documents"))
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether every page is allowed, by the site rules or else by the globs of unwanted addresses."""
     return judge_urls(read_table(spark, data_dir, "pages"), SITE_RULES)
