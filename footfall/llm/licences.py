@@ -79,7 +79,7 @@ def scan_licences(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
     Null and wordless texts match nothing: the list is empty and the other two columns are null. Repeated rows
     get the same result, other columns are ignored, and no rows give none.
     """
-    known = _digested(catalogue) if catalogue else F.broadcast(_digested(built_in_catalogue(docs.sparkSession)))
+    known = F.broadcast(_digested(built_in_catalogue(docs.sparkSession))) if catalogue is None else _digested(catalogue)
     digested = describe_texts(keyed_texts(docs), canonical_digests, "digests array<binary>")
     hits = digested.select("key", F.posexplode("digests").alias("unit", "digest")).join(known, "digest")
     strictness = F.coalesce(F.nullifzero(F.array_position(F.lit(list(FAMILIES)), F.col("family"))), F.lit(99))

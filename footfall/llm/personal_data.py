@@ -73,7 +73,8 @@ def find_personal_data(
     graph = _Graph(edges, stage(edges.groupBy("pattern").count()))
 
     by_format = mentions.where("seed IS NOT NULL").select("value", F.col("seed").alias("kind"))
-    given = (seeds or by_format.limit(0)).select("value", "kind").dropna().withColumn("confidence", F.lit(1.0))
+    examples = by_format.limit(0) if seeds is None else seeds.select("value", "kind").dropna()
+    given = examples.withColumn("confidence", F.lit(1.0))
     certain = stage(by_format.withColumn("confidence", F.lit(1.0)).union(given).distinct())
     hot_values = largest_groups(mentions.groupBy("value").count(), "value")
     hot_patterns = largest_groups(graph.sizes, "pattern")

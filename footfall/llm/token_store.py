@@ -38,8 +38,8 @@ DICTIONARY_BYTES = 110 * 2**10
 _INDEX_SCHEMA = "doc_id bigint, start bigint, n_tokens bigint, shard int, offset bigint, length bigint"
 _SKIPPABLE_FRAME = 0x184D2A50
 _SLICE_BYTES = 4 * 2**20
-# A dictionary helps only until a frame has a history of its own, so it learns from how documents begin.
-_SAMPLE_CHARACTERS = 4096
+# A long frame has a history of its own to draw on, so the dictionary learns from documents up to this size.
+_SHORT_BYTES = 4096
 
 
 def write_tokens(
@@ -47,7 +47,7 @@ def write_tokens(
 ) -> None:
     """Encode every whole text, append `end_id`, and store the ids in a new folder in ascending `doc_id` order.
 
-    The dictionary is trained on at most `sample_documents` documents; it affects the size and never the ids.
+    The dictionary is trained on at most `sample_documents` short ones; it affects the size and never the ids.
     A null or empty text is the end id alone. Null ids come first, rows with the same id follow each other in an
     order fixed by their texts, and repeated rows are all stored. Other columns are ignored, and no rows give an
     empty store.
@@ -105,7 +105,7 @@ def read_tokens(spark: SparkSession, folder: str, where: Column | None = None) -
 
 
 def _sample(texts: DataFrame, size: int) -> pa.Array:
-    drawn = texts.select(draw("doc_id", "text").alias("lot"), F.left("text", F.lit(_SAMPLE_CHARACTERS)).alias("text"))
+    drawn = texts.where(F.octet_length("text") <= _SHORT_BYTES).select(draw("doc_id", "text").alias("lot"), "text")
     chosen = drawn.where(F.col("lot") * texts.count() < size).orderBy("lot").limit(size)
     return pa.array([row.text for row in chosen.collect()], pa.string())
 

@@ -33,7 +33,6 @@ from footfall.sources.storage import stage
 
 THRESHOLD = 0.7
 
-_MAX_TERMS = 2000
 _PENALTY = 2e-5
 _POOLED_FEATURES = 7
 # Examples that agree in any of these few single coordinates are much alike, and only one of them is kept.
@@ -118,12 +117,17 @@ class ToxicityModel:
 
 
 def train_toxicity(
-    docs: DataFrame, labels: DataFrame | None = None, max_labelled: int = 30_000, max_unlabelled: int = 30_000
+    docs: DataFrame,
+    labels: DataFrame | None = None,
+    max_labelled: int = 30_000,
+    max_unlabelled: int = 30_000,
+    max_terms: int = 2000,
 ) -> ToxicityModel:
     """Learn from a corpus, and from `labels` (`doc_id`, and `toxic` as 0 or 1) for some of it if there are any.
 
     Lexicon and classifier are fitted on a hash-chosen sample of at most `max_labelled` labelled and
-    `max_unlabelled` other documents, in which near copies count once. Votes are counted over all documents.
+    `max_unlabelled` other documents, in which near copies count once, and each learns at most `max_terms`
+    terms. Votes are counted over all documents.
 
     Labels with a null id or value are ignored, and repeated ones are averaged. Null texts are empty, and other
     columns are ignored. Without labels the hand-written voters teach alone, and without documents every text
@@ -131,19 +135,20 @@ def train_toxicity(
     """
     labelled = _with_labels(docs, labels, max_labelled)
     examples = _examples(labelled, max_unlabelled / max(docs.count(), 1), max_labelled + max_unlabelled)
-    voters = Voters(covering_terms(examples.where("label IS NOT NULL"), _MAX_TERMS))
+    voters = Voters(covering_terms(examples.where("label IS NOT NULL"), max_terms))
     label_model = _fit_votes(labelled, voters)
 
     def soft_labels(part: pa.RecordBatch) -> Columns:
         return [part["text"], label_model.posterior(voters.votes(part["text"]))]
 
     taught = stage(map_slices(examples.select("text"), soft_labels, "text string, label double"))
-    features = Features(list(dict.fromkeys([*voters.learned, *telling_terms(taught, _MAX_TERMS)])))
+    features = Features(list(dict.fromkeys([*voters.learned, *telling_terms(taught, max_terms)])))
     return ToxicityModel(features, *_fit_classifier(taught, features), voters, label_model)
 
 
 def _with_labels(docs: DataFrame, labels: DataFrame | None, limit: int) -> DataFrame:
-    labels = labels or no_rows(docs.sparkSession, "doc_id bigint, toxic int")
+    if labels is None:
+        labels = no_rows(docs.sparkSession, "doc_id bigint, toxic int")
     usable = labels.select(doc_id(), F.col("toxic").cast("double")).dropna()
     chosen = usable.groupBy("doc_id").agg(F.avg("toxic").alias("label")).orderBy(draw("doc_id")).limit(limit)
     return docs.select(doc_id(), text_of().alias("text")).join(F.broadcast(stage(chosen)), "doc_id", "left")
