@@ -6,12 +6,15 @@ folder and read again, so no stage repeats another's work and a lost executor co
 Null texts count as empty, other columns are handed on whatever their names, and no documents give none.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.llm.corpus import read_table
 from footfall.llm.decontamination import drop_contaminated
 from footfall.llm.near_duplicates import drop_near_duplicates
 from footfall.llm.queries import standard_mix, standard_toxicity_model, store_and_verify
+from footfall.session import build_session
 from footfall.sources.storage import stage
 
 
@@ -35,9 +38,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return standard_mix(docs).documents()
 
 
-def store_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def store_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str, folder: str | None = None) -> DataFrame:
     """Store the ids of every row, repeats included, and return their places, lengths and checksums."""
-    return store_and_verify(docs)
+    return store_and_verify(docs, folder)
 
 
 STAGES = [
@@ -49,9 +52,21 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table `documents` in a folder, and return the last one's result."""
+def run(spark: SparkSession, sf_dir: str, token_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the table `documents` in a folder, and return the last one's result.
+
+    The token store goes to `token_dir`, a new folder, or else to the scratch folder.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    for _, apply in STAGES:
+    *cleaning, (_, store) = STAGES
+    for _, apply in cleaning:
         docs = stage(apply(spark, docs, sf_dir))
-    return docs
+    return stage(store(spark, docs, sf_dir, token_dir))
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn raw documents into token ids.")
+    parser.add_argument("data", help="the folder that holds the tables documents, labels and benchmark")
+    parser.add_argument("tokens", help="a new folder for the token store")
+    options = parser.parse_args()
+    run(build_session(), options.data, options.tokens).selectExpr("count(*)", "sum(n_tokens)").show()
