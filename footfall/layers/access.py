@@ -15,7 +15,7 @@ from footfall.layers.marts import ENRICHED_COLUMNS, VISIT_CONTEXT, Mart
 from footfall.layers.tables import EVENTS
 from footfall.layers.typed import RAW_ORDER, contending_versions, quarantined, type_messages, typed_rows
 from footfall.operators.frames import union_all
-from footfall.operators.skew import hot_keys, salted_join, sample_for_keys
+from footfall.operators.skew import hot_keys, salted_join, sample_for_keys, some_files
 from footfall.sources.storage import stage
 
 # First and last day, both included. None leaves that end open.
@@ -162,7 +162,7 @@ class DerivedLayers(Layers):
         return within(events, "event_date", *days).select(*columns)
 
     def hot_visits(self) -> list[str]:
-        return hot_keys(type_messages(sample_for_keys(self.raw(BROWSER)), BROWSER), "click_id")
+        return hot_keys(type_messages(sample_for_keys(some_files(self.raw(BROWSER))), BROWSER), "click_id")
 
     def shared(self, rows: DataFrame) -> DataFrame:
         return stage(rows)

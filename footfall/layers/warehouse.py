@@ -34,7 +34,7 @@ from footfall.layers.tables import (
 from footfall.layers.typed import newest_versions
 from footfall.operators.frames import no_rows
 from footfall.operators.lookups import matching
-from footfall.operators.skew import hot_keys, sample_for_keys
+from footfall.operators.skew import hot_keys, sample_for_keys, some_files
 from footfall.session import run_together
 from footfall.sources.storage import Note, SharedPath, scratch_path, stage
 
@@ -128,7 +128,7 @@ class Warehouse(Layers):
         return within(self.scan(EVENTS), "event_date", *days).select(*columns or EVENTS.columns)
 
     def hot_visits(self) -> list[str]:
-        return hot_keys(sample_for_keys(self.events("click_id")), "click_id")
+        return hot_keys(sample_for_keys(some_files(self.events("click_id"))), "click_id")
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make these rows the table's whole content, and return the stored table."""

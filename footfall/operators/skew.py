@@ -1,11 +1,13 @@
 """Joins that stay parallel when a few keys hold much of one side."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SAMPLE_FRACTION = 0.01
+SAMPLE_FILES = 200
 HOT_KEYS = 64
 SALTS = 1024
 
@@ -18,6 +20,14 @@ def sample_for_keys(rows: DataFrame) -> DataFrame:
     return rows.sample(SAMPLE_FRACTION, seed=0)
 
 
+def some_files(table: DataFrame) -> DataFrame:
+    """A Parquet table's rows in evenly spaced files, `SAMPLE_FILES` at most. Sampling rows would still read all."""
+    files = sorted(table.inputFiles())
+    if len(files) <= SAMPLE_FILES:
+        return table
+    return table.sparkSession.read.schema(table.schema).parquet(*files[:: math.ceil(len(files) / SAMPLE_FILES)])
+
+
 def hot_keys(sample: DataFrame, key: str) -> list:
     """The most frequent keys of a sample, `HOT_KEYS` at most. They steer a join, but never its result."""
     counts = sample.where(F.col(key).isNotNull()).groupBy(key).count()

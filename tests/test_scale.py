@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from footfall.layers.feeds import BROWSER, DEVICE, FEEDS, GEO, LOCATION
 from footfall.layers.opening import open_layers
 from footfall.operators.lookups import matching
-from footfall.operators.skew import hot_keys, salted_join, sample_for_keys
+from footfall.operators.skew import hot_keys, salted_join, sample_for_keys, some_files
 from footfall.ready_made import QUERIES
 from footfall.sources.storage import scratch_path
 
@@ -64,6 +64,13 @@ def test_the_crawler_is_found_hot(spark, large_dir):
     assert layers.hot_visits() == [busiest.click_id]
 
 
+def test_hot_keys_are_found_without_reading_all_files(spark, skewed, tmp_path, rows_read, monkeypatch):
+    monkeypatch.setattr("footfall.operators.skew.SAMPLE_FILES", 2)
+    skewed[0].write.parquet(str(tmp_path / "facts"))
+    sample = sample_for_keys(some_files(spark.read.parquet(str(tmp_path / "facts"))))
+    assert hot_keys(sample, "key") == [0] and rows_read(sample.count) == 30_000
+
+
 @pytest.mark.parametrize(
     ("name", "feeds"),
     [
