@@ -89,8 +89,10 @@ def load_files(spark: SparkSession, options: Options) -> None:
 def land(spark: SparkSession, options: Options) -> None:
     """Land the topics in the raw tables."""
     start = landing.resume_landing if options.resume else landing.start_landing
-    records = _topics(spark, options).stream(TOPICS)
-    start(records, _warehouse(spark, options), interval=options.interval).awaitTermination()
+    warehouse, topics = _warehouse(spark, options), _topics(spark, options)
+    if options.resume and options.kafka and options.partitions:
+        topics = topics.after(landing.resume_points(warehouse).collect(), TOPICS, options.partitions)
+    start(topics.stream(TOPICS), warehouse, interval=options.interval).awaitTermination()
 
 
 def run(spark: SparkSession, options: Options) -> None:
@@ -234,6 +236,7 @@ def _parser() -> argparse.ArgumentParser:
 
     own = add(land, store, topics, pace)
     own.add_argument("--resume", action="store_true", help="skip what the raw tables held at the first start")
+    own.add_argument("--partitions", type=_count, help="per Kafka topic; lets --resume start at the landed offsets")
 
     own = add(run, store, clock)
     own.add_argument("--full-refresh", action=argparse.BooleanOptionalAction, default=True, help="else merge")

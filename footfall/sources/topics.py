@@ -3,7 +3,8 @@
 Both give records with the columns of `RECORD_SCHEMA`, and take messages as `kafka_topic`, `line_no`, `line`.
 """
 
-from collections.abc import Sequence
+import json
+from collections.abc import Iterable, Sequence
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -90,6 +91,17 @@ class KafkaTopics:
     def stream(self, names: Sequence[str]) -> DataFrame:
         return self._load(self.spark.readStream.option("maxOffsetsPerTrigger", BATCH_RECORDS), names)
 
+    def after(self, landed: Iterable[tuple[str, int, int]], names: Sequence[str], partitions: int) -> "KafkaTopics":
+        """The same topics from just past these (topic, partition, offset) on, so that nothing landed is fetched.
+
+        Spark wants a start for every partition, hence their number. Kafka says -2 for the earliest offset.
+        """
+        starts = {name: dict.fromkeys(range(partitions), -2) for name in names}
+        for name, partition, offset in landed:
+            starts[name][partition] = offset + 1
+        options = self.options | {"startingOffsets": json.dumps(starts)}
+        return KafkaTopics(self.spark, options.pop("kafka.bootstrap.servers"), **options)
+
     def _load(self, reader, names: Sequence[str]) -> DataFrame:
         subscribed = reader.format("kafka").options(subscribe=",".join(names), startingOffsets="earliest")
         return from_kafka(subscribed.options(**self.options).load())

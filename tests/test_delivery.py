@@ -96,6 +96,11 @@ def test_kafka_rows_become_records(spark):
         KafkaTopics(spark, "broker.example:9092").publish(spark.range(0), reset=True)
 
 
+def test_resuming_asks_kafka_for_the_offsets_after_the_landed_ones(spark):
+    resumed = KafkaTopics(spark, "broker.example:9092").after([("a", 1, 41)], ["a", "b"], partitions=2)
+    assert json.loads(resumed.options["startingOffsets"]) == {"a": {"0": -2, "1": 42}, "b": {"0": -2, "1": -2}}
+
+
 def test_the_command_line_takes_a_delivery_to_the_dashboard(spark, tmp_path, warehouse, capsys):
     def footfall(command: str, *arguments: str) -> int:
         store = ("--warehouse", str(warehouse.root), "--prefix", warehouse.catalog.prefix)
