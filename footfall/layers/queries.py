@@ -16,7 +16,7 @@ from footfall.layers.feeds import BROWSER, DEVICE, FEEDS, GEO, LOCATION, Feed
 from footfall.layers.opening import derive_layers, open_layers
 from footfall.layers.raw import first_deliveries
 from footfall.layers.tables import quarantine_table, typed_table
-from footfall.layers.typed import repaired_versions
+from footfall.layers.typed import newest_versions, repaired_versions
 from footfall.layers.warehouse import Warehouse
 from footfall.operators.frames import from_rows, stacked, top_rows
 from footfall.session import run_together
@@ -130,7 +130,8 @@ def event_lookup(spark: SparkSession, data_dir: str, event_id: str | None = None
 
 
 def _typed(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    return Warehouse.scratch(spark).replace(typed_table(feed), derive_layers(spark, data_dir).typed(feed))
+    newest = newest_versions(derive_layers(spark, data_dir).versions(feed), feed)
+    return Warehouse.scratch(spark).replace(typed_table(feed), newest)
 
 
 def _repaired(spark: SparkSession, data_dir: str, entity: Entity, load_time: datetime) -> DataFrame:
