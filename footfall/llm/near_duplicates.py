@@ -24,8 +24,8 @@ from footfall.llm.darts import WeightedSets, band_keys, signatures
 from footfall.llm.tasks import Columns, describe_texts
 from footfall.llm.words import GOLDEN, as_lists, bounds_of, places_within, scramble, split_words
 from footfall.operators.components import connected_components
-from footfall.operators.lookups import matching
-from footfall.operators.skew import largest_groups, salted_join
+from footfall.operators.lookups import possibly_matching
+from footfall.operators.skew import hot_keys, largest_groups, salted_join, sample_for_keys
 from footfall.operators.versions import newest_per_key
 from footfall.sources.storage import stage
 
@@ -107,10 +107,11 @@ def _classes(docs: DataFrame, likeness: Likeness) -> DataFrame:
     )
     nodes = stage(distinct.withColumn("node", F.monotonically_increasing_id()))
 
-    placed = _in_components(nodes.select("node", "doc_id", "digest"), _components(texts, nodes, likeness))
+    components = _components(texts, nodes, likeness)
+    placed = _in_components(nodes.select("node", "doc_id", "digest"), components)
     first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "digest")).alias("first")
-    classes = stage(placed.groupBy("component").agg(first, F.count("*").alias("size")).where("size > 1"))
-    named = salted_join(placed, classes, "component", "node", largest_groups(classes, "component", "size"), "left")
+    classes = placed.groupBy("component").agg(first, F.count("*").alias("size")).where("size > 1")
+    named = salted_join(placed, classes, "component", "node", _hot(components, "component"), "left")
     alone = F.isnull("first")
     firsts = named.select(
         "digest",
@@ -121,28 +122,36 @@ def _classes(docs: DataFrame, likeness: Likeness) -> DataFrame:
     return rows.select("key", "class_id", F.expr("first_text AND key.doc_id <=> class_id").alias("keep"))
 
 
+def _hot(rows: DataFrame, key: str) -> list:
+    return hot_keys(sample_for_keys(rows), key)
+
+
+def _shared(entries: DataFrame, key: str, hot: list) -> DataFrame:
+    """The entries whose key another node has too, with the `count` of nodes that have it."""
+    return salted_join(entries, entries.groupBy(key).count().where("count > 1"), key, "node", hot)
+
+
 def _components(texts: DataFrame, nodes: DataFrame, likeness: Likeness) -> DataFrame:
     entries = nodes.where("weight > 0").select("node", "weight", F.explode("buckets").alias("bucket"))
-    shared = stage(entries.groupBy("bucket").count().where("count > 1"))
-    hot = largest_groups(shared, "bucket")
+    hot = _hot(entries, "bucket")
     # The original of many copies shares more of its buckets than any copy does.
     centrality = F.count("*").over(Window.partitionBy("node"))
-    members = stage(salted_join(entries, shared, "bucket", "node", hot).withColumn("centrality", centrality))
-    bags = _bags_of(texts, nodes.join(members.select("node").distinct(), "node"), likeness)
+    members = stage(_shared(entries, "bucket", hot).withColumn("centrality", centrality))
+    bags = _bags_of(texts, nodes.join(members, "node", "left_semi"), likeness)
 
-    central_links = _linked(_pairs_with_centres(members, hot, likeness.threshold), bags, likeness.threshold)
+    hubs = [row.centre.node for row in _centres(members.where(F.col("bucket").isin(hot))).collect()]
+    central_links = _linked(_pairs_with_centres(members, hot, likeness.threshold), bags, hubs, likeness.threshold)
     components = connected_components(central_links, "node", "other")
     unsettled = bags.join(_unsettled_nodes(members, hot, components), "node")
-    more_links = stage(_linked(_pairs_across_components(unsettled, likeness.threshold), bags, likeness.threshold))
-    if more_links.isEmpty():
-        return components
-    return connected_components(more_links.union(components), "node", "other")
+    more_links = _linked(_pairs_across_components(unsettled, likeness.threshold), bags, hubs, likeness.threshold)
+    merges = more_links.select("component", "other_component")
+    return connected_components(merges.union(components), *merges.columns)
 
 
 def _bags_of(texts: DataFrame, nodes: DataFrame, likeness: Likeness) -> DataFrame:
     """The `shingles` of these nodes. Other texts are sorted out where they are read."""
-    wanted = stage(nodes.select("node", F.struct("doc_id", "digest").alias("key")))
-    own_texts = matching(texts, wanted.select("key")).dropDuplicates(["key"]).join(wanted, "key")
+    wanted = nodes.select("node", F.struct("doc_id", "digest").alias("key"))
+    own_texts = possibly_matching(texts, wanted.select("key")).dropDuplicates(["key"]).join(wanted, "key")
     return stage(describe_texts(own_texts.select("node", "text"), likeness.occurrences, "shingles array<bigint>"))
 
 
@@ -150,16 +159,19 @@ def _in_components(rows: DataFrame, components: DataFrame) -> DataFrame:
     return rows.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
 
 
+def _centres(members: DataFrame) -> DataFrame:
+    return members.groupBy("bucket").agg(F.max(F.struct("centrality", "node", "weight")).alias("centre"))
+
+
 def _pairs_with_centres(members: DataFrame, hot: list, threshold: float) -> DataFrame:
-    centres = members.groupBy("bucket").agg(F.max(F.struct("centrality", "node", "weight")).alias("centre"))
-    paired = salted_join(members, centres, "bucket", "node", hot).where("node != centre.node")
+    paired = salted_join(members, _centres(members), "bucket", "node", hot).where("node != centre.node")
     similar_size = F.least("weight", "centre.weight") + _SLACK >= threshold * F.greatest("weight", "centre.weight")
     return paired.where(similar_size).select("node", F.col("centre.node").alias("other"))
 
 
 def _unsettled_nodes(members: DataFrame, hot: list, components: DataFrame) -> DataFrame:
     """The nodes of buckets that span several components and hold pairs that were not compared."""
-    placed = stage(_in_components(members.where("count > 2").select("bucket", "node"), components))
+    placed = _in_components(members.where("count > 2").select("bucket", "node"), components)
     mixed = placed.groupBy("bucket").agg((F.min("component") < F.max("component")).alias("mixed")).where("mixed")
     return salted_join(placed, mixed, "bucket", "node", hot).select("node", "component").distinct()
 
@@ -173,11 +185,10 @@ def _pairs_across_components(bags: DataFrame, threshold: float) -> DataFrame:
     """
     entries = bags.select("node", "component", F.size("shingles").alias("weight"), "shingles")
     entries = stage(entries).withColumn("shingle", F.explode("shingles")).drop("shingles")
-    shared = stage(entries.groupBy("shingle").count().where("count > 1"))
     left = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "shingle"))
     reach = left * (1 + 1 / threshold) - F.col("weight") + _SLACK
-    hot = largest_groups(shared, "shingle")
-    ranked = salted_join(entries, shared, "shingle", "node", hot).withColumn("reach", reach).drop("count")
+    hot = _hot(entries, "shingle")
+    ranked = _shared(entries, "shingle", hot).withColumn("reach", reach).drop("count")
     heavier = stage(ranked.where(F.col("reach") >= threshold * F.col("weight")))
     lighter = heavier.where("reach >= weight").select(
         "shingle", *[F.col(name).alias(f"other_{name}") for name in ("node", "component", "weight", "reach")]
@@ -190,14 +201,13 @@ def _pairs_across_components(bags: DataFrame, threshold: float) -> DataFrame:
     in_reach = "other_weight <= least(weight, reach) AND weight <= other_reach"
     met = salted_join(heavier, offers, "shingle", "node", hot).where(f"component != other_component AND {in_reach}")
     pairs = met.drop("other_weight", "other_reach").join(lighter, ["shingle", "other_component"]).where(in_reach)
-    return pairs.select(F.greatest("node", "other_node").alias("node"), F.least("node", "other_node").alias("other"))
+    once = pairs.where("other_weight < weight OR other_node < node")
+    return once.select("node", F.col("other_node").alias("other"), "component", "other_component")
 
 
-def _linked(pairs: DataFrame, bags: DataFrame, threshold: float) -> DataFrame:
-    """The pairs of `node` and `other` whose exact similarity reaches the threshold."""
-    pairs = stage(pairs.distinct())
+def _linked(pairs: DataFrame, bags: DataFrame, hubs: list, threshold: float) -> DataFrame:
+    """The pairs of `node` and `other` whose exact similarity reaches the threshold. `hubs` are frequent others."""
     others = bags.select(F.col("node").alias("other"), F.col("shingles").alias("other_shingles"))
-    hot = largest_groups(pairs.groupBy("other").count(), "other")
-    both = salted_join(pairs.join(bags, "node"), others, "other", "node", hot)
+    both = salted_join(pairs.distinct().join(bags, "node"), others, "other", "node", hubs)
     needed = (F.size("shingles") + F.size("other_shingles")) * (threshold / (1 + threshold)) - _SLACK
-    return both.where(F.size(F.array_intersect("shingles", "other_shingles")) >= needed).select("node", "other")
+    return both.where(F.size(F.array_intersect("shingles", "other_shingles")) >= needed).select(*pairs.columns)
