@@ -13,10 +13,14 @@ from typing import NamedTuple
 
 import numpy as np
 
-from footfall.llm.words import GOLDEN, places_within, scramble
+from footfall.llm.words import GOLDEN, blocks_of, places_within, scramble
 
 # An area has more than n darts if its hash reaches entry n: the Poisson distribution with mean 1.
 _MORE_DARTS = [np.uint64(share * 2**64) for share in accumulate(1 / math.e / math.factorial(n) for n in range(16))]
+# Bounds the working arrays, both for a huge set and for many tiny ones, which need many areas each.
+_AREAS_AT_ONCE = 2**16
+
+Darts = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 class WeightedSets(NamedTuple):
@@ -26,7 +30,7 @@ class WeightedSets(NamedTuple):
     elements: np.ndarray
     weights: np.ndarray
 
-    def where(self, chosen: np.ndarray) -> "WeightedSets":
+    def where(self, chosen: np.ndarray | slice) -> "WeightedSets":
         return WeightedSets(*(column[chosen] for column in self))
 
 
@@ -57,7 +61,7 @@ def band_keys(signature: np.ndarray, bands: int) -> np.ndarray:
     return keys.view(np.int64)
 
 
-def _hits(sets: WeightedSets, tier: int, level: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+def _hits(sets: WeightedSets, tier: int, level: int) -> Iterator[Darts]:
     """The owner, a 16-bit lot and the rank of the darts that hit in one region of the boards.
 
     The region starts at weight `2**tier - 1` and rank `2**level - 1`. It is cut into `2**level` columns and
@@ -66,12 +70,20 @@ def _hits(sets: WeightedSets, tier: int, level: int) -> Iterator[tuple[np.ndarra
     width, height = 2.0 ** (tier - level), 2.0 ** (level - tier)
     reach = np.minimum((sets.weights - (2**tier - 1)) / width, 2**level)
     area_counts = np.ceil(reach).astype(np.int64) << tier
+    for block in blocks_of(area_counts, _AREAS_AT_ONCE):
+        for owners, lots, rows in _throw(sets.where(block), reach[block], area_counts[block], tier, level):
+            yield owners, lots, 2**level - 1 + rows * height
+
+
+def _throw(sets: WeightedSets, reach: np.ndarray, area_counts: np.ndarray, tier: int, level: int) -> Iterator[Darts]:
+    """The darts that lie within each element's `reach` of columns, with their ranks measured in rows."""
     areas = places_within(area_counts)
     owners = np.repeat(sets.owners, area_counts)
     covered = (np.repeat(reach, area_counts) - (areas >> tier)) * 2**16
     regions = scramble(sets.elements + scramble(np.array([tier << 8 | level], np.uint64)))
     seeds = scramble(np.repeat(regions, area_counts) + areas.view(np.uint64) * GOLDEN)
 
+    # Of a dart's 64 bits, 16 place it across its column, 16 are its lot, and 32 place it within its row.
     live = np.arange(len(seeds))
     for threshold in _MORE_DARTS:
         live = live[np.flatnonzero(seeds[live] >= threshold)]
@@ -81,4 +93,4 @@ def _hits(sets: WeightedSets, tier: int, level: int) -> Iterator[tuple[np.ndarra
         hit = np.flatnonzero((bits & 0xFFFF) < covered[live])
         struck, bits = live[hit], bits[hit]
         rows = (areas[struck] & (2**tier - 1)) + (bits >> 32 & 0xFFFFFFFF) / 2**32
-        yield owners[struck], bits >> 16 & 0xFFFF, 2**level - 1 + rows * height
+        yield owners[struck], bits >> 16 & 0xFFFF, rows

@@ -18,6 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from footfall.errors import CheckFailed
+from footfall.llm.words import blocks_of
 from footfall.sources.storage import SharedPath, scratch_path
 
 # Working arrays are some tens of times the size of their text, so text is handled about this much at a time.
@@ -64,10 +65,7 @@ def describe_texts(rows: DataFrame, work: Callable[[pa.Array], Columns], schema:
 
 def slices(batch: pa.RecordBatch, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Consecutive rows with `size` bytes of text, give or take one text."""
-    blocks = np.cumsum(pc.binary_length(batch["text"]).to_numpy() + 1) // size
-    starts = np.flatnonzero(np.diff(blocks, prepend=-1))
-    for start, end in zip(starts, [*starts[1:], len(batch)]):
-        yield batch.slice(start, end - start)
+    return (batch[rows] for rows in blocks_of(pc.binary_length(batch["text"]).to_numpy() + 1, size))
 
 
 @cache
@@ -94,10 +92,10 @@ def new_folder(spark: SparkSession, location: str) -> SharedPath:
     return folder
 
 
-def open_file(location: str) -> io.BufferedReader:
+def open_file(location: str, read_ahead: bool = True) -> io.BufferedReader:
     """A file of the shared file system, for reading at any position inside a task."""
     system, path = _locate(location)
-    return io.BufferedReader(system.open_input_file(path), _BUFFER_BYTES)
+    return io.BufferedReader(system.open_input_file(path), _BUFFER_BYTES if read_ahead else 1)
 
 
 @contextmanager

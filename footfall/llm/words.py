@@ -2,6 +2,7 @@
 
 import string
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -65,5 +66,11 @@ def places_within(lengths: np.ndarray) -> np.ndarray:
     return np.arange(bounds[-1]) - np.repeat(bounds[:-1], lengths)
 
 
+def blocks_of(sizes: np.ndarray, limit: int) -> list[slice]:
+    """Consecutive items whose sizes add up to `limit`, give or take one item."""
+    starts = np.flatnonzero(np.diff(np.cumsum(sizes) // limit, prepend=-1))
+    return [slice(*ends) for ends in pairwise([*starts.tolist(), len(sizes)])]
+
+
 def as_lists(values: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(bounds_of(lengths), pa.int32()), pa.array(values))

@@ -1,9 +1,11 @@
 import random
+import tracemalloc
 from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from footfall.llm import near_duplicates
@@ -37,6 +39,14 @@ def test_signatures_agree_as_often_as_weighted_sets_overlap(scale):
     assert np.isfinite(signed[:2]).all() and np.isinf(signed[2]).all()
 
 
+def test_a_batch_of_tiny_texts_is_sketched_in_little_memory():
+    tracemalloc.start()
+    Likeness().sketch(pa.array(map(str, range(10_000))))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 50 * 2**20
+
+
 def test_classes_equal_those_of_comparing_all_pairs(spark, many_tasks):
     dice = random.Random(2)
     original, passage, refrain, exact = prose(dice, 200), prose(dice, 90), prose(dice, 9) + " ", prose(dice, 54)
