@@ -72,7 +72,7 @@ def write_tokens(
     shards = entries.groupBy("shard").agg(F.count("*").alias("documents"), F.sum("n_tokens").alias("tokens"))
     shards = stage(shards.withColumn("before", F.sum("tokens").over(Window.orderBy("shard")) - F.col("tokens")))
     index = entries.join(shards, "shard").withColumn("start", F.col("start") + F.col("before"))
-    index.select(*entries.columns).write.parquet(str(target / "index"))
+    index.select(*entries.columns).sortWithinPartitions("start").write.parquet(str(target / "index"))
 
     totals = shards.agg(F.count("*").alias("shards"), *[F.sum(name).alias(name) for name in ("documents", "tokens")])
     manifest = {
@@ -100,7 +100,7 @@ def read_tokens(spark: SparkSession, folder: str, where: Column | None = None) -
     index = (source / "index").read_parquet(_INDEX_SCHEMA)
     wanted = index if where is None else index.where(where)
     dealt = wanted.repartitionByRange(max(manifest["shards"], 1), "start").sortWithinPartitions("start")
-    read = partial(_read_frames, str(source), dictionary, manifest["id_type"])
+    read = partial(_read_frames, str(source), dictionary, manifest["id_type"], where is None)
     return map_partitions(dealt, read, "doc_id bigint, start bigint, n_tokens bigint, ids binary")
 
 
@@ -151,11 +151,13 @@ def _write_shard(
             yield [part["doc_id"], starts[:-1], np.diff(starts), [shard] * len(part), offsets[:-1], np.diff(offsets)]
 
 
-def _read_frames(folder: str, dictionary: bytes, id_type: str, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+def _read_frames(
+    folder: str, dictionary: bytes, id_type: str, read_ahead: bool, batches: Iterator[pa.RecordBatch]
+) -> Iterator[Columns]:
     decompressor = zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(dictionary))
     header, rows, held = _shard_header(dictionary), [], 0
     for shard, entries in groupby((entry for batch in batches for entry in batch.to_pylist()), itemgetter("shard")):
-        with open_file(f"{folder}/{_shard_name(shard)}") as file:
+        with open_file(f"{folder}/{_shard_name(shard)}", read_ahead) as file:
             if file.read(len(header)) != header:
                 raise CheckFailed(f"{_shard_name(shard)} in {folder} was written with another dictionary")
             for entry in entries:
