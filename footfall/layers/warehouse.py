@@ -269,7 +269,8 @@ def _laid_out(table: Table, rows: DataFrame, load_id: str) -> DataFrame:
     """
     if not table.key:
         return _with_partitions(table, rows, F.lit(load_id))
-    by_day = rows.withColumn("_day", table.day()).hint("rebalance", "_day")
+    # The visits of a load all have its day, and come evenly spread by their key.
+    by_day = rows if table == VISITS else rows.withColumn("_day", table.day()).hint("rebalance", "_day")
     return _with_partitions(table, by_day, F.concat_ws("-", F.lit(_UNIQUE + load_id), F.spark_partition_id()))
 
 
