@@ -2,16 +2,24 @@
 
 import json
 import os
+import re
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
+
+from footfall.llm.words import bounds_of
 
 # Together these keep the remembered words of a worker under about 100 MB.
 _REMEMBERED_WORDS = 600_000
 _LONGEST_REMEMBERED = 32
 
+_SPACED_WORD = re.compile(r" [^\s\u180e]+")
+_RUN_WORDS = 64
+
 _SPACE, _LINE_FEED = 0x20, 0x0A
 # The first bytes of UTF-8 characters that cannot be white space.
 _NEVER_BLANK = np.array([byte > _SPACE and byte not in (0xC2, 0xE1, 0xE2, 0xE3) for byte in range(256)])
@@ -31,7 +39,11 @@ class Encoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.tokenizer.encode_special_tokens = True
-        self.id_limit = max(self.tokenizer.get_vocab().values()) + 1
+        vocabulary = self.tokenizer.get_vocab()
+        self.id_limit = max(vocabulary.values()) + 1
+        # A byte-level vocabulary writes each byte as one character.
+        self.token_bytes = np.zeros(self.id_limit, np.int64)
+        self.token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
         self.id_type = np.dtype("<u2" if self.id_limit <= 2**16 else "<u4")
         self.by_word = _keeps_words_apart(json.loads(definition))
         self.remembered: dict[str, bytes] = {}
@@ -45,19 +57,30 @@ class Encoder:
         ids = pa.array(self._recall(coded.dictionary.to_numpy(zero_copy_only=False)), pa.large_binary())
         _, offsets, content = ids.take(coded.indices).buffers()
         ends = np.frombuffer(offsets, np.int64, len(words) + 1)[bounds].tolist()
-        return [content[start:end].to_pybytes() for start, end in zip(ends, ends[1:])]
+        return [content[start:end].to_pybytes() for start, end in pairwise(ends)]
 
     def _recall(self, words: np.ndarray) -> list[bytes]:
         found = list(map(self.remembered.get, words))
         missing = [place for place, ids in enumerate(found) if ids is None]
         if len(self.remembered) + len(missing) > _REMEMBERED_WORDS:
             self.remembered = {word: ids for word, ids in zip(words, found) if ids is not None}
-        for place, ids in zip(missing, self._encode_each(words[missing].tolist())):
-            found[place] = ids
-            if len(words[place]) <= _LONGEST_REMEMBERED:
-                self.remembered[words[place]] = ids
+        spaced = [place for place in missing if _SPACED_WORD.fullmatch(words[place])]
+        for places, encode in ((spaced, self._encode_spaced), (sorted({*missing} - {*spaced}), self._encode_each)):
+            own = words[places].tolist()
+            for place, word, ids in zip(places, own, encode(own)):
+                found[place] = ids
+                if len(word) <= _LONGEST_REMEMBERED:
+                    self.remembered[word] = ids
         return found
 
+    def _encode_spaced(self, words: list[str]) -> list[bytes]:
+        """Encode words that bring their own space in long runs, and part the ids again by the bytes they cover."""
+        runs = ["".join(words[start : start + _RUN_WORDS]) for start in range(0, len(words), _RUN_WORDS)]
+        ids = b"".join(self._encode_each(runs))
+        covered = bounds_of(self.token_bytes[np.frombuffer(ids, self.id_type)])
+        ends = np.searchsorted(covered, bounds_of([len(word.encode()) for word in words])) * self.id_type.itemsize
+        return [ids[start:end] for start, end in pairwise(ends.tolist())]
+
     def _encode_each(self, texts: list[str]) -> list[bytes]:
         return [
             np.array(encoding.ids, self.id_type).tobytes()
@@ -73,13 +96,15 @@ def shared_encoder(definition: str) -> Encoder:
 
 
 def _keeps_words_apart(definition: dict) -> bool:
-    splitter = definition.get("pre_tokenizer") or {}
+    splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
     return (
         splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
         and not definition.get("normalizer")
-        and not definition["model"].get("dropout")
+        and "merges" in model
+        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
+        and set(ByteLevel.alphabet()) <= model["vocab"].keys()
         and all(token["special"] for token in definition.get("added_tokens", ()))
     )
 
