@@ -24,6 +24,8 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.ui.showConsoleProgress": "false",
+            # Old stages are then never forgotten while `rows_read` adds them up.
+            "spark.appStateStore.asyncTracking.enable": "false",
             "spark.driver.memory": "8g",
         },
     )

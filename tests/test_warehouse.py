@@ -195,15 +195,8 @@ def test_a_date_filter_on_a_view_opens_only_its_days(loaded, configured, mart):
 
 def test_readers_get_the_views_and_the_summary_of_the_last_run(spark, awkward_dir):
     early = {feed.raw_name: f"FROM main.{feed.raw_name} WHERE ingest_ts < '2025-03-08'" for feed in FEEDS}
-    statements = ("enriched_events", "daily_traffic", "daily_pages", "daily_marks", "visit_days", "daily_campaigns")
-    parts = [
-        f"SELECT '{view}' AS dataset, event_date::VARCHAR AS label, count(*) AS row_count, {figure}::BIGINT AS amount "
-        f"FROM {name} WHERE event_date BETWEEN '2025-03-01' AND '2025-03-07' GROUP BY ALL"
-        for (view, figure), name in zip(serving.HEADLINES.items(), statements)
-    ]
-    overview = " UNION ALL ".join([*parts, "SELECT 'dq_summary', layer_label, 1, row_count FROM rows_by_layer"])
     served = QUERIES["served_datasets"](spark, awkward_dir)
-    assert_same_rows(served, run_sql(plain_sql("overview", overview=overview, **early), awkward_dir))
+    assert_same_rows(served, run_sql(plain_sql("dataset_overview", **early), awkward_dir))
     assert not any(layer in file for file in served.inputFiles() for layer in ("/stg/", "/ods/"))
 
 
