@@ -5,8 +5,8 @@ weighted Jaccard similarity of their bags reaches the threshold, and a class is
 
 1. Texts are sketched where they are read, and equal texts become one node.
 2. Nodes that agree in a band share a bucket. Each is compared with the bucket's most central node only.
-3. That settles most buckets. In the others, an exact prefix filter names the pairs that could still join two
-   classes, so a passage that millions of texts share brings no pairs, and no bucket has to be capped.
+3. That settles most buckets. The nodes of the others go through the exact join of `overlaps`, in which a
+   passage that millions of texts share brings no comparisons. So no bucket is capped or expanded into pairs.
 
 Every link is checked on the whole bags. With the default bands, a pair exactly at 0.8 shares no bucket three
 times in a million, and a pair at 0.85 seven times in a billion.
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from footfall.llm.corpus import keyed_rows, keyed_texts
 from footfall.llm.darts import WeightedSets, band_keys, signatures
+from footfall.llm.overlaps import SLACK, linked_components, needed_overlap, shared_entries
 from footfall.llm.tasks import Columns, describe_texts
 from footfall.llm.words import GOLDEN, as_lists, bounds_of, places_within, scramble, split_words
 from footfall.operators.components import connected_components
@@ -29,9 +30,6 @@ from footfall.operators.skew import hot_keys, largest_groups, salted_join, sampl
 from footfall.operators.versions import newest_per_key
 from footfall.sources.storage import stage
 
-# Keeps rounding from ruling out a pair that lies exactly on a bound.
-_SLACK = 1e-6
-
 
 @dataclass(frozen=True)
 class Likeness:
@@ -111,7 +109,8 @@ def _classes(docs: DataFrame, likeness: Likeness) -> DataFrame:
     placed = _in_components(nodes.select("node", "doc_id", "digest"), components)
     first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "digest")).alias("first")
     classes = placed.groupBy("component").agg(first, F.count("*").alias("size")).where("size > 1")
-    named = salted_join(placed, classes, "component", "node", _hot(components, "component"), "left")
+    large = hot_keys(sample_for_keys(components), "component")
+    named = salted_join(placed, classes, "component", "node", large, "left")
     alone = F.isnull("first")
     firsts = named.select(
         "digest",
@@ -122,29 +121,18 @@ def _classes(docs: DataFrame, likeness: Likeness) -> DataFrame:
     return rows.select("key", "class_id", F.expr("first_text AND key.doc_id <=> class_id").alias("keep"))
 
 
-def _hot(rows: DataFrame, key: str) -> list:
-    return hot_keys(sample_for_keys(rows), key)
-
-
-def _shared(entries: DataFrame, key: str, hot: list) -> DataFrame:
-    """The entries whose key another node has too, with the `count` of nodes that have it."""
-    return salted_join(entries, entries.groupBy(key).count().where("count > 1"), key, "node", hot)
-
-
 def _components(texts: DataFrame, nodes: DataFrame, likeness: Likeness) -> DataFrame:
     entries = nodes.where("weight > 0").select("node", "weight", F.explode("buckets").alias("bucket"))
-    hot = _hot(entries, "bucket")
-    # The original of many copies shares more of its buckets than any copy does.
-    centrality = F.count("*").over(Window.partitionBy("node"))
-    members = stage(_shared(entries, "bucket", hot).withColumn("centrality", centrality))
+    shared, hot = shared_entries(entries, "bucket")
+    # The original of many copies has more company in its buckets than any copy does.
+    centrality = F.sum("count").over(Window.partitionBy("node"))
+    members = stage(shared.withColumn("centrality", centrality))
     bags = _bags_of(texts, nodes.join(members, "node", "left_semi"), likeness)
 
     hubs = [row.centre.node for row in _centres(members.where(F.col("bucket").isin(hot))).collect()]
     central_links = _linked(_pairs_with_centres(members, hot, likeness.threshold), bags, hubs, likeness.threshold)
     components = connected_components(central_links, "node", "other")
-    unsettled = bags.join(_unsettled_nodes(members, hot, components), "node")
-    more_links = _linked(_pairs_across_components(unsettled, likeness.threshold), bags, hubs, likeness.threshold)
-    merges = more_links.select("component", "other_component")
+    merges = linked_components(_unsettled_nodes(members, hot, components), bags, likeness.threshold)
     return connected_components(merges.union(components), *merges.columns)
 
 
@@ -165,49 +153,26 @@ def _centres(members: DataFrame) -> DataFrame:
 
 def _pairs_with_centres(members: DataFrame, hot: list, threshold: float) -> DataFrame:
     paired = salted_join(members, _centres(members), "bucket", "node", hot).where("node != centre.node")
-    similar_size = F.least("weight", "centre.weight") + _SLACK >= threshold * F.greatest("weight", "centre.weight")
+    similar_size = F.least("weight", "centre.weight") + SLACK >= threshold * F.greatest("weight", "centre.weight")
     return paired.where(similar_size).select("node", F.col("centre.node").alias("other"))
 
 
-def _unsettled_nodes(members: DataFrame, hot: list, components: DataFrame) -> DataFrame:
-    """The nodes of buckets that span several components and hold pairs that were not compared."""
-    placed = _in_components(members.where("count > 2").select("bucket", "node"), components)
-    mixed = placed.groupBy("bucket").agg((F.min("component") < F.max("component")).alias("mixed")).where("mixed")
-    return salted_join(placed, mixed, "bucket", "node", hot).select("node", "component").distinct()
-
-
-def _pairs_across_components(bags: DataFrame, threshold: float) -> DataFrame:
-    """All pairs in different components that can reach the threshold, by prefix and position filtering.
-
-    After Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection" (2008). With shingles ordered
-    from rare to common, two bags overlap at most by what is left of each from their first shared shingle on.
-    That gives each shingle of a bag a `reach`: the weight of the heaviest partner that may first meet it there.
-    """
-    entries = bags.select("node", "component", F.size("shingles").alias("weight"), "shingles")
-    entries = stage(entries).withColumn("shingle", F.explode("shingles")).drop("shingles")
-    left = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "shingle"))
-    reach = left * (1 + 1 / threshold) - F.col("weight") + _SLACK
-    hot = _hot(entries, "shingle")
-    ranked = _shared(entries, "shingle", hot).withColumn("reach", reach).drop("count")
-    heavier = stage(ranked.where(F.col("reach") >= threshold * F.col("weight")))
-    lighter = heavier.where("reach >= weight").select(
-        "shingle", *[F.col(name).alias(f"other_{name}") for name in ("node", "component", "weight", "reach")]
-    )
-
-    # Meeting whole components first keeps the pairs inside a component from ever being formed.
-    offers = lighter.groupBy("shingle", "other_component").agg(
-        F.min("other_weight").alias("other_weight"), F.max("other_reach").alias("other_reach")
-    )
-    in_reach = "other_weight <= least(weight, reach) AND weight <= other_reach"
-    met = salted_join(heavier, offers, "shingle", "node", hot).where(f"component != other_component AND {in_reach}")
-    pairs = met.drop("other_weight", "other_reach").join(lighter, ["shingle", "other_component"]).where(in_reach)
-    once = pairs.where("other_weight < weight OR other_node < node")
-    return once.select("node", F.col("other_node").alias("other"), "component", "other_component")
-
-
 def _linked(pairs: DataFrame, bags: DataFrame, hubs: list, threshold: float) -> DataFrame:
     """The pairs of `node` and `other` whose exact similarity reaches the threshold. `hubs` are frequent others."""
     others = bags.select(F.col("node").alias("other"), F.col("shingles").alias("other_shingles"))
     both = salted_join(pairs.distinct().join(bags, "node"), others, "other", "node", hubs)
-    needed = (F.size("shingles") + F.size("other_shingles")) * (threshold / (1 + threshold)) - _SLACK
-    return both.where(F.size(F.array_intersect("shingles", "other_shingles")) >= needed).select(*pairs.columns)
+    needed = needed_overlap(F.size("shingles"), F.size("other_shingles"), threshold)
+    return both.where(F.size(F.array_intersect("shingles", "other_shingles")) >= needed).select("node", "other")
+
+
+def _unsettled_nodes(members: DataFrame, hot: list, components: DataFrame) -> DataFrame:
+    """The nodes of buckets that span several components and hold pairs that were not compared.
+
+    A node's `home` is its largest such bucket, and whether it is in the component of that bucket's centre.
+    """
+    placed = _in_components(members.where("count > 2"), components)
+    mixed, central = F.min("component") < F.max("component"), F.max(F.struct("centrality", "component"))["component"]
+    buckets = placed.groupBy("bucket").agg(mixed.alias("mixed"), central.alias("central")).where("mixed")
+    unsettled = salted_join(placed, buckets, "bucket", "node", hot).groupBy("node", "component", "weight")
+    home = F.struct((F.col("component") == F.col("central")).alias("is_central"), "bucket", "component").alias("home")
+    return unsettled.agg(F.max(F.struct("count", home))["home"].alias("home"))

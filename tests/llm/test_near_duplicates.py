@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from footfall.llm import near_duplicates
+from footfall.llm import near_duplicates, overlaps
 from footfall.llm.darts import WeightedSets, signatures
 from footfall.llm.near_duplicates import Likeness, drop_near_duplicates, near_duplicate_classes
 from footfall.llm.queries import duplicate_classes
@@ -47,7 +47,8 @@ def test_a_batch_of_tiny_texts_is_sketched_in_little_memory():
     assert peak < 50 * 2**20
 
 
-def test_classes_equal_those_of_comparing_all_pairs(spark, many_tasks):
+def test_classes_equal_those_of_comparing_all_pairs(spark, many_tasks, monkeypatch):
+    monkeypatch.setattr(overlaps, "BLOCK_SETS", 16)
     dice = random.Random(2)
     original, passage, refrain, exact = prose(dice, 200), prose(dice, 90), prose(dice, 9) + " ", prose(dice, 54)
     texts = [edited(dice, original, dice.randrange(1, 8)) for _ in range(120)]
@@ -79,6 +80,23 @@ def test_large_families_and_shared_passages_bring_few_pairs(spark, monkeypatch):
     assert sum(compared) < 10 * len(texts)
 
 
+def test_a_family_of_near_misses_is_joined_exactly_without_listing_its_pairs(spark, monkeypatch):
+    dice, seated, seats = random.Random(5), [], overlaps._seats
+    sets = [{*dice.sample(range(40), 37), *range(100 + 3 * node, 103 + 3 * node)} for node in range(700)]
+    links = {(one, other) for one, other in combinations(range(700), 2) if len(sets[one] & sets[other]) >= 37}
+
+    def counting(*arguments):
+        seated.append(seats(*arguments))
+        return seated[0]
+
+    monkeypatch.setattr(overlaps, "_seats", counting)
+    nodes = spark.range(700).selectExpr("id AS node", "id AS component", "40 AS weight", "0 AS home")
+    bags = frame(spark, list(enumerate(map(list, sets))), "node bigint, shingles array<bigint>")
+    found = {(other, one) for one, other in overlaps.linked_components(nodes, bags, 37 / 43).collect()}
+    assert links and found <= links and {*sum(found, ())} == {*sum(links, ())}
+    assert seated[0].count() <= 3 * len(sets)
+
+
 def test_the_query_equals_comparing_all_pairs(spark, small_dir):
     texts = dict(spark.read.parquet(f"{small_dir}/documents.parquet").select("doc_id", "text").collect())
     result = duplicate_classes(spark, small_dir)
