@@ -3,6 +3,7 @@
 import json
 import os
 import re
+import string
 from functools import lru_cache
 from itertools import pairwise
 
@@ -23,6 +24,10 @@ _RUN_WORDS = 64
 _SPACE, _LINE_FEED = 0x20, 0x0A
 # The first bytes of UTF-8 characters that cannot be white space.
 _NEVER_BLANK = np.array([byte > _SPACE and byte not in (0xC2, 0xE1, 0xE2, 0xE3) for byte in range(256)])
+_PUNCTUATION = np.array([chr(byte) in string.punctuation for byte in range(256)])
+_ALPHANUMERIC = np.array([chr(byte) in string.ascii_letters + string.digits for byte in range(256)])
+# After this first byte, all second bytes but those of the signs for times and divided by make a Latin letter.
+_LATIN_LEAD, _LATIN_SIGNS = 0xC3, (0x97, 0xB7)
 
 
 class Encoder:
@@ -113,7 +118,7 @@ def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Pieces that the byte-level pattern would keep apart too, and the number of pieces before each text.
 
     The pattern always parts the last blank before a word from what precedes it. A space then goes with the word,
-    and a line feed stands alone.
+    and a line feed stands alone. It also parts punctuation from a letter or digit before it.
     """
     texts = texts.cast(pa.large_string())
     offsets = np.frombuffer(texts.buffers()[1], np.int64, len(texts) + 1, texts.offset * 8)
@@ -125,6 +130,9 @@ def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     blanks = blanks[_NEVER_BLANK[content[blanks + 1]] & ~cut[blanks + 1]]
     cut[blanks] = True
     cut[blanks[content[blanks] == _LINE_FEED] + 1] = True
+    marks = np.flatnonzero(_PUNCTUATION[content[2:]]) + 2
+    after_accent = (content[marks - 2] == _LATIN_LEAD) & ~np.isin(content[marks - 1], _LATIN_SIGNS)
+    cut[marks[_ALPHANUMERIC[content[marks - 1]] | after_accent]] = True
     cuts = np.flatnonzero(cut)
     words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(content))
     return words, np.searchsorted(cuts, offsets)

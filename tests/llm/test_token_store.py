@@ -20,7 +20,7 @@ from footfall.llm.token_store import read_tokens, write_tokens
 from footfall.llm.tokenizing import Encoder
 from tests.llm.corpora import frame, in_order, prose, with_clashes
 
-PIECES = [*" \n\t\r\x0b\x1c\x85\xa0\u2003\u3000.é日😀7", " ", "\n", "the", "'s", "'", "«", "<|endoftext|>"]
+PIECES = [*" \n\t\r\x0b\x1c\x85\xa0\u2003\u3000.,_é×日😀7", " ", "\n", "the", "'s", "'", "«", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
