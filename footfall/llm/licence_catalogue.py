@@ -1,4 +1,4 @@
-"""The licences that are known out of the box: whole texts, standard file headers and one-line notices."""
+"""The licences that are known out of the box: whole texts, standard file headers, one-line notices and tags."""
 
 from collections.abc import Iterator
 from importlib.resources import files
@@ -35,11 +35,29 @@ _CC_LICENCES = ["BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND"]
 _CC_TERMS = {"BY": "Attribution", "SA": "ShareAlike", "ND": "NoDerivatives", "NC": "NonCommercial"}
 _CC_VERSIONS = {"2.0": "Generic", "2.5": "Generic", "3.0": "Unported", "4.0": "International"}
 
+# The canonical digests of long licences: of the whole text, and of the terms without the appendix if there is one.
+_LONG_LICENCES = {
+    "Apache-2.0": ["0f8ddda6f04cb1fdd8f8aab255d365c0", "1057dffd89ffc60d5d06831927537a6b"],
+    "Artistic-1.0-Perl": ["e6d4b2216e7b94f78e35763deaf6983f"],
+    "CC0-1.0": ["d474f3f24b9d3daddc2a367042d3a65f"],
+    "GFDL-1.2-only": ["1a94183114055bcc2010d6be26f41c20"],
+    "GFDL-1.3-only": ["6f400dbadbdcdd05c671a1b5c8a5a8bd"],
+    "GPL-1.0-only": ["6196a2634fb8ff821cb0edb15f754642", "b6a067358195fcd2b76ff5cdf954c4dd"],
+    "GPL-2.0-only": ["94d5640a3f5bb6332776c300712eab54", "70ccf5b10cce13ce1a2f93fc3f0cef2d"],
+    "GPL-3.0-only": ["fd1f83ffc9d096f13604a32dce3a72d9", "185f5d176246c93dbf011b9548667da7"],
+    "LGPL-2.0-only": ["88ba7fd39c0221a8ed87d2953a858005", "8f64fecd73aea16bf4be825a39679e27"],
+    "LGPL-2.1-only": ["f1471c03b27dfbe0996a28424e4f8133", "5b8d6a8249f71901023a037ccd44fb02"],
+    "LGPL-3.0-only": ["ee8f58efa617eb40514e450f6d1ff0d6"],
+    "MPL-1.1": ["24c3efc2027b4446bdf09d0ba29a341f"],
+    "MPL-2.0": ["db76659f4d7cad807d38ece0dcb2364f"],
+}
+
 
 def known_licences() -> list[tuple[str, str, str]]:
     """Rows of SPDX id, family and text. A licence has one row for each wording."""
     names = list(_named())
     rows = [(spdx, f"Licensed under {name}{end}") for spdx, name in names for end in ("", " License")]
+    rows += [(spdx, f"SPDX-License-Identifier: {spdx}") for spdx in dict(names) | _LONG_LICENCES]
     for file in (files(__package__) / "licence_texts").iterdir():
         spdx, text = file.name.removesuffix(".txt"), file.read_text(encoding="utf-8")
         own_names = [name for named, name in names if named == spdx]
@@ -48,6 +66,11 @@ def known_licences() -> list[tuple[str, str, str]]:
     return [(spdx, _family(spdx), text) for spdx, text in rows]
 
 
+def known_digests() -> list[tuple[str, str, str]]:
+    """Rows of SPDX id, family and canonical digest in hex, for the licences whose texts are not shipped."""
+    return [(spdx, _family(spdx), digest) for spdx, digests in _LONG_LICENCES.items() for digest in digests]
+
+
 def _titles(name: str) -> list[str]:
     return [f"{name} License", f"The {name} License", f"The {name} License ({name})"]
 

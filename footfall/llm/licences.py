@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.llm.corpus import keyed_texts, report, text_of
-from footfall.llm.licence_catalogue import FAMILIES, known_licences
+from footfall.llm.licence_catalogue import FAMILIES, known_digests, known_licences
 from footfall.llm.tasks import Columns, describe_texts
 from footfall.llm.words import as_lists, bounds_of, split_words
 from footfall.sources.storage import stage
@@ -65,7 +65,7 @@ _OPENING = re.compile(
 )
 # A copyright line has a sign or a year, unlike a wrapped line of a licence that begins with "copyright notice".
 _COPYRIGHT_LINE = r"(?i)^\W*(?:copyright\W*(?:\(c\)|©|\d{4}|year|yyyy)|©|\(c\)\W*\d{4}|all rights reserved\W*$)"
-_LIST_MARKER = r"^\W*(?:\d{1,2}|[a-h])[.)]\s"
+_LIST_MARKER = r"(?i)^\W*(?:\d{1,2}|[a-h])[.)]\s"
 
 
 def scan_licences(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFrame:
@@ -73,8 +73,8 @@ def scan_licences(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
 
     Besides the entire text, each whole paragraph and each whole line is looked up, which finds the header of a
     source file and the notice under an article. `catalogue` has `licence`, `family` and `text`, and defaults to
-    the built-in one. If several licences have the same text, all are listed and the first names it; a family
-    that is not in `FAMILIES` counts as the strictest.
+    the built-in one; an optional `canonical_digest` in hex stands in for a row's text. If several licences have
+    the same text, all are listed and the first names it; a family that is not in `FAMILIES` counts as the strictest.
 
     Null and wordless texts match nothing: the list is empty and the other two columns are null. Repeated rows
     get the same result, other columns are ignored, and no rows give none.
@@ -93,7 +93,9 @@ def scan_licences(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
 
 def built_in_catalogue(spark: SparkSession) -> DataFrame:
     """Common software and Creative Commons licences. Add rows to it to recognise more."""
-    return spark.createDataFrame(pa.table(list(zip(*known_licences())), names=["licence", "family", "text"]))
+    texts = pa.table(list(zip(*known_licences())), names=["licence", "family", "text"])
+    digests = pa.table(list(zip(*known_digests())), names=["licence", "family", "canonical_digest"])
+    return spark.createDataFrame(pa.concat_tables([texts, digests], promote_options="default"))
 
 
 def canonical_digests(texts: pa.Array) -> Columns:
@@ -128,6 +130,8 @@ def _with_standard_phrases(unit: bytes) -> bytes:
 
 
 def _digested(catalogue: DataFrame) -> DataFrame:
-    rows = catalogue.select("licence", "family", text_of().alias("text"))
+    stated = F.unhex("canonical_digest") if "canonical_digest" in catalogue.columns else F.lit(None).cast("binary")
+    rows = catalogue.select("licence", "family", stated.alias("stated"), text_of().alias("text"))
     digested = describe_texts(rows, canonical_digests, "digests array<binary>")
-    return stage(digested.select("licence", "family", F.get("digests", 0).alias("digest")).distinct())
+    digest = F.coalesce("stated", F.get("digests", 0)).alias("digest")
+    return stage(digested.select("licence", "family", digest).distinct())

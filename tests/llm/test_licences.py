@@ -1,13 +1,33 @@
 import textwrap
 from importlib.resources import files
+from pathlib import Path
 
 import pyarrow as pa
+import pytest
 
-from footfall.llm.licence_catalogue import known_licences
+from footfall.llm.licence_catalogue import known_digests, known_licences
 from footfall.llm.licences import canonical_digests, scan_licences
 from footfall.llm.queries import document_licences
 from tests.llm.corpora import frame, in_order, rows_of, with_clashes
 
+# Where Debian and its relatives keep the long licences, and the SPDX id of each file.
+SYSTEM_LICENCES = Path("/usr/share/common-licenses")
+SYSTEM_FILES = {
+    "Apache-2.0": "Apache-2.0",
+    "Artistic": "Artistic-1.0-Perl",
+    "CC0-1.0": "CC0-1.0",
+    "GFDL-1.2": "GFDL-1.2-only",
+    "GFDL-1.3": "GFDL-1.3-only",
+    "GPL-1": "GPL-1.0-only",
+    "GPL-2": "GPL-2.0-only",
+    "GPL-3": "GPL-3.0-only",
+    "LGPL-2": "LGPL-2.0-only",
+    "LGPL-2.1": "LGPL-2.1-only",
+    "LGPL-3": "LGPL-3.0-only",
+    "MPL-1.1": "MPL-1.1",
+    "MPL-2.0": "MPL-2.0",
+}
+
 
 def licence_text(spdx: str) -> str:
     return (files("footfall.llm") / "licence_texts" / f"{spdx}.txt").read_text()
@@ -16,10 +36,30 @@ def licence_text(spdx: str) -> str:
 def test_no_two_licences_share_a_digest():
     ids, _, texts = zip(*known_licences())
     (digests,) = canonical_digests(pa.array(texts))
-    whole = {(spdx, own[0]) for spdx, own in zip(ids, digests)}
+    whole = {(spdx, own[0].hex()) for spdx, own in zip(ids, digests)}
+    whole |= {(spdx, digest) for spdx, _, digest in known_digests()}
     assert len(whole) == len({digest for _, digest in whole})
 
 
+def test_long_licences_are_known_by_their_digests_with_and_without_appendix(spark):
+    if not all((SYSTEM_LICENCES / name).exists() for name in SYSTEM_FILES):
+        pytest.skip(f"the licence texts are not in {SYSTEM_LICENCES}")
+    cases = []
+    for name, spdx in SYSTEM_FILES.items():
+        text = (SYSTEM_LICENCES / name).read_text()
+        terms = "".join(text.partition("END OF TERMS AND CONDITIONS")[:2])
+        # The added clause is made up.
+        cases += [(text, spdx), (terms.upper().replace("LICENSE ", "LICENCE "), spdx), (text + "Not on Sundays.", None)]
+    docs = frame(spark, [(doc, text) for doc, (text, _) in enumerate(cases)])
+    assert [row.licence for row in sorted(scan_licences(docs).collect())] == [spdx for _, spdx in cases]
+
+
+def test_a_tag_names_one_licence(spark):
+    texts = ["// SPDX-License-Identifier: GPL-2.0-or-later\nint main;", "# SPDX-License-Identifier: MIT AND Unknown"]
+    found = scan_licences(frame(spark, list(enumerate(texts))))
+    assert rows_of(found) == [(0, None, ["GPL-2.0-or-later"], "copyleft"), (1, None, [], None)]
+
+
 def test_layout_and_spelling_do_not_matter_but_terms_do(spark):
     # The holders are made up, and the licences are altered on purpose.
     mit, bsd = licence_text("MIT"), licence_text("BSD-3-Clause").replace("HOLDER", "OWNER").replace("1.", "*")
