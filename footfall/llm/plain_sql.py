@@ -3,6 +3,7 @@
 from footfall.llm.url_filter import UNWANTED
 
 # Each page's host and path, the longest site rule or else the longest unwanted glob that fits, and the verdict.
+# It takes every address to be canonical as it is written.
 URL_VERDICTS = f"""
 WITH addresses AS (
     SELECT page_id,

@@ -1,17 +1,22 @@
 """Allowing and blocking pages by their address.
 
-A canonical address is the lower-cased host followed by the path, without scheme, query and fragment. Site
-rules and glob patterns are packed into one bit-parallel automaton, which reads each address once, in the task
-that scans it. Nothing is shuffled.
+An address is the lower-cased host followed by the path, without scheme, query and fragment. Site rules and glob
+patterns are packed into one bit-parallel automaton, which reads each address in the task that scans it. The few
+that are not canonical as written are read again in canonical form, so a port, an escape or a `..` evades no
+pattern. Nothing is shuffled.
 """
 
 import re
 from collections.abc import Mapping
+from dataclasses import dataclass
+from string import ascii_lowercase, ascii_uppercase
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from footfall.llm.addresses import IRREGULAR, canonical, lower_host
 from footfall.llm.corpus import text_of
 from footfall.llm.globs import Automaton, Step, literal
 from footfall.llm.tasks import ship_library
@@ -33,7 +38,6 @@ UNWANTED = dict.fromkeys(
     BLOCK,
 )
 
-_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _ADDRESS = "://([^/?#]*)([^?#]*)"
 _GLOB_STEP = re.compile(r"(?P<star>\*+)|(?P<any>\?)|\[(?P<not>!?)(?P<set>[^]]+)]|(?P<plain>.)", re.DOTALL)
 _SET_MEMBER = re.compile(r"(.)(?:-(.))?", re.DOTALL)
@@ -48,6 +52,9 @@ def judge_urls(pages: DataFrame, sites: Mapping[str, str], globs: Mapping[str, s
     first slash matches the host, and without a slash any path fits. Site rules come before globs, then the
     longest wins, and 'block' wins a tie. What nothing fits is allowed.
 
+    `rule` is a site rule that fits the address as it is written. Without one, the canonical address decides, and
+    `glob` names what fits that, be it a glob or a site rule.
+
     The host runs from the first `://` to the next `/`, `?` or `#`. A null `url`, or one without `://`, has an
     empty host and path. Addresses of any length are read whole. Rows are independent, so null or repeated ids
     are handed on and no rows give none. Other columns are ignored.
@@ -67,30 +74,46 @@ def _judged(pages: DataFrame, carried: Column, sites: Mapping[str, str], globs:
 
     @F.arrow_udf("rule string, verdict string, glob string")
     def ruling(addresses: pa.Array) -> pa.Array:
-        automaton, rulings = compiled.value
-        return rulings.take(automaton.first_matches(addresses.to_numpy(zero_copy_only=False)) + 1)
+        return compiled.value.judge(addresses)
 
-    host = F.translate(F.regexp_extract(text_of("url"), _ADDRESS, 1), _UPPER, _UPPER.lower())
+    host = F.translate(F.regexp_extract(text_of("url"), _ADDRESS, 1), ascii_uppercase, ascii_lowercase)
     path = F.regexp_extract(text_of("url"), _ADDRESS, 2)
     parts = pages.select(carried.alias("carried"), host.alias("host"), path.alias("path"))
     return parts.withColumn("ruling", ruling(F.concat("host", "path")))
 
 
-def _compile(sites: Mapping[str, str], globs: Mapping[str, str]) -> tuple[Automaton, pa.StructArray]:
+@dataclass(frozen=True)
+class _Rulebook:
     """All patterns in order of precedence, and their rulings after the one for no match."""
+
+    automaton: Automaton
+    rulings: pa.StructArray
+
+    def judge(self, addresses: pa.Array) -> pa.StructArray:
+        written = addresses.to_numpy(zero_copy_only=False)
+        matches = self.automaton.first_matches(written) + 1
+        rule = self.rulings.field("rule").take(matches)
+        again = pc.and_(rule.is_null(), pc.match_substring_regex(addresses, IRREGULAR)).to_numpy(zero_copy_only=False)
+        matches[again] = self.automaton.first_matches([canonical(address) for address in written[again]]) + 1
+        site, verdict, glob = self.rulings.take(matches).flatten()
+        otherwise = pc.if_else(rule.is_null(), pc.coalesce(site, glob), None)
+        return pa.StructArray.from_arrays([rule, verdict, otherwise], fields=list(self.rulings.type))
+
+
+def _compile(sites: Mapping[str, str], globs: Mapping[str, str]) -> _Rulebook:
     patterns, rulings = [], [{"verdict": ALLOW}]
     for kind, rules, spell_out in (("rule", sites, _site_patterns), ("glob", globs, _glob_patterns)):
         for rule in sorted(rules, key=lambda text: (-len(text), rules[text] != BLOCK, text)):
             if rules[rule] not in (ALLOW, BLOCK):
                 raise ValueError(f"{rule} must be '{ALLOW}' or '{BLOCK}', not {rules[rule]!r}")
             host, slash, path = rule.partition("/")
-            for pattern in spell_out(host.translate(str.maketrans(_UPPER, _UPPER.lower())), slash + path):
+            for pattern in spell_out(lower_host(host), slash + path):
                 patterns.append(pattern)
                 rulings.append({kind: rule, "verdict": rules[rule]})
     automaton = Automaton(patterns)
     if automaton.size > MAX_AUTOMATON_BYTES:
         raise ValueError(f"the rules need {automaton.size} bytes of masks; apply them in several passes")
-    return automaton, pa.array(rulings, pa.struct(dict.fromkeys(("rule", "verdict", "glob"), pa.string())))
+    return _Rulebook(automaton, pa.array(rulings, pa.struct(dict.fromkeys(("rule", "verdict", "glob"), pa.string()))))
 
 
 def _site_patterns(host: str, path: str) -> list[list[Step]]:

@@ -1,8 +1,14 @@
+import posixpath
 import random
+import re
 from fnmatch import fnmatchcase
 
+import pyarrow.compute as pc
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
+from footfall.llm.addresses import IRREGULAR, canonical
 from footfall.llm.plain_sql import URL_VERDICTS
 from footfall.llm.queries import SITE_RULES, url_verdicts
 from footfall.llm.url_filter import drop_blocked, judge_urls
@@ -12,6 +18,36 @@ from tests.llm.corpora import frame, in_order, physical_plan, rows_of, with_clas
 SCHEMA = "page_id bigint, url string"
 
 
+def tidied(host: str, path: str) -> tuple[str, str]:
+    if not host + path:
+        return "", ""
+    folder = "/" if path.endswith(("/", "/.", "/..")) else ""
+    return re.sub(r"\.+", ".", host).strip("."), re.sub("/+", "/", posixpath.normpath(path or "/") + folder)
+
+
+@settings(max_examples=1000, deadline=None, database=None, derandomize=True)
+@given(st.lists(st.sampled_from(["a", "é", ".", "/", "@", ":", "8", "%2e", "%41", "\n"]), max_size=8).map("".join))
+def test_only_irregular_addresses_need_a_canonical_form(address):
+    assert pc.match_substring_regex(address, IRREGULAR).as_py() or canonical(address) == address
+
+
+def test_another_spelling_of_an_address_evades_no_pattern(spark):
+    # The addresses and the password are made up.
+    cases = [
+        ("http://a.xxx:8080/", None, "block", "*.xxx"),
+        ("http://a.%58xx./", None, "block", "*.xxx"),
+        ("http://a.org/%77p-admin/users", None, "block", "*/wp-admin/*"),
+        ("http://a.org/docs/..//./wp-login.php", None, "block", "*/wp-login.php"),
+        ("http://user:word@example.com:443/x/%2E%2E/de/", None, "block", "example.com/de/"),
+        ("http://example.net:443/en/", None, "allow", "example.net/en/"),
+        ("http://a.net", None, "block", "net/"),
+        ("http://example.com/de/%61", "example.com/de/", "block", None),
+        ("http://casino@a.org/wp-admin/../../../%ff", None, "allow", None),
+    ]
+    pages = frame(spark, [(page, case[0]) for page, case in enumerate(cases)], SCHEMA)
+    assert [row[3:] for row in sorted(judge_urls(pages, SITE_RULES).collect())] == [case[1:] for case in cases]
+
+
 def test_hundreds_of_globs_agree_with_matching_each_alone(spark):
     dice = random.Random(1)
 
@@ -29,7 +65,7 @@ def test_hundreds_of_globs_agree_with_matching_each_alone(spark):
                 return glob
 
     pages = frame(spark, [(page, f"http://{host}{path}") for page, (host, path) in enumerate(addresses)], SCHEMA)
-    expected = [winner(*address) for address in addresses]
+    expected = [winner(*tidied(*address)) for address in addresses]
     assert [row.glob for row in sorted(judge_urls(pages, {}, globs).collect())] == expected
     assert len(set(expected)) > 50 and None in expected
 
@@ -49,7 +85,8 @@ def test_odd_rows(spark):
         ("http://notexample.net/en/", "notexample.net", "/en/", "net/", "block"),
         ("http://example.net/EN/", "example.net", "/EN/", "net/", "block"),
         ("http://net/", "net", "/", "net/", "block"),
-        ("http://a.net?to=/", "a.net", "", None, "allow"),
+        ("http://a.net?to=/", "a.net", "", None, "block"),
+        ("http://example.com?to=/de/", "example.com", "", None, "allow"),
         ("http://a.com/x.net/", "a.com", "/x.net/", None, "allow"),
         ("x://É.org/fr/\n://b.net/", "É.org", "/fr/\n://b.net/", "org/fr/", "allow"),
         ("http://casino.example.org/fr/", "casino.example.org", "/fr/", "org/fr/", "allow"),
