@@ -7,7 +7,7 @@ A cell that is left with one digest gives it away, and taking that digest out fr
 peeling gets stuck, the difference is too large for the table, and wider tables are tried.
 
 A paragraph is a line that is not blank, without the white space around it. Order and repeats don't count.
-All of this is SQL on arrays within a row: nothing is shuffled, and no Python runs on the executors. Tables
+All of this is SQL on arrays within a row: no text is shuffled, and no Python runs on the executors. Tables
 hold only their occupied cells, in order, so the cost follows the paragraphs and not the width.
 """
 
@@ -16,7 +16,12 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from footfall.errors import CheckFailed
 from footfall.llm.corpus import doc_id, text_of
+from footfall.operators.frames import union_all
+from footfall.operators.lookups import possibly_matching
+from footfall.operators.versions import newest_per_key
+from footfall.sources.storage import stage
 
 ROWS = 3
 # A stored fingerprint has this many cells per row, which is enough for about 25 differing paragraphs.
@@ -49,20 +54,36 @@ def compare_versions(docs: DataFrame, versions: Sequence[str], keep: Sequence[Co
     compared = docs.select(F.struct(*keep).alias("kept"), *digests).withColumns(tables).withColumns(changes)
 
     def outcome(n: int) -> Column:
-        change, paragraphs = F.col(f"change_{n}"), F.size("digests_0")
-        likeness = F.try_divide(paragraphs - F.size(change["removed"]), paragraphs + F.size(change["added"]))
-        return F.struct(
-            _as_text(F.col(f"table_{n}")).alias("fingerprint"),
-            F.sort_array(change["removed"]).alias("removed"),
-            F.sort_array(change["added"]).alias("added"),
-            change["width"].alias("width"),
-            F.coalesce(likeness, F.lit(1.0)).alias("likeness"),
-        )
+        fingerprint = _as_text(F.col(f"table_{n}")).alias("fingerprint")
+        return F.struct(fingerprint, *_described(F.col(f"change_{n}"), F.size("digests_0")))
 
     outcomes = [outcome(n).alias(name) for n, name in enumerate(versions, 1)]
     return compared.select("kept.*", _as_text(F.col("table_0")).alias("fingerprint"), *outcomes)
 
 
+def compare_snapshots(old: DataFrame, new: DataFrame) -> DataFrame:
+    """For each `doc_id` of two snapshots of a corpus, the paragraphs `removed` and `added`, `width` and `likeness`.
+
+    Only the tables are joined, so a document of any length costs a few cells of shuffle. The snapshots are
+    scanned again for the documents whose difference did not peel, each time with tables 16 times as wide.
+
+    A null text is empty, and so is a document in the snapshot that lacks it. Null is an id like any other. Of
+    several rows with one id, that with the greatest hash of its text counts. Other columns are ignored, and no
+    rows give none.
+    """
+    snapshots = [docs.select(F.struct(doc_id()).alias("id"), text_of().alias("text")) for docs in (old, new)]
+    settled, stuck = [], None
+    for width in (WIDTH, *_RETRY_WIDTHS[1::2]):
+        before, after = (texts if stuck is None else possibly_matching(texts, stuck) for texts in snapshots)
+        pairs = _sketches(before, width, "old").join(_sketches(after, width, "new"), "id", "full")
+        attempt = stage(_peeled_pairs(pairs if stuck is None else pairs.join(stuck, "id", "left_semi"), width))
+        settled.append(attempt.where("peeled").select("id.doc_id", "removed", "added", "width", "likeness"))
+        stuck = attempt.where("NOT peeled").select("id")
+        if stuck.isEmpty():
+            return union_all(settled)
+    raise CheckFailed(f"the differences of {stuck.count()} documents peel at no width")
+
+
 def fingerprint_difference(old: Column, new: Column) -> Column:
     """From two stored fingerprints alone, the digests `removed` and `added`; null if there are too many."""
 
@@ -79,6 +100,30 @@ def paragraph_digests(text: Column) -> Column:
     return F.array_distinct(F.transform(F.array_remove(lines, ""), lambda paragraph: F.xxhash64(paragraph)))
 
 
+def _sketches(texts: DataFrame, width: int, name: str) -> DataFrame:
+    """One row per `id`, with a struct of its number of `paragraphs` and their `table`."""
+    digested = texts.select("id", F.xxhash64("text").alias("hash"), paragraph_digests(F.col("text")).alias("digests"))
+    sketch = F.struct(F.size("digests").alias("paragraphs"), _table(F.col("digests"), width).alias("table"))
+    return newest_per_key(digested.select("id", "hash", sketch.alias(name)), ["id"], ["hash"]).drop("hash")
+
+
+def _peeled_pairs(pairs: DataFrame, width: int) -> DataFrame:
+    old, new = (F.coalesce(f"{name}.table", F.array()) for name in ("old", "new"))
+    changed = pairs.withColumn("change", _peel(_subtract(old, new), F.lit(width)))
+    peeled = (F.size("change.cells") == 0).alias("peeled")
+    return changed.select("id", peeled, *_described(F.col("change"), F.coalesce("old.paragraphs", F.lit(0))))
+
+
+def _described(change: Column, old_paragraphs: Column) -> list[Column]:
+    likeness = F.try_divide(old_paragraphs - F.size(change["removed"]), old_paragraphs + F.size(change["added"]))
+    return [
+        F.sort_array(change["removed"]).alias("removed"),
+        F.sort_array(change["added"]).alias("added"),
+        change["width"].alias("width"),
+        F.coalesce(likeness, F.lit(1.0)).alias("likeness"),
+    ]
+
+
 def _change(version: int) -> Column:
     """Peel the difference of the text's and a version's fingerprints, and then of ever wider tables."""
     old, new = F.col("digests_0"), F.col(f"digests_{version}")
@@ -135,8 +180,8 @@ def _entries(digests: Column, count: int, width: Column) -> Column:
     return F.flatten(F.transform(digests, in_each_row))
 
 
-def _table(digests: Column) -> Column:
-    return _add_up(_entries(digests, 1, F.lit(WIDTH)))
+def _table(digests: Column, width: int = WIDTH) -> Column:
+    return _add_up(_entries(digests, 1, F.lit(width)))
 
 
 def _subtract(table: Column, other: Column) -> Column:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from footfall.llm.fingerprints import (
     WIDTH,
+    compare_snapshots,
     compare_versions,
     fingerprint_difference,
     fingerprint_documents,
@@ -46,6 +47,27 @@ def test_stored_fingerprints_alone_give_a_small_difference(spark):
     assert large.stored is None and tuple(empty.stored) == ([], [])
 
 
+def test_snapshots_are_compared_by_their_tables_and_large_differences_by_wider_ones(spark):
+    sizes = [(5000, 2, 1), (3, 700, 600), (4, 0, 0), *((n % 7 + 1, n % 40, n // 3) for n in range(90))]
+    docs = frame(spark, [(doc, *versions(*size)) for doc, size in enumerate(sizes)], SCHEMA)
+    digests = docs.select("doc_id", paragraph_digests(F.col("text")), paragraph_digests(F.col("new")))
+    rows = sorted(compare_snapshots(docs, docs.selectExpr("doc_id", "new AS text")).collect())
+    for row, (_, before, after), size in zip(rows, sorted(digests.collect()), sizes, strict=True):
+        assert (row.removed, row.added) == (sorted({*before} - {*after}), sorted({*after} - {*before}))
+        assert row.likeness == pytest.approx(size[0] / sum(size))
+    assert [row.width for row in rows[:3]] == [WIDTH, WIDTH * 16**2, WIDTH]
+
+
+def test_odd_snapshots(spark):
+    old = with_clashes(frame(spark, [(1, "gone"), (3, None), (None, "a\nb"), (4, "x"), (4, "y"), *[(5, "a")] * 9]))
+    new = with_clashes(frame(spark, [(2, "came"), (3, ""), (None, "a"), (4, "y"), (4, "x"), (5, "b" * 2_000_000)]))
+    changes = compare_snapshots(old, new).selectExpr("doc_id", "size(removed)", "size(added)", "likeness")
+    assert rows_of(changes) == in_order(
+        [(1, 1, 0, 0), (2, 0, 1, 0), (3, 0, 0, 1), (None, 1, 0, 0.5), (4, 0, 0, 1), (5, 1, 1, 0)]
+    )
+    assert compare_snapshots(old.limit(0), new.limit(0)).collect() == []
+
+
 def test_nothing_is_shuffled_and_no_python_runs(spark):
     docs = spark.range(3).selectExpr("id AS doc_id", "string(id) AS text", "'1' AS new")
     plan = physical_plan(compare_versions(docs, ["new"]))
