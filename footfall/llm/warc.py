@@ -26,6 +26,7 @@ from footfall.llm.warc_records import (
     parse_number,
     records_in_range,
 )
+from footfall.operators.lookups import possibly_matching
 from footfall.operators.skew import largest_groups, salted_join
 from footfall.sources.storage import stage
 
@@ -95,6 +96,22 @@ def read_warc(spark: SparkSession, location: str, split_bytes: int = SPLIT_BYTES
     return map_partitions(dealt, partial(_read_ranges, split_bytes, strict), RECORD_SCHEMA)
 
 
+def restore_pages(records: DataFrame) -> DataFrame:
+    """The `page_id`, `url` and `html` of every response and revisit among the records of `read_warc`.
+
+    A revisit gets the payload of a response with its digest, or null html if there is none. Only the payloads
+    that are revisited are shuffled. Bytes that are not UTF-8 become U+FFFD, and repeated records all stay.
+    """
+    responses = records.where("record_type = 'response'")
+    revisits = stage(records.where("record_type = 'revisit'").select("page_id", "url", "payload_digest", "offset"))
+    wanted = stage(revisits.groupBy("payload_digest").count())
+    revisited = possibly_matching(responses.select("payload_digest", "payload"), wanted.select("payload_digest"))
+    payloads, hot = revisited.dropDuplicates(["payload_digest"]), largest_groups(wanted, "payload_digest")
+    filled = salted_join(revisits, payloads, "payload_digest", "offset", hot, "left")
+    page = ["page_id", "url", F.make_valid_utf8(F.col("payload").cast("string")).alias("html")]
+    return responses.select(*page).union(filled.select(*page))
+
+
 def _write_file(folder: str, date: str, level: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     pages = (page for batch in batches for n in range(0, len(batch), 256) for page in batch.slice(n, 256).to_pylist())
     first = next(pages, None)

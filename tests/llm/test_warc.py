@@ -11,7 +11,7 @@ from pyspark.errors import PythonException
 from footfall.errors import CheckFailed
 from footfall.llm.plain_sql import ARCHIVE_RECORDS
 from footfall.llm.queries import archived_pages
-from footfall.llm.warc import read_warc, write_warc
+from footfall.llm.warc import read_warc, restore_pages, write_warc
 from footfall.llm.warc_records import encode_record, records_in_range
 from tests.comparing import assert_same_rows, run_sql
 from tests.llm.corpora import frame, in_order, prose, rows_of, with_clashes
@@ -77,6 +77,16 @@ def test_odd_rows_survive_the_round_trip_through_small_ranges(spark, tmp_path):
     assert plain.count(b"\r\nWARC-Date: 2025-01-02T03:04:05Z\r\n") == len(rows) + len(list(tmp_path.glob("*.warc.gz")))
 
 
+def test_revisits_get_their_payloads_back(spark, tmp_path):
+    rows = [(1, "a", "ü"), (2, "b", "ü"), (2, "b", "ü"), (None, None, "ü"), (3, "c", ""), (4, "d", ""), (5, "e", "one")]
+    rows += [(page, "u", "hot") for page in range(100, 1300)]
+    write_warc(frame(spark, rows, SCHEMA), str(tmp_path), CAPTURED)
+    records = read_warc(spark, str(tmp_path))
+    assert rows_of(restore_pages(records)) == in_order(rows)
+    assert rows_of(restore_pages(records.where("page_id IN (4, 5)"))) == [(4, "d", None), (5, "e", "one")]
+    assert restore_pages(records.limit(0)).collect() == []
+
+
 def test_small_payloads_are_not_revisited_and_archives_are_not_overwritten(spark, tmp_path):
     pages = frame(spark, [(1, "u", "abc"), (2, "u", "abc"), (3, "u", "abcd"), (4, "u", "abcd")], SCHEMA)
     write_warc(pages, str(tmp_path), CAPTURED, min_revisit_bytes=4)
