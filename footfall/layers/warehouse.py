@@ -147,6 +147,11 @@ class Warehouse(Layers):
         _write(table, _with_partitions(table, rows, F.lit(load_id)), self.folder(table))
         self.catalog.load_appended(table, load_id)
 
+    def rows_in_load(self, table: Table, load_id: str) -> int:
+        """How many rows are stored under a load's id. For a load that was never appended, no job is run."""
+        folders = [str(folder) for folder in self.folder(table).glob(f"month_id=*/load_id={load_id}")]
+        return self.spark.read.schema(table.schema).parquet(*folders).count() if folders else 0
+
     def merge(self, table: Table, rows: DataFrame, load_time: datetime) -> DataFrame:
         """Upsert one load of an entity, and return the stored table. The newest load wins."""
         newer = self.scan(table).where(F.col("dds_update_ts") > load_time)

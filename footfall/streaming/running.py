@@ -77,9 +77,19 @@ def batch_load_id(folder: SharedPath, batch_id: int) -> str:
 
 
 def append_batch(warehouse: Warehouse, parts: Mapping[Table, DataFrame], folder: SharedPath, batch_id: int) -> None:
-    """Append the parts of a micro-batch to their tables exactly once."""
+    """Append the parts of a micro-batch to their tables exactly once.
+
+    A replayed batch leaves the parts alone that are stored in full. Writing them again would give their rows new
+    files, which a stream that follows the table would take for new rows.
+    """
     load_id = batch_load_id(folder, batch_id)
-    run_together(warehouse.spark, [partial(warehouse.append, table, rows, load_id) for table, rows in parts.items()])
+
+    def append(table: Table, rows: DataFrame) -> None:
+        stored = warehouse.rows_in_load(table, load_id)
+        if not stored or stored != rows.count():
+            warehouse.append(table, rows, load_id)
+
+    run_together(warehouse.spark, [partial(append, *part) for part in parts.items()])
 
 
 def stream_folder(warehouse: Warehouse, name: str) -> SharedPath:

@@ -26,6 +26,7 @@ from footfall.streaming.counts import LiveEventCounts
 from footfall.streaming.entities import LiveEnrichedEvents, LiveVisits
 from footfall.streaming.live_table import LiveTable
 from footfall.streaming.repeats import UniqueRecords
+from footfall.streaming.running import append_batch
 from footfall.streaming.sessions import LiveSessions
 from tests.comparing import assert_same_rows, run_sql, tuples
 from tests.made_up import at, awkward_tables, browser, device, frame, landed, layers_of, uuid, write_inputs
@@ -87,6 +88,18 @@ def test_landing(in_batches, expected, warehouse):
     assert_same_rows(raw, expected("landed_records").drop_columns("kafka_msg_ts"))
 
 
+def test_a_replayed_landing_is_typed_once_and_a_torn_one_is_completed(spark, warehouse, folder):
+    rows = layers_of(spark, geo=[landed("broken", "2025-02-15"), landed("broken too", "2025-03-15")]).raw(GEO)
+    for _ in range(2):
+        append_batch(warehouse, {raw_table(GEO): rows}, folder, batch_id=0)
+        routing.start_typing(routing.stream_raw(warehouse, GEO), GEO, warehouse).awaitTermination()
+    assert_same_rows(warehouse.quarantine(GEO).drop("error_reason"), rows)
+
+    for attempt in (rows.where("raw = 'broken'"), rows):
+        append_batch(warehouse, {raw_table(GEO): attempt}, folder, batch_id=1)
+    assert_same_rows(warehouse.raw(GEO), rows.union(rows))
+
+
 def test_resuming_keeps_its_first_resume_point(spark, arrive, warehouse):
     stopped = frame(spark, [(LOAD_TIME, GEO.topic, 0, 10, LOAD_TIME, "old")], RAW_SCHEMA)
     warehouse.append(raw_table(GEO), stopped, "before-the-stop")
