@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm.corpus import KEY_TYPE, keyed_rows, keyed_texts, report, text_of
-from footfall.llm.edit_matching import PieceIndex
+from footfall.llm.edit_matching import WORD_SET_BYTES, PieceIndex
 from footfall.llm.prefix_sums import with_sum_before
 from footfall.llm.tasks import Columns, map_slices
 from footfall.operators.frames import no_rows, union_all
@@ -63,7 +63,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = Le
 def _leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
     spark = docs.sparkSession
     items = benchmark.select(F.col("item_id").cast("bigint"), text_of().alias("text")).where("text != ''").distinct()
-    placed = with_sum_before(items, [], ["item_id", "text"], F.octet_length("text"))
+    placed = with_sum_before(items, [], ["item_id", "text"], F.greatest(F.octet_length("text"), F.lit(WORD_SET_BYTES)))
     blocks = stage(placed.withColumn("block", F.expr(f"before div {rule.block_bytes}")))
 
     found = [no_rows(spark, _LEAK_SCHEMA)]

@@ -3,6 +3,9 @@
 A passage that may have k errors is cut into k + 1 pieces. The errors cannot touch them all, so every match
 holds one piece exactly. Only the surroundings of exact piece hits are measured, with the bit-parallel algorithm
 of Myers, "A Fast Bit-Vector Algorithm for Approximate String Matching Based on Dynamic Programming" (1999).
+
+Thousands of questions may open alike, and a text with that opening hits them all. So hits are sifted first: each
+word of a passage that is nowhere near the hit costs an error, which bit sets of words show for many hits at once.
 """
 
 from collections import defaultdict
@@ -12,11 +15,16 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from footfall.llm.words import GOLDEN, bounds_of, places_within, split_words
+from footfall.llm.words import GOLDEN, blocks_of, bounds_of, places_within, split_words
 
 # A longer piece is looked up by its first words, which can only add hits.
 _LOOKUP_WORDS = 5
 
+# The size of a bit set of words. Each passage has one, and so has each stretch of so many words of text.
+WORD_SET_BYTES = 64
+_STRETCH_WORDS = 16
+_HITS_AT_ONCE = 2**15
+
 
 class Match(NamedTuple):
     """A text's closest match with a passage, which ends just before the text's word `end`."""
@@ -51,6 +59,11 @@ class PieceIndex:
         self.shift, self.present = np.uint64(64 - bits), np.zeros(2**bits, bool)
         self.present[keys >> self.shift] = True
 
+        # How far from a hit the match of any passage with that key can extend.
+        _, firsts, sharing = np.unique(self.keys, return_index=True, return_counts=True)
+        self.reach = np.repeat(np.maximum.reduceat((self.lengths + self.budgets)[self.owners], firsts), sharing)
+        self.word_sets = _word_sets(self.words, words.owners, len(passages))
+
     def matches(self, texts: pa.Array) -> list[Match]:
         """For each text and passage that match within the passage's budget, the first of the closest matches."""
         words = split_words(texts)
@@ -80,11 +93,20 @@ class PieceIndex:
                 yield size, runs
 
     def _hits(self, words: np.ndarray) -> Iterator[tuple[int, int]]:
+        """The positions and pieces of the exact hits that have enough of their passage's words around them."""
+        stretches = _word_sets(words, np.arange(len(words)) // _STRETCH_WORDS, len(words) // _STRETCH_WORDS + 2)
         for _, runs in self._run_hashes(words):
             positions = np.flatnonzero(self.present[(runs >> self.shift).view(np.int64)])
             first, last = (np.searchsorted(self.keys, runs[positions], side) for side in ("left", "right"))
-            pieces = np.repeat(first, last - first) + places_within(last - first)
-            yield from zip(np.repeat(positions, last - first).tolist(), pieces.tolist())
+            positions, first, counts = (column[last > first] for column in (positions, first, last - first))
+            absent = ~_words_around(stretches, positions, self.reach[first])
+            for block in blocks_of(counts, _HITS_AT_ONCE):
+                hits = np.repeat(np.arange(block.start, block.stop), counts[block])
+                pieces = first[hits] + places_within(counts[block])
+                passages = self.owners[pieces]
+                least_errors = np.bitwise_count(self.word_sets[passages] & absent[hits]).sum(axis=1)
+                possible = least_errors <= self.budgets[passages]
+                yield from zip(positions[hits[possible]].tolist(), pieces[possible].tolist())
 
 
 def closest_match(pattern: Sequence, text: Sequence) -> tuple[int, int]:
@@ -109,6 +131,21 @@ def closest_match(pattern: Sequence, text: Sequence) -> tuple[int, int]:
     return best
 
 
+def _word_sets(words: np.ndarray, owners: np.ndarray, count: int) -> np.ndarray:
+    """For each of `count` owners a row of 64-bit integers, in which each of its hashed words sets one bit."""
+    sets = np.zeros((count, WORD_SET_BYTES // 8), np.uint64)
+    columns, bits = np.divmod(words % np.uint64(8 * WORD_SET_BYTES), np.uint64(64))
+    np.bitwise_or.at(sets.reshape(-1), owners * sets.shape[1] + columns.view(np.int64), np.uint64(1) << bits)
+    return sets
+
+
+def _words_around(stretches: np.ndarray, positions: np.ndarray, reach: np.ndarray) -> np.ndarray:
+    """The union of the stretches within reach of each position. The last stretch lies beyond the text."""
+    low = np.maximum(positions - reach, 0) // _STRETCH_WORDS
+    high = np.minimum((positions + reach) // _STRETCH_WORDS + 1, len(stretches) - 1)
+    return np.bitwise_or.reduceat(stretches, np.column_stack([low, high]).reshape(-1))[::2]
+
+
 def _merged(starts: Sequence[int], before: int, after: int) -> Iterator[tuple[int, int]]:
     """The windows around ascending starts, joined where they overlap so that repetitive text is read once."""
     low, high = starts[0] - before, starts[0] + after

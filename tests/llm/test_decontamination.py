@@ -5,6 +5,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from footfall.llm import edit_matching
 from footfall.llm.decontamination import LeakRule, drop_contaminated, find_leaks
 from footfall.llm.edit_matching import PieceIndex, closest_match
 from footfall.llm.queries import benchmark_leaks
@@ -44,6 +45,23 @@ def test_pieces_lose_no_match(rate):
     assert sorted(index.matches(pa.array(map(" ".join, texts)))) == expected
 
 
+def test_an_opening_that_all_items_share_is_measured_only_where_an_item_follows(monkeypatch):
+    dice, opening, measured = random.Random(3), "which of the following is", []
+    endings = [prose(dice, dice.randrange(20, 50)) for _ in range(3000)]
+    texts = [f"{prose(dice, n)} {opening} {edited(dice, endings[n], n % 6)} {prose(dice, n % 3)}" for n in range(60)]
+    texts += [f"{prose(dice, 50)} {opening} {prose(dice, 50)}" for _ in range(60)]
+    items = [f"{opening} {ending}" for ending in endings]
+
+    def counting(pattern, text):
+        measured.append(pattern)
+        return closest_match(pattern, text)
+
+    monkeypatch.setattr(edit_matching, "closest_match", counting)
+    found = PieceIndex(pa.array(items), error_rate=0.2, min_words=5).matches(pa.array(texts))
+    assert sorted(found) == [(n, n, *closest_by_table(items[n].split(), texts[n].split())) for n in range(60)]
+    assert len(measured) < len(texts)
+
+
 def test_edited_items_are_found_whatever_the_blocks(spark):
     dice = random.Random(2)
     items = [prose(dice, dice.randrange(10, 90)) for _ in range(12)]
