@@ -10,17 +10,19 @@
 A score depends on the text alone, and scoring shuffles nothing.
 """
 
+import json
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from footfall.errors import CheckFailed
 from footfall.llm.corpus import doc_id, draw, text_of
 from footfall.llm.label_model import LabelModel, fit_label_model
 from footfall.llm.near_duplicates import Likeness
@@ -29,7 +31,7 @@ from footfall.llm.terms import covering_terms, find_terms, telling_terms
 from footfall.llm.voters import ABUSIVE_TERMS, Voters
 from footfall.llm.words import bounds_of, split_words
 from footfall.operators.frames import no_rows
-from footfall.sources.storage import stage
+from footfall.sources.storage import SharedPath, stage
 
 THRESHOLD = 0.7
 
@@ -87,6 +89,25 @@ class ToxicityModel:
     voters: Voters
     label_model: LabelModel
 
+    @classmethod
+    def load(cls, spark: SparkSession, location: str) -> "ToxicityModel":
+        """The model that `save` wrote there."""
+        if not (text := SharedPath(spark, location).read_text()):
+            raise CheckFailed(f"there is no model at {location}")
+        saved = json.loads(text)
+        features, voters = Features(**saved["features"]), Voters(**saved["voters"])
+        if features.terms != saved["terms"]:
+            raise CheckFailed(f"the model at {location} was trained with other hand-written lexicons")
+        label_model = LabelModel(**{name: np.array(values) for name, values in saved["label_model"].items()})
+        return cls(features, np.array(saved["weights"]), saved["intercept"], voters, label_model)
+
+    def save(self, spark: SparkSession, location: str) -> None:
+        """Write the model to a new JSON file, so that later crawls are scored by the same standard."""
+        file = SharedPath(spark, location)
+        if file.exists():
+            raise CheckFailed(f"{location} exists")
+        file.write_text(json.dumps(asdict(self) | {"terms": self.features.terms}, default=np.ndarray.tolist))
+
     def score(self, text: Column) -> Column:
         """The probability that a text is toxic."""
 

@@ -8,9 +8,10 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from footfall.errors import CheckFailed
 from footfall.llm.label_model import fit_label_model
 from footfall.llm.queries import standard_toxicity_model, toxicity_scores
-from footfall.llm.toxicity import THRESHOLD, train_toxicity
+from footfall.llm.toxicity import THRESHOLD, ToxicityModel, train_toxicity
 from footfall.llm.voters import Voters
 from tests.llm.corpora import edited, frame, physical_plan, prose, with_clashes, words
 
@@ -64,6 +65,20 @@ def test_without_labels_the_classifier_learns_words_that_no_voter_knows(spark):
     assert model.voter_accuracies()["insults"] > 0.9
 
 
+def test_a_saved_model_scores_as_before_and_is_not_overwritten(spark, tmp_path):
+    dice, location = random.Random(5), str(tmp_path / "model.json")
+    docs = frame(spark, [(doc, laced(dice, ["idiot", "scum", "xqa"] * (doc < 30))) for doc in range(150)])
+    with pytest.raises(CheckFailed, match="no model"):
+        ToxicityModel.load(spark, location)
+    model = train_toxicity(docs)
+    model.save(spark, location)
+    loaded = ToxicityModel.load(spark, location)
+    assert dict(loaded.scores(docs).collect()) == dict(model.scores(docs).collect())
+    assert loaded.voter_accuracies() == model.voter_accuracies()
+    with pytest.raises(CheckFailed, match="exists"):
+        model.save(spark, location)
+
+
 def test_a_toxic_family_of_copies_does_not_taint_its_ordinary_words(spark):
     dice = random.Random(3)
     ordinary = prose(dice, 200)
