@@ -78,8 +78,8 @@ def test_odd_rows_survive_the_round_trip_through_small_ranges(spark, tmp_path):
 
 
 def test_revisits_get_their_payloads_back(spark, tmp_path):
-    rows = [(1, "a", "ü"), (2, "b", "ü"), (2, "b", "ü"), (None, None, "ü"), (3, "c", ""), (4, "d", ""), (5, "e", "one")]
-    rows += [(page, "u", "hot") for page in range(100, 1300)]
+    rows = [(1, "a", "ü"), (2, "b", "ü"), (2, "b", "ü"), (None, None, "ü"), (3, "c", ""), (4, "d", "")]
+    rows += [(5, "e", "one"), *((page, "u", "hot") for page in range(100, 1300))]
     write_warc(frame(spark, rows, SCHEMA), str(tmp_path), CAPTURED)
     records = read_warc(spark, str(tmp_path))
     assert rows_of(restore_pages(records)) == in_order(rows)
