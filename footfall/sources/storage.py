@@ -5,6 +5,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from itertools import cycle
 
@@ -136,18 +137,25 @@ class Note:
         return max((tuple(json.loads(text)) for text in texts if text.endswith("\n")), default=(0, {}))
 
 
+_temporary_folder: ContextVar[SharedPath | None] = ContextVar("temporary_folder", default=None)
+
+
 def scratch_path(spark: SparkSession, label: str) -> SharedPath:
     """An unused path in the shared folder that `spark.checkpoint.dir` names.
 
     Only a local session may leave the setting out; it then gets a temporary folder.
     """
+    return _scratch_root(spark).new_child(label)
+
+
+def _scratch_root(spark: SparkSession) -> SharedPath:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
         if not context.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = _local_scratch()
-    return SharedPath(spark, root).new_child(label)
+    return SharedPath(spark, root)
 
 
 @cache
@@ -161,14 +169,14 @@ def stage(rows: DataFrame, path: SharedPath | None = None) -> DataFrame:
     The result is computed once, has no lineage, outlives lost executors, and has a known size by which
     Spark decides whether to broadcast it.
     """
-    path = path or scratch_path(rows.sparkSession, "stage")
+    path = path or _stage_path(rows.sparkSession)
     rows.write.parquet(str(path))
     return path.read_parquet(rows.schema)
 
 
 def stage_by_turns(spark: SparkSession) -> Callable[[DataFrame], DataFrame]:
     """`stage` for a loop in which each pass needs only the one before. Two new folders serve all passes."""
-    paths = cycle([scratch_path(spark, "pass"), scratch_path(spark, "pass")])
+    paths = cycle([_stage_path(spark), _stage_path(spark)])
 
     def keep(rows: DataFrame) -> DataFrame:
         path = next(paths)
@@ -176,3 +184,25 @@ def stage_by_turns(spark: SparkSession) -> Callable[[DataFrame], DataFrame]:
         return path.read_parquet(rows.schema)
 
     return keep
+
+
+@contextmanager
+def temporary_stages(spark: SparkSession) -> Iterator[None]:
+    """What this thread stages inside the block goes to a new folder, which is removed when the block succeeds."""
+    with _scratch_root(spark).work_folder("stages") as folder:
+        outer = _temporary_folder.set(folder)
+        try:
+            yield
+        finally:
+            _temporary_folder.reset(outer)
+
+
+def stage_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """`stage` the rows that `compute` returns, and free whatever it staged on the way to them."""
+    path = _stage_path(spark)
+    with temporary_stages(spark):
+        return stage(compute(), path)
+
+
+def _stage_path(spark: SparkSession) -> SharedPath:
+    return (_temporary_folder.get() or _scratch_root(spark)).new_child("stage")
