@@ -29,9 +29,18 @@ def possibly_matching(rows: DataFrame, wanted: DataFrame) -> DataFrame:
 
     `wanted` may be too large to broadcast, so a blocked Bloom filter of it is broadcast instead.
     """
+    return _join_filter(rows, wanted, "left_semi")
+
+
+def surely_different(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Exactly the rows that `possibly_matching` leaves out, again without shuffling any."""
+    return _join_filter(rows, wanted, "left_anti")
+
+
+def _join_filter(rows: DataFrame, wanted: DataFrame, how: str) -> DataFrame:
     hashed = F.xxhash64(*wanted.columns)
     word = F.pmod(F.shiftright(hashed, 6 * _BITS_PER_KEY), F.lit(FILTER_WORDS))
     bits = reduce(Column.bitwiseOR, [bit_of(F.shiftright(hashed, 6 * number)) for number in range(_BITS_PER_KEY)])
     words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
     in_filter = (word == F.col("_word")) & (bits.bitwiseAND(F.bitwise_not("_bits")) == 0)
-    return rows.join(F.broadcast(words), in_filter, "left_semi")
+    return rows.join(F.broadcast(words), in_filter, how)

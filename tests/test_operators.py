@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from footfall.operators.absorption import absorption_chances
 from footfall.operators.components import connected_components
-from footfall.operators.lookups import matching
+from footfall.operators.lookups import matching, possibly_matching, surely_different
 from footfall.operators.ordered import look_back
 from footfall.operators.skew import hot_keys, salted_join
 from footfall.operators.spans import merge_runs, to_spans
@@ -122,3 +122,13 @@ def test_thousands_of_slowly_draining_states_take_tens_of_passes(spark, caplog):
         found = dict(absorption_chances(frame(spark, steps, STEPS), "goal").collect())
     assert found == pytest.approx(solved_directly(steps), abs=1e-9)
     assert len(caplog.records) < 50
+
+
+@pytest.mark.parametrize("wanted", [[], [None], [0, 7, 7, 299, 1000]])
+def test_the_filter_puts_every_row_on_one_side_and_no_wanted_row_on_the_wrong_one(spark, wanted):
+    keys = [*range(300), 7, None, None]
+    rows, sought = (frame(spark, [(key,) for key in own], "key bigint") for own in (keys, wanted))
+    sides = (possibly_matching(rows, sought), surely_different(rows, sought))
+    near, far = (Counter(row.key for row in side.collect()) for side in sides)
+    assert near + far == Counter(keys)
+    assert far.keys().isdisjoint(wanted) and near.total() < 10
