@@ -232,7 +232,7 @@ def _parser() -> argparse.ArgumentParser:
 
     add(init, store).add_argument("--verify-only", action="store_true", help="check, but create nothing")
     add(publish, files, topics, sending)
-    add(load_files, store, files, clock).add_argument("--load-id", help="a load of the same id is replaced")
+    add(load_files, store, files, clock).add_argument("--load-id", help="makes the load safe to repeat")
 
     own = add(land, store, topics, pace)
     own.add_argument("--resume", action="store_true", help="skip what the raw tables held at the first start")

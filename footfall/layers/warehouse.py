@@ -141,16 +141,21 @@ class Warehouse(Layers):
         """Add one load. Appending the same rows under the same `load_id` again changes nothing."""
         if table.divided_by != "load_id" or table in ENTITY_TABLES:
             raise ValueError(f"{table} takes no appends")
-        if not re.fullmatch(rf"(?!{_UNIQUE})[\w-]+", load_id, re.ASCII):
-            raise ValueError(f"a load id has only letters, digits, dashes and underscores: {load_id!r}")
+        _check_load_id(load_id)
         self._finish_rewrite(table)
         _write(table, _with_partitions(table, rows, F.lit(load_id)), self.folder(table))
         self.catalog.load_appended(table, load_id)
 
+    def stored_load(self, table: Table, load_id: str) -> DataFrame | None:
+        """The rows that are stored under a load's id, or None if it was never appended."""
+        _check_load_id(load_id)
+        folders = [str(folder) for folder in self.folder(table).glob(f"month_id=*/load_id={load_id}")]
+        return self.spark.read.schema(table.schema).parquet(*folders) if folders else None
+
     def rows_in_load(self, table: Table, load_id: str) -> int:
         """How many rows are stored under a load's id. For a load that was never appended, no job is run."""
-        folders = [str(folder) for folder in self.folder(table).glob(f"month_id=*/load_id={load_id}")]
-        return self.spark.read.schema(table.schema).parquet(*folders).count() if folders else 0
+        rows = self.stored_load(table, load_id)
+        return 0 if rows is None else rows.count()
 
     def merge(self, table: Table, rows: DataFrame, load_time: datetime) -> DataFrame:
         """Upsert one load of an entity, and return the stored table. The newest load wins."""
@@ -252,6 +257,11 @@ class Warehouse(Layers):
         run_together(self.spark, writes)
 
 
+def _check_load_id(load_id: str) -> None:
+    if not re.fullmatch(rf"(?!{_UNIQUE})[\w-]+", load_id, re.ASCII):
+        raise ValueError(f"a load id has only letters, digits, dashes and underscores: {load_id!r}")
+
+
 def _folder_name(levels: Collection[str]) -> str:
     """SQL for the path of a row's folder, down to the last of these partition columns."""
     return " || '/' || ".join(f"'{level}=' || string({level})" for level in levels)

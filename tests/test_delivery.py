@@ -87,6 +87,22 @@ def test_a_direct_load_keeps_lines_as_they_are(tmp_path, warehouse):
     assert warehouse.raw(GEO).isEmpty()
 
 
+def test_a_repeated_load_adds_only_the_files_that_it_had_not_stored(tmp_path, warehouse):
+    load_files(warehouse, delivery(tmp_path / "cut_short", browser="a\nb"), LOAD_TIME, "monday")
+    stored = warehouse.raw(BROWSER).inputFiles()
+    load_files(warehouse, delivery(tmp_path / "whole", browser="a\nb", geo="g"), at("2025-04-01"), "monday")
+    assert warehouse.raw(BROWSER).inputFiles() == stored
+    assert tuples(warehouse.raw(GEO).select("raw")) == [("g",)]
+
+
+def test_other_lines_under_a_used_load_id_are_refused(tmp_path, warehouse):
+    load_files(warehouse, delivery(tmp_path / "first", geo="a\na"), LOAD_TIME, "monday")
+    with pytest.raises(CheckFailed, match="another load id"):
+        load_files(warehouse, delivery(tmp_path / "second", browser="x", geo="b\nb"), LOAD_TIME, "monday")
+    assert tuples(warehouse.raw(GEO).select("raw")) == [("a",), ("a",)]
+    assert warehouse.raw(BROWSER).isEmpty()
+
+
 def test_kafka_rows_become_records(spark):
     schema = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
     no_time = at("1969-12-31 23:59:59.999")
