@@ -26,7 +26,7 @@ from footfall.errors import CheckFailed
 from footfall.llm.corpus import doc_id, draw, text_of
 from footfall.llm.label_model import LabelModel, fit_label_model
 from footfall.llm.near_duplicates import Likeness
-from footfall.llm.tasks import Columns, describe_texts, map_slices, slices
+from footfall.llm.tasks import Columns, describe_texts, map_slices, ship_library, slices
 from footfall.llm.terms import covering_terms, find_terms, telling_terms
 from footfall.llm.voters import ABUSIVE_TERMS, Voters
 from footfall.llm.words import bounds_of, split_words
@@ -99,6 +99,7 @@ class ToxicityModel:
         if features.terms != saved["terms"]:
             raise CheckFailed(f"the model at {location} was trained with other hand-written lexicons")
         label_model = LabelModel(**{name: np.array(values) for name, values in saved["label_model"].items()})
+        ship_library(spark)
         return cls(features, np.array(saved["weights"]), saved["intercept"], voters, label_model)
 
     def save(self, spark: SparkSession, location: str) -> None:

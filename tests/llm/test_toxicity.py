@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from footfall.errors import CheckFailed
+from footfall.llm import toxicity
 from footfall.llm.label_model import fit_label_model
 from footfall.llm.queries import standard_toxicity_model, toxicity_scores
 from footfall.llm.toxicity import THRESHOLD, ToxicityModel, train_toxicity
@@ -65,14 +66,18 @@ def test_without_labels_the_classifier_learns_words_that_no_voter_knows(spark):
     assert model.voter_accuracies()["insults"] > 0.9
 
 
-def test_a_saved_model_scores_as_before_and_is_not_overwritten(spark, tmp_path):
+def test_a_saved_model_scores_as_before_and_is_not_overwritten(spark, tmp_path, monkeypatch):
     dice, location = random.Random(5), str(tmp_path / "model.json")
     docs = frame(spark, [(doc, laced(dice, ["idiot", "scum", "xqa"] * (doc < 30))) for doc in range(150)])
     with pytest.raises(CheckFailed, match="no model"):
         ToxicityModel.load(spark, location)
     model = train_toxicity(docs)
     model.save(spark, location)
+    # A session that only loads a model must still give its executors the code that scores.
+    shipped = []
+    monkeypatch.setattr(toxicity, "ship_library", shipped.append)
     loaded = ToxicityModel.load(spark, location)
+    assert shipped == [spark]
     assert dict(loaded.scores(docs).collect()) == dict(model.scores(docs).collect())
     assert loaded.voter_accuracies() == model.voter_accuracies()
     with pytest.raises(CheckFailed, match="exists"):
