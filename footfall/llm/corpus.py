@@ -1,8 +1,12 @@
 """The tables of a corpus, and tying findings back to their documents."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.operators.lookups import possibly_matching, surely_different
+
 KEY_TYPE = "struct<doc_id: bigint, digest: binary>"
 
 _DRAWS = 2**62
@@ -31,9 +35,16 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
     return docs.select(document_key(), text_of().alias("text"))
 
 
-def keyed_rows(docs: DataFrame) -> DataFrame:
-    """Each document's `key` and its whole `row`, in which no column name can clash with a working column."""
-    return docs.select(document_key(), F.struct("*").alias("row"))
+def revise_rows(docs: DataFrame, findings: DataFrame, revise: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The documents, after `revise` has changed or dropped those whose `key` is among the stored findings.
+
+    `revise` gets each one's `key` and whole `row`, in which no name can clash with a working column, and returns
+    the `row`s that stay. It also gets a few without findings, which it must leave alone. All other documents are
+    handed on where they are read, so findings that are too many to broadcast do not shuffle the corpus.
+    """
+    rows, ids = docs.select(doc_id(), document_key(), F.struct("*").alias("row")), findings.select("key.doc_id")
+    revised = revise(possibly_matching(rows, ids).select("key", "row"))
+    return surely_different(rows, ids).select("row").union(revised.select("row")).select("row.*")
 
 
 def report(docs: DataFrame, findings: DataFrame) -> DataFrame:

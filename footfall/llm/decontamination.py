@@ -12,7 +12,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.llm.corpus import KEY_TYPE, keyed_rows, keyed_texts, report, text_of
+from footfall.llm.corpus import KEY_TYPE, keyed_texts, report, revise_rows, text_of
 from footfall.llm.edit_matching import WORD_SET_BYTES, PieceIndex
 from footfall.llm.prefix_sums import with_sum_before
 from footfall.llm.tasks import Columns, map_slices
@@ -57,7 +57,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
     """The rows in which `find_leaks` finds nothing, with all their columns."""
     contaminated = stage(_leaks(docs, benchmark, rule).select("key").distinct())
-    return keyed_rows(docs).join(contaminated, "key", "left_anti").select("row.*")
+    return revise_rows(docs, contaminated, lambda rows: rows.join(contaminated, "key", "left_anti"))
 
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:

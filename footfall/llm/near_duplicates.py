@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.llm.corpus import keyed_rows, keyed_texts
+from footfall.llm.corpus import keyed_texts, revise_rows
 from footfall.llm.darts import WeightedSets, band_keys, signatures
 from footfall.llm.overlaps import SLACK, linked_components, needed_overlap, shared_entries
 from footfall.llm.tasks import Columns, describe_texts
@@ -85,9 +85,19 @@ def near_duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness()) ->
 
 def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """One row of each class of `near_duplicate_classes`, with all its columns. Of repeated rows one stays."""
-    kept = _classes(docs, likeness).where("keep").select("key").distinct()
-    rows = keyed_rows(docs).withColumn("rest", F.to_json(F.col("row").dropFields("text")))
-    return newest_per_key(rows, ["key"], ["rest"]).join(kept, "key", "left_semi").select("row.*")
+    surplus = stage(_surplus(_classes(docs, likeness)))
+
+    def thin_out(rows: DataFrame) -> DataFrame:
+        ranked = rows.withColumn("rest", F.to_json(F.col("row").dropFields("text")))
+        # Unlike an anti join, this one stays behind the step that shrinks a row's repeats within each task.
+        return newest_per_key(ranked, ["key"], ["rest"]).join(surplus, "key", "left").where("keep IS NOT FALSE")
+
+    return revise_rows(docs, surplus, thin_out)
+
+
+def _surplus(classes: DataFrame) -> DataFrame:
+    """The keys that lose rows: all of them, or with `keep` all but one."""
+    return classes.groupBy("key", "keep").count().where("NOT keep OR count > 1").drop("count")
 
 
 def _total_weights(bags: WeightedSets, text_count: int) -> np.ndarray:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.counting import total
 from footfall.llm import identifiers
-from footfall.llm.corpus import KEY_TYPE, keyed_rows, keyed_texts, report, text_of
+from footfall.llm.corpus import KEY_TYPE, keyed_texts, report, revise_rows, text_of
 from footfall.llm.identifiers import BASE_KINDS, SECRET
 from footfall.llm.tasks import Columns, map_slices
 from footfall.operators.skew import largest_groups, salted_join
@@ -48,9 +48,10 @@ class Findings:
 
     def redacted(self) -> DataFrame:
         """The rows with each span replaced by its kind, as in `<email>`. Overlapping spans share one label."""
-        joined = keyed_rows(self.docs).join(self.spans, "key", "left")
+        spans = stage(self.spans)
         text = F.when(F.isnull("spans"), F.col("row.text")).otherwise(_redact(text_of("row.text"), F.col("spans")))
-        return joined.select(F.col("row").withField("text", text).alias("row")).select("row.*")
+        row = F.col("row").withField("text", text).alias("row")
+        return revise_rows(self.docs, spans, lambda rows: rows.join(spans, "key", "left").select(row))
 
 
 def find_personal_data(

@@ -5,10 +5,11 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from footfall.llm.corpus import keyed_texts, revise_rows
 from footfall.llm.prefix_sums import with_sum_before
 from footfall.llm.tasks import create_file, slices
 from footfall.llm.words import split_words
-from tests.llm.corpora import frame, in_order, rows_of
+from tests.llm.corpora import frame, in_order, rows_of, with_clashes
 
 
 def test_words_ignore_case_and_punctuation_in_any_script():
@@ -47,3 +48,11 @@ def test_sums_carry_over_ranges_but_not_over_groups(spark, many_tasks):
     ]
     rows = frame(spark, [row[:3] for row in expected], "name string, place int, amount int")
     assert rows_of(with_sum_before(rows, ["name"], ["place"], F.col("amount"))) == in_order(expected)
+
+
+def test_only_documents_with_findings_are_revised_and_the_others_keep_their_columns(spark):
+    untouched = [(doc, f"text {doc}") for doc in range(200)] + [(0, None)] * 2
+    docs = with_clashes(frame(spark, [*untouched, (500, "found"), (500, "found"), (None, "found")]))
+    kept = revise_rows(docs, keyed_texts(docs).where("text = 'found'"), lambda rows: rows.limit(0))
+    assert kept.dtypes == docs.dtypes
+    assert rows_of(kept.select("doc_id", "text")) == in_order(untouched)
