@@ -1,12 +1,15 @@
 """From raw documents to token ids that are ready for training.
 
 Each stage takes the documents that the one before it kept. Its result is written as Parquet to the shared scratch
-folder and read again, so no stage repeats another's work and a lost executor costs only its own tasks.
+folder and read again, so no stage repeats another's work and a lost executor costs only its own tasks. Once it
+is written, the stage's working tables and its predecessor's result are freed.
 
 Null texts count as empty, other columns are handed on whatever their names, and no documents give none.
 """
 
 import argparse
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,7 +18,7 @@ from footfall.llm.decontamination import drop_contaminated
 from footfall.llm.near_duplicates import drop_near_duplicates
 from footfall.llm.queries import standard_mix, standard_toxicity_model, store_and_verify
 from footfall.session import build_session
-from footfall.sources.storage import stage
+from footfall.sources.storage import stage_result
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,11 +60,15 @@ def run(spark: SparkSession, sf_dir: str, token_dir: str | None = None) -> DataF
 
     The token store goes to `token_dir`, a new folder, or else to the scratch folder.
     """
-    docs = read_table(spark, sf_dir, "documents")
-    *cleaning, (_, store) = STAGES
-    for _, apply in cleaning:
-        docs = stage(apply(spark, docs, sf_dir))
-    return stage(store(spark, docs, sf_dir, token_dir))
+    *cleaning, store = (apply for _, apply in STAGES)
+    return _result_of([*cleaning, partial(store, folder=token_dir)], spark, sf_dir)
+
+
+def _result_of(stages: Sequence[Callable[..., DataFrame]], spark: SparkSession, sf_dir: str) -> DataFrame:
+    if not stages:
+        return read_table(spark, sf_dir, "documents")
+    *earlier, last = stages
+    return stage_result(spark, lambda: last(spark, _result_of(earlier, spark, sf_dir), sf_dir))
 
 
 if __name__ == "__main__":

@@ -17,7 +17,7 @@ from footfall.llm.edit_matching import WORD_SET_BYTES, PieceIndex
 from footfall.llm.prefix_sums import with_sum_before
 from footfall.llm.tasks import Columns, map_slices
 from footfall.operators.frames import no_rows, union_all
-from footfall.sources.storage import stage
+from footfall.sources.storage import stage, stage_result
 
 _LEAK_SCHEMA = f"key {KEY_TYPE}, item_id bigint, distance int, item_words int, end_word int"
 
@@ -56,7 +56,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
     """The rows in which `find_leaks` finds nothing, with all their columns."""
-    contaminated = stage(_leaks(docs, benchmark, rule).select("key").distinct())
+    contaminated = stage_result(docs.sparkSession, lambda: _leaks(docs, benchmark, rule).select("key").distinct())
     return revise_rows(docs, contaminated, lambda rows: rows.join(contaminated, "key", "left_anti"))
 
 

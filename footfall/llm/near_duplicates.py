@@ -28,7 +28,7 @@ from footfall.operators.components import connected_components
 from footfall.operators.lookups import possibly_matching
 from footfall.operators.skew import hot_keys, largest_groups, salted_join, sample_for_keys
 from footfall.operators.versions import newest_per_key
-from footfall.sources.storage import stage
+from footfall.sources.storage import stage, stage_result
 
 
 @dataclass(frozen=True)
@@ -80,12 +80,12 @@ def near_duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness()) ->
     punctuation are ignored. Texts without words, null among them, are in a class only with equal texts.
     Repeated rows get the same result, other columns are ignored, and no rows give none.
     """
-    return _classes(docs, likeness).select("key.doc_id", "class_id", "keep")
+    return stage_result(docs.sparkSession, lambda: _classes(docs, likeness).select("key.doc_id", "class_id", "keep"))
 
 
 def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """One row of each class of `near_duplicate_classes`, with all its columns. Of repeated rows one stays."""
-    surplus = stage(_surplus(_classes(docs, likeness)))
+    surplus = stage_result(docs.sparkSession, lambda: _surplus(_classes(docs, likeness)))
 
     def thin_out(rows: DataFrame) -> DataFrame:
         ranked = rows.withColumn("rest", F.to_json(F.col("row").dropFields("text")))

@@ -31,7 +31,7 @@ from footfall.llm.terms import covering_terms, find_terms, telling_terms
 from footfall.llm.voters import ABUSIVE_TERMS, Voters
 from footfall.llm.words import bounds_of, split_words
 from footfall.operators.frames import no_rows
-from footfall.sources.storage import SharedPath, stage
+from footfall.sources.storage import SharedPath, stage, temporary_stages
 
 THRESHOLD = 0.7
 
@@ -155,8 +155,13 @@ def train_toxicity(
     columns are ignored. Without labels the hand-written voters teach alone, and without documents every text
     scores close to 0.
     """
-    labelled = _with_labels(docs, labels, max_labelled)
-    examples = _examples(labelled, max_unlabelled / max(docs.count(), 1), max_labelled + max_unlabelled)
+    with temporary_stages(docs.sparkSession):
+        labelled = _with_labels(docs, labels, max_labelled)
+        examples = _examples(labelled, max_unlabelled / max(docs.count(), 1), max_labelled + max_unlabelled)
+        return _fit(labelled, examples, max_terms)
+
+
+def _fit(labelled: DataFrame, examples: DataFrame, max_terms: int) -> ToxicityModel:
     voters = Voters(covering_terms(examples.where("label IS NOT NULL"), max_terms))
     label_model = _fit_votes(labelled, voters)
 

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from pathlib import Path
 
 import corpus_pipeline
 from footfall.sources.storage import stage
@@ -42,6 +43,9 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_
     assert abs(after - 1.5 * before) <= 2
 
 
-def test_no_rows(spark, tmp_path):
+def test_no_rows_give_none_and_of_all_stages_only_the_result_is_left(spark, tmp_path):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("stage*"))
     result = corpus_pipeline.run(spark, write_tables(spark, tmp_path, [], [], []))
+    assert len(set(shared.glob("stage*")) - before) == 1
     assert result.columns == ["doc_id", "start", "n_tokens", "ids_crc32"] and result.isEmpty()
