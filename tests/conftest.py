@@ -62,21 +62,27 @@ def many_tasks(configured):
 
 
 @pytest.fixture
-def rows_read(spark):
-    """Run an action and return how many rows its tasks read from files."""
+def stages_of(spark):
+    """Run an action and return what Spark has measured of its stages."""
     scheduler, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
 
-    def measure(action: Callable[[], object]) -> int:
+    def measure(action: Callable[[], object]) -> list:
         first = scheduler.dagScheduler().numTotalJobs()
         action()
         scheduler.listenerBus().waitUntilEmpty()
         jobs = map(tracker.getJobInfo, range(first, scheduler.dagScheduler().numTotalJobs()))
         stages = {stage for job in jobs if job for stage in job.stageIds if tracker.getStageInfo(stage)}
-        return sum(scheduler.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+        return [scheduler.statusStore().lastStageAttempt(stage) for stage in stages]
 
     return measure
 
 
+@pytest.fixture
+def rows_read(stages_of):
+    """Run an action and return how many rows its tasks read from files."""
+    return lambda action: sum(stage.inputRecords() for stage in stages_of(action))
+
+
 @pytest.fixture
 def warehouse(spark) -> Warehouse:
     return Warehouse.scratch(spark)
