@@ -12,6 +12,7 @@ from footfall.layers.opening import derive_layers
 from footfall.layers.tables import EVENTS, typed_table
 from footfall.plans import loads
 from footfall.plans.incremental import catch_up, load_increment
+from footfall.ready_made import QUERIES
 from footfall.sources.inputs import SCHEMAS
 from footfall.sources.storage import SharedPath, stage
 from tests.comparing import assert_same_rows, tuples
@@ -81,3 +82,14 @@ def test_a_rewrite_that_an_earlier_release_began_is_finished(spark, warehouse):
     warehouse._journal(EVENTS).write({"job": "job-1", "folders": list(warehouse.parts(EVENTS)), "whole_months": False})
     assert tuples(warehouse.events("event_id")) == [(uuid(1),)]
     assert tuples(warehouse.upsert(EVENTS, events(3)).select("event_id")) == [(uuid(1),), (uuid(3),)]
+
+
+@pytest.mark.parametrize(
+    ("name", "stored_copies"),
+    [
+        ("compacted_versions", 3),
+    ],
+)
+def test_messages_are_stored_compactly_and_hardly_shuffled(spark, long_messages, copies_made, name, stored_copies):
+    shuffled, written = copies_made(lambda: QUERIES[name](spark, long_messages).collect())
+    assert shuffled < 0.3 and written < 0.7 * stored_copies
