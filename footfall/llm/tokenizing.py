@@ -4,7 +4,6 @@ import json
 import os
 import re
 import string
-from functools import lru_cache
 from itertools import pairwise
 
 import numpy as np
@@ -12,6 +11,7 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
+from footfall.llm.tasks import kept_for_step
 from footfall.llm.words import bounds_of
 
 # Together these keep the remembered words of a worker under about 100 MB.
@@ -94,10 +94,9 @@ class Encoder:
         ]
 
 
-@lru_cache(maxsize=1)
 def shared_encoder(definition: str) -> Encoder:
-    """One encoder for all tasks that a worker runs in turn."""
-    return Encoder(definition)
+    """One encoder for the tasks of a step that a worker runs in turn. It is freed when the worker gets other work."""
+    return kept_for_step(Encoder, definition)
 
 
 def _keeps_words_apart(definition: dict) -> bool:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from footfall.llm.corpus import keyed_texts, revise_rows
 from footfall.llm.prefix_sums import with_sum_before
-from footfall.llm.tasks import create_file, slices
+from footfall.llm.tasks import BATCH_BYTES, create_file, kept_for_step, map_partitions, slices
 from footfall.llm.words import split_words
 from tests.llm.corpora import frame, in_order, rows_of, with_clashes
 
@@ -26,6 +26,26 @@ def test_slices_cover_a_batch_and_keep_long_texts_whole():
     assert all(sum(map(len, part[1:])) <= 10 for part in parts)
 
 
+def test_long_texts_reach_a_worker_in_small_batches(spark):
+    texts = spark.range(400, numPartitions=1).select(F.repeat(F.lit("a"), 100_000).alias("text"))
+    sizes = map_partitions(texts, lambda batches: ([[b.nbytes], [len(b)]] for b in batches), "size long, texts long")
+    largest, count = sizes.agg(F.max("size"), F.sum("texts")).first()
+    assert largest < 2 * BATCH_BYTES and count == 400
+
+
+def test_a_worker_keeps_a_tool_for_one_step_only(spark):
+    def use(batches):
+        for _ in batches:
+            kept_for_step(list, "").append(1)
+            yield [[len(kept_for_step(list, ""))]]
+
+    def uses(tasks: int) -> int:
+        return map_partitions(spark.range(tasks, numPartitions=tasks), use, "uses long").agg(F.max("uses")).first()[0]
+
+    assert uses(100) > 1
+    assert uses(1) == 1
+
+
 def test_a_lost_attempt_publishes_no_file(tmp_path):
     with pytest.raises(InterruptedError), create_file(tmp_path.as_uri(), "part") as file:
         file.write(b"half")
