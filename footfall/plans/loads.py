@@ -13,7 +13,7 @@ from footfall.layers.entities import ENTITIES, Entity
 from footfall.layers.feeds import FEEDS, Feed
 from footfall.layers.marts import TRAFFIC
 from footfall.layers.tables import DAILY_TRAFFIC, QUALITY_SUMMARY, quarantine_table, raw_table, typed_table
-from footfall.layers.typed import keyed_versions, newest_versions, quarantined, type_messages
+from footfall.layers.typed import keyed_versions, quarantined, type_messages, versions_to_store
 from footfall.layers.warehouse import Warehouse
 from footfall.plans import progress
 from footfall.quality.counts import summary
@@ -41,7 +41,7 @@ def load_typed(warehouse: Warehouse, feeds: Sequence[Feed] = FEEDS) -> None:
         table, landed = typed_table(feed), warehouse.parts(raw_table(feed))
         messages = type_messages(warehouse.scan(raw_table(feed), landed), feed).persist()
         contents = {
-            table: newest_versions(keyed_versions(messages, feed), feed),
+            table: versions_to_store(keyed_versions(messages, feed), feed),
             quarantine_table(feed): quarantined(messages),
         }
         progress.set_marks(warehouse, table, {})
