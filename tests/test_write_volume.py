@@ -91,6 +91,7 @@ def test_a_rewrite_that_an_earlier_release_began_is_finished(spark, warehouse):
         ("incremental_events", 2),
         ("event_lineage", 2),
         ("rebuilt_objects", 2),
+        ("gated_run_report", 2),
     ],
 )
 def test_messages_are_stored_compactly_and_hardly_shuffled(spark, long_messages, copies_made, name, stored_copies):
