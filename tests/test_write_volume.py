@@ -94,6 +94,7 @@ def test_a_rewrite_that_an_earlier_release_began_is_finished(spark, warehouse):
         ("gated_run_report", 2),
         ("layer_inventory", 2),
         ("monthly_rows", 2),
+        ("served_datasets", 2),
     ],
 )
 def test_messages_are_stored_compactly_and_hardly_shuffled(spark, long_messages, copies_made, name, stored_copies):
