@@ -48,6 +48,7 @@ def share_held(configured, stages_of):
         "incremental_events",
         "rebuilt_objects",
         "gated_run_report",
+        "layer_inventory",
     ],
 )
 def test_a_task_sorts_only_some_of_the_messages(spark, many_messages, share_held, name):
