@@ -49,6 +49,7 @@ def share_held(configured, stages_of):
         "rebuilt_objects",
         "gated_run_report",
         "layer_inventory",
+        "monthly_rows",
     ],
 )
 def test_a_task_sorts_only_some_of_the_messages(spark, many_messages, share_held, name):
