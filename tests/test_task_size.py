@@ -50,6 +50,7 @@ def share_held(configured, stages_of):
         "gated_run_report",
         "layer_inventory",
         "monthly_rows",
+        "served_datasets",
     ],
 )
 def test_a_task_sorts_only_some_of_the_messages(spark, many_messages, share_held, name):
