@@ -80,3 +80,21 @@ def test_parsed_messages_are_cached_in_less_room_than_their_texts(spark, warehou
     monkeypatch.setattr(warehouse, "replace", replace_and_measure)
     loads.load_typed(warehouse, [DEVICE])
     assert 0 < max(sizes) < sum(len(text) for *_, text in rows) / 2
+
+
+@pytest.mark.parametrize("name", ["incremental_events", "layer_inventory"])
+def test_parsed_messages_leave_the_heap_to_the_tasks(spark, small_dir, monkeypatch, name):
+    def cached() -> list:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return list(spark.sparkContext._jsc.sc().getRDDStorageInfo())
+
+    frame, earlier, sizes = type(spark.range(0)), {rdd.id() for rdd in cached()}, []
+
+    def measure_and_unpersist(rows, unpersist=frame.unpersist):
+        sizes.extend([(rdd.memSize(), rdd.diskSize()) for rdd in cached() if rdd.id() not in earlier])
+        return unpersist(rows)
+
+    monkeypatch.setattr(frame, "unpersist", measure_and_unpersist)
+    QUERIES[name](spark, small_dir).collect()
+    in_heap, on_disk = map(sum, zip(*sizes))
+    assert in_heap == 0 and on_disk > 0
